@@ -1,13 +1,13 @@
 """Change-tracked histories: one row per version of a record, with ``is_current`` and ``load_date``."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from milepost.functions.change import fingerprint, lenient_state
+from milepost.functions.change import lenient_state
 from milepost.operators.duplicates import greatest_per_key
 from milepost.operators.joins import keyed_join, union_all
 
@@ -56,19 +56,24 @@ def close_changed(history: DataFrame, source: DataFrame, spec: HistorySpec) -> D
 def upsert(history: DataFrame, source: DataFrame, spec: HistorySpec, load_date: date) -> DataFrame:
     """:func:`close_changed`, then insert each source row whose key is left without a current row.
 
-    A history in which rows were closed but nothing was inserted is completed by the same call.
+    Source rows with a null key are ignored. A history in which rows were closed but nothing was
+    inserted is completed by the same call.
     """
     judged = _judge_open_rows(history, source, spec)
-    # Counting load_date makes this branch read the same columns as `judged`, so both share one shuffle.
+    # Counting load_date and renaming the key give these inputs the same columns as those of `judged`,
+    # so Spark shuffles the history and the source only once each.
     still_current = judged.where("is_current").groupBy(spec.key).agg(F.count("load_date").alias("_current_rows"))
-    inserts = keyed_join(_incoming(source, spec), still_current, spec.key, "left").where("_current_rows IS NULL")
-    inserts = inserts.select(spec.key, "_incoming.*")
-    if spec.insert_keyless:
-        inserts = inserts.unionByName(source.where(f"{spec.key} IS NULL").select(inserts.columns))
-    inserts = inserts.withColumns({"is_current": F.lit(True), "load_date": F.lit(load_date)})
+    incoming = _incoming(source, spec).withColumnRenamed(spec.key, "_key")
+    unmatched = keyed_join(incoming, still_current, {"_key": spec.key}, "left").where("_current_rows IS NULL")
+    inserts = as_current(unmatched.selectExpr(f"_key AS {spec.key}", "_incoming.*"), load_date)
     return union_all(history.where(~spec.is_open), judged, inserts)
 
 
+def as_current(rows: DataFrame, load_date: date) -> DataFrame:
+    """Source rows as the history rows that a load inserts."""
+    return rows.withColumns({"is_current": F.lit(True), "load_date": F.lit(load_date)})
+
+
 def latest_versions(history: DataFrame, spec: HistorySpec, **others: Column) -> DataFrame:
     """Each non-null key's row with the greatest load date, whatever its flag.
 
@@ -124,11 +129,8 @@ def field_changes(history: DataFrame, spec: HistorySpec) -> DataFrame:
     return log.where("field IS NOT NULL")
 
 
-def fingerprint_changes(
-    history: DataFrame, source: DataFrame, spec: HistorySpec, hashed: Sequence[str], mark_nulls: bool = False
-) -> DataFrame:
-    """The source rows that are "new", or whose fingerprint has "changed" since their key's latest version."""
-    row_hash = fingerprint(hashed, mark_nulls)
+def fingerprint_changes(history: DataFrame, source: DataFrame, spec: HistorySpec, row_hash: Column) -> DataFrame:
+    """The source rows that are "new", or whose ``row_hash`` has "changed" since their key's latest version."""
     known = latest_versions(history, spec).select(spec.key, row_hash.alias("_known_hash"))
     compared = keyed_join(source, known, spec.key, "left").withColumn("row_hash", row_hash)
     changed = compared.where("NOT row_hash <=> _known_hash")

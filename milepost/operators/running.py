@@ -5,63 +5,78 @@ runs inside each chunk, and one summary row per chunk carries the totals across.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from milepost.operators.joins import keyed_join
 from milepost.sources.workspace import stage
 
 
-def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-    sums: Mapping[str, str],
-    maxima: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """Add running sums and maxima, from the first row of each group through the row itself.
+@dataclass(frozen=True)
+class RunningTotals:
+    """Sums and maxima from the first row of each group of ``keys``, in ``order``, through the row itself.
 
-    ``sums`` and ``maxima`` map new column names to the SQL expression to accumulate. Rows that tie
-    in ``order`` share a chunk, so it should tell apart the rows of a large group.
+    ``sums`` and ``maxima`` map column names to the SQL expression to accumulate. Only the rows that
+    satisfy ``wanted`` are returned. The three methods give the same result and differ in what they
+    assume about the groups.
     """
-    # Staging fixes the sampled range bounds, so that every later read sees the same chunks.
-    chunked = stage(rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
-    return running_totals_in_chunks(chunked, keys, "_range", order, sums, maxima, range_chunks=True).drop("_range")
-
-
-def running_totals_in_chunks(
-    rows: DataFrame,
-    keys: Sequence[str],
-    chunk: str,
-    order: Sequence[str | Column],
-    sums: Mapping[str, str],
-    maxima: Mapping[str, str] | None = None,
-    range_chunks: bool = False,
-) -> DataFrame:
-    """Like :func:`running_totals`, for rows that come in bounded chunks already, such as file splits.
-
-    ``range_chunks`` says that the chunks are range partitions over keys and order. At most one group
-    then crosses each bound, so there are fewer carry rows than partitions, and they are broadcast.
-    """
-    maxima = maxima or {}
-    kinds = {**dict.fromkeys(sums, "sum"), **dict.fromkeys(maxima, "max")}
-    values = {name: F.expr(f"{kinds[name]}({value})") for name, value in {**sums, **maxima}.items()}
-    pieces = rows.withColumn("_piece", F.struct(chunk, *keys))
-
-    earlier = Window.partitionBy(*(f"_piece.{key}" for key in keys)).orderBy(f"_piece.{chunk}")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carry = (
-        pieces.groupBy("_piece")
-        .agg(*(value.alias(name) for name, value in values.items()))
-        .select("_piece", *(F.expr(f"{kinds[name]}({name})").over(earlier).alias(f"_carry_{name}") for name in kinds))
-        .where(" OR ".join(f"_carry_{name} IS NOT NULL" for name in kinds))
-    )
 
-    so_far = Window.partitionBy("_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = {name: F.zeroifnull(values[name].over(so_far)) + F.zeroifnull(f"_carry_{name}") for name in sums}
-    peaks = {name: F.greatest(values[name].over(so_far), f"_carry_{name}") for name in maxima}
-    carried = pieces.join(F.broadcast(carry) if range_chunks else carry, "_piece", "left")
-    return carried.withColumns({**totals, **peaks}).drop(*carry.columns)
+    keys: Sequence[str]
+    order: Sequence[str | Column]
+    sums: Mapping[str, str]
+    maxima: Mapping[str, str] = field(default_factory=dict)
+    wanted: str = "true"
+
+    def over_bounded_groups(self, rows: DataFrame) -> DataFrame:
+        """For groups that cannot outgrow a task, such as those with one row per day."""
+        return rows.withColumns(self._so_far(Window.partitionBy(*self.keys).orderBy(*self.order))).where(self.wanted)
+
+    def over_any_groups(self, rows: DataFrame) -> DataFrame:
+        """Cuts the groups at sampled bounds. Rows that tie in ``order`` stay together, so ties must be few.
+
+        At most one group crosses each bound. There are thus fewer carry rows than partitions, and they
+        are broadcast.
+        """
+        ranges = rows.repartitionByRange(*self.keys, *self.order).withColumn("_range", F.spark_partition_id())
+        local = self._within_chunks(ranges, "_range")
+        return self._with_carry(local, F.broadcast(self._carry(local, "_range")), "_range").drop("_range")
+
+    def over_chunks(self, rows: DataFrame, chunk: str) -> DataFrame:
+        """For groups that come in bounded chunks already, such as the splits of a file, ordered by ``chunk``."""
+        local = self._within_chunks(rows, chunk)
+        return self._with_carry(local, self._carry(local, chunk), chunk)
+
+    def _so_far(self, window: WindowSpec) -> dict[str, Column]:
+        frame = window.rowsBetween(Window.unboundedPreceding, 0)
+        return {
+            **{name: F.expr(f"sum(coalesce({value}, 0))").over(frame) for name, value in self.sums.items()},
+            **{name: F.expr(f"max({value})").over(frame) for name, value in self.maxima.items()},
+        }
+
+    def _within_chunks(self, rows: DataFrame, chunk: str) -> DataFrame:
+        """Staged, so that the carry and the rows that it is added to see the very same chunks."""
+        window = Window.partitionBy(*self.keys, chunk).orderBy(*self.order)
+        local = rows.withColumns({**self._so_far(window), "_ends_chunk": F.lead(chunk).over(window).isNull()})
+        return stage(local.where(f"_ends_chunk OR ({self.wanted})"))
+
+    def _carry(self, local: DataFrame, chunk: str) -> DataFrame:
+        earlier = Window.partitionBy(*self.keys).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(
+            *(F.sum(name).over(earlier).alias(name) for name in self.sums),
+            *(F.max(name).over(earlier).alias(name) for name in self.maxima),
+        )
+        ends = local.where("_ends_chunk").withColumns({"_carry": carried, "_earlier": F.count("*").over(earlier)})
+        return ends.where("_earlier > 0").select(*self.keys, chunk, "_carry")
+
+    def _with_carry(self, local: DataFrame, carry: DataFrame, chunk: str) -> DataFrame:
+        totals = {
+            **{name: F.expr(f"{name} + coalesce(_carry.{name}, 0)") for name in self.sums},
+            **{name: F.expr(f"greatest({name}, _carry.{name})") for name in self.maxima},
+        }
+        carried = keyed_join(local.where(self.wanted), carry, [*self.keys, chunk], "left")
+        return carried.withColumns(totals).drop("_carry", "_ends_chunk")
 
 
 def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -72,9 +87,8 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     tallies = rows.groupBy(*keys, value).agg(F.count("*").alias("_weight"))
     # A heading row sorts before a group's values and hands its size to each of them.
     headings = tallies.groupBy(*keys).agg(F.sum("_weight").alias("_size"))
-    placed = running_totals(
-        tallies.unionByName(headings, allowMissingColumns=True), keys, [value], {"_place": "_weight", "_count": "_size"}
-    )
+    totals = RunningTotals(keys, [value], {"_place": "_weight", "_count": "_size"})
+    placed = totals.over_any_groups(tallies.unionByName(headings, allowMissingColumns=True))
     picks = (f"min(if(_place * 100 >= _count * {percent}, {value}, NULL)) AS {name}" for name, percent in percents.items())
     return placed.groupBy(*keys).agg(
         F.expr("sum(_weight) AS count"), F.expr(f"sum({value} * _weight) / sum(_weight) AS mean"), *map(F.expr, picks)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from milepost.functions.dates import day_number
 from milepost.functions.naming import named, sums
 from milepost.operators.joins import keyed_join, union_all
-from milepost.operators.running import running_totals
+from milepost.operators.running import RunningTotals
 from milepost.periods import Period
 
 # Blocks are 1, 16, 256, ... days long. Sixteen of the longest exceed the whole calendar.
@@ -28,42 +28,33 @@ def events_in_spans(
     owner: Sequence[str],
     counts: Mapping[str, str],
     latest: Mapping[str, str] | None = None,
+    by_day: bool = False,
 ) -> DataFrame:
     """Per ``owner``, aggregate the events that have the key of one of its spans and lie within it.
 
     ``events`` have a ``position``; ``spans`` have ``first`` and ``last``, both included. ``counts``
     maps result names to the condition to count. ``latest`` maps result names to a column to take from
     the last event, ties going to its greatest value. Every owner gets a row; a null key or
-    position matches nothing.
+    position matches nothing. ``by_day`` says that positions are day numbers, of which a key has few.
     """
     latest = latest or {}
-    points = (
-        events.where(f"{key} IS NOT NULL AND position IS NOT NULL")
-        .groupBy(key, "position")
-        .agg(
-            *(F.expr(f"count_if({condition}) AS _at_{name}") for name, condition in counts.items()),
-            *(F.expr(f"struct(position, max({column}) AS value) AS _at_{name}") for name, column in latest.items()),
-        )
-        .withColumn("_sign", F.lit(0))
+    points = events.where(f"{key} IS NOT NULL AND position IS NOT NULL").selectExpr(
+        key,
+        "position",
+        *(f"{condition} AS {name}" for name, condition in counts.items()),
+        *(f"struct(position, {column} AS value) AS {name}" for name, column in latest.items()),
     )
     # A span's total is the running total at its end less the one just before its start.
-    edges = spans.selectExpr(
-        *owner, key, "first", "stack(2, first - 1, -1, greatest(last, first - 1), 1) AS (position, _sign)"
+    edges = spans.selectExpr(*owner, key, "first", "stack(2, first - 1, -1, greatest(last, first - 1), 1) AS (position, sign)")
+    timeline = union_all(points, edges.selectExpr(key, "position", "true AS is_edge")).groupBy(key, "position").agg(
+        *(F.expr(f"count_if({name}) AS {name}") for name in counts),
+        *(F.expr(f"max({name}) AS {name}") for name in (*latest, "is_edge")),
     )
-    timeline = running_totals(
-        union_all(points, edges),
-        [key],
-        ["position", F.abs("_sign"), *owner],
-        {name: f"_at_{name}" for name in counts},
-        {name: f"_at_{name}" for name in latest},
-    )
-    return (
-        timeline.where("_sign != 0")
-        .groupBy(*owner)
-        .agg(
-            *(F.expr(f"sum(if(first IS NULL, 0, _sign * {name})) AS {name}") for name in counts),
-            *(F.expr(f"max(if({name}.position >= first, {name}, NULL)).value AS {name}") for name in latest),
-        )
+    running = RunningTotals([key], ["position"], {name: name for name in counts}, {name: name for name in latest}, "is_edge")
+    totals = running.over_bounded_groups(timeline) if by_day else running.over_any_groups(timeline)
+    return keyed_join(edges, totals, [key, "position"]).groupBy(*owner).agg(
+        *(F.expr(f"sum(if(first IS NULL, 0, sign * {name})) AS {name}") for name in counts),
+        *(F.expr(f"max(if({name}.position >= first, {name}, NULL)).value AS {name}") for name in latest),
     )
 
 

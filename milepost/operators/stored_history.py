@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.duplicates import screen
-from milepost.operators.history import HistorySpec, compact, upsert
+from milepost.operators.history import HistorySpec, as_current, compact, upsert
 from milepost.sources.tables import MAIN_PART, PART_COLUMN, Table
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,9 @@ class StoredHistory:
         rejected = screening.quarantine(with_keyless=not self.spec.insert_keyless)
         quarantined = self.quarantine.replace_part(rejected.withColumn("load_date", F.lit(load_date)), run_id)
 
-        usable = screening.accepted.drop("copies").unionByName(screening.keyless)
-        merged = upsert(self.table.read(MAIN_PART), usable, self.spec, load_date)
+        merged = upsert(self.table.read(MAIN_PART), screening.accepted, self.spec, load_date)
+        if self.spec.insert_keyless:
+            merged = merged.unionByName(as_current(screening.keyless, load_date))
         counts = self.table.distribute(self._with_part(merged), [MAIN_PART], [SETTLED_PART], run_id)
         log.info(
             "Load of %s: %d rows are open, %d were settled, %d source rows were quarantined",

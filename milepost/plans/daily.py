@@ -2,14 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import side_by_side
 from milepost.operators.joins import union_all
 from milepost.periods import RUN_DATE
 from milepost.plans.delivery import report
@@ -45,7 +44,7 @@ def refresh_chains(spark: SparkSession, source_dir: str, output_dir: str, run_da
         results.publish_results(read_source(spark, source_dir, "api_responses"), mapping.read(), output_dir, run_date)
 
     def track_results() -> None:
-        project_ids = dimensions.mapped_test_projects(mapping.read(), required=True)
+        project_ids = dimensions.required_test_projects(mapping.read())
         results.track_results(read_source(spark, source_dir, "api_responses"), project_ids, output_dir)
 
     return [
@@ -80,9 +79,6 @@ def daily_refresh_run(spark: SparkSession, source_dir: str, output_dir: str | No
     """
     read_sources(spark, source_dir, *SOURCES)
     chains = refresh_chains(spark, source_dir, output_folder(spark, output_dir), run_date)
-    with ThreadPoolExecutor(len(chains)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run_unfinished), chain, run_date) for chain in chains]
-    for run in runs:
-        run.result()
+    side_by_side(spark, *(partial(run_unfinished, chain, run_date) for chain in chains))
     jobs = (job for chain in chains for job in chain)
     return union_all(*(job.tables[0].read().selectExpr(f"'{job.name}' AS job", "count(*) AS row_count") for job in jobs))

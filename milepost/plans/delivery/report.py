@@ -1,6 +1,6 @@
 """The delivery report: one wide row for each project that the dashboard follows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, fields
 from datetime import date
 from functools import reduce
@@ -121,44 +121,51 @@ def build_report(sources: ReportSources, run_date: date, scope: Scope = Scope())
     return rows.selectExpr(*(f"{_TAKEN_FROM.get(column, column)} AS {column}" for column in REPORT_COLUMNS))
 
 
+class PublishedReport:
+    """The current report, and the history of every run of it."""
+
+    def __init__(self, spark: SparkSession, output_dir: str | None) -> None:
+        output_dir = output_folder(spark, output_dir)
+        self.current = output_table(spark, output_dir, REPORT_TABLE)
+        self.history = output_table(spark, output_dir, REPORT_HISTORY_TABLE)
+
+    def is_recorded(self, run_date: date) -> bool:
+        return run_date.isoformat() in self.history.version().parts
+
+    def refresh(self, sources: ReportSources, run_date: date, scope: Scope = Scope()) -> None:
+        """Replace the report, then copy what was published into the history, so the two cannot differ.
+
+        A run that stopped between the two steps only takes the second. The history has one part per run
+        date, so a run that is repeated leaves its rows there once.
+        """
+        run_id = run_date.isoformat()
+        if self.current.version().run_id != run_id or self.is_recorded(run_date):
+            self.current.replace(build_report(sources, run_date, scope), run_id)
+        self.history.replace_part(self.current.read(), run_id, run_id)
+
+    def backfill(self, sources: ReportSources, run_dates: Iterable[date], scope: Scope = Scope()) -> None:
+        """Make, oldest first, the runs that the history does not hold yet."""
+        for run_date in sorted(run_dates):
+            if not self.is_recorded(run_date):
+                self.refresh(sources, run_date, scope)
+
+
 def current_report(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Compute the report from its sources without publishing it."""
     return build_report(ReportSources.read(spark, source_dir), run_date)
 
 
 def delivery_report_refresh(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE, scope: Scope = Scope()
-) -> DataFrame:
-    """Publish the report and add it to its history.
-
-    The history is fed from the report just published, so the two cannot differ. It holds one part per
-    run date, so a run that is started again leaves its rows there once.
-    """
-    output_dir = output_folder(spark, output_dir)
-    run_id = run_date.isoformat()
-    table = output_table(spark, output_dir, REPORT_TABLE)
-    table.replace(build_report(ReportSources.read(spark, source_dir), run_date, scope), run_id)
-    published = table.read()
-    output_table(spark, output_dir, REPORT_HISTORY_TABLE).replace_part(published, run_id, run_id)
-    return published
-
-
-def delivery_history_append(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE, months: int = 3
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    scope: Scope = Scope(),
 ) -> DataFrame:
-    """Run the report for the first day of the last few months, and return its history.
-
-    Runs that the history already holds are skipped, so a backfill that stopped goes on where it was.
-    """
-    output_dir = output_folder(spark, output_dir)
-    history = output_table(spark, output_dir, REPORT_HISTORY_TABLE)
-    finished = history.version().parts
-    this_month = run_date.year * 12 + run_date.month - 1
-    for month in range(this_month - months + 1, this_month + 1):
-        day = date(month // 12, month % 12 + 1, 1)
-        if day.isoformat() not in finished:
-            delivery_report_refresh(spark, source_dir, output_dir, day)
-    return history.read().select("load_timestamp", "project_id", "net_value", "gld_status", "is_in_hypercare", "isactive")
+    """Publish the delivery report, add it to its history, and read it back."""
+    report = PublishedReport(spark, output_dir)
+    report.refresh(ReportSources.read(spark, source_dir), run_date, scope)
+    return report.current.read()
 
 
 def delivery_scope(spark: SparkSession, source_dir: str, scope: Scope = Scope()) -> DataFrame:

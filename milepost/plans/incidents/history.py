@@ -4,11 +4,14 @@ In a new output folder, each stored history begins as the ``incident_history`` s
 """
 
 import logging
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.functions.change import fingerprint, strict_state
 from milepost.operators.history import HistorySpec, fingerprint_changes
 from milepost.operators.stored_history import StoredHistory
 from milepost.periods import RUN_DATE
@@ -23,17 +26,20 @@ HISTORY_TABLE = "incident_history"
 CHANGE_LOG_TABLE = "incident_change_log"
 
 INCIDENT_HISTORY = HistorySpec(INCIDENT_KEY, {name: kind for name, kind in INCIDENT.items() if name != INCIDENT_KEY})
+STRICT_INCIDENT_HISTORY = replace(INCIDENT_HISTORY, rule=strict_state)
 
 # An incident that only becomes inactive keeps its fingerprint.
-FINGERPRINTED = [name for name in INCIDENT_HISTORY.tracked if name != "is_active"]
+FINGERPRINTED = tuple(name for name in INCIDENT_HISTORY.tracked if name != "is_active")
 
 
-def stored_history(spark: SparkSession, source_dir: str, output_dir: str | None) -> StoredHistory:
+def stored_history(
+    spark: SparkSession, source_dir: str, output_dir: str | None, spec: HistorySpec = INCIDENT_HISTORY
+) -> StoredHistory:
     table = start_from_source(output_table(spark, output_dir, HISTORY_TABLE), source_dir, "incident_history")
-    return StoredHistory(table, INCIDENT_HISTORY)
+    return StoredHistory(table, spec)
 
 
-def append_changes(change_log: Table, incidents: DataFrame, load_date: date, mark_nulls: bool = False) -> DataFrame:
+def append_changes(change_log: Table, incidents: DataFrame, load_date: date, row_hash: Column) -> DataFrame:
     """Append the new and the changed incidents to an append-only history, and return them.
 
     A load is compared with the other loads only, so running it again gives the same rows, once.
@@ -42,31 +48,56 @@ def append_changes(change_log: Table, incidents: DataFrame, load_date: date, mar
     change_log.add_columns(row_hash="string", change_type="string")
     earlier = change_log.read(*(part for part in change_log.version().parts if part != run_id))
     source = incidents.selectExpr(*INCIDENT).withColumn("load_date", F.lit(load_date))
-    changes = fingerprint_changes(earlier, source, INCIDENT_HISTORY, FINGERPRINTED, mark_nulls)
+    changes = fingerprint_changes(earlier, source, INCIDENT_HISTORY, row_hash)
 
-    observation = Observation()
-    total = change_log.replace_part(changes.observe(observation, F.expr("count_if(change_type = 'new') AS new")), run_id, run_id)
-    log.info("Appended %d new and %d changed incidents", observation.get["new"], total - observation.get["new"])
+    kinds = Observation()
+    observed = changes.observe(kinds, F.expr("count_if(change_type = 'new') AS new"))
+    total = change_log.replace_part(observed, run_id, run_id)
+    log.info("Appended %d new and %d changed incidents", kinds.get["new"], total - kinds.get["new"])
     return change_log.read(run_id).select(changes.columns)
 
 
 def incident_history_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    spec: HistorySpec = INCIDENT_HISTORY,
 ) -> DataFrame:
     """Merge today's incidents into their history: close the versions that changed, insert the new ones."""
     incidents = read_source(spark, source_dir, "incidents").selectExpr(*INCIDENT)
-    history = stored_history(spark, source_dir, output_dir)
+    history = stored_history(spark, source_dir, output_dir, spec)
     history.load(incidents, run_date)
     return history.table.read()
 
 
-def incident_hash_cdc_append(
+def incident_history_strict_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Merge today's incidents for an audit trail, in which a change from null to '' is a version too."""
+    return incident_history_upsert(spark, source_dir, output_dir, run_date, STRICT_INCIDENT_HISTORY)
+
+
+def incident_hash_cdc_append(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    hashed: Sequence[str] = FINGERPRINTED,
+    mark_nulls: bool = False,
 ) -> DataFrame:
     """Track incidents by fingerprint in a history whose rows are never touched again."""
     incidents = read_source(spark, source_dir, "incidents")
     change_log = start_from_source(output_table(spark, output_dir, CHANGE_LOG_TABLE), source_dir, "incident_history")
-    return append_changes(change_log, incidents, run_date)
+    return append_changes(change_log, incidents, run_date, fingerprint(hashed, mark_nulls))
+
+
+def incident_full_hash_append(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Track incidents by a fingerprint that misses no change, not even of ``is_active`` or a slid value."""
+    hashed = tuple(INCIDENT_HISTORY.tracked)
+    return incident_hash_cdc_append(spark, source_dir, output_dir, run_date, hashed, mark_nulls=True)
 
 
 def incident_history_compaction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Incidents as the ticket system has them, and as they can be trusted."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from milepost.sources.schemas import INCIDENT
 from milepost.sources.tables import output_table
 from milepost.sources.warehouse import read_source
 
+log = logging.getLogger(__name__)
+
 INCIDENT_KEY = "incident_number"
 
 INCIDENT_TABLE = "incidents"
@@ -50,9 +53,10 @@ def incident_snapshot_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
     """Replace the dashboard's incident table with the source as it stands, dirt included."""
-    snapshot = read_source(spark, source_dir, "incidents").selectExpr(*INCIDENT).withColumn("load_date", F.lit(run_date))
+    incidents = read_source(spark, source_dir, "incidents").selectExpr(*INCIDENT)
     table = output_table(spark, output_dir, INCIDENT_TABLE)
-    table.replace(snapshot, run_date.isoformat())
+    count = table.replace(incidents.withColumn("load_date", F.lit(run_date)), run_date.isoformat())
+    log.info("The incident table now has %d rows", count)
     return table.read()
 
 

@@ -1,7 +1,7 @@
 """Recurring faults, found in the notes with which incidents were closed.
 
-A note is cut into phrases at punctuation, function words and anything with a digit in it, such as
-host names and timings. Engineers name the fault first, so an incident's theme is the first phrase of
+A note is cut into phrases at punctuation, function words and numbers, so that host numbers and
+timings do not set notes apart. Engineers name the fault first, so an incident's theme is the first phrase of
 several words that other notes use too. The causes and fixes of a theme are the phrases that are much
 more common in its notes than elsewhere; sign-offs and other boilerplate are not, and drop out.
 """
@@ -31,13 +31,10 @@ RECENT_DAYS = 28
 
 def phrases(column: str) -> Column:
     """The distinct phrases of a text, in lower case and in the order in which they first appear."""
-    letter = r"\p{L}\p{M}'’_\-"
-    word = rf"{letter}\p{{N}}"
-    function_word = rf"(?:{'|'.join(FUNCTION_WORDS)})(?![{word}])"
-    identifier = rf"[{letter}]*+\p{{N}}[{word}]*+"
-    boundary = rf"(?:[^ {word}]|(?<![{word}])(?:{function_word}|{identifier}))"
-    text = F.trim(F.regexp_replace(F.lower(column), r"[ \t]+", " "))
-    return F.array_remove(F.array_distinct(F.split(text, rf"(?: ?{boundary} ?)++")), "")
+    marked = F.regexp_replace(F.lower(column), r"-?[^a-z \p{L}\p{M}'’-]++", " . ")
+    breaks = rf" ++(?:(?:[.-]|{'|'.join(FUNCTION_WORDS)}) ++)++"
+    pieces = F.split(F.concat(F.lit(" . "), marked, F.lit(" . ")), breaks)
+    return F.array_remove(F.array_distinct(pieces), "")
 
 
 def assign_themes(clean: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:

@@ -61,6 +61,7 @@ def phase_incidents(
         key="company",
         owner=["project_id", "go_live_date", "phase", "days"],
         counts={"incidents": "true", "p1": "priority = 'P1'", "p2": "priority = 'P2'"},
+        by_day=True,
     )
     per_project = counts.groupBy("project_id", "go_live_date").agg(
         *(

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.running import running_totals
+from milepost.operators.running import RunningTotals
 from milepost.periods import RUN_DATE
 from milepost.plans.delivery.report import current_report
 from milepost.plans.kpis.targets import Targets
@@ -16,12 +16,12 @@ UAT_OUTSTANDING = "project_is_active AND uat_status = 'Not Started'"
 def rank_by_value(report: DataFrame, targets: Targets) -> DataFrame:
     """The high-value projects, ranked within their region, with the value of all down to that rank."""
     valuable = report.where(F.col("net_value") >= targets["high_value_projects_dasb"])
-    ranked = running_totals(
-        valuable.select("project_id", "project_region", "net_value", "project_status", "gld_status"),
+    ranking = RunningTotals(
         keys=["project_region"],
         order=[F.desc("net_value"), "project_id"],
         sums={"value_rank": "1", "cumulative_value": "net_value"},
     )
+    ranked = ranking.over_any_groups(valuable.select("project_id", "project_region", "net_value", "project_status", "gld_status"))
     return ranked.withColumn("cumulative_value", F.col("cumulative_value").cast("decimal(20,0)"))
 
 

@@ -1,5 +1,6 @@
 """The lookup sheet from which offices pick the account of a project."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from milepost.sources.tables import Table
 from milepost.sources.warehouse import read_source
 from milepost.sources.workspace import output_folder
 
+log = logging.getLogger(__name__)
+
 LOOKUP_SHEET = "mapping_workbook/Sheet2"
 
 
@@ -27,5 +30,6 @@ def account_pair_export(
 ) -> DataFrame:
     """Replace the lookup sheet, as delimited text, and read it back. Other sheets are left alone."""
     sheet = lookup_sheet(spark, output_dir)
-    sheet.replace(account_pairs(read_source(spark, source_dir, "customer_accounts")), run_date.isoformat())
+    count = sheet.replace(account_pairs(read_source(spark, source_dir, "customer_accounts")), run_date.isoformat())
+    log.info("Exported %d pairs of account id and name", count)
     return sheet.read()

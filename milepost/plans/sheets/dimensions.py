@@ -43,11 +43,15 @@ def project_accounts(mapping: DataFrame) -> DataFrame:
     return mapping.selectExpr("psa_project_id AS project_id", "snow_account_id AS company").dropna().distinct()
 
 
-def mapped_test_projects(mapping: DataFrame, required: bool = False) -> DataFrame:
-    """The distinct test projects to fetch. If they are ``required``, an empty list is an error."""
-    ids = mapping.selectExpr("bigint(test_project_id) AS project_id").dropna().distinct()
-    ids, counts = stage_measured(ids, ids=F.count("*"))
-    if required and not counts["ids"]:
+def mapped_test_projects(mapping: DataFrame) -> DataFrame:
+    """The distinct test projects to fetch."""
+    return mapping.selectExpr("bigint(test_project_id) AS project_id").dropna().distinct()
+
+
+def required_test_projects(mapping: DataFrame) -> DataFrame:
+    """:func:`mapped_test_projects` for jobs that publish: an empty list would wipe their table, so it is an error."""
+    ids, counts = stage_measured(mapped_test_projects(mapping), ids=F.count("*"))
+    if not counts["ids"]:
         raise SourceError("The mapping names no test project")
     return ids
 
@@ -96,4 +100,4 @@ def kpi_thresholds_current(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def projects_to_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the test projects that the mapping names, and stop if there are none."""
-    return mapped_test_projects(read_mapping(spark, source_dir), required=True)
+    return required_test_projects(read_mapping(spark, source_dir))

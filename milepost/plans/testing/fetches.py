@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.concurrency import side_by_side
 from milepost.operators import pagination
 from milepost.operators.joins import keyed_join, union_all
 from milepost.plans.testing.api import CASE_DETAIL, CASES, CONTENTS, LIST_ENDPOINTS, PROJECT, RUNS, fetch_dates, pages_of
@@ -33,22 +34,14 @@ class Fetches:
         self, responses: DataFrame, project_ids: DataFrame, dates: Sequence[date], columns: Sequence[str] | None = None
     ) -> None:
         self.responses = responses.where(F.col("fetch_date").isin(list(dates)))
-        self.project_ids = project_ids
-        self.dates = dates
         self.columns = columns
-
-    @cached_property
-    def projects(self) -> DataFrame:
-        return stage(availability(check_attempts(self.responses), self.project_ids, self.dates))
-
-    @cached_property
-    def pages(self) -> DataFrame:
-        return pages_of(self.responses, item_shape(LIST_ENDPOINTS, self.columns))
-
-    @cached_property
-    def records(self) -> Records:
-        found = self.projects.where("status = 'found'").select(FETCHED_PROJECT)
-        return Records(stage(pagination.list_items(self.pages)), found)
+        self.projects, self.pages = side_by_side(
+            responses.sparkSession,
+            lambda: stage(availability(check_attempts(self.responses), project_ids, dates)),
+            lambda: pages_of(self.responses, item_shape(LIST_ENDPOINTS, columns)),
+        )
+        self.found = self.projects.where("status = 'found'").select(FETCHED_PROJECT)
+        self.records = Records.of_projects(pagination.list_items(self.pages), self.found).staged()
 
     def details(self) -> DataFrame:
         return case_details(self.records.cases(), self.responses, self.columns)
@@ -57,14 +50,21 @@ class Fetches:
 def publish_records(fetches: Fetches, output_dir: str) -> DataFrame:
     """Publish the four record tables and the unavailable projects, and count per fetch what was written."""
     spark, records = fetches.responses.sparkSession, fetches.records
-    output_table(spark, output_dir, UNAVAILABLE_PROJECTS_TABLE).replace(fetches.projects.where("status != 'found'"))
-    rows = [fetches.responses.select("fetch_date"), fetches.projects.selectExpr("fetch_date", "status AS kind")]
-    contents = (records.runs(), records.contents(), records.cases(), fetches.details())
-    for (kind, name), content in zip(RECORD_TABLES.items(), contents, strict=True):
-        table = output_table(spark, output_dir, name)
-        table.replace(content)
-        rows.append(table.read().withColumn("kind", F.lit(kind)))
-
+    contents = {
+        UNAVAILABLE_PROJECTS_TABLE: fetches.projects.where("status != 'found'"),
+        RECORD_TABLES["run_rows"]: records.runs(),
+        RECORD_TABLES["content_rows"]: records.contents(),
+        RECORD_TABLES["case_rows"]: records.cases(),
+        RECORD_TABLES["detail_rows"]: fetches.details(),
+    }
+    table = partial(output_table, spark, output_dir)
+    side_by_side(spark, *(partial(table(name).replace, content) for name, content in contents.items()))
+
+    rows = [
+        fetches.responses.select("fetch_date"),
+        fetches.projects.selectExpr("fetch_date", "status AS kind"),
+        *(table(name).read().withColumn("kind", F.lit(kind)) for kind, name in RECORD_TABLES.items()),
+    ]
     return union_all(*rows).groupBy("fetch_date").agg(
         F.expr("count_if(kind = 'found') AS found_projects"),
         F.expr("count_if(kind = 'missing') AS missing_projects"),
@@ -81,7 +81,7 @@ def owed_calls(fetches: Fetches) -> DataFrame:
     checks = checks.selectExpr(*FETCHED_PROJECT, f"'{PROJECT}' AS endpoint", "cause")
 
     due = union_all(
-        fetches.records.found.selectExpr("*", f"explode(array('{RUNS}', '{CASES}')) AS endpoint"),
+        fetches.found.selectExpr("*", f"explode(array('{RUNS}', '{CASES}')) AS endpoint"),
         fetches.records.runs().where("id IS NOT NULL").selectExpr(*FETCHED_PROJECT, f"'{CONTENTS}' AS endpoint", "id AS parent_id"),
     )
     stops = pagination.list_stops(fetches.pages).withColumnsRenamed({"stop_page": "page", "stop_reason": "cause"})

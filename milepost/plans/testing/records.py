@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.concurrency import side_by_side
 from milepost.operators import pagination
 from milepost.operators.joins import keyed_join
 from milepost.operators.pagination import ItemShape
@@ -74,26 +75,37 @@ def item_shape(endpoints: Collection[str], columns: Collection[str] | None = Non
 
 
 class Records:
-    """The records among some list ``items``. Only those of the ``found`` projects count."""
+    """The records among the list ``items`` of available projects."""
 
-    def __init__(self, items: DataFrame, found: DataFrame) -> None:
+    def __init__(self, items: DataFrame) -> None:
         self.items = items
-        self.found = found
+
+    @classmethod
+    def of_projects(cls, items: DataFrame, found: DataFrame) -> "Records":
+        return cls(keyed_join(items, found, FETCHED_PROJECT, "left_semi"))
 
     @classmethod
     def parse(
         cls, responses: DataFrame, project_ids: DataFrame, *endpoints: str, columns: Collection[str] | None = None
     ) -> "Records":
         """Read the lists of some endpoints in one pass. Naming the needed ``columns`` saves extracting the rest."""
-        items = pagination.list_items(pages_of(responses, item_shape(endpoints, columns), endpoints))
-        found = found_projects(check_attempts(responses), project_ids)
-        return cls(stage(items) if len(endpoints) > 1 else items, found)
+        pages, found = side_by_side(
+            responses.sparkSession,
+            lambda: pages_of(responses, item_shape(endpoints, columns), endpoints),
+            lambda: stage(found_projects(check_attempts(responses), project_ids)),
+        )
+        records = cls.of_projects(pagination.list_items(pages), found)
+        return records.staged() if len(endpoints) > 1 else records
+
+    def staged(self) -> "Records":
+        """For when more than one kind of record is taken from the items."""
+        return Records(stage(self.items))
 
     def runs(self) -> DataFrame:
-        return keyed_join(self._listed(RUNS), self.found, FETCHED_PROJECT, "left_semi")
+        return self._listed(RUNS)
 
     def cases(self) -> DataFrame:
-        return keyed_join(self._listed(CASES), self.found, FETCHED_PROJECT, "left_semi")
+        return self._listed(CASES)
 
     def contents(self, runs: DataFrame | None = None) -> DataFrame:
         """The tests inside the given or else all runs. Each comes once, however often its run is listed."""

@@ -6,17 +6,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.concurrency import side_by_side
 from milepost.operators.history import HistorySpec
-from milepost.operators.joins import keyed_join, union_all
+from milepost.operators.joins import keyed_join
+from milepost.operators.profile import loaded_on
 from milepost.operators.stored_history import StoredHistory
 from milepost.periods import RUN_DATE
-from milepost.plans.sheets.dimensions import mapped_test_projects, read_mapping
+from milepost.plans.sheets.dimensions import read_mapping, required_test_projects
 from milepost.plans.testing.api import CONTENTS, RUNS, fetch_dates
 from milepost.plans.testing.availability import availability, check_attempts
 from milepost.plans.testing.records import Records
 from milepost.sources.tables import output_table
 from milepost.sources.warehouse import read_source
-from milepost.sources.workspace import output_folder, stage, stage_measured
+from milepost.sources.workspace import output_folder, stage
 
 log = logging.getLogger(__name__)
 
@@ -65,31 +67,31 @@ def pair_results(runs: DataFrame, contents: DataFrame) -> DataFrame:
 
 
 def fetched_results(responses: DataFrame, project_ids: DataFrame) -> DataFrame:
-    """The results of every fetch among ``responses``. Logs how many runs and tests they came from."""
-    records = Records.parse(responses, project_ids, RUNS, CONTENTS, columns=RESULT_FIELDS)
-    runs = records.runs()
-    usable, counts = stage_measured(
-        union_all(runs.withColumn("is_run", F.lit(True)), records.contents(runs).withColumn("is_run", F.lit(False))),
-        runs=F.count_if("is_run"),
-        contents=F.expr("count_if(NOT is_run)"),
-    )
-    log.info("Read %d test runs with %d tests", counts["runs"], counts["contents"])
-    return pair_results(usable.where("is_run"), usable.where("NOT is_run").drop("custom_id"))
+    """The results of every fetch among ``responses``."""
+    records = _result_records(responses, project_ids)
+    return pair_results(records.runs(), records.contents())
 
 
 def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, run_date: date) -> DataFrame:
     """Replace the result table with the last fetch, and list the projects that had to be skipped."""
     spark = responses.sparkSession
-    project_ids = mapped_test_projects(mapping, required=True)
-    newest = fetch_dates(responses)[-1:]
-    responses = responses.where(F.col("fetch_date").isin(newest))
+    project_ids, dates = side_by_side(spark, lambda: required_test_projects(mapping), lambda: fetch_dates(responses)[-1:])
+    latest = responses.where(F.col("fetch_date").isin(dates))
 
     skipped = output_table(spark, output_dir, SKIPPED_PROJECTS_TABLE)
-    if count := skipped.replace(availability(check_attempts(responses), project_ids, newest).where("status != 'found'")):
-        log.warning("%d test projects were skipped; they are listed in %s", count, skipped.path)
+    records, skipped_count = side_by_side(
+        spark,
+        lambda: _result_records(latest, project_ids),
+        lambda: skipped.replace(availability(check_attempts(latest), project_ids, dates).where("status != 'found'")),
+    )
+    if skipped_count:
+        log.warning("%d test projects were skipped; they are listed in %s", skipped_count, skipped.path)
 
     table = output_table(spark, output_dir, RESULT_TABLE)
-    table.replace(fetched_results(responses, project_ids).drop("fetch_date"), run_date.isoformat())
+    runs, contents = records.runs(), records.contents()
+    results = pair_results(runs, contents).drop("fetch_date")
+    counts = side_by_side(spark, runs.count, contents.count, lambda: table.replace(results, run_date.isoformat()))
+    log.info("%d test runs with %d tests gave %d results", *counts)
     return table.read()
 
 
@@ -110,6 +112,10 @@ def track_results(responses: DataFrame, project_ids: DataFrame, output_dir: str
     return history.table.read()
 
 
+def _result_records(responses: DataFrame, project_ids: DataFrame) -> Records:
+    return Records.parse(responses, project_ids, RUNS, CONTENTS, columns=RESULT_FIELDS)
+
+
 def result_fact_refresh(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
@@ -121,4 +127,11 @@ def result_fact_refresh(
 def result_history_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep every state that a test has had from fetch to fetch."""
     responses = read_source(spark, source_dir, "api_responses")
-    return track_results(responses, mapped_test_projects(read_mapping(spark, source_dir), required=True), output_dir)
+    return track_results(responses, required_test_projects(read_mapping(spark, source_dir)), output_dir)
+
+
+def result_history_loaded_on(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, day: date = RUN_DATE
+) -> DataFrame:
+    """Bring the result history up to date and show the tests that were new or changed in one day's fetch."""
+    return loaded_on(result_history_upsert(spark, source_dir, output_dir), "load_date", day)

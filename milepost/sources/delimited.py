@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.operators.running import running_totals_in_chunks
+from milepost.operators.running import RunningTotals
 from milepost.sources.tables import Table
-from milepost.sources.workspace import stage
 
 _QUOTING = {
     "header": "true",
@@ -70,9 +69,9 @@ def read_records(spark: SparkSession, path: str, *partition_columns: str) -> Dat
         "if(is_valid_utf8(value), value, raise_error(concat('Not UTF-8: ', _metadata.file_path))) AS text",
     )
     quotes = """octet_length(text) - octet_length(replace(text, '"'))"""
-    lines = running_totals_in_chunks(stage(lines), ["file"], "split", ["line"], {"quotes": quotes})
-    lines = stage(lines.withColumn("ends_record", F.expr("1 - quotes % 2")))
-    lines = running_totals_in_chunks(lines, ["file"], "split", ["line"], {"ended": "ends_record"})
+    lines = RunningTotals(["file"], ["line"], {"quotes": quotes}).over_chunks(lines, "split")
+    lines = lines.withColumn("ends_record", F.expr("1 - quotes % 2"))
+    lines = RunningTotals(["file"], ["line"], {"ended": "ends_record"}).over_chunks(lines, "split")
 
     records = lines.groupBy(*file, F.expr("int(ended - ends_record) AS record_no")).agg(
         F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS record")

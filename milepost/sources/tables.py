@@ -143,7 +143,7 @@ class Table:
             writer = writer.partitionBy(PART_COLUMN)
         writer.save(f"{self.path}/{folder}", self.file_format, **self.write_options)
         written = observation.get
-        log.info("Wrote %d rows to %s", sum(written.values()), self.path)
+        log.debug("Wrote %d rows to %s", sum(written.values()), self.path)
         return folder, written
 
     def _checked_schema(self, base: Version, incoming: StructType) -> StructType:

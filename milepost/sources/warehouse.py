@@ -4,9 +4,12 @@ A ``source_dir`` is either a folder that holds ``<table>.parquet`` (a file or a
 or ``catalog:<namespace>`` for tables in a Spark catalog.
 """
 
+from functools import partial
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import side_by_side
 from milepost.errors import SourceError
 from milepost.sources.schemas import SOURCES
 from milepost.sources.tables import Table
@@ -32,7 +35,7 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
-    return [read_source(spark, source_dir, name) for name in names]
+    return side_by_side(spark, *(partial(read_source, spark, source_dir, name) for name in names))
 
 
 def stream_source(spark: SparkSession, source_dir: str, name: str, batch_bytes: int) -> DataFrame:
@@ -43,9 +46,11 @@ def stream_source(spark: SparkSession, source_dir: str, name: str, batch_bytes:
     reader = reader.option("maxFileAge", "36500d")
     if source_dir.startswith(CATALOG_PREFIX):
         return _conform(reader.table(_catalog_name(source_dir, name)), name)
-    # As a glob the path may name a single file too; a plain path would have to be a folder.
-    pattern = f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
-    return _conform(reader.schema(stored.schema).parquet(pattern), name)
+    path = source_path(source_dir, name)
+    if files.is_file(spark, path):
+        # A stream's path must be a folder or a glob pattern.
+        path = f"{source_dir.rstrip('/')}/{{{name}.parquet}}"
+    return _conform(reader.schema(stored.schema).parquet(path), name)
 
 
 def start_from_source(table: Table, source_dir: str, name: str) -> Table:

@@ -49,7 +49,7 @@ class LiveResults:
         self.items.upsert(pagination.list_items(pages), batch_id, replacing=lists)
 
         affected = stage(self._affected_runs(lists, self.checks.read(batch_id)))
-        records = Records(self.items.read(), found_projects(self.checks.read(), self.project_ids))
+        records = Records.of_projects(self.items.read(), found_projects(self.checks.read(), self.project_ids))
         runs = stage(keyed_join(records.runs(), affected, {"fetch_date": "fetch_date", "id": "test_run_id"}, "left_semi"))
         self.results.upsert(pair_results(runs, records.contents(runs)), batch_id, replacing=affected)
 
@@ -68,7 +68,7 @@ def stream_result_fact(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Build the test results of every fetch while it runs. The end is the same as the batch job's."""
-    project_ids = mapped_test_projects(read_mapping(spark, source_dir))
+    project_ids = stage(mapped_test_projects(read_mapping(spark, source_dir)))
     live = LiveResults(spark, f"{output_folder(spark, output_dir)}/{LIVE_RESULTS_FOLDER}", project_ids)
     catch_up(stream_source(spark, source_dir, "api_responses", batch_bytes), live.results.table, live.apply)
     return live.results.read()
