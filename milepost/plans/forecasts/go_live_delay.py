@@ -60,7 +60,7 @@ def delay_probabilities(projects: DataFrame, cutoff: date) -> DataFrame:
     later = rows.where("NOT earlier").withColumn("baseline", F.lit(seen["share"]))
 
     probability = F.col("baseline")
-    if 0 < seen["share"] < 1:
+    if seen["projects"] and 0 < seen["share"] < 1:
         hasher = FeatureHasher(inputCols=[*numbers, *CATEGORIES], outputCol="features", numFeatures=FEATURE_SLOTS)
         regression = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_STRENGTH / seen["projects"], tol=1e-2)
         later = regression.fit(hasher.transform(learning)).transform(hasher.transform(later))
