@@ -6,9 +6,11 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+MAX_AT_ONCE = 8
+
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once and return their results. If one fails, the others finish before it is raised."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -39,9 +39,8 @@ def is_truthy(value: str) -> str:
 
 def json_type(value: str) -> str:
     """One of null, boolean, string, array, object and number."""
-    return f"""CASE substring_index(schema_of_variant({value}), '<', 1)
-        WHEN 'VOID' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'STRING' THEN 'string'
-        WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END"""
+    names = "map('VOID', 'null', 'BOOLEAN', 'boolean', 'STRING', 'string', 'ARRAY', 'array', 'OBJECT', 'object')"
+    return f"coalesce(try_element_at({names}, substring_index(schema_of_variant({value}), '<', 1)), 'number')"
 
 
 def as_string(value: str) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 _ASCII_SPACE = r"' \t\n\u000B\u000C\r'"
 _DECIMAL = r"r'\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z'"
+_PLAIN_DECIMAL = r"r'\A-?[0-9]++\.?[0-9]*+\z'"
 _SMALL_INTEGER = r"r'\A[+-]?[0-9]{1,9}\z'"
 _INFINITY = r"r'(?i)\A[+-]?inf(?:inity)?\z'"
 
@@ -20,7 +21,8 @@ def parse_amount(text: str) -> Column:
     number = _trimmed(text)
     size = f"abs(try_cast({number} AS DOUBLE))"
     return F.expr(
-        f"""CASE WHEN NOT {number} RLIKE {_DECIMAL} THEN NULL
+        f"""CASE WHEN {text} RLIKE {_PLAIN_DECIMAL} THEN try_cast({text} AS DECIMAL(18, 2))
+                 WHEN NOT {number} RLIKE {_DECIMAL} THEN NULL
                  WHEN {size} < 1E-3 THEN 0.00BD
                  WHEN {size} < 1E17 THEN try_cast({number} AS DECIMAL(18, 2)) END"""
     )

@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.naming import named
-from milepost.operators.joins import broadcast_if_small, keyed_join
+from milepost.operators.joins import hot_keys, salted_join
 from milepost.sources.workspace import stage_measured
 
 NULL_KEY = "null_key"
 CONFLICTING_ROWS = "conflicting_rows"
 
+MAX_BROADCAST_BYTES = 32 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -67,9 +68,13 @@ def screen(rows: DataFrame, key: str) -> Screening:
         collapse_copies(rows.where(f"{key} IS NOT NULL"), key),
         conflict_bytes=F.expr(f"coalesce(sum(if(conflicting, {key_bytes}, 0)), 0)"),
     )
-    conflicts = broadcast_if_small(collapsed.where("conflicting").select(key), measured["conflict_bytes"])
+    conflicts = collapsed.where("conflicting").select(key)
+    if measured["conflict_bytes"] <= MAX_BROADCAST_BYTES:
+        conflicting = rows.join(F.broadcast(conflicts), key, "left_semi").selectExpr(*rows.columns)
+    else:
+        conflicting = salted_join(rows, conflicts, key, "left_semi", hot_keys(rows, key))
     return Screening(
         accepted=collapsed.where("NOT conflicting").drop("conflicting"),
-        conflicting=keyed_join(rows, conflicts, key, "left_semi"),
+        conflicting=conflicting,
         keyless=rows.where(f"{key} IS NULL"),
     )

@@ -1,6 +1,6 @@
 """Change-tracked histories: one row per version of a record, with ``is_current`` and ``load_date``."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.change import lenient_state
 from milepost.operators.duplicates import greatest_per_key
-from milepost.operators.joins import keyed_join, union_all
+from milepost.operators.joins import hot_keys, keyed_join, salted_join, union_all
 
 
 @dataclass(frozen=True)
@@ -44,22 +44,23 @@ class HistorySpec:
         return self.rule(self.tracked, None) != self.rule(self.tracked, other)
 
 
-def close_changed(history: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
+def close_changed(history: DataFrame, source: DataFrame, spec: HistorySpec, hot: Sequence = ()) -> DataFrame:
     """The history with ``is_current`` cleared on each current row that differs from its source row.
 
     ``source`` has at most one row per non-null key. Rows are judged one by one: of two current rows
     of a key, only the one that differs is closed. A key that left the source stays current.
+    ``hot`` names keys with very many current rows.
     """
-    return history.where(~spec.is_open).unionByName(_judge_open_rows(history, source, spec))
+    return history.where(~spec.is_open).unionByName(_judge_open_rows(history, source, spec, hot))
 
 
-def upsert(history: DataFrame, source: DataFrame, spec: HistorySpec, load_date: date) -> DataFrame:
+def upsert(history: DataFrame, source: DataFrame, spec: HistorySpec, load_date: date, hot: Sequence = ()) -> DataFrame:
     """:func:`close_changed`, then insert each source row whose key is left without a current row.
 
     Source rows with a null key are ignored. A history in which rows were closed but nothing was
     inserted is completed by the same call.
     """
-    judged = _judge_open_rows(history, source, spec)
+    judged = _judge_open_rows(history, source, spec, hot)
     # Counting load_date and renaming the key give these inputs the same columns as those of `judged`,
     # so Spark shuffles the history and the source only once each.
     still_current = judged.where("is_current").groupBy(spec.key).agg(F.count("load_date").alias("_current_rows"))
@@ -132,8 +133,8 @@ def field_changes(history: DataFrame, spec: HistorySpec) -> DataFrame:
 def fingerprint_changes(history: DataFrame, source: DataFrame, spec: HistorySpec, row_hash: Column) -> DataFrame:
     """The source rows that are "new", or whose ``row_hash`` has "changed" since their key's latest version."""
     known = latest_versions(history, spec).select(spec.key, row_hash.alias("_known_hash"))
-    compared = keyed_join(source, known, spec.key, "left").withColumn("row_hash", row_hash)
-    changed = compared.where("NOT row_hash <=> _known_hash")
+    compared = salted_join(source, known, spec.key, "left", hot_keys(source, spec.key))
+    changed = compared.withColumn("row_hash", row_hash).where("NOT row_hash <=> _known_hash")
     return changed.withColumn("change_type", F.expr("if(_known_hash IS NULL, 'new', 'changed')")).drop("_known_hash")
 
 
@@ -141,8 +142,8 @@ def _incoming(source: DataFrame, spec: HistorySpec) -> DataFrame:
     return source.where(f"{spec.key} IS NOT NULL").select(spec.key, spec.record.alias("_incoming"))
 
 
-def _judge_open_rows(history: DataFrame, source: DataFrame, spec: HistorySpec) -> DataFrame:
-    matched = keyed_join(history.where(spec.is_open), _incoming(source, spec), spec.key, "left")
+def _judge_open_rows(history: DataFrame, source: DataFrame, spec: HistorySpec, hot: Sequence) -> DataFrame:
+    matched = salted_join(history.where(spec.is_open), _incoming(source, spec), spec.key, "left", hot)
     unchanged = F.col("_incoming").isNull() | ~spec.differs_from("_incoming")
     return matched.withColumn("is_current", unchanged).drop("_incoming")
 

@@ -6,7 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_BYTES = 32 * 2**20
+# A key is hot from about this many rows. The hottest few are salted; adaptive execution sees to any others.
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 100
+
+_SAMPLED_SHARE = 0.001
 
 
 def keyed_join(
@@ -27,9 +31,33 @@ def keyed_join(
     return left.join(right.withColumnsRenamed(hidden), F.expr(condition), how).drop(*hidden.values())
 
 
-def broadcast_if_small(rows: DataFrame, measured_bytes: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows; else they are shuffled as usual."""
-    return F.broadcast(rows) if measured_bytes <= MAX_BROADCAST_BYTES else rows
+def hot_keys(scan: DataFrame, key: str) -> list:
+    """The keys worth salting in a table scan, estimated from a sample of its key column.
+
+    They only decide how :func:`salted_join` spreads its work, never what it returns.
+    """
+    if scan.rdd.getNumPartitions() <= 1:
+        return []
+    counts = scan.select(key).sample(_SAMPLED_SHARE, seed=0).groupBy(key).count()
+    hottest = counts.where(F.col("count") >= HOT_KEY_ROWS * _SAMPLED_SHARE).orderBy(F.desc("count"))
+    return [row[key] for row in hottest.take(MAX_HOT_KEYS)]
+
+
+def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: Sequence) -> DataFrame:
+    """:func:`keyed_join` with a right side that has one row per key, spreading the ``hot`` keys of the left.
+
+    The rows of a hot key are salted by the partition that they come from, which also parts exact copies,
+    and their one partner is repeated for every salt.
+    """
+    if not hot:
+        return keyed_join(left, right, key, how)
+    salts = 4 * left.sparkSession.sparkContext.defaultParallelism
+    is_hot = F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False))
+    if None in hot:
+        is_hot |= F.col(key).isNull()
+    salted = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return keyed_join(salted, repeated, [key, "_salt"], how).drop("_salt")
 
 
 def union_all(*frames: DataFrame) -> DataFrame:

@@ -1,13 +1,17 @@
 """A change-tracked history kept as a published table."""
 
 import logging
+from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.operators.duplicates import screen
+from milepost.concurrency import side_by_side
+from milepost.operators.duplicates import Screening, screen
 from milepost.operators.history import HistorySpec, as_current, compact, upsert
+from milepost.operators.joins import hot_keys
 from milepost.sources.tables import MAIN_PART, PART_COLUMN, Table
 
 log = logging.getLogger(__name__)
@@ -33,32 +37,43 @@ class StoredHistory:
         if not self.table.exists():
             self.table.create(source.selectExpr("*", "true AS is_current", "date(NULL) AS load_date").schema)
 
-    def load(self, source: DataFrame, load_date: date) -> None:
-        """Merge a full source. Copies count once; keys with differing rows go to the quarantine."""
-        run_id = load_date.isoformat()
-        screening = screen(source, self.spec.key)
-        rejected = screening.quarantine(with_keyless=not self.spec.insert_keyless)
-        quarantined = self.quarantine.replace_part(rejected.withColumn("load_date", F.lit(load_date)), run_id)
+    def load(self, sources: Mapping[date, DataFrame]) -> None:
+        """Merge the full source of each load date, oldest first, and publish after each.
+
+        Copies count once, and keys with differing rows go to the quarantine.
+        """
+        dates = sorted(sources)
+        screenings = side_by_side(self.table.spark, *(partial(self._screen, sources[day], day) for day in dates))
+        for load_date, screening in zip(dates, screenings, strict=True):
+            self.merge(screening, load_date)
 
-        merged = upsert(self.table.read(MAIN_PART), screening.accepted, self.spec, load_date)
+    def merge(self, source: Screening, load_date: date) -> None:
+        open_rows = self.table.read(MAIN_PART)
+        hot = hot_keys(open_rows.where(self.spec.is_open), self.spec.key)
+        merged = upsert(open_rows, source.accepted, self.spec, load_date, hot)
         if self.spec.insert_keyless:
-            merged = merged.unionByName(as_current(screening.keyless, load_date))
-        counts = self.table.distribute(self._with_part(merged), [MAIN_PART], [SETTLED_PART], run_id)
-        log.info(
-            "Load of %s: %d rows are open, %d were settled, %d source rows were quarantined",
-            run_id, counts[MAIN_PART], counts[SETTLED_PART], quarantined,
-        )
+            merged = merged.unionByName(as_current(source.keyless, load_date))
+        counts = self.table.distribute(self._with_part(merged), [MAIN_PART], [SETTLED_PART], load_date.isoformat())
+        log.info("Load of %s: %d rows are open, %d were settled", load_date, counts[MAIN_PART], counts[SETTLED_PART])
 
     def compact(self) -> None:
         """Rewrite the history without redundant versions. Rows with a null key are set aside first."""
         version = self.table.version()
         history = self.table.read()
         self.set_aside.replace_part(history.where(f"{self.spec.key} IS NULL"), f"version-{version.number}")
-        self.table.distribute(self._with_part(compact(history, self.spec)), [MAIN_PART, SETTLED_PART], [], version.run_id)
+        compacted = self._with_part(compact(history, self.spec))
+        self.table.distribute(compacted, [MAIN_PART, SETTLED_PART], [], version.run_id)
 
     def last_load(self) -> date | None:
         run_id = self.table.version().run_id
         return date.fromisoformat(run_id) if run_id else None
 
+    def _screen(self, source: DataFrame, load_date: date) -> Screening:
+        screening = screen(source, self.spec.key)
+        rejected = screening.quarantine(with_keyless=not self.spec.insert_keyless)
+        if count := self.quarantine.replace_part(rejected.withColumn("load_date", F.lit(load_date)), str(load_date)):
+            log.warning("Load of %s: %d source rows were put in %s", load_date, count, self.quarantine.path)
+        return screening
+
     def _with_part(self, history: DataFrame) -> DataFrame:
         return history.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(SETTLED_PART))

@@ -67,7 +67,7 @@ def incident_history_upsert(
     """Merge today's incidents into their history: close the versions that changed, insert the new ones."""
     incidents = read_source(spark, source_dir, "incidents").selectExpr(*INCIDENT)
     history = stored_history(spark, source_dir, output_dir, spec)
-    history.load(incidents, run_date)
+    history.load({run_date: incidents})
     return history.table.read()
 
 

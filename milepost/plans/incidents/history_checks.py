@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from milepost.functions.change import fingerprint
 from milepost.functions.naming import findings
 from milepost.operators.history import latest_versions
-from milepost.operators.joins import keyed_join, union_all
+from milepost.operators.joins import hot_keys, salted_join, union_all
 from milepost.plans.incidents.history import FINGERPRINTED, INCIDENT_HISTORY
 from milepost.plans.incidents.records import INCIDENT_KEY
 from milepost.sources.warehouse import read_sources
@@ -39,9 +39,11 @@ def flag_findings(history: DataFrame, incidents: DataFrame) -> DataFrame:
 def rule_disagreements(history: DataFrame, incidents: DataFrame) -> DataFrame:
     """The source rows that one change rule would load and another would not."""
     record, row_hash = INCIDENT_HISTORY.record, fingerprint(FINGERPRINTED)
-    latest = latest_versions(history, INCIDENT_HISTORY).select(INCIDENT_KEY, record.alias("known"), row_hash.alias("known_hash"))
+    latest = latest_versions(history, INCIDENT_HISTORY)
+    known = latest.select(INCIDENT_KEY, record.alias("known"), row_hash.alias("known_hash"))
+    compared = salted_join(incidents, known, INCIDENT_KEY, "inner", hot_keys(incidents, INCIDENT_KEY))
     # Rows that are strictly equal are equal under the other two rules as well.
-    differing = keyed_join(incidents, latest, INCIDENT_KEY).where(record != F.col("known"))
+    differing = compared.where(record != F.col("known"))
     verdicts = differing.select(
         INCIDENT_KEY,
         INCIDENT_HISTORY.differs_from("known").alias("sentinel_changed"),

@@ -40,16 +40,20 @@ def latest_fetch(responses: DataFrame) -> DataFrame:
 
 
 def field_types(responses: DataFrame) -> DataFrame:
-    """Per fetch and endpoint, how many items had each field with each JSON type, and since when."""
+    """Per fetch and endpoint, how many items had each field with each JSON type, and since when.
 
-    def types(item: str) -> str:
-        members = f"map_entries(try_cast({item} AS MAP<STRING, VARIANT>))"
-        return f"transform({members}, member -> struct(member.key AS field, {json.json_type('member.value')} AS json_type))"
+    Items are counted by their whole outline first. Few outlines occur, so little is left to take apart.
+    """
 
-    items = pagination.list_items(pages_of(responses, pagination.whole_items(types=types)))
+    def outline(item: str) -> str:
+        members = f"try_cast({item} AS MAP<STRING, VARIANT>)"
+        return f"to_json(transform_values({members}, (field, member) -> {json.json_type('member')}))"
+
+    items = pagination.list_items(pages_of(responses, pagination.whole_items(outline=outline)))
+    outlines = items.groupBy("fetch_date", "endpoint", "outline").count()
+    fields = outlines.selectExpr("*", "explode(from_json(outline, 'MAP<STRING, STRING>')) AS (field, json_type)")
     shape = ["endpoint", "field", "json_type"]
-    counts = items.selectExpr("fetch_date", "endpoint", "inline_outer(types)").where("field IS NOT NULL")
-    counts = counts.groupBy("fetch_date", *shape).agg(F.count("*").alias("item_count"))
+    counts = fields.groupBy("fetch_date", *shape).agg(F.sum("count").alias("item_count"))
     return counts.withColumn("first_seen", F.min("fetch_date").over(Window.partitionBy(*shape)))
 
 

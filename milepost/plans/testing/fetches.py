@@ -40,8 +40,8 @@ class Fetches:
             lambda: stage(availability(check_attempts(self.responses), project_ids, dates)),
             lambda: pages_of(self.responses, item_shape(LIST_ENDPOINTS, columns)),
         )
-        self.found = self.projects.where("status = 'found'").select(FETCHED_PROJECT)
-        self.records = Records.of_projects(pagination.list_items(self.pages), self.found).staged()
+        found = self.projects.where("status = 'found'").select(FETCHED_PROJECT)
+        self.records = Records(stage(pagination.list_items(self.pages)), found)
 
     def details(self) -> DataFrame:
         return case_details(self.records.cases(), self.responses, self.columns)
@@ -81,7 +81,7 @@ def owed_calls(fetches: Fetches) -> DataFrame:
     checks = checks.selectExpr(*FETCHED_PROJECT, f"'{PROJECT}' AS endpoint", "cause")
 
     due = union_all(
-        fetches.found.selectExpr("*", f"explode(array('{RUNS}', '{CASES}')) AS endpoint"),
+        fetches.records.found.selectExpr("*", f"explode(array('{RUNS}', '{CASES}')) AS endpoint"),
         fetches.records.runs().where("id IS NOT NULL").selectExpr(*FETCHED_PROJECT, f"'{CONTENTS}' AS endpoint", "id AS parent_id"),
     )
     stops = pagination.list_stops(fetches.pages).withColumnsRenamed({"stop_page": "page", "stop_reason": "cause"})

@@ -75,37 +75,32 @@ def item_shape(endpoints: Collection[str], columns: Collection[str] | None = Non
 
 
 class Records:
-    """The records among the list ``items`` of available projects."""
+    """The records among some list ``items``. Only those of the ``found`` projects count."""
 
-    def __init__(self, items: DataFrame) -> None:
+    def __init__(self, items: DataFrame, found: DataFrame) -> None:
         self.items = items
-
-    @classmethod
-    def of_projects(cls, items: DataFrame, found: DataFrame) -> "Records":
-        return cls(keyed_join(items, found, FETCHED_PROJECT, "left_semi"))
+        self.found = found
 
     @classmethod
     def parse(
         cls, responses: DataFrame, project_ids: DataFrame, *endpoints: str, columns: Collection[str] | None = None
     ) -> "Records":
         """Read the lists of some endpoints in one pass. Naming the needed ``columns`` saves extracting the rest."""
-        pages, found = side_by_side(
-            responses.sparkSession,
-            lambda: pages_of(responses, item_shape(endpoints, columns), endpoints),
-            lambda: stage(found_projects(check_attempts(responses), project_ids)),
-        )
-        records = cls.of_projects(pagination.list_items(pages), found)
-        return records.staged() if len(endpoints) > 1 else records
-
-    def staged(self) -> "Records":
-        """For when more than one kind of record is taken from the items."""
-        return Records(stage(self.items))
+
+        def read_items() -> DataFrame:
+            items = pagination.list_items(pages_of(responses, item_shape(endpoints, columns), endpoints))
+            return stage(items) if len(endpoints) > 1 else items
+
+        def find_projects() -> DataFrame:
+            return stage(found_projects(check_attempts(responses), project_ids))
+
+        return cls(*side_by_side(responses.sparkSession, read_items, find_projects))
 
     def runs(self) -> DataFrame:
-        return self._listed(RUNS)
+        return keyed_join(self._listed(RUNS), self.found, FETCHED_PROJECT, "left_semi")
 
     def cases(self) -> DataFrame:
-        return self._listed(CASES)
+        return keyed_join(self._listed(CASES), self.found, FETCHED_PROJECT, "left_semi")
 
     def contents(self, runs: DataFrame | None = None) -> DataFrame:
         """The tests inside the given or else all runs. Each comes once, however often its run is listed."""

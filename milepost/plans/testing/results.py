@@ -105,10 +105,9 @@ def track_results(responses: DataFrame, project_ids: DataFrame, output_dir: str
         responses = responses.where(F.col("fetch_date") > last_load)
     pending = fetch_dates(responses)
     if pending or not history.table.exists():
-        results = stage(fetched_results(responses, project_ids))
+        results = stage(fetched_results(responses, project_ids), partition_by=["fetch_date"])
         history.create_like(results.drop("fetch_date"))
-        for fetch_date in pending:
-            history.load(results.where(F.col("fetch_date") == fetch_date).drop("fetch_date"), fetch_date)
+        history.load({day: results.where(F.col("fetch_date") == day).drop("fetch_date") for day in pending})
     return history.table.read()
 
 

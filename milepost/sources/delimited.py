@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.running import RunningTotals
+from milepost.session import default_settings
 from milepost.sources.tables import Table
 
 _QUOTING = {
@@ -28,10 +29,13 @@ def delimited_table(spark: SparkSession, path: str) -> Table:
 
 
 def write_sheet_files(rows: DataFrame, folder: str) -> None:
-    """Write each sheet of ``rows`` as one file, in ``sheet=<upload id>_<name>`` below a new folder."""
+    """Write each sheet of ``rows`` as one file, in ``sheet=<upload id>_<name>`` below a new folder.
+
+    The name is URL-encoded with ``~`` in place of ``%``, so that no file system escapes it again.
+    """
     cell = r"""if(cell RLIKE r'[",\r\n﻿]', concat('"', replace(cell, '"', '""'), '"'), coalesce(cell, ''))"""
     records = rows.selectExpr(
-        "concat(upload_id, '_', url_encode(sheet_name)) AS sheet",
+        "concat(upload_id, '_', replace(replace(url_encode(sheet_name), '*', '%2A'), '%', '~')) AS sheet",
         "row_no",
         f"array_join(transform(cells, cell -> {cell}), ',') AS record",
     )
@@ -41,16 +45,16 @@ def write_sheet_files(rows: DataFrame, folder: str) -> None:
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
     """Read the files of :func:`write_sheet_files`, whose folder names tell the upload and the sheet."""
-    records = read_records(spark, folder, "sheet")
-    return records.selectExpr(
-        "bigint(substring_index(sheet, '_', 1)) AS upload_id",
-        "url_decode(split(sheet, '_', 2)[1]) AS sheet_name",
+    place = r"regexp_extract(file, r'/sheet=(-?\d+)_([^/]*)/[^/]+\z', {})"
+    return read_records(spark, folder).selectExpr(
+        f"bigint({place.format(1)}) AS upload_id",
+        f"url_decode(replace({place.format(2)}, '~', '%')) AS sheet_name",
         "record_no",
         "cells",
     )
 
 
-def read_records(spark: SparkSession, path: str, *partition_columns: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read delimited files of any width into ``file``, ``record_no`` (from 0) and ``cells``.
 
     Cells stay as written; empty ones are null, or left out at the end of a record. Spark's CSV reader
@@ -58,12 +62,13 @@ def read_records(spark: SparkSession, path: str, *partition_columns: str) -> Dat
     Here files are read as lines, split by split, and a running count of quotes tells which line breaks
     end a record. Broken quoting or broken UTF-8 fails the job and names the file.
     """
-    file = ["file", *partition_columns]
-    reader = spark.read.schema(", ".join(f"{column} string" for column in ["value", *partition_columns]))
-    reader = reader.options(ignoreCorruptFiles="false", ignoreMissingFiles="false")
-    lines = reader.text(path, lineSep="\n").selectExpr(
+    reader = spark.read.options(recursiveFileLookup="true", ignoreCorruptFiles="false", ignoreMissingFiles="false")
+    # Spark would otherwise list each folder in a task of its own.
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+    with default_settings(spark, listing):
+        lines = reader.text(path, lineSep="\n")
+    lines = lines.selectExpr(
         "_metadata.file_path AS file",
-        *partition_columns,
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "if(is_valid_utf8(value), value, raise_error(concat('Not UTF-8: ', _metadata.file_path))) AS text",
@@ -73,7 +78,7 @@ def read_records(spark: SparkSession, path: str, *partition_columns: str) -> Dat
     lines = lines.withColumn("ends_record", F.expr("1 - quotes % 2"))
     lines = RunningTotals(["file"], ["line"], {"ended": "ends_record"}).over_chunks(lines, "split")
 
-    records = lines.groupBy(*file, F.expr("int(ended - ends_record) AS record_no")).agg(
+    records = lines.groupBy("file", F.expr("int(ended - ends_record) AS record_no")).agg(
         F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS record")
     )
     records = records.withColumn("record", F.expr(r"concat(regexp_replace(record, r'\r\z', ''), ',')"))
@@ -83,4 +88,5 @@ def read_records(spark: SparkSession, path: str, *partition_columns: str) -> Dat
                    transform(written, cell -> nullif({unquoted}, '')),
                    raise_error(concat('Broken quoting in record ', record_no, ' of ', file)))"""
     filled = "array_max(transform(cells, (cell, index) -> if(cell IS NULL, 0, index + 1)))"
-    return records.withColumn("cells", F.expr(cells)).selectExpr(*file, "record_no", f"slice(cells, 1, {filled}) AS cells")
+    records = records.withColumn("cells", F.expr(cells))
+    return records.selectExpr("file", "record_no", f"slice(cells, 1, {filled}) AS cells")

@@ -28,6 +28,12 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[len(matches) - 1].getPath().toString() if matches else None
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -50,11 +56,17 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
-def make_session_folder(spark: SparkSession, parent: str) -> str:
-    """Make a new, uniquely named folder that is removed when the application exits."""
-    path = f"{parent.rstrip('/')}/milepost-{uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location) or not file_system.mkdirs(location):
-        raise FileExistsError(path)
-    file_system.deleteOnExit(location)
-    return path
+class OwnFolder:
+    """A folder with a random name that this run has just made. Nothing else is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent.rstrip('/')}/milepost-{uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        if self._file_system.exists(self._location) or not self._file_system.mkdirs(self._location):
+            raise FileExistsError(self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)

@@ -126,6 +126,18 @@ class Table:
         if added:
             self._commit(base, base.run_id, StructType([*base.schema, *added]), base.parts)
 
+    def unused_folders(self, keep_versions: int = 7) -> list[str]:
+        """The data folders that none of the newest versions needs, for a retention policy to act on.
+
+        A write that is under way is among them, so ask only while no job is writing the table.
+        """
+        newest = self.version().number
+        kept = (self.version(number) for number in range(max(newest - keep_versions, 0) + 1, newest + 1))
+        folders = (folder for version in kept for part in version.parts.values() for folder in part)
+        used = {folder.split("/")[1] for folder in folders if folder.startswith(_DATA_FOLDER)}
+        data = f"{self.path}/{_DATA_FOLDER}"
+        return [data + name for name in sorted(files.names_in(self.spark, data)) if name not in used]
+
     def _write_part(self, rows: DataFrame, part: str, run_id: str | None, keep: bool) -> int:
         base = self.version()
         schema = self._checked_schema(base, rows.schema)

@@ -5,6 +5,9 @@ named in ``spark.checkpoint.dir``. Losing an executor then costs a re-read, not
 """
 
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -14,6 +17,7 @@ from milepost.errors import WorkspaceError
 from milepost.sources import files
 
 _SESSION_FOLDERS: WeakKeyDictionary = WeakKeyDictionary()
+_BLOCK_FOLDER: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,10 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own part of the shared folder."""
-    context = spark.sparkContext
-    if context not in _SESSION_FOLDERS:
-        _SESSION_FOLDERS[context] = files.make_session_folder(spark, shared_folder(spark))
-    return f"{_SESSION_FOLDERS[context]}/{label}-{uuid4().hex}"
+    return f"{_session_folder(spark)}/{label}-{uuid4().hex}"
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -41,14 +42,14 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return output_dir or scratch_path(spark, "trial")
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once and go on from the stored copy.
 
     Parquet is used rather than ``checkpoint()`` because later steps then read only the columns
     they need, and Spark picks their join strategies from the true size.
     """
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    path = f"{_BLOCK_FOLDER.get() or _session_folder(rows.sparkSession)}/stage-{uuid4().hex}"
+    rows.write.parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -57,3 +58,24 @@ def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
     observation = Observation()
     staged = stage(rows.observe(observation, *(value.alias(name) for name, value in measures.items())))
     return staged, observation.get
+
+
+@contextmanager
+def temporary_stages(spark: SparkSession) -> Iterator[None]:
+    """Free what this thread stages in a block when the block ends, not only when the application does."""
+    folder = files.OwnFolder(spark, _session_folder(spark))
+    token = _BLOCK_FOLDER.set(folder.path)
+    try:
+        yield
+    finally:
+        _BLOCK_FOLDER.reset(token)
+        folder.remove()
+
+
+def _session_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if context not in _SESSION_FOLDERS:
+        folder = files.OwnFolder(spark, shared_folder(spark))
+        folder.remove_at_exit()
+        _SESSION_FOLDERS[context] = folder.path
+    return _SESSION_FOLDERS[context]

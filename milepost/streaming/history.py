@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.duplicates import screen
 from milepost.operators.history import HistorySpec, latest_versions, upsert
-from milepost.operators.joins import keyed_join
+from milepost.operators.joins import hot_keys, salted_join, union_all
 from milepost.periods import RUN_DATE
 from milepost.plans.incidents.history import INCIDENT_HISTORY
 from milepost.plans.incidents.records import INCIDENT_KEY
@@ -29,10 +29,13 @@ class LiveLoad:
     are therefore worked out afresh, from all their ``received`` rows and the ``opening`` history.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: HistorySpec, load_date: date) -> None:
+    def __init__(self, opening: DataFrame, folder: str, spec: HistorySpec, load_date: date) -> None:
+        spark = opening.sparkSession
         self.spec = spec
         self.load_date = load_date
-        self.opening = Table(spark, f"{folder}/opening")
+        self.opening = opening
+        self.open_rows = opening.where(spec.is_open)
+        self.hot = hot_keys(self.open_rows, spec.key)
         self.received = Table(spark, f"{folder}/received")
         self.quarantine = KeyedTable(Table(spark, f"{folder}/quarantine"), [spec.key])
         self.merged = KeyedTable(Table(spark, f"{folder}/merged"), [spec.key])
@@ -40,30 +43,43 @@ class LiveLoad:
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         key = self.spec.key
         self.received.replace_part(batch.where(f"{key} IS NOT NULL"), batch_id)
-        touched = self.received.read(batch_id).select(key).distinct()
-        screening = screen(keyed_join(self.received.read(), touched, key, "left_semi"), key)
+        received, touched = self.received.read(), self.received.read(batch_id).select(key).distinct()
+        if self.merged.table.exists():
+            received = salted_join(received, touched, key, "left_semi", hot_keys(received, key))
+        screening = screen(received, key)
         self.quarantine.upsert(screening.quarantine(with_keyless=False), batch_id)
-        before = keyed_join(self.opening.read().where(self.spec.is_open), touched, key, "left_semi")
-        self.merged.upsert(upsert(before, screening.accepted, self.spec, self.load_date), batch_id, replacing=touched)
+
+        before = salted_join(self.open_rows, touched, key, "left_semi", self.hot)
+        after = upsert(before, screening.accepted, self.spec, self.load_date, self.hot)
+        self.merged.upsert(after, batch_id, replacing=touched)
 
     def history(self) -> DataFrame:
         """The whole history after the last finished batch: the opening one, with the merged rows put in."""
-        opening, key = self.opening.read(), self.spec.key
-        last_batch = self.merged.table.version().run_id
+        last_batch, key = self.merged.table.version().run_id, self.spec.key
         if last_batch is None:
-            return opening
+            return self.opening
         applied = self.received.read(*map(str, range(int(last_batch) + 1))).select(key).distinct()
-        untouched = keyed_join(opening.where(self.spec.is_open), applied, key, "left_anti")
-        return opening.where(~self.spec.is_open).unionByName(untouched).unionByName(self.merged.read())
+        untouched = salted_join(self.open_rows, applied, key, "left_anti", self.hot)
+        return union_all(self.opening.where(~self.spec.is_open), untouched, self.merged.read())
+
+
+def live_incident_load(spark: SparkSession, source_dir: str, output_dir: str | None, run_date: date) -> LiveLoad:
+    folder = f"{output_folder(spark, output_dir)}/{LIVE_HISTORY_FOLDER}/{run_date}"
+    opening = start_from_source(Table(spark, f"{folder}/opening"), source_dir, "incident_history")
+    return LiveLoad(opening.read(), folder, INCIDENT_HISTORY, run_date)
 
 
 def stream_incident_history_upsert(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_date: date = RUN_DATE,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Merge the day's incidents into their history as they land. The end is the same as the batch load's."""
-    load = LiveLoad(spark, f"{output_folder(spark, output_dir)}/{LIVE_HISTORY_FOLDER}/{run_date}", INCIDENT_HISTORY, run_date)
-    start_from_source(load.opening, source_dir, "incident_history")
-    catch_up(stream_source(spark, source_dir, "incidents", batch_bytes).selectExpr(*INCIDENT), load.merged.table, load.apply)
+    load = live_incident_load(spark, source_dir, output_dir, run_date)
+    incidents = stream_source(spark, source_dir, "incidents", batch_bytes).selectExpr(*INCIDENT)
+    catch_up(incidents, load.merged.table, load.apply)
     return load.history()
 
 

@@ -1,12 +1,13 @@
 """Running a stream into a published table, with each micro-batch taking effect exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.session import default_settings
 from milepost.sources.tables import Table
+from milepost.sources.workspace import temporary_stages
 
 # About how much of a source goes into one micro-batch.
 BATCH_BYTES = 64 * 2**30
@@ -32,10 +33,11 @@ def catch_up(stream: DataFrame, table: Table, apply_batch: Callable[[DataFrame,
             # The rows must still be computed, or the stream's state would miss this batch.
             rows.write.format("noop").mode("append").save()
         else:
-            apply_batch(rows, str(batch_id))
+            with temporary_stages(rows.sparkSession):
+                apply_batch(rows, str(batch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(apply_once).trigger(availableNow=True)
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         query = writer.option("checkpointLocation", f"{table.path}/progress").start()
     try:
         query.awaitTermination()
@@ -52,16 +54,3 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     seen = stamped.groupBy(stream.columns).agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
     return seen.where("_is_new").drop("_is_new")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those that it was started with."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in open_settings:
-            spark.conf.unset(name)

@@ -81,14 +81,14 @@ def test_the_result_history_goes_on_with_the_first_unfinished_fetch(spark, tmp_p
         ]
     ]
     source_dir, output_dir = land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1)), str(tmp_path / "out")
-    load = StoredHistory.load
+    merge = StoredHistory.merge
 
-    def load_and_stop(*arguments):
-        load(*arguments)
+    def merge_and_stop(*arguments):
+        merge(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredHistory, "load", load_and_stop)
+        patch.setattr(StoredHistory, "merge", merge_and_stop)
         result_history_upsert(spark, source_dir, output_dir)
 
     history = result_history_upsert(spark, source_dir, output_dir)

@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from milepost.functions.change import strict_state
-from milepost.operators.duplicates import screen
+from milepost.operators import duplicates
 from milepost.operators.history import HistorySpec, close_changed, compact, field_changes, latest_versions, upsert
 from milepost.operators.stored_history import SETTLED_PART, StoredHistory
 from milepost.plans.incidents.history import CHANGE_LOG_TABLE, incident_hash_cdc_append
@@ -57,7 +57,7 @@ def test_stored_loads_equal_a_row_by_row_load(spark, tmp_path, like_a_cluster, s
     for load_date in (TUESDAY, WEDNESDAY):
         settled = stored.table.version().parts.get(SETTLED_PART, [])
         source = random_records(draw, 150)
-        stored.load(frame(spark, SOURCE, source + source[:30]), load_date)
+        stored.load({load_date: frame(spark, SOURCE, source + source[:30])})
         expected = load_row_by_row(expected, source + source[:30], spec, load_date)
         assert bag(stored.table.read()) == Counter(expected)
         assert stored.table.version().parts[SETTLED_PART][: len(settled)] == settled
@@ -73,9 +73,11 @@ def test_a_load_can_be_repeated_or_resumed_half_way(spark):
     assert bag(upsert(close_changed(history, source, SPEC), source, SPEC, TUESDAY)) == once
 
 
-def test_screening_accounts_for_every_row(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, duplicates.MAX_BROADCAST_BYTES])
+def test_screening_accounts_for_every_row(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_BYTES", broadcast_bytes)
     rows = [("copy", "a", 1), ("copy", "a", 1), ("", None, None), ("clash", None, 1), ("clash", "", 1), (None, "a", 1)]
-    screening = screen(frame(spark, SOURCE, rows), "id")
+    screening = duplicates.screen(frame(spark, SOURCE, rows), "id")
     assert bag(screening.accepted) == Counter([("copy", "a", 1, 2), ("", None, None, 1)])
     assert bag(screening.quarantine(with_keyless=True)) == Counter(
         [("clash", None, 1, "conflicting_rows"), ("clash", "", 1, "conflicting_rows"), (None, "a", 1, "null_key")]

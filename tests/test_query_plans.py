@@ -4,15 +4,17 @@ import re
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.jobs import JOBS
 from milepost.operators.history import upsert
-from milepost.operators.joins import keyed_join
+from milepost.operators.joins import hot_keys, keyed_join, salted_join
 from milepost.plans.delivery.report import current_report
 from milepost.plans.incidents.history import INCIDENT_HISTORY
 from milepost.plans.incidents.records import read_clean_records
 from milepost.sources.warehouse import read_source
 from milepost.sources.workspace import stage
+from tests.compare import assert_same_table
 
 
 @pytest.fixture
@@ -78,3 +80,15 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of, lik
     joined = keyed_join(rows, rows.groupBy("key").count(), "key", "left")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_salting_spreads_copies_and_changes_no_row(spark, like_a_cluster, how):
+    rows = spark.range(150_000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key")
+    partners = spark.range(0, 150_000, 2).selectExpr("id AS key", "-id AS value")
+    hot = hot_keys(rows, "key")
+    assert set(hot) == {0, None}
+
+    salted = salted_join(rows, partners, "key", how, hot)
+    assert_same_table(salted.toArrow(), keyed_join(rows, partners, "key", how).toArrow())
+    assert max(task["count"] for task in salted.groupBy(F.spark_partition_id()).count().collect()) < 40_000

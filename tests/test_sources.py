@@ -1,11 +1,13 @@
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from milepost.errors import SourceError, WorkspaceError
 from milepost.sources.warehouse import read_source
-from milepost.sources.workspace import shared_folder, stage
+from milepost.sources.workspace import shared_folder, stage, temporary_stages
 from tests.builders import arrow_table, land
 
 
@@ -35,6 +37,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert files and all(shared_folder(spark).removeprefix("file:") in file for file in files)
 
 
+def test_a_block_frees_only_what_it_staged(spark):
+    kept = stage(spark.range(3))
+    with temporary_stages(spark):
+        freed = stage(kept).inputFiles()
+    assert freed and not any(Path(urlparse(file).path).exists() for file in freed)
+    assert kept.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})

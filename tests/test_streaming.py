@@ -11,12 +11,11 @@ from pyspark.errors import StreamingQueryException
 
 from milepost.definitions import sql_definition
 from milepost.jobs import JOBS
-from milepost.plans.incidents.history import INCIDENT_HISTORY
 from milepost.sources import files
 from milepost.sources.schemas import SOURCES
 from milepost.sources.tables import Table
 from milepost.streaming.api import stream_result_fact
-from milepost.streaming.history import LIVE_HISTORY_FOLDER, LiveLoad, stream_incident_history_upsert
+from milepost.streaming.history import live_incident_load, stream_incident_history_upsert
 from milepost.streaming.incidents import stream_incident_bursts
 from milepost.streaming.sinks import KeyedTable
 from tests.builders import bag, frame, land, mapping_sheet, response
@@ -81,8 +80,7 @@ def test_a_late_conflict_undoes_what_was_applied(spark, tmp_path):
 
     assert history_after("P1") == Counter([("old", "P4", False), ("old", "P1", True), ("new", "P1", True)])
     assert history_after("P2") == Counter([("old", "P4", True)])
-    load = LiveLoad(spark, f"{output_dir}/{LIVE_HISTORY_FOLDER}/{today}", INCIDENT_HISTORY, today)
-    assert load.quarantine.read().count() == 4
+    assert live_incident_load(spark, str(tmp_path), output_dir, today).quarantine.read().count() == 4
 
 
 def test_a_failed_page_withdraws_results_until_its_retry_lands(spark, tmp_path):

@@ -67,6 +67,14 @@ def test_adopted_files_may_be_partitioned_and_stay_untouched(spark, table, tmp_p
     assert sorted((tmp_path / "old").rglob("*")) == files
 
 
+def test_only_folders_of_old_versions_are_unused(spark, table):
+    table.replace(spark.range(1))
+    table.replace(spark.range(2))
+    table.distribute(spark.range(3).withColumn(PART_COLUMN, F.lit("more")), replace=[], append=["more"])
+    assert table.unused_folders(keep_versions=3) == []
+    assert [ids(spark.read.parquet(folder)) for folder in table.unused_folders(keep_versions=1)] == [[0]]
+
+
 def test_a_version_is_published_only_once(spark, table):
     with pytest.raises(TableError):
         table.read()
