@@ -23,4 +23,5 @@ def sql_definition(name: str, *other_folders: Path) -> str:
         steps.setdefault(step, text)
 
     include(name)
-    return "WITH " + ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items()) + f"\nSELECT * FROM {name}"
+    clauses = ",\n".join(f"{step} AS MATERIALIZED (\n{text})" for step, text in steps.items())
+    return f"WITH {clauses}\nSELECT * FROM {name}"

@@ -27,7 +27,9 @@ def reporting_region(country: str) -> Column:
 
 def sow_status(state: str) -> Column:
     return F.expr(
-        f"CASE WHEN {state} IS NULL THEN 'Missing' WHEN {state} = '{SOW_APPROVED}' THEN 'On Target' ELSE 'Off Target' END"
+        f"""CASE WHEN {state} IS NULL THEN 'Missing'
+                 WHEN {state} = '{SOW_APPROVED}' THEN 'On Target'
+                 ELSE 'Off Target' END"""
     )
 
 

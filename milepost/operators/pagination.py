@@ -45,7 +45,8 @@ def whole_items(**columns: Callable[[str], str]) -> ItemShape:
     """Items with columns that are each computed from the whole JSON value."""
 
     def convert(raw: str) -> str:
-        return _item_struct(f"try_variant_get({raw}, '$.id')", [f"{read(raw)} AS {name}" for name, read in columns.items()])
+        values = [f"{read(raw)} AS {name}" for name, read in columns.items()]
+        return _item_struct(f"try_variant_get({raw}, '$.id')", values)
 
     return ItemShape("variant", convert)
 

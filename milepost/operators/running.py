@@ -89,7 +89,9 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
     headings = tallies.groupBy(*keys).agg(F.sum("_weight").alias("_size"))
     totals = RunningTotals(keys, [value], {"_place": "_weight", "_count": "_size"})
     placed = totals.over_any_groups(tallies.unionByName(headings, allowMissingColumns=True))
-    picks = (f"min(if(_place * 100 >= _count * {percent}, {value}, NULL)) AS {name}" for name, percent in percents.items())
+    picks = (
+        f"min(if(_place * 100 >= _count * {percent}, {value}, NULL)) AS {name}" for name, percent in percents.items()
+    )
     return placed.groupBy(*keys).agg(
         F.expr("sum(_weight) AS count"), F.expr(f"sum({value} * _weight) / sum(_weight) AS mean"), *map(F.expr, picks)
     )

@@ -45,12 +45,19 @@ def events_in_spans(
         *(f"struct(position, {column} AS value) AS {name}" for name, column in latest.items()),
     )
     # A span's total is the running total at its end less the one just before its start.
-    edges = spans.selectExpr(*owner, key, "first", "stack(2, first - 1, -1, greatest(last, first - 1), 1) AS (position, sign)")
+    signed_ends = "stack(2, first - 1, -1, greatest(last, first - 1), 1) AS (position, sign)"
+    edges = spans.selectExpr(*owner, key, "first", signed_ends)
     timeline = union_all(points, edges.selectExpr(key, "position", "true AS is_edge")).groupBy(key, "position").agg(
         *(F.expr(f"count_if({name}) AS {name}") for name in counts),
         *(F.expr(f"max({name}) AS {name}") for name in (*latest, "is_edge")),
     )
-    running = RunningTotals([key], ["position"], {name: name for name in counts}, {name: name for name in latest}, "is_edge")
+    running = RunningTotals(
+        keys=[key],
+        order=["position"],
+        sums={name: name for name in counts},
+        maxima={name: name for name in latest},
+        wanted="is_edge",
+    )
     totals = running.over_bounded_groups(timeline) if by_day else running.over_any_groups(timeline)
     return keyed_join(edges, totals, [key, "position"]).groupBy(*owner).agg(
         *(F.expr(f"sum(if(first IS NULL, 0, sign * {name})) AS {name}") for name in counts),
@@ -90,7 +97,9 @@ def span_index(spans: DataFrame, key: str, rank: Column) -> DataFrame:
     levels = spans.where("first <= last").select(key, "first", "last", rank.alias("best"))
     levels = levels.selectExpr("*", f"explode({_BLOCK_SHIFTS}) AS shift")
     # The blocks of this level inside the span are low until high; larger blocks cover inner_low until inner_high.
-    levels = levels.selectExpr(key, "best", "shift", "-shiftright(-first, shift) AS low", "shiftright(last + 1, shift) AS high")
+    levels = levels.selectExpr(
+        key, "best", "shift", "-shiftright(-first, shift) AS low", "shiftright(last + 1, shift) AS high"
+    )
     levels = levels.where("low < high").selectExpr("*", f"least(low + pmod(-low, {fan}), high) AS inner_low")
     levels = levels.selectExpr("*", f"greatest(high - pmod(high, {fan}), inner_low) AS inner_high")
     rims = "concat(array_remove(sequence(low, inner_low), inner_low), array_remove(sequence(inner_high, high), high))"

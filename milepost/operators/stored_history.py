@@ -43,13 +43,18 @@ class StoredHistory:
         Copies count once, and keys with differing rows go to the quarantine.
         """
         dates = sorted(sources)
-        screenings = side_by_side(self.table.spark, *(partial(self._screen, sources[day], day) for day in dates))
+        screenings = side_by_side(self.table.spark, *(partial(screen, sources[day], self.spec.key) for day in dates))
         for load_date, screening in zip(dates, screenings, strict=True):
             self.merge(screening, load_date)
 
     def merge(self, source: Screening, load_date: date) -> None:
+        """One load. The history is published last, since that marks the load as done."""
         open_rows = self.table.read(MAIN_PART)
-        hot = hot_keys(open_rows.where(self.spec.is_open), self.spec.key)
+        hot, _ = side_by_side(
+            self.table.spark,
+            partial(hot_keys, open_rows.where(self.spec.is_open), self.spec.key),
+            partial(self._quarantine, source, load_date),
+        )
         merged = upsert(open_rows, source.accepted, self.spec, load_date, hot)
         if self.spec.insert_keyless:
             merged = merged.unionByName(as_current(source.keyless, load_date))
@@ -68,12 +73,10 @@ class StoredHistory:
         run_id = self.table.version().run_id
         return date.fromisoformat(run_id) if run_id else None
 
-    def _screen(self, source: DataFrame, load_date: date) -> Screening:
-        screening = screen(source, self.spec.key)
-        rejected = screening.quarantine(with_keyless=not self.spec.insert_keyless)
+    def _quarantine(self, source: Screening, load_date: date) -> None:
+        rejected = source.quarantine(with_keyless=not self.spec.insert_keyless)
         if count := self.quarantine.replace_part(rejected.withColumn("load_date", F.lit(load_date)), str(load_date)):
             log.warning("Load of %s: %d source rows were put in %s", load_date, count, self.quarantine.path)
-        return screening
 
     def _with_part(self, history: DataFrame) -> DataFrame:
         return history.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(SETTLED_PART))

@@ -71,7 +71,9 @@ def run_unfinished(chain: list[Job], run_date: date) -> None:
             job.run()
 
 
-def daily_refresh_run(spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE) -> DataFrame:
+def daily_refresh_run(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
     """Run all refresh jobs for a date, and count the rows of each job's table by reading it back.
 
     All sources are checked before anything is written. The chains run side by side; if one fails, the
@@ -81,4 +83,6 @@ def daily_refresh_run(spark: SparkSession, source_dir: str, output_dir: str | No
     chains = refresh_chains(spark, source_dir, output_folder(spark, output_dir), run_date)
     side_by_side(spark, *(partial(run_unfinished, chain, run_date) for chain in chains))
     jobs = (job for chain in chains for job in chain)
-    return union_all(*(job.tables[0].read().selectExpr(f"'{job.name}' AS job", "count(*) AS row_count") for job in jobs))
+    return union_all(
+        *(job.tables[0].read().selectExpr(f"'{job.name}' AS job", "count(*) AS row_count") for job in jobs)
+    )

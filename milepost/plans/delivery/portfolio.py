@@ -44,7 +44,8 @@ def region_totals(valued_projects: DataFrame, regions: DataFrame) -> DataFrame:
 def milestone_trend(projects: DataFrame, run_date: date) -> DataFrame:
     """Completion, punctuality and slip of each milestone, by the month that it was planned for."""
     dates = ", ".join(
-        f"'{name}', date(planned_{name}_date), date(latest_{name}_date), date(actual_{name}_date)" for name in MILESTONES
+        f"'{name}', date(planned_{name}_date), date(latest_{name}_date), date(actual_{name}_date)"
+        for name in MILESTONES
     )
     milestones = projects.selectExpr(f"stack({len(MILESTONES)}, {dates}) AS (milestone, planned, latest, actual)")
     milestones = milestones.where("planned IS NOT NULL").withColumns(

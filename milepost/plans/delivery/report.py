@@ -116,7 +116,8 @@ def build_report(sources: ReportSources, run_date: date, scope: Scope = Scope())
     """The report as of ``run_date``. Projects without orders stay, with no value."""
     context = with_context(sources.projects, sources.opportunities, sources.org_regions, sources.practices)
     reported = context.where(reduce(and_, scope.conditions().values()))
-    derived = {**milestone_columns(run_date), **label_columns(), "load_timestamp": midnight(run_date), "isactive": F.lit(True)}
+    audit = {"load_timestamp": midnight(run_date), "isactive": F.lit(True)}
+    derived = {**milestone_columns(run_date), **label_columns(), **audit}
     rows = with_net_value(reported, sources.project_orders, sources.exchange_rates).withColumns(derived)
     return rows.selectExpr(*(f"{_TAKEN_FROM.get(column, column)} AS {column}" for column in REPORT_COLUMNS))
 
@@ -177,7 +178,8 @@ def delivery_scope(spark: SparkSession, source_dir: str, scope: Scope = Scope())
 def project_milestone_status(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Give all projects, reported or not, their milestone statuses, lead times and hypercare flag."""
     projects, opportunities = read_sources(spark, source_dir, "projects", "opportunities")
-    return projects.join(opportunities, "opportunity_id", "left").select("project_id", *named(milestone_columns(run_date)))
+    with_order_date = projects.join(opportunities, "opportunity_id", "left")
+    return with_order_date.select("project_id", *named(milestone_columns(run_date)))
 
 
 def project_labels(spark: SparkSession, source_dir: str) -> DataFrame:

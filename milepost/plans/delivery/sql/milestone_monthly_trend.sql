@@ -1,7 +1,9 @@
 WITH milestones AS (
     SELECT unnest(['htd', 'pla', 'uat', 'gld', 'tts']) AS milestone,
-           unnest([planned_htd_date, planned_pla_date, planned_uat_date, planned_gld_date, planned_tts_date])::DATE AS planned,
-           unnest([latest_htd_date, latest_pla_date, latest_uat_date, latest_gld_date, latest_tts_date])::DATE AS latest,
+           unnest([planned_htd_date, planned_pla_date, planned_uat_date, planned_gld_date, planned_tts_date])::DATE
+               AS planned,
+           unnest([latest_htd_date, latest_pla_date, latest_uat_date, latest_gld_date, latest_tts_date])::DATE
+               AS latest,
            unnest([actual_htd_date, actual_pla_date, actual_uat_date, actual_gld_date, actual_tts_date])::DATE AS actual
     FROM projects
 )

@@ -8,5 +8,6 @@ WITH totals AS (
     GROUP BY project_id
 )
 SELECT project_id, order_count, total::DECIMAL(28, 2) AS curr_net_value, currency_code,
-       try_cast(sign(numerator) * sign(divisor) * ((2 * abs(numerator) + abs(divisor)) // (2 * abs(divisor))) AS DECIMAL(10, 0)) AS net_value
+       try_cast(sign(numerator) * sign(divisor) * ((2 * abs(numerator) + abs(divisor)) // (2 * abs(divisor)))
+           AS DECIMAL(10, 0)) AS net_value
 FROM totals

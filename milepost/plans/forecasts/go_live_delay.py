@@ -62,13 +62,17 @@ def delay_probabilities(projects: DataFrame, cutoff: date) -> DataFrame:
     probability = F.col("baseline")
     if seen["projects"] and 0 < seen["share"] < 1:
         hasher = FeatureHasher(inputCols=[*numbers, *CATEGORIES], outputCol="features", numFeatures=FEATURE_SLOTS)
-        regression = GeneralizedLinearRegression(family="binomial", regParam=PRIOR_STRENGTH / seen["projects"], tol=1e-2)
+        regression = GeneralizedLinearRegression(
+            family="binomial", regParam=PRIOR_STRENGTH / seen["projects"], tol=1e-2
+        )
         later = regression.fit(hasher.transform(learning)).transform(hasher.transform(later))
         probability = F.col("prediction")
     return later.select("project_id", "delayed", probability.alias("delay_probability"), "baseline")
 
 
-def go_live_delay_model(spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF) -> DataFrame:
+def go_live_delay_model(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+) -> DataFrame:
     """Predict late go-lives, and score the predictions by their squared error against the usual share."""
     predictions = delay_probabilities(read_source(spark, source_dir, "projects"), cutoff)
     errors = (F.expr(f"pow({guess} - int(delayed), 2)") for guess in ("delay_probability", "baseline"))

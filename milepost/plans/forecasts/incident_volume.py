@@ -18,6 +18,8 @@ VOLUME_TABLE = "incident_volume_predictions"
 HORIZON_DAYS = 28
 BASELINE_DAYS = 28
 
+CUTOFF = RUN_DATE - timedelta(days=HORIZON_DAYS)
+
 # The weight of a day halves over these spans. The level of demand moves faster than its weekly rhythm.
 LEVEL_HALF_LIFE_DAYS = 56
 RHYTHM_HALF_LIFE_DAYS = 365
@@ -26,14 +28,17 @@ RHYTHM_HALF_LIFE_DAYS = 365
 def daily_counts(clean: DataFrame, horizon: Period) -> DataFrame:
     """Incidents per priority and ``offset`` in days from the horizon's start, up to its end, with no gaps."""
     offset = day_number("opened_on_timestamp") - day_number(horizon.first)
-    opened = clean.where(F.col("priority").isin(*PRIORITIES)).select("priority", offset.alias("offset"), F.lit(1).alias("one"))
+    opened = clean.where(F.col("priority").isin(*PRIORITIES)).select(
+        "priority", "incident_number", offset.alias("offset")
+    )
     frame = clean.sparkSession.range(-BASELINE_DAYS, horizon.days, numPartitions=1).select(
         F.explode(F.lit(list(PRIORITIES))).alias("priority"), F.col("id").alias("offset")
     )
     counts = union_all(opened.where(F.col("offset") < horizon.days), frame).groupBy("priority", "offset").agg(
-        F.count("one").alias("incidents")
+        F.count("incident_number").alias("incidents")
     )
-    counts = counts.withColumn("next", F.lead("offset", 1, horizon.days).over(Window.partitionBy("priority").orderBy("offset")))
+    by_day = Window.partitionBy("priority").orderBy("offset")
+    counts = counts.withColumn("next", F.lead("offset", 1, horizon.days).over(by_day))
     days = counts.selectExpr("priority", "incidents", "posexplode(sequence(offset, next - 1)) AS (gap, offset)")
     return days.selectExpr("priority", "offset", "if(gap = 0, incidents, 0) AS actual_count")
 
@@ -65,7 +70,7 @@ def forecast_volume(clean: DataFrame, horizon: Period) -> DataFrame:
 
 
 def incident_volume_forecast(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = RUN_DATE - timedelta(days=HORIZON_DAYS)
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
 ) -> DataFrame:
     """Forecast four weeks from ``cutoff``, and score them by their absolute error against a flat mean."""
     horizon = Period(cutoff, cutoff + timedelta(days=HORIZON_DAYS - 1))

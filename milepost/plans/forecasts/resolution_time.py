@@ -58,9 +58,13 @@ def predicted_hours(incidents: DataFrame, cutoff: date) -> DataFrame:
 
 def _with_factor_effects(rows: DataFrame, incidents: int) -> DataFrame:
     """Ridge regression. One weighted row per combination of factors gives the same fit as all incidents."""
-    cells = rows.where("label IS NOT NULL").groupBy(*FACTORS).agg(F.avg("label").alias("label"), F.count("*").alias("weight"))
+    cells = rows.where("label IS NOT NULL").groupBy(*FACTORS).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
     hasher = FeatureHasher(inputCols=list(FACTORS), outputCol="features", numFeatures=FEATURE_SLOTS)
-    regression = LinearRegression(weightCol="weight", regParam=1 / incidents, standardization=False, solver="l-bfgs", maxIter=15)
+    regression = LinearRegression(
+        weightCol="weight", regParam=1 / incidents, standardization=False, solver="l-bfgs", maxIter=15
+    )
     return regression.fit(hasher.transform(stage(cells))).transform(hasher.transform(rows))
 
 

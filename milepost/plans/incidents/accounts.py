@@ -40,7 +40,9 @@ def service_overview(
     )
     real_projects = keyed_join(project_accounts(mapping), projects.select("project_id"), "project_id", "left_semi")
     mapped = real_projects.groupBy(F.expr("company AS system_id")).agg(F.expr("count(*) AS mapped_projects"))
-    overview = names.join(tickets, "system_id", "left").join(problems, "system_id", "left").join(mapped, "system_id", "left")
+    overview = (
+        names.join(tickets, "system_id", "left").join(problems, "system_id", "left").join(mapped, "system_id", "left")
+    )
     return overview.fillna(0, ["incident_count", "active_incidents", "open_problems", "mapped_projects"])
 
 
@@ -50,19 +52,20 @@ def affected_accounts(incidents: DataFrame, period: Period, days: int = AFFECTED
     Rows are read once into a theta sketch per day, and only sketches are merged across the window.
     A merged sketch depends on the set of companies alone, not on their order or repeats.
     """
-    first, last = day_number(period.first), day_number(period.last)
-    rows = incidents.where("company IS NOT NULL").withColumn("opened", day_number("opened_on_timestamp"))
+    offset = day_number("opened_on_timestamp") - day_number(period.first)
+    rows = incidents.where(F.col("company").isNotNull() & offset.between(1 - days, period.days - 1))
     # Companies are hashed first because the sketch would skip ''.
-    daily = rows.where(F.col("opened").between(first - (days - 1), last)).groupBy("opened").agg(
+    daily = rows.groupBy(offset.alias("opened")).agg(
         F.count("*").alias("row_count"), F.theta_sketch_agg(F.xxhash64("company"), SKETCH_BITS).alias("companies")
     )
-    windows = daily.withColumn("id", F.explode(F.sequence(F.col("opened") - first, F.col("opened") - first + (days - 1))))
-    merged = windows.groupBy("id").agg(
+    windows = daily.selectExpr("*", f"explode(sequence(opened, opened + {days - 1})) AS offset")
+    merged = windows.groupBy("offset").agg(
         F.sum("row_count").alias("row_count"),
         F.theta_sketch_estimate(F.theta_union_agg("companies", SKETCH_BITS)).alias("account_estimate"),
     )
-    calendar = incidents.sparkSession.range(period.days).join(merged, "id", "left").fillna(0)
-    return calendar.select(F.date_add(F.lit(period.first), F.expr("int(id)")).alias("day"), "row_count", "account_estimate")
+    calendar = incidents.sparkSession.range(period.days).toDF("offset").join(merged, "offset", "left").fillna(0)
+    day = F.date_add(F.lit(period.first), F.expr("int(offset)"))
+    return calendar.select(day.alias("day"), "row_count", "account_estimate")
 
 
 def heavy_accounts(history: DataFrame, per_mille: int = HEAVY_PER_MILLE) -> DataFrame:

@@ -21,7 +21,8 @@ def month_end_states(history: DataFrame, period: Period) -> DataFrame:
 
     A version adds to its priority's counts when it begins and takes away from them when it ends.
     """
-    versions = intervals(history, INCIDENT_HISTORY).withColumn("unresolved", real_time("resolved_on_timestamp").isNull())
+    unresolved = real_time("resolved_on_timestamp").isNull()
+    versions = intervals(history, INCIDENT_HISTORY).withColumn("unresolved", unresolved)
     edges = versions.selectExpr("*", "stack(2, valid_from, 1, valid_to, -1) AS (edge, known)").where("edge IS NOT NULL")
     changes = edges.select(
         "priority",
@@ -78,7 +79,9 @@ def incident_latest_version(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_versions(_history(spark, source_dir), INCIDENT_HISTORY)
 
 
-def incident_history_loaded_on(spark: SparkSession, source_dir: str, day: date = completed_days(RUN_DATE).last) -> DataFrame:
+def incident_history_loaded_on(
+    spark: SparkSession, source_dir: str, day: date = completed_days(RUN_DATE).last
+) -> DataFrame:
     """Show the rows that one day's load added."""
     return loaded_on(_history(spark, source_dir), "load_date", day)
 

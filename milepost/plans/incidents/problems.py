@@ -33,7 +33,9 @@ def problem_states(problems: DataFrame, run_date: date) -> DataFrame:
 def preceding_incidents(states: DataFrame, clean: DataFrame, hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Per problem, the incidents that its customer opened in the ``hours`` up to its own opening."""
     opened = micros("opened_on_timestamp")
-    spans = states.withColumns({"company": F.col("company_id"), "first": opened - hours * MICROS_PER_HOUR, "last": opened})
+    spans = states.withColumns(
+        {"company": F.col("company_id"), "first": opened - hours * MICROS_PER_HOUR, "last": opened}
+    )
     return events_in_spans(
         clean.withColumn("position", opened),
         spans,

@@ -6,5 +6,6 @@ SELECT system_id,
        (SELECT count(*) FROM incident_clean_records WHERE company = system_id AND is_active) AS active_incidents,
        (SELECT max(opened_on_timestamp) FROM incident_clean_records WHERE company = system_id) AS last_incident_at,
        (SELECT count(*) FROM problem_aging WHERE company_id = system_id AND state = 'open') AS open_problems,
-       (SELECT count(*) FROM project_accounts JOIN projects USING (project_id) WHERE company = system_id) AS mapped_projects
+       (SELECT count(*) FROM project_accounts JOIN projects USING (project_id)
+       WHERE company = system_id) AS mapped_projects
 FROM (SELECT DISTINCT system_id FROM customer_accounts WHERE system_id IS NOT NULL) a

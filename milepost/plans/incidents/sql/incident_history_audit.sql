@@ -8,4 +8,5 @@ UNION SELECT incident_number, 'no_current', history_rows, current_rows FROM h WH
 UNION SELECT incident_number, 'stale_current', history_rows, current_rows FROM h WHERE oldest_current < newest
 UNION SELECT incident_number, 'gone_from_source', history_rows, current_rows
       FROM h ANTI JOIN incidents USING (incident_number) WHERE current_rows > 0
-UNION SELECT incident_number, 'never_loaded', 0, 0 FROM incidents ANTI JOIN h USING (incident_number) WHERE incident_number IS NOT NULL
+UNION SELECT incident_number, 'never_loaded', 0, 0 FROM incidents ANTI JOIN h USING (incident_number)
+    WHERE incident_number IS NOT NULL

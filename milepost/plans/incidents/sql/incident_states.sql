@@ -10,6 +10,7 @@ WITH both_sides AS (
     FROM both_sides
 )
 SELECT *,
-       [nullif(texts[i], ['', '', '', '1900-01-01 00:00:00', '1900-01-01 00:00:00', '', 'false'][i]) FOR i IN range(1, 8)] AS state,
+       [nullif(texts[i], ['', '', '', '1900-01-01 00:00:00', '1900-01-01 00:00:00', '', 'false'][i])
+           FOR i IN range(1, 8)] AS state,
        md5(concat_ws('||', texts[1], texts[2], texts[3], texts[4], texts[5], texts[6])) AS row_hash
 FROM spelt

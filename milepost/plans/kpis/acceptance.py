@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from milepost.functions.naming import sums
 from milepost.functions.numbers import percentage
 from milepost.operators.joins import keyed_join
-from milepost.plans.kpis.targets import Targets
+from milepost.plans.kpis.targets import Targets, read_with_targets
 from milepost.plans.sheets.dimensions import read_mapping
-from milepost.plans.testing.api import latest_fetch
+from milepost.plans.testing.api import fetch_dates, latest_fetch
 from milepost.plans.testing.cases import EXECUTED_RESULTS
 from milepost.plans.testing.records import read_fetches
 from milepost.plans.testing.results import fetched_results, track_results
@@ -61,6 +61,19 @@ def rework(versions: DataFrame, targets: Targets) -> DataFrame:
     return counts.withColumns({"rework_pct": share, "within_threshold": share <= targets["uat_rework"]})
 
 
+def delivery_rework(results: DataFrame, mapping: DataFrame, targets: Targets) -> DataFrame:
+    """``rework_pct`` per delivery project, taking each fetch's result of a test as one of its versions."""
+    reworked = rework(results.withColumnRenamed("fetch_date", "load_date"), targets)
+    counts = per_delivery_project(reworked, mapping, "reworked_count", "executed_count")
+    return counts.select("project_id", percentage("reworked_count", "executed_count").alias("rework_pct"))
+
+
+def all_and_latest_results(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+    responses, project_ids = read_fetches(spark, source_dir)
+    results = fetched_results(responses, project_ids)
+    return results, results.where(F.col("fetch_date").isin(fetch_dates(responses)[-1:]))
+
+
 def latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
     responses, project_ids = read_fetches(spark, source_dir)
     return fetched_results(latest_fetch(responses), project_ids)
@@ -68,7 +81,8 @@ def latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def uat_test_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show whether each project has run, and passed, enough of its acceptance tests."""
-    measured = progress(latest_results(spark, source_dir), read_mapping(spark, source_dir), Targets.read(spark, source_dir))
+    targets, results = read_with_targets(spark, source_dir, latest_results)
+    measured = progress(results, read_mapping(spark, source_dir), targets)
     return measured.join(read_source(spark, source_dir, "projects"), "project_id", "left_semi")
 
 

@@ -92,9 +92,8 @@ KPIS = (
 )
 
 # The KPIs on which regions are compared.
-REGIONAL_KPIS = tuple(
-    kpi
-    for kpi in KPIS
-    if kpi.name
-    in {"high_risk_projects", "sow", "htd_lead_time", "htd_completion", "go_live_success_ratio", "tts_lead_time", "tts_completion"}
-)
+_REGIONAL = {
+    "high_risk_projects", "sow", "htd_lead_time", "htd_completion",
+    "go_live_success_ratio", "tts_lead_time", "tts_completion",
+}
+REGIONAL_KPIS = tuple(kpi for kpi in KPIS if kpi.name in _REGIONAL)

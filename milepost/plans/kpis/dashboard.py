@@ -2,34 +2,33 @@
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.numbers import percentage
 from milepost.periods import RUN_DATE
 from milepost.plans.delivery.report import current_report
 from milepost.plans.kpis import acceptance
 from milepost.plans.kpis.catalogue import AT_LEAST, AT_MOST, KPIS, REGIONAL_KPIS, Kpi
-from milepost.plans.kpis.go_live import go_live_week, hypercare, read_phase_incidents
-from milepost.plans.kpis.targets import Targets
-from milepost.plans.sheets.dimensions import read_mapping
-from milepost.plans.testing.api import fetch_dates
-from milepost.plans.testing.records import read_fetches
-from milepost.plans.testing.results import fetched_results
+from milepost.plans.kpis.go_live import PHASE_INPUTS, go_live_week, hypercare, phase_incidents
+from milepost.plans.kpis.targets import Targets, read_with_targets
 
 
 def score(projects: DataFrame, kpis: Sequence[Kpi], targets: Targets, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and KPI, all from one aggregation. ``basis`` counts the projects behind a value."""
-    scores = (
-        f"""struct('{kpi.name}' AS kpi, count({kpi.measure}) AS basis, double({kpi.aggregate.format(kpi.measure)}) AS value,
-                   {targets.sql(kpi.name)} AS threshold, nullif('{kpi.direction or ""}', '') AS direction,
+    scores = ", ".join(
+        f"""struct('{kpi.name}' AS kpi, count({kpi.measure}) AS basis,
+                   double({kpi.aggregate.format(kpi.measure)}) AS value, {targets.sql(kpi.name)} AS threshold,
+                   nullif('{kpi.direction or ""}', '') AS direction,
                    '{kpi.support}' AS support, "{kpi.meaning}" AS meaning)"""
         for kpi in kpis
     )
-    rows = projects.groupBy(*by).agg(F.expr(f"array({', '.join(scores)}) AS scores")).select(*by, F.inline("scores"))
-    met = f"CASE direction WHEN '{AT_LEAST}' THEN value >= threshold WHEN '{AT_MOST}' THEN value <= threshold END AS met"
-    return rows.selectExpr(*by, "kpi", "basis", "value", "threshold", met, "direction", "support", "meaning")
+    rows = projects.groupBy(*by).agg(F.expr(f"array({scores}) AS scores")).select(*by, F.inline("scores"))
+    met = f"CASE direction WHEN '{AT_LEAST}' THEN value >= threshold WHEN '{AT_MOST}' THEN value <= threshold END"
+    return rows.selectExpr(
+        *by, "kpi", "basis", "value", "threshold", f"{met} AS met", "direction", "support", "meaning"
+    )
 
 
 def project_measures(
@@ -37,19 +36,22 @@ def project_measures(
 ) -> DataFrame:
     """Each reported project with everything that the KPI catalogue refers to."""
     overdue = F.expr("datediff(date(load_timestamp), project_gld_actual_date)") > targets["tts_lead_time"]
-    joined = report.join(phases, "project_id", "left").join(progress, "project_id", "left").join(rework, "project_id", "left")
-    return joined.withColumns(
-        {
-            "is_high_value": F.col("net_value") >= targets["high_value_projects_dasb"],
-            "is_extended_hypercare": F.when(targets["tts_lead_time"].isNotNull(), F.expr("is_in_hypercare = 'Yes'") & overdue),
-        }
+    extended = F.when(targets["tts_lead_time"].isNotNull(), F.expr("is_in_hypercare = 'Yes'") & overdue)
+    return _beside(report, phases, progress, rework).withColumns(
+        {"is_high_value": F.col("net_value") >= targets["high_value_projects_dasb"], "is_extended_hypercare": extended}
     )
 
 
 def health_overview(report: DataFrame, phases: DataFrame, progress: DataFrame) -> DataFrame:
     """One row per reported project with its number of warning signs. What is unknown is no warning."""
-    warnings = ("sow_status != 'On Target'", "gld_status = 'Delayed'", "NOT pass_met", "NOT go_live_calm", "NOT hypercare_calm")
-    return report.join(phases, "project_id", "left").join(progress, "project_id", "left").selectExpr(
+    warnings = (
+        "sow_status != 'On Target'",
+        "gld_status = 'Delayed'",
+        "NOT pass_met",
+        "NOT go_live_calm",
+        "NOT hypercare_calm",
+    )
+    return _beside(report, phases, progress).selectExpr(
         "project_id",
         "project_region",
         "net_value",
@@ -62,20 +64,25 @@ def health_overview(report: DataFrame, phases: DataFrame, progress: DataFrame) -
     )
 
 
+def _beside(report: DataFrame, *measures: DataFrame) -> DataFrame:
+    """The report with tables of at most one row per project added; no project is lost or repeated."""
+    return reduce(lambda rows, other: rows.join(other, "project_id", "left"), measures, report)
+
+
 def regional_kpi_scorecard(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Compare the regions on seven KPIs."""
-    targets = Targets.read(spark, source_dir)
-    phases = read_phase_incidents(spark, source_dir, targets, run_date, go_live_week())
-    projects = current_report(spark, source_dir, run_date).join(phases, "project_id", "left")
+    readers = (partial(current_report, run_date=run_date), *PHASE_INPUTS)
+    targets, report, *inputs = read_with_targets(spark, source_dir, *readers)
+    projects = _beside(report, phase_incidents(*inputs, targets, run_date, go_live_week()))
     return score(projects, REGIONAL_KPIS, targets, by=["project_region"]).drop("direction", "support", "meaning")
 
 
 def project_health_overview(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Put each reported project's delivery, test and incident signals side by side."""
-    targets = Targets.read(spark, source_dir)
-    phases = read_phase_incidents(spark, source_dir, targets, run_date, go_live_week(), hypercare(run_date))
-    progress = acceptance.progress(acceptance.latest_results(spark, source_dir), read_mapping(spark, source_dir), targets)
-    return health_overview(current_report(spark, source_dir, run_date), phases, progress)
+    readers = (partial(current_report, run_date=run_date), acceptance.latest_results, *PHASE_INPUTS)
+    targets, report, results, projects, mapping, clean = read_with_targets(spark, source_dir, *readers)
+    phases = phase_incidents(projects, mapping, clean, targets, run_date, go_live_week(), hypercare(run_date))
+    return health_overview(report, phases, acceptance.progress(results, mapping, targets))
 
 
 def kpi_dashboard_all_measures(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -84,15 +91,9 @@ def kpi_dashboard_all_measures(spark: SparkSession, source_dir: str, run_date: d
     Each row says what its value means and how well the sources support it. A KPI that they hold no
     data for keeps its row and threshold, without a value.
     """
-    targets, mapping = Targets.read(spark, source_dir), read_mapping(spark, source_dir)
-    phases = read_phase_incidents(spark, source_dir, targets, run_date, go_live_week(), hypercare(run_date))
-
-    responses, project_ids = read_fetches(spark, source_dir)
-    results = fetched_results(responses, project_ids)
-    progress = acceptance.progress(results.where(F.col("fetch_date").isin(fetch_dates(responses)[-1:])), mapping, targets)
-    reworked = acceptance.rework(results.withColumnRenamed("fetch_date", "load_date"), targets)
-    rework = acceptance.per_delivery_project(reworked, mapping, "reworked_count", "executed_count").select(
-        "project_id", percentage("reworked_count", "executed_count").alias("rework_pct")
-    )
-    report = current_report(spark, source_dir, run_date)
+    readers = (partial(current_report, run_date=run_date), acceptance.all_and_latest_results, *PHASE_INPUTS)
+    targets, report, (results, latest), projects, mapping, clean = read_with_targets(spark, source_dir, *readers)
+    phases = phase_incidents(projects, mapping, clean, targets, run_date, go_live_week(), hypercare(run_date))
+    progress = acceptance.progress(latest, mapping, targets)
+    rework = acceptance.delivery_rework(results, mapping, targets)
     return score(project_measures(report, phases, progress, rework, targets), KPIS, targets)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,15 @@ from milepost.operators.joins import keyed_join
 from milepost.operators.spans import daily_levels, events_in_spans
 from milepost.periods import REPORTING_START, RUN_DATE, Period
 from milepost.plans.incidents.records import read_clean_records
-from milepost.plans.kpis.targets import Targets
+from milepost.plans.kpis.targets import Targets, read_with_targets
 from milepost.plans.sheets.dimensions import project_accounts, read_mapping
 from milepost.sources.warehouse import read_source
 
 GO_LIVE_DAYS = 7
 
+# How to read the first three arguments of `phase_incidents`.
+PHASE_INPUTS = (partial(read_source, name="projects"), read_mapping, read_clean_records)
+
 
 @dataclass(frozen=True)
 class Phase:
@@ -51,7 +55,9 @@ def phase_incidents(
     whether both limits were kept and is null if either is not set.
     """
     live = projects.withColumn("go_live_date", date_of("actual_gld_date")).where(F.col("go_live_date") < run_date)
-    bounds = (F.struct(*named({"phase": F.lit(phase.name), "first": phase.first, "last": phase.last})) for phase in phases)
+    bounds = (
+        F.struct(*named({"phase": F.lit(phase.name), "first": phase.first, "last": phase.last})) for phase in phases
+    )
     spans = keyed_join(project_accounts(mapping), live, "project_id").select(
         "project_id", "go_live_date", "company", F.inline(F.array(*bounds))
     )
@@ -100,21 +106,18 @@ def hypercare_census(projects: DataFrame, targets: Targets, period: Period) -> D
     )
 
 
-def read_phase_incidents(spark: SparkSession, source_dir: str, targets: Targets, run_date: date, *phases: Phase) -> DataFrame:
-    projects, mapping = read_source(spark, source_dir, "projects"), read_mapping(spark, source_dir)
-    return phase_incidents(projects, mapping, read_clean_records(spark, source_dir), targets, run_date, *phases)
-
-
 def go_live_tickets(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Judge each go-live by the urgent incidents of its first week."""
-    return read_phase_incidents(spark, source_dir, Targets.read(spark, source_dir), run_date, go_live_week()).selectExpr(
+    targets, *inputs = read_with_targets(spark, source_dir, *PHASE_INPUTS)
+    return phase_incidents(*inputs, targets, run_date, go_live_week()).selectExpr(
         "project_id", "go_live_date", "go_live_p1 AS p1_count", "go_live_p2 AS p2_count", "go_live_calm AS successful"
     )
 
 
 def hypercare_incidents(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Judge each hypercare, finished or not, by its urgent incidents."""
-    return read_phase_incidents(spark, source_dir, Targets.read(spark, source_dir), run_date, hypercare(run_date)).selectExpr(
+    targets, *inputs = read_with_targets(spark, source_dir, *PHASE_INPUTS)
+    return phase_incidents(*inputs, targets, run_date, hypercare(run_date)).selectExpr(
         "project_id",
         "hypercare_days",
         "hypercare_incidents AS incident_count",

@@ -10,5 +10,6 @@ WITH measures AS (
     FROM measures UNPIVOT INCLUDE NULLS (measure FOR kpi IN (COLUMNS(* EXCLUDE (project_region))))
     GROUP BY ALL
 )
-SELECT *, if(kpi IN ('high_risk_projects', 'htd_lead_time', 'tts_lead_time'), value <= threshold, value >= threshold) AS met
+SELECT *, if(kpi IN ('high_risk_projects', 'htd_lead_time', 'tts_lead_time'), value <= threshold,
+           value >= threshold) AS met
 FROM scores LEFT JOIN kpi_thresholds_current USING (kpi)

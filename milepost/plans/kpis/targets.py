@@ -1,10 +1,12 @@
 """The targets in force, as constants of a plan."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.concurrency import side_by_side
 from milepost.plans.sheets.dimensions import kpi_thresholds_current
 
 
@@ -25,3 +27,8 @@ class Targets:
     def sql(self, kpi: str) -> str:
         threshold = self.thresholds.get(kpi)
         return f"int({'NULL' if threshold is None else threshold})"
+
+
+def read_with_targets(spark: SparkSession, source_dir: str, *readers: Callable[[SparkSession, str], object]) -> list:
+    """The targets followed by what each reader gives, all read at the same time."""
+    return side_by_side(spark, *(partial(read, spark, source_dir) for read in (Targets.read, *readers)))

@@ -1,6 +1,7 @@
 """Reported projects that deserve a closer look."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from milepost.operators.running import RunningTotals
 from milepost.periods import RUN_DATE
 from milepost.plans.delivery.report import current_report
-from milepost.plans.kpis.targets import Targets
+from milepost.plans.kpis.targets import Targets, read_with_targets
 
 UAT_OUTSTANDING = "project_is_active AND uat_status = 'Not Started'"
 
@@ -21,7 +22,8 @@ def rank_by_value(report: DataFrame, targets: Targets) -> DataFrame:
         order=[F.desc("net_value"), "project_id"],
         sums={"value_rank": "1", "cumulative_value": "net_value"},
     )
-    ranked = ranking.over_any_groups(valuable.select("project_id", "project_region", "net_value", "project_status", "gld_status"))
+    shown = valuable.select("project_id", "project_region", "net_value", "project_status", "gld_status")
+    ranked = ranking.over_any_groups(shown)
     return ranked.withColumn("cumulative_value", F.col("cumulative_value").cast("decimal(20,0)"))
 
 
@@ -40,9 +42,11 @@ def tight_acceptance(report: DataFrame, targets: Targets, run_date: date) -> Dat
 
 def high_value_projects(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show on which projects each region's revenue depends."""
-    return rank_by_value(current_report(spark, source_dir, run_date), Targets.read(spark, source_dir))
+    targets, report = read_with_targets(spark, source_dir, partial(current_report, run_date=run_date))
+    return rank_by_value(report, targets)
 
 
 def uat_at_risk_projects(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Show where a failed acceptance test would leave no time for fixes."""
-    return tight_acceptance(current_report(spark, source_dir, run_date), Targets.read(spark, source_dir), run_date)
+    targets, report = read_with_targets(spark, source_dir, partial(current_report, run_date=run_date))
+    return tight_acceptance(report, targets, run_date)

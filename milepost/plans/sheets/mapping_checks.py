@@ -60,7 +60,9 @@ def suggest_accounts(
     """For each project without an account, the account whose name is nearest to its customer's."""
     open_projects = projects.join(project_accounts(mapping).select("project_id").distinct(), "project_id", "left_anti")
     wanted = stage(open_projects.select("project_id", plain_name("opportunity_account_name").alias("name")))
-    known = accounts.where("system_id IS NOT NULL").select(plain_name("account_name").alias("name"), F.expr("system_id AS id"))
+    known = accounts.where("system_id IS NOT NULL").select(
+        plain_name("account_name").alias("name"), F.expr("system_id AS id")
+    )
     matched = keyed_join(wanted, nearest_names(wanted, known, max_edits), "name")
     return matched.selectExpr("project_id", "id AS system_id", "distance")
 

@@ -66,7 +66,9 @@ def validate(rows: DataFrame, layouts: Sequence[SheetLayout] = LAYOUTS) -> DataF
             F.sum(unusable_numbers("slice(cells, text_count + 1, if(row_no > 0, number_count, 0))")).alias("bad_cells"),
         )
     )
-    status = f"CASE WHEN width != expected_width THEN 'wrong_width' WHEN bad_cells > 0 THEN 'bad_number' ELSE '{ACCEPTED}' END"
+    status = f"""CASE WHEN width != expected_width THEN 'wrong_width'
+                      WHEN bad_cells > 0 THEN 'bad_number'
+                      ELSE '{ACCEPTED}' END"""
     return sheets.withColumn("status", F.expr(status))
 
 
@@ -96,7 +98,9 @@ def _with_layout(rows: DataFrame, layouts: Sequence[SheetLayout]) -> DataFrame:
     texts = " ".join(f"WHEN '{layout.name}' THEN {len(layout.text_columns)}" for layout in layouts)
     numbers = " ".join(f"WHEN '{layout.name}' THEN {len(layout.number_columns)}" for layout in layouts)
     known = rows.where(F.col("sheet_name").isin([layout.name for layout in layouts]))
-    return known.selectExpr("*", f"CASE sheet_name {texts} END AS text_count", f"CASE sheet_name {numbers} END AS number_count")
+    return known.selectExpr(
+        "*", f"CASE sheet_name {texts} END AS text_count", f"CASE sheet_name {numbers} END AS number_count"
+    )
 
 
 def sheet_number_cells(spark: SparkSession, source_dir: str) -> DataFrame:

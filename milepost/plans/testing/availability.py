@@ -67,7 +67,8 @@ def availability(attempts: DataFrame, project_ids: DataFrame, dates: Sequence[da
     expected = project_ids.withColumn("fetch_date", F.explode(F.lit(list(dates)).cast("array<date>")))
     checked = expected.join(first_checks(attempts), FETCHED_PROJECT, "left")
     status = "CASE WHEN found THEN 'found' WHEN reason RLIKE '(?i)404|not found' THEN 'missing' ELSE 'error' END"
-    return checked.selectExpr(*FETCHED_PROJECT, f"{status} AS status", f"if(found IS NULL, '{NOT_CHECKED}', reason) AS reason")
+    reason = f"if(found IS NULL, '{NOT_CHECKED}', reason)"
+    return checked.selectExpr(*FETCHED_PROJECT, f"{status} AS status", f"{reason} AS reason")
 
 
 def project_availability(spark: SparkSession, source_dir: str) -> DataFrame:

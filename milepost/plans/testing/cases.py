@@ -21,7 +21,9 @@ def steps_of(details: DataFrame) -> DataFrame:
 def coverage_of(cases: DataFrame, contents: DataFrame) -> DataFrame:
     """Per test case, in how many runs it was planned, how often it was executed, and its last result."""
     case_id = json.as_bigint("try_variant_get(parse_json(test_case), '$.id')")
-    tests = contents.withColumns({"testcase_id": F.expr(case_id), "executed": F.col("result_text").isin(*EXECUTED_RESULTS)})
+    tests = contents.withColumns(
+        {"testcase_id": F.expr(case_id), "executed": F.col("result_text").isin(*EXECUTED_RESULTS)}
+    )
     usage = tests.groupBy("project_id", "testcase_id").agg(
         F.expr("count(DISTINCT testrun_id) AS run_count"),
         F.expr("count(*) AS test_count"),

@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 from milepost.concurrency import side_by_side
 from milepost.operators import pagination
 from milepost.operators.joins import keyed_join, union_all
-from milepost.plans.testing.api import CASE_DETAIL, CASES, CONTENTS, LIST_ENDPOINTS, PROJECT, RUNS, fetch_dates, pages_of
+from milepost.plans.testing.api import (
+    CASE_DETAIL,
+    CASES,
+    CONTENTS,
+    LIST_ENDPOINTS,
+    PROJECT,
+    RUNS,
+    fetch_dates,
+    pages_of,
+)
 from milepost.plans.testing.availability import FETCHED_PROJECT, availability, check_attempts
 from milepost.plans.testing.records import NOT_REQUESTED, Records, case_details, item_shape, read_fetches
 from milepost.sources.tables import output_table
@@ -80,9 +89,10 @@ def owed_calls(fetches: Fetches) -> DataFrame:
     checks = fetches.projects.where("status = 'error'").join(checked.distinct(), FETCHED_PROJECT, "left")
     checks = checks.selectExpr(*FETCHED_PROJECT, f"'{PROJECT}' AS endpoint", "cause")
 
+    runs = fetches.records.runs().where("id IS NOT NULL")
     due = union_all(
         fetches.records.found.selectExpr("*", f"explode(array('{RUNS}', '{CASES}')) AS endpoint"),
-        fetches.records.runs().where("id IS NOT NULL").selectExpr(*FETCHED_PROJECT, f"'{CONTENTS}' AS endpoint", "id AS parent_id"),
+        runs.selectExpr(*FETCHED_PROJECT, f"'{CONTENTS}' AS endpoint", "id AS parent_id"),
     )
     stops = pagination.list_stops(fetches.pages).withColumnsRenamed({"stop_page": "page", "stop_reason": "cause"})
     lists = keyed_join(due, stops, pagination.LIST_KEY, "left").where("cause IS NULL OR cause IN ('failed', 'missing')")

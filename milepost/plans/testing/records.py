@@ -115,12 +115,13 @@ class Records:
 
 def case_details(cases: DataFrame, responses: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Each case's detail record, or nulls and a ``fetch_error``, so that no listed case goes unnoticed."""
-    attempts = pagination.object_attempts(responses_of(responses.where("page = 1"), CASE_DETAIL), fields_of([CASE_DETAIL], columns))
-    calls = pagination.winning_results(attempts).selectExpr(*FETCHED_PROJECT, "parent_id AS testcase_id", "endpoint", "result")
+    landed = responses_of(responses.where("page = 1"), CASE_DETAIL)
+    calls = pagination.winning_results(pagination.object_attempts(landed, fields_of([CASE_DETAIL], columns)))
     listed = cases.selectExpr(*FETCHED_PROJECT, "id AS testcase_id")
+    details = keyed_join(listed, calls.withColumnRenamed("parent_id", "testcase_id"), listed.columns, "left")
     error = f"CASE WHEN endpoint IS NULL THEN '{NOT_REQUESTED}' WHEN result IS NULL THEN '{NO_USABLE_RESPONSE}' END"
-    details = keyed_join(listed, calls, listed.columns, "left")
-    return details.selectExpr(*listed.columns, "result.*", "result IS NULL AS fetch_failed", f"{error} AS fetch_error").drop("id_json")
+    outcome = ("result IS NULL AS fetch_failed", f"{error} AS fetch_error")
+    return details.selectExpr(*listed.columns, "result.*", *outcome).drop("id_json")
 
 
 def read_fetches(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:

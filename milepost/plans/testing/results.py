@@ -75,7 +75,9 @@ def fetched_results(responses: DataFrame, project_ids: DataFrame) -> DataFrame:
 def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, run_date: date) -> DataFrame:
     """Replace the result table with the last fetch, and list the projects that had to be skipped."""
     spark = responses.sparkSession
-    project_ids, dates = side_by_side(spark, lambda: required_test_projects(mapping), lambda: fetch_dates(responses)[-1:])
+    project_ids, dates = side_by_side(
+        spark, lambda: required_test_projects(mapping), lambda: fetch_dates(responses)[-1:]
+    )
     latest = responses.where(F.col("fetch_date").isin(dates))
 
     skipped = output_table(spark, output_dir, SKIPPED_PROJECTS_TABLE)

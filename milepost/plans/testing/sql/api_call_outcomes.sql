@@ -1,7 +1,8 @@
 -- uses: api_documents
 WITH attempts AS (
     SELECT *, (http_code < 400 AND flag) IS TRUE AS ok,
-           row_number() OVER (PARTITION BY fetch_date, project_id, endpoint, parent_id, page ORDER BY attempt, response_id) AS n
+           row_number() OVER (PARTITION BY fetch_date, project_id, endpoint, parent_id, page ORDER BY attempt,
+               response_id) AS n
     FROM api_documents
     WHERE attempt BETWEEN 1 AND 3 AND endpoint != 'project'
 )

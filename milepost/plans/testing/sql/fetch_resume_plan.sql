@@ -10,7 +10,8 @@ WITH due AS (
     WHERE cause IN ('failed', 'missing')
     UNION
     SELECT fetch_date, project_id, 'project', NULL, 1, if(response_id IS NULL, 'missing', 'failed')
-    FROM project_availability LEFT JOIN (SELECT * FROM api_responses WHERE endpoint = 'project') USING (fetch_date, project_id)
+    FROM project_availability LEFT JOIN (SELECT * FROM api_responses
+    WHERE endpoint = 'project') USING (fetch_date, project_id)
     WHERE status = 'error'
     UNION
     SELECT d.fetch_date, d.project_id, 'testcase_detail', testcase_id, 1, if(o.page IS NULL, 'missing', 'failed')

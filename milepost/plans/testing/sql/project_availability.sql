@@ -11,14 +11,17 @@ WITH checks AS (
                 WHEN http_code = 200 THEN 'Invalid JSON'
                 WHEN http_code = 404 THEN 'Project not found (404)'
                 WHEN http_code = 401 THEN concat('No access or project does not exist (401): ',
-                    if(json_type(document, '$.exception.message') = 'VARCHAR', document ->> '$.exception.message', left(body, 200)))
+                    if(json_type(document, '$.exception.message') = 'VARCHAR', document ->> '$.exception.message',
+                        left(body, 200)))
                 WHEN http_code = 403 THEN 'Access denied (403) — PAT lacks permission for this project'
                 WHEN http_code IS NOT NULL THEN 'Unexpected HTTP ' || http_code
                 ELSE error END AS reason
-    FROM (SELECT unnest((SELECT list(DISTINCT fetch_date) FROM api_responses)) AS fetch_date, project_id FROM projects_to_fetch)
+    FROM (SELECT unnest((SELECT list(DISTINCT fetch_date) FROM api_responses)) AS fetch_date, project_id
+    FROM projects_to_fetch)
     LEFT JOIN checks USING (fetch_date, project_id)
 )
 SELECT fetch_date, project_id,
-       CASE WHEN found THEN 'found' WHEN reason LIKE '%404%' OR reason ILIKE '%not found%' THEN 'missing' ELSE 'error' END AS status,
+       CASE WHEN found THEN 'found' WHEN reason LIKE '%404%' OR reason ILIKE '%not found%' THEN 'missing'
+            ELSE 'error' END AS status,
        reason
 FROM judged

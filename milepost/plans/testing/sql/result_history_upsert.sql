@@ -8,7 +8,8 @@ WITH accepted AS (
     SELECT * FROM accepted
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY test_run_content_id ORDER BY fetch_date)
 )
-SELECT * EXCLUDE (fetch_date, state), fetch_date = max(fetch_date) OVER (PARTITION BY test_run_content_id) AS is_current,
+SELECT * EXCLUDE (fetch_date, state),
+       fetch_date = max(fetch_date) OVER (PARTITION BY test_run_content_id) AS is_current,
        fetch_date AS load_date
 FROM versions
 UNION ALL

@@ -162,7 +162,9 @@ class Table:
         if not base.number:
             return incoming
         stored = {column.name: column.dataType.simpleString() for column in base.schema}
-        misfits = [column.simpleString() for column in incoming if stored.get(column.name) != column.dataType.simpleString()]
+        misfits = [
+            column.simpleString() for column in incoming if stored.get(column.name) != column.dataType.simpleString()
+        ]
         if misfits:
             raise TableError(f"{self.path} has no columns {misfits}; its schema is {base.schema.simpleString()}")
         return base.schema

@@ -50,7 +50,9 @@ class LiveResults:
 
         affected = stage(self._affected_runs(lists, self.checks.read(batch_id)))
         records = Records(self.items.read(), found_projects(self.checks.read(), self.project_ids))
-        runs = stage(keyed_join(records.runs(), affected, {"fetch_date": "fetch_date", "id": "test_run_id"}, "left_semi"))
+        runs = stage(
+            keyed_join(records.runs(), affected, {"fetch_date": "fetch_date", "id": "test_run_id"}, "left_semi")
+        )
         self.results.upsert(pair_results(runs, records.contents(runs)), batch_id, replacing=affected)
 
     def _affected_runs(self, lists: DataFrame, checks: DataFrame) -> DataFrame:

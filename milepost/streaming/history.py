@@ -89,5 +89,6 @@ def stream_incident_current_table(
     """Keep each incident's latest version and first load date, in whatever order its versions arrive."""
     current = KeyedTable(output_table(spark, output_dir, CURRENT_TABLE), [INCIDENT_KEY])
     versions = stream_source(spark, source_dir, "incident_history", batch_bytes)
-    catch_up(latest_versions(versions, INCIDENT_HISTORY, first_load_date=F.min("load_date")), current.table, current.upsert)
+    latest = latest_versions(versions, INCIDENT_HISTORY, first_load_date=F.min("load_date"))
+    catch_up(latest, current.table, current.upsert)
     return current.read()

@@ -41,7 +41,8 @@ def merge_bursts(pieces: DataFrame) -> DataFrame:
     """
     in_time = Window.partitionBy("company").orderBy("first_opened", "last_opened")
     reached = F.max("last_opened").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    starts = pieces.withColumn("starts", F.col("first_opened") >= reached + F.expr(f"INTERVAL {BURST_GAP_MINUTES} MINUTES"))
+    gap = F.expr(f"INTERVAL {BURST_GAP_MINUTES} MINUTES")
+    starts = pieces.withColumn("starts", F.col("first_opened") >= reached + gap)
     bursts = starts.withColumn("burst", F.count_if("starts").over(in_time)).groupBy("company", "burst").agg(
         F.min("first_opened").alias("first_opened"),
         F.max("last_opened").alias("last_opened"),
@@ -53,7 +54,9 @@ def merge_bursts(pieces: DataFrame) -> DataFrame:
 def hypercare_index(projects: DataFrame, mapping: DataFrame) -> DataFrame:
     """When each company has projects in hypercare; the one that went live last ranks first."""
     phase = hypercare()
-    spans = keyed_join(project_accounts(mapping), projects, "project_id").withColumns({"first": phase.first, "last": phase.last})
+    spans = keyed_join(project_accounts(mapping), projects, "project_id").withColumns(
+        {"first": phase.first, "last": phase.last}
+    )
     return span_index(spans, "company", F.expr("struct(-first AS age, project_id)"))
 
 
@@ -69,8 +72,12 @@ def stream_incident_hourly_counts(
     """Count the distinct incidents of each opening hour and priority, however late or often they arrive."""
     table = output_table(spark, output_dir, HOURLY_TABLE)
     keys = ["hour_start", "priority"]
-    incidents = stream_source(spark, source_dir, "incidents", batch_bytes).dropna(subset=["incident_number", "opened_on_timestamp"])
-    sightings = incidents.withColumn("hour_start", period_start("opened_on_timestamp", 60)).select(*keys, "incident_number")
+    sightings = (
+        stream_source(spark, source_dir, "incidents", batch_bytes)
+        .dropna(subset=["incident_number", "opened_on_timestamp"])
+        .withColumn("hour_start", period_start("opened_on_timestamp", 60))
+        .select(*keys, "incident_number")
+    )
 
     def count(new: DataFrame, batch_id: str) -> None:
         add_counts(table, new.groupBy(keys).agg(F.count("*").alias("incident_count")), keys, batch_id)
@@ -87,7 +94,8 @@ def stream_incident_bursts(
     Runs that are still too short are stored as well, since a late incident may extend or unite them.
     """
     bursts = KeyedTable(output_table(spark, output_dir, BURST_TABLE), ["company"])
-    events = stream_source(spark, source_dir, "incidents", batch_bytes).select("company", "incident_number", "opened_on_timestamp")
+    incidents = stream_source(spark, source_dir, "incidents", batch_bytes)
+    events = incidents.select("company", "incident_number", "opened_on_timestamp").dropna()
 
     def merge(new: DataFrame, batch_id: str) -> None:
         pieces = burst_pieces(new)
@@ -96,7 +104,7 @@ def stream_incident_bursts(
             pieces = pieces.unionByName(bursts.read().join(pieces.select("company").distinct(), "company", "left_semi"))
         bursts.upsert(merge_bursts(pieces), batch_id)
 
-    catch_up(first_arrivals(events.dropna()), bursts.table, merge)
+    catch_up(first_arrivals(events), bursts.table, merge)
     return bursts.read().where(F.col("incident_count") >= BURST_MIN_INCIDENTS)
 
 
@@ -106,8 +114,12 @@ def stream_hypercare_alerts(
     """Alert the delivery team, once, to each urgent incident of a customer in hypercare."""
     table = output_table(spark, output_dir, ALERT_TABLE)
     index = stage(hypercare_index(read_source(spark, source_dir, "projects"), read_mapping(spark, source_dir)))
-    incidents = stream_source(spark, source_dir, "incidents", batch_bytes).where(F.col("priority").isin(*ALERT_PRIORITIES))
-    urgent = incidents.select("incident_number", "company", "priority", "opened_on_timestamp").dropna()
+    urgent = (
+        stream_source(spark, source_dir, "incidents", batch_bytes)
+        .where(F.col("priority").isin(*ALERT_PRIORITIES))
+        .select("incident_number", "company", "priority", "opened_on_timestamp")
+        .dropna()
+    )
 
     def alert(new: DataFrame, batch_id: str) -> None:
         table.append(alerts_for(stage(new), index), batch_id)

@@ -35,7 +35,9 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected)
     found, wanted = _rows(actual), _rows(expected)
     surplus, lacking = (sorted(rows.elements(), key=_exact_part) for rows in (found - wanted, wanted - found))
-    assert len(surplus) == len(lacking), f"{len(surplus)} surplus, as {surplus[:3]}; {len(lacking)} lacking, as {lacking[:3]}"
+    assert len(
+        surplus
+    ) == len(lacking), f"{len(surplus)} surplus, as {surplus[:3]}; {len(lacking)} lacking, as {lacking[:3]}"
     for row, other in zip(surplus, lacking):
         assert all(map(_close, row, other)), f"{row} should be {other}"
 
@@ -48,7 +50,9 @@ def _columns(table: pa.Table) -> list[tuple[str, str]]:
 
 
 def _rows(table: pa.Table) -> Counter:
-    return Counter(zip(*([_comparable(name, value) for value in table[name].to_pylist()] for name in table.column_names)))
+    return Counter(
+        zip(*([_comparable(name, value) for value in table[name].to_pylist()] for name in table.column_names))
+    )
 
 
 def _comparable(column: str, value: object) -> object:

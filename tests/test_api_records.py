@@ -7,7 +7,12 @@ from milepost.errors import SourceError
 from milepost.operators.stored_history import StoredHistory
 from milepost.plans.testing.availability import availability, check_attempts
 from milepost.plans.testing.fetches import fetch_resume_plan
-from milepost.plans.testing.results import RESULT_TABLE, SKIPPED_PROJECTS_TABLE, result_fact_refresh, result_history_upsert
+from milepost.plans.testing.results import (
+    RESULT_TABLE,
+    SKIPPED_PROJECTS_TABLE,
+    result_fact_refresh,
+    result_history_upsert,
+)
 from milepost.sources.tables import output_table
 from tests.builders import FETCH_DATE, bag, by_key, frame, land, mapping_sheet, response
 
@@ -38,7 +43,9 @@ def test_each_check_gets_a_status_and_a_reason(spark):
     checks = [response("project", project_id=project, **case[0]) for project, case in enumerate(cases)]
     project_ids = spark.range(len(cases) + 1).toDF("project_id")
     verdicts = availability(check_attempts(frame(spark, "api_responses", retries + checks)), project_ids, [FETCH_DATE])
-    assert by_key(verdicts.drop("fetch_date")) == dict(enumerate([*(case[1:] for case in cases), ("error", "Not checked")]))
+    assert by_key(verdicts.drop("fetch_date")) == dict(
+        enumerate([*(case[1:] for case in cases), ("error", "Not checked")])
+    )
 
 
 def test_results_pair_runs_and_tests_by_run_id_alone(spark, tmp_path):
@@ -54,7 +61,9 @@ def test_results_pair_runs_and_tests_by_run_id_alone(spark, tmp_path):
     ]
     output_dir = str(tmp_path / "out")
     output_table(spark, output_dir, RESULT_TABLE).replace(spark.range(1))
-    facts = result_fact_refresh(spark, land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1, 2, 3)), output_dir)
+    facts = result_fact_refresh(
+        spark, land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1, 2, 3)), output_dir
+    )
     assert bag(facts.select("project_id", "custom_id", "test_run_id", "test_run_content_id")) == Counter(
         [(1, 1, 10, 100), (1, 2, 10, 100), (2, 4, 10, 100), (1, 3, None, 101)]
     )
@@ -93,7 +102,12 @@ def test_the_result_history_goes_on_with_the_first_unfinished_fetch(spark, tmp_p
 
     history = result_history_upsert(spark, source_dir, output_dir)
     assert bag(history.select("test_run_content_id", "execution_result", "is_current", "load_date")) == Counter(
-        [(1, "Failed", False, first), (1, "Passed", True, second), (None, "Blocked", True, first), (None, "Blocked", True, second)]
+        [
+            (1, "Failed", False, first),
+            (1, "Passed", True, second),
+            (None, "Blocked", True, first),
+            (None, "Blocked", True, second),
+        ]
     )
 
 
@@ -109,7 +123,9 @@ def test_the_resume_plan_names_every_owed_call(spark, tmp_path):
         response("testcase_detail", {}, parent_id=20),
         response("testcase_detail", [], parent_id=21),
     ]
-    assert bag(fetch_resume_plan(spark, land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1, 2, 3, 4)))) == Counter(
+    assert bag(
+        fetch_resume_plan(spark, land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1, 2, 3, 4)))
+    ) == Counter(
         [
             (2, "project", None, 1, "failed"),
             (4, "project", None, 1, "missing"),

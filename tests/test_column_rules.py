@@ -63,7 +63,11 @@ def test_conversion_rounds_once(spark):
         (Decimal("9999999999.50"), Decimal(1), 1),
         (Decimal(5), Decimal(1), 0),
         *(
-            (Decimal(draw.randint(-(10**9), 10**9)) / 100, Decimal(draw.randint(1, 10**6)) / 10**5, draw.randint(-9, 999))
+            (
+                Decimal(draw.randint(-(10**9), 10**9)) / 100,
+                Decimal(draw.randint(1, 10**6)) / 10**5,
+                draw.randint(-9, 999),
+            )
             for _ in range(200)
         ),
     ]
@@ -96,7 +100,13 @@ def test_milestone_status_compares_days_not_times(spark):
 
 def test_hypercare_excludes_the_days_of_go_live_and_transfer(spark):
     before, today, after = datetime(2025, 6, 30, 23), datetime(2025, 7, 1, 12), datetime(2025, 7, 2)
-    cases = [(before, None, "Yes"), (before, after, "Yes"), (before, today, "No"), (today, None, "No"), (None, after, "No")]
+    cases = [
+        (before, None, "Yes"),
+        (before, after, "Yes"),
+        (before, today, "No"),
+        (today, None, "No"),
+        (None, after, "No"),
+    ]
     rows = frame(spark, {"actual_gld_date": "timestamp_ntz", "actual_tts_date": "timestamp_ntz"}, cases)
     assert [row[0] for row in rows.select(hypercare_flag(date(2025, 7, 1))).collect()] == [case[2] for case in cases]
 
@@ -105,8 +115,20 @@ def test_labels_tell_null_from_empty(spark):
     approved = "Available, and approved by Customer"
     projects = [
         {"project_id": "bare", "planned_hours": float("nan")},
-        {"project_id": "empty", "project_number": "", "project_name": "N", "sow_final_available": "", "planned_hours": 1e10},
-        {"project_id": "odd", "project_name": "N", "project_status": "", "planned_hours": -2.5, "country_name": "spain"},
+        {
+            "project_id": "empty",
+            "project_number": "",
+            "project_name": "N",
+            "sow_final_available": "",
+            "planned_hours": 1e10,
+        },
+        {
+            "project_id": "odd",
+            "project_name": "N",
+            "project_status": "",
+            "planned_hours": -2.5,
+            "country_name": "spain",
+        },
         {"project_id": "good", "project_number": "7", "sow_final_available": approved, "country_name": "Réunion"},
     ]
     assert by_key(frame(spark, "projects", projects).select("project_id", *named(label_columns()))) == {
@@ -148,14 +170,22 @@ def test_json_values_of_the_wrong_type_read_as_null(spark):
         "[1]": (None, None, None, "[1]", "array"),
         "{}": (None, None, None, "{}", "object"),
     }
-    readers = (json_values.as_string, json_values.as_bigint, json_values.as_boolean, json_values.as_json, json_values.json_type)
+    readers = (
+        json_values.as_string,
+        json_values.as_bigint,
+        json_values.as_boolean,
+        json_values.as_json,
+        json_values.json_type,
+    )
     assert evaluate(spark, expected, *(F.expr(read("parse_json(text)")) for read in readers)) == expected
 
 
 def test_time_arithmetic_ignores_daylight_saving(spark, configure):
     configure({"spark.sql.session.timeZone": "Europe/Berlin"})
     skipped_hour, long_ago = datetime(2025, 3, 30, 2, 35), datetime(1900, 1, 1, 0, 9, 59, 999999)
-    rows = frame(spark, {"a": "timestamp_ntz", "b": "timestamp_ntz"}, [(skipped_hour, datetime(2025, 3, 30, 4, 5)), (long_ago,)])
+    rows = frame(
+        spark, {"a": "timestamp_ntz", "b": "timestamp_ntz"}, [(skipped_hour, datetime(2025, 3, 30, 4, 5)), (long_ago,)]
+    )
     assert rows.select(period_start("a", 10), hours_between("a", "b")).collect() == [
         (datetime(2025, 3, 30, 2, 30), 1.5),
         (datetime(1900, 1, 1), None),

@@ -46,7 +46,9 @@ def test_sheets_survive_files_that_are_split_inside_quotes(spark, tmp_path, conf
 
     configure({"spark.sql.files.maxPartitionBytes": 150})
     read = read_sheet_files(spark, str(tmp_path / "landing")).collect()
-    assert sorted(map(tuple, read)) == sorted((upload_id, name, no, tidy(cells)) for upload_id, name, no, _, cells in rows)
+    assert sorted(map(tuple, read)) == sorted(
+        (upload_id, name, no, tidy(cells)) for upload_id, name, no, _, cells in rows
+    )
 
 
 def test_files_from_a_spreadsheet_program_are_read_alike(spark, tmp_path):
@@ -58,7 +60,9 @@ def test_files_from_a_spreadsheet_program_are_read_alike(spark, tmp_path):
 
 
 # Deliberately corrupted files, made up for this test.
-@pytest.mark.parametrize("content, complaint", [(b'a,"never closed\nb\n', "Broken quoting"), (b"a,\xff\xfe\n", "Not UTF-8")])
+@pytest.mark.parametrize(
+    "content, complaint", [(b'a,"never closed\nb\n', "Broken quoting"), (b"a,\xff\xfe\n", "Not UTF-8")]
+)
 def test_an_unreadable_file_is_named(spark, tmp_path, content, complaint):
     (tmp_path / "bad.csv").write_bytes(content)
     with pytest.raises(Exception, match=f"{complaint}.*bad.csv"):

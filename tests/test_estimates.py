@@ -12,7 +12,8 @@ from tests.compare import duckdb_over
 
 def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
     durations = defaultdict(list)
-    statement = f"SELECT company, hours FROM ({sql_definition('incident_durations')}) WHERE company IS NOT NULL ORDER BY hours"
+    statement = f"""SELECT company, hours FROM ({sql_definition("incident_durations")})
+                    WHERE company IS NOT NULL ORDER BY hours"""
     for company, hours in duckdb_over(data_dir("sf0.1")).sql(statement).fetchall():
         durations[company].append(hours)
         durations[None].append(hours)
@@ -28,7 +29,8 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
 
 def test_affected_accounts_are_exact_while_they_fit_the_sketch(spark, data_dir):
     companies = defaultdict(list)
-    statement = "SELECT opened_on_timestamp::DATE AS day, company FROM incidents WHERE company IS NOT NULL AND day IS NOT NULL"
+    statement = """SELECT opened_on_timestamp::DATE AS day, company FROM incidents
+                   WHERE company IS NOT NULL AND day IS NOT NULL"""
     for opened, company in duckdb_over(data_dir("sf0.01")).sql(statement).fetchall():
         for later in range(28):
             companies[opened + timedelta(later)].append(company)
@@ -49,5 +51,7 @@ def test_many_affected_accounts_are_estimated_closely_whatever_the_repeats(spark
         return [day.account_estimate for day in sorted(affected_accounts(rows, period).collect())]
 
     once = estimates(incidents)
-    assert all(abs(estimate - true) <= 0.05 * true for estimate, true in zip(once, [0, 1, 75_000, 150_000], strict=True))
+    assert all(
+        abs(estimate - true) <= 0.05 * true for estimate, true in zip(once, [0, 1, 75_000, 150_000], strict=True)
+    )
     assert estimates(incidents.union(incidents).repartition(3)) == once

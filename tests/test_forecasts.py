@@ -39,7 +39,9 @@ def test_delay_probabilities_beat_the_usual_share(spark, data_dir, tmp_path):
 
     projects = read_source(spark, data_dir("sf0.01"), "projects")
     blind = projects.withColumn("actual_gld_date", F.expr("if(planned_gld_date < '2024-10-01', actual_gld_date, NULL)"))
-    guesses = by_key(go_live_delay.delay_probabilities(blind, go_live_delay.CUTOFF).select("project_id", "delay_probability"))
+    guesses = by_key(
+        go_live_delay.delay_probabilities(blind, go_live_delay.CUTOFF).select("project_id", "delay_probability")
+    )
     assert guesses == pytest.approx({row.project_id: row.delay_probability for row in rows})
 
 
@@ -55,14 +57,17 @@ def test_resolution_times_beat_the_median(spark, data_dir):
 
     incidents = read_source(spark, data_dir("sf0.01"), "incidents")
     slower = "if(opened_on_timestamp >= '2025-01-01', resolved_on_timestamp + INTERVAL 9 DAYS, resolved_on_timestamp)"
-    guesses = resolution_time.predicted_hours(incidents.withColumn("resolved_on_timestamp", F.expr(slower)), resolution_time.CUTOFF)
+    guesses = resolution_time.predicted_hours(
+        incidents.withColumn("resolved_on_timestamp", F.expr(slower)), resolution_time.CUTOFF
+    )
     expected = {row.incident_number: row.predicted_hours for row in rows}
     assert by_key(guesses.select("incident_number", "predicted_hours")) == pytest.approx(expected)
 
 
 def test_the_volume_forecast_beats_a_flat_mean(spark, data_dir):
     rows = sorted(incident_volume.incident_volume_forecast(spark, data_dir("sf0.1")).collect())
-    daily = f"""SELECT priority, opened_on_timestamp::DATE AS day, count(*) FROM ({sql_definition("incident_clean_records")})
+    daily = f"""SELECT priority, opened_on_timestamp::DATE AS day, count(*)
+                FROM ({sql_definition("incident_clean_records")})
                 WHERE day >= DATE '2025-05-06' GROUP BY ALL"""
     counts = {(priority, day): count for priority, day, count in duckdb_over(data_dir("sf0.1")).sql(daily).fetchall()}
     assert len(rows) == 112

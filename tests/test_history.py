@@ -48,7 +48,9 @@ def load_row_by_row(history, source, spec, load_date):
     return history + [(*row, True, load_date) for row in inserts]
 
 
-@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, insert_keyless=True, rule=strict_state)], ids=["lenient", "strict"])
+@pytest.mark.parametrize(
+    "spec", [SPEC, replace(SPEC, insert_keyless=True, rule=strict_state)], ids=["lenient", "strict"]
+)
 def test_stored_loads_equal_a_row_by_row_load(spark, tmp_path, like_a_cluster, spec):
     draw = random.Random(3)
     expected = random_history(draw)
@@ -104,7 +106,9 @@ def test_compaction_keeps_real_changes_and_returns_to_older_states(spark, tmp_pa
     stored = StoredHistory(Table(spark, str(tmp_path / "history")), SPEC)
     stored.table.replace(frame(spark, HISTORY, WAVERING))
     stored.compact()
-    expected = Counter([("k", None, 1, False, MONDAY), ("k", "fixed", 2, False, WEDNESDAY), ("k", None, 1, True, THURSDAY)])
+    expected = Counter(
+        [("k", None, 1, False, MONDAY), ("k", "fixed", 2, False, WEDNESDAY), ("k", None, 1, True, THURSDAY)]
+    )
     assert bag(stored.table.read()) == expected
     assert bag(compact(stored.table.read(), SPEC)) == expected
     assert bag(stored.set_aside.read()) == Counter(WAVERING[-1:])
@@ -122,7 +126,9 @@ def test_the_change_log_shows_stored_values(spark):
 
 
 def test_a_fingerprint_load_that_is_repeated_appends_once(spark, tmp_path):
-    known = [{"incident_number": number, "priority": "P3", "load_date": MONDAY} for number in ("same", "slid", "urgent")]
+    known = [
+        {"incident_number": number, "priority": "P3", "load_date": MONDAY} for number in ("same", "slid", "urgent")
+    ]
     incidents = [
         {"incident_number": "same", "priority": "P3", "is_active": True},
         {"incident_number": "slid", "contact_type": "P3"},

@@ -25,7 +25,13 @@ def test_incidents_count_by_day_and_a_missing_limit_decides_nothing(spark):
         {"project_id": "unmapped", "actual_gld_date": june(1)},
     ]
     mapping = [(project["project_id"], "a") for project in projects[:4]] * 2 + [("ongoing", "b"), ("unmapped", None)]
-    incidents = [("a", "P1", june(1)), ("a", "P2", june(7, 23)), ("a", "p1", june(8)), ("b", "P1", june(10, 23)), (None, "P1", june(2))]
+    incidents = [
+        ("a", "P1", june(1)),
+        ("a", "P2", june(7, 23)),
+        ("a", "p1", june(8)),
+        ("b", "P1", june(10, 23)),
+        (None, "P1", june(2)),
+    ]
     counts = phase_incidents(
         frame(spark, "projects", projects),
         frame(spark, {"psa_project_id": "string", "snow_account_id": "string"}, mapping),
@@ -35,7 +41,14 @@ def test_incidents_count_by_day_and_a_missing_limit_decides_nothing(spark):
         go_live_week(),
         hypercare(date(2025, 6, 10)),
     )
-    columns = ["project_id", "go_live_incidents", "go_live_calm", "hypercare_days", "hypercare_incidents", "hypercare_calm"]
+    columns = [
+        "project_id",
+        "go_live_incidents",
+        "go_live_calm",
+        "hypercare_days",
+        "hypercare_incidents",
+        "hypercare_calm",
+    ]
     assert by_key(counts.select(columns)) == {
         "handed over": (2, False, 6, 1, None),
         "ongoing": (3, False, 3, 2, None),
@@ -67,7 +80,8 @@ def test_the_dashboard_agrees_with_the_reports_behind_it(spark, data_dir):
                    avg(g.p1_count) AS gld_ticket_threshold_p1, avg(h.p2_count) AS hypercare_incident_p2,
                    100 * avg(successful::INT) AS go_live_success_ratio,
                    count(*) FILTER (is_in_hypercare = 'Yes'
-                       AND DATE '2025-07-01' - project_gld_actual_date > {targets["tts_lead_time"]}) AS extended_hypercare_cases
+                       AND DATE '2025-07-01' - project_gld_actual_date > {targets["tts_lead_time"]}
+                   ) AS extended_hypercare_cases
             FROM delivery_report_refresh
             LEFT JOIN go_live_tickets g USING (project_id)
             LEFT JOIN hypercare_incidents h USING (project_id)
@@ -83,4 +97,6 @@ def test_the_dashboard_agrees_with_the_reports_behind_it(spark, data_dir):
         if None in (row.value, row.threshold, row.direction):
             assert row.met is None
         else:
-            assert row.met == (row.value >= row.threshold if row.direction == "at_least" else row.value <= row.threshold)
+            assert row.met == (
+                row.value >= row.threshold if row.direction == "at_least" else row.value <= row.threshold
+            )

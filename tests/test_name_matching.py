@@ -38,7 +38,9 @@ def test_no_near_name_is_missed(spark, block_side):
     assert {distance for _, distance in expected.values()} == {0, 1, 2}
 
     wanted_names = frame(spark, {"name": "string"}, [(name,) for name in [*wanted, None]])
-    assert by_key(nearest_names(wanted_names, frame(spark, {"name": "string", "id": "string"}, known), 2, block_side)) == expected
+    assert by_key(
+        nearest_names(wanted_names, frame(spark, {"name": "string", "id": "string"}, known), 2, block_side)
+    ) == expected
 
 
 def test_suggestions_equal_comparing_every_project_with_every_account(spark, data_dir):
@@ -47,7 +49,9 @@ def test_suggestions_equal_comparing_every_project_with_every_account(spark, dat
 
     tables = duckdb_over(data_dir("sf0.01"))
     mapped = {project for project, _ in tables.sql(sql_definition("project_accounts")).fetchall()}
-    accounts = tables.sql("SELECT account_name, system_id FROM customer_accounts WHERE system_id IS NOT NULL").fetchall()
+    accounts = tables.sql(
+        "SELECT account_name, system_id FROM customer_accounts WHERE system_id IS NOT NULL"
+    ).fetchall()
     known = {(plain(name), system_id) for name, system_id in accounts if plain(name)}
     expected = {
         project: match

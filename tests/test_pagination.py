@@ -22,7 +22,10 @@ FAILURES = [
     {"body": '{"isSuccess":true,"result":[]}]'},
     {"body": '[{"isSuccess":true,"result":[]}]'},
     {"body": '{"issuccess":true,"result":[]}'},
-    *({"body": f'{{"isSuccess":{flag},"result":[]}}'} for flag in ("false", "null", "0", "0.00", "0e0", '""', "[]", "{}")),
+    *(
+        {"body": f'{{"isSuccess":{flag},"result":[]}}'}
+        for flag in ("false", "null", "0", "0.00", "0e0", '""', "[]", "{}")
+    ),
 ]
 
 

@@ -30,7 +30,12 @@ def plan_of(capsys, configure):
 
 def test_the_report_filters_its_sources_at_the_scan(spark, data_dir, plan_of):
     pushed = " ".join(re.findall(r"PushedFilters: .*?ReadSchema", plan_of(current_report(spark, data_dir("sf0.001")))))
-    for condition in ("In(practice_name", "StringEndsWith(region_id_chain", "EqualTo(stage_name", "In(solid_complexity_level"):
+    for condition in (
+        "In(practice_name",
+        "StringEndsWith(region_id_chain",
+        "EqualTo(stage_name",
+        "In(solid_complexity_level",
+    ):
         assert condition in pushed
 
 
@@ -76,7 +81,9 @@ def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of, lik
             "spark.sql.shuffle.partitions": 32,
         }
     )
-    rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, NULL, id) AS key", "md5(string(id)) AS payload")
+    rows = spark.range(60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, NULL, id) AS key", "md5(string(id)) AS payload"
+    )
     joined = keyed_join(rows, rows.groupBy("key").count(), "key", "left")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in plan_of(joined)

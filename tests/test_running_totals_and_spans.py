@@ -24,7 +24,9 @@ def test_totals_carry_across_partitions(spark):
         expected[place] = (key, value, sum(seen[key]), max(seen[key], default=None))
 
     totals = RunningTotals(["key"], [F.desc("place")], {"total": "value"}, {"peak": "value"})
-    assert by_key(totals.over_any_groups(frame(spark, {"place": "int", "key": "string", "value": "int"}, rows))) == expected
+    assert by_key(
+        totals.over_any_groups(frame(spark, {"place": "int", "key": "string", "value": "int"}, rows))
+    ) == expected
 
 
 def test_percentiles_are_values_at_exact_places(spark):
@@ -35,7 +37,12 @@ def test_percentiles_are_values_at_exact_places(spark):
     for key in {key for key, _ in rows}:
         values = sorted(value for other, value in rows if other == key)
         size = len(values)
-        expected[key] = (size, pytest.approx(sum(values) / size), values[(size + 1) // 2 - 1], values[(9 * size + 9) // 10 - 1])
+        expected[key] = (
+            size,
+            pytest.approx(sum(values) / size),
+            values[(size + 1) // 2 - 1],
+            values[(9 * size + 9) // 10 - 1],
+        )
     values = frame(spark, {"key": "string", "value": "double"}, rows)
     assert by_key(exact_percentiles(values, ["key"], "value", {"median": 50, "p90": 90})) == expected
 
@@ -48,7 +55,11 @@ def test_events_in_spans_equal_a_pairwise_count(spark, by_day):
     spans = [(owner, draw.choice(KEYS), first, first + draw.randint(-3, 12)) for owner, first in enumerate(starts)]
     expected = {-1: (0, 0, None)}
     for owner, key, first, last in spans:
-        inside = [(at, name) for other, at, name in events if key is not None and other == key and at in range(first, last + 1)]
+        inside = [
+            (at, name)
+            for other, at, name in events
+            if key is not None and other == key and at in range(first, last + 1)
+        ]
         expected[owner] = (len(inside), sum(name < "e3" for _, name in inside), max(inside, default=(0, None))[1])
 
     counted = events_in_spans(
@@ -68,9 +79,14 @@ def test_block_lookups_equal_a_pairwise_search(spark):
     days = [-719162, -257, -256, -1, 0, 15, 16, 255, 256, 4095, 4096, 65536, 2**20, 2932896, *range(20000, 20040)]
     spans = [(draw.choice("aab"), draw.choice(days), draw.choice(days), rank) for rank in range(200)]
     points = [(key, day + step) for key in "abc" for day in days for step in (-1, 0, 1)]
-    covers = [(point, [rank for key, first, last, rank in spans if key == point[0] and first <= point[1] <= last]) for point in points]
+    covers = [
+        (point, [rank for key, first, last, rank in spans if key == point[0] and first <= point[1] <= last])
+        for point in points
+    ]
 
-    index = span_index(frame(spark, {"key": "string", "first": "bigint", "last": "bigint", "rank": "int"}, spans), "key", F.col("rank"))
+    index = span_index(
+        frame(spark, {"key": "string", "first": "bigint", "last": "bigint", "rank": "int"}, spans), "key", F.col("rank")
+    )
     covered = covering_spans(frame(spark, {"key": "string", "day": "bigint"}, points), index, "key")
     assert bag(covered) == Counter((*point, len(ranks), min(ranks)) for point, ranks in covers if ranks)
 
@@ -90,5 +106,9 @@ def test_levels_fill_quiet_days_and_include_earlier_changes(spark):
         "late": [(0, 0)] * 5,
     }
     assert bag(levels) == Counter(
-        (key, epoch + timedelta(day), *level) for key, series in expected.items() for day, level in enumerate(series, start=10)
+        (
+            key,
+            epoch + timedelta(day),
+            *level,
+        ) for key, series in expected.items() for day, level in enumerate(series, start=10)
     )

@@ -21,7 +21,10 @@ def test_a_faulty_sheet_is_reported_and_each_good_one_is_loaded_once(spark, tmp_
         (4, 1, "p2", "Two", "a2", None),
     ]
     rejected = output_table(spark, output_dir, f"{MAPPING_TABLE}_rejected").read()
-    assert by_key(rejected.selectExpr("upload_id", "status", "header[0]")) == {2: ("bad_number", "project"), 3: ("wrong_width", "id")}
+    assert by_key(rejected.selectExpr("upload_id", "status", "header[0]")) == {
+        2: ("bad_number", "project"),
+        3: ("wrong_width", "id"),
+    }
 
 
 def test_the_last_accepted_line_sets_the_thresholds(spark):

@@ -26,7 +26,9 @@ def test_a_missing_source_or_column_fails_at_the_read(spark, tmp_path):
 
 
 def test_catalog_tables_are_matched_by_column_name(spark):
-    rows = spark.sql("SELECT DATE '2025-01-02' AS Expected_Order_Date, 1 AS extra, 'Lost' AS STAGE_NAME, 'o1' AS opportunity_id")
+    rows = spark.sql(
+        "SELECT DATE '2025-01-02' AS Expected_Order_Date, 1 AS extra, 'Lost' AS STAGE_NAME, 'o1' AS opportunity_id"
+    )
     spark.sql("CREATE DATABASE sales")
     rows.write.saveAsTable("sales.opportunities")
     assert read_source(spark, "catalog:sales", "opportunities").collect() == [("o1", "Lost", datetime(2025, 1, 2))]

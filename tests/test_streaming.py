@@ -53,17 +53,26 @@ def test_a_shuffled_and_interrupted_stream_ends_right(spark, data_dir, tmp_path,
         patch.setattr(files, "create_text", publish_and_stop)
         JOBS[name](spark, source_dir, str(tmp_path / "out"), batch_bytes=1)
 
-    assert_matches_sql(JOBS[name](spark, source_dir, str(tmp_path / "out"), batch_bytes=1), sql_definition(name), source_dir)
+    assert_matches_sql(
+        JOBS[name](spark, source_dir, str(tmp_path / "out"), batch_bytes=1), sql_definition(name), source_dir
+    )
 
 
 def test_a_late_incident_unites_two_bursts(spark, tmp_path):
     def bursts_after(*minutes):
         incidents = [
-            {"incident_number": f"i{minute}", "company": "c", "opened_on_timestamp": datetime(2025, 1, 1, *divmod(minute, 60))}
+            {
+                "incident_number": f"i{minute}",
+                "company": "c",
+                "opened_on_timestamp": datetime(2025, 1, 1, *divmod(minute, 60)),
+            }
             for minute in minutes
         ]
         bursts = stream_incident_bursts(spark, land(tmp_path, incidents=incidents), str(tmp_path / "out"))
-        return [(f"{burst.first_opened:%H:%M}", f"{burst.last_opened:%H:%M}", burst.incident_count) for burst in bursts.collect()]
+        return [
+            (f"{burst.first_opened:%H:%M}", f"{burst.last_opened:%H:%M}", burst.incident_count)
+            for burst in bursts.collect()
+        ]
 
     assert bursts_after(0, 29, 59, 60, 90) == []
     assert bursts_after(40, 29) == [("00:00", "01:00", 5)]
@@ -71,10 +80,17 @@ def test_a_late_incident_unites_two_bursts(spark, tmp_path):
 
 def test_a_late_conflict_undoes_what_was_applied(spark, tmp_path):
     today, output_dir = date(2025, 7, 1), str(tmp_path / "out")
-    land(tmp_path, incident_history=[{"incident_number": "old", "priority": "P4", "is_current": True, "load_date": date(2025, 1, 1)}])
+    land(
+        tmp_path,
+        incident_history=[
+            {"incident_number": "old", "priority": "P4", "is_current": True, "load_date": date(2025, 1, 1)}
+        ],
+    )
 
     def history_after(priority):
-        source_dir = land(tmp_path, incidents=[{"incident_number": number, "priority": priority} for number in ("old", "new", None)])
+        source_dir = land(
+            tmp_path, incidents=[{"incident_number": number, "priority": priority} for number in ("old", "new", None)]
+        )
         history = stream_incident_history_upsert(spark, source_dir, output_dir, today)
         return bag(history.select("incident_number", "priority", "is_current"))
 
@@ -100,7 +116,9 @@ def test_a_keyed_table_stays_right_across_compactions(spark, tmp_path):
     table, expected = KeyedTable(Table(spark, str(tmp_path / "keyed")), ["key"], max_pending=2), []
     for batch, (written, removed) in enumerate([("aab", ""), ([None, "a"], ""), ("c", "b"), ("d", [None]), ("b", "c")]):
         rows = [(key, batch) for key in written]
-        table.upsert(frame(spark, columns, rows), str(batch), replacing=frame(spark, columns, [(key,) for key in removed]))
+        table.upsert(
+            frame(spark, columns, rows), str(batch), replacing=frame(spark, columns, [(key,) for key in removed])
+        )
         expected = [row for row in expected if row[0] not in {*written, *removed}] + rows
         assert bag(table.read()) == Counter(expected)
         assert len(table.table.version().parts) <= 3

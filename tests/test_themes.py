@@ -10,13 +10,20 @@ from tests.builders import by_key, frame
 def test_notes_are_cut_at_punctuation_numbers_and_function_words(spark):
     # These notes are made up for the test.
     expected = {
-        "The Sign-in fails in theatre on node-37.\nSign-in fails || läuft wieder": ["sign-in fails", "theatre", "node", "läuft wieder"],
+        "The Sign-in fails in theatre on node-37.\nSign-in fails || läuft wieder": [
+            "sign-in fails",
+            "theatre",
+            "node",
+            "läuft wieder",
+        ],
         "wait 1 ms; " * 20_000 + "root cause": ["wait", "ms", "root cause"],
         "of the 42 ...": [],
         "": [],
         None: None,
     }
-    assert by_key(frame(spark, {"note": "string"}, [(note,) for note in expected]).select("note", phrases("note"))) == expected
+    assert by_key(
+        frame(spark, {"note": "string"}, [(note,) for note in expected]).select("note", phrases("note"))
+    ) == expected
 
 
 def test_themes_come_with_their_causes_but_not_with_boilerplate(spark):
@@ -29,7 +36,12 @@ def test_themes_come_with_their_causes_but_not_with_boilerplate(spark):
         None,
     ]
     incidents = [
-        {"incident_number": f"i{day:02}", "close_notes": note, "company": f"c{day % 2}", "opened_on_timestamp": datetime(2025, 6, day)}
+        {
+            "incident_number": f"i{day:02}",
+            "close_notes": note,
+            "company": f"c{day % 2}",
+            "opened_on_timestamp": datetime(2025, 6, day),
+        }
         for day, note in enumerate(notes, start=1)
     ]
     themes = summarise_themes(assign_themes(frame(spark, "incidents", incidents)), date(2025, 7, 1))
