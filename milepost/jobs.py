@@ -62,6 +62,7 @@ _ALL = (
     account_export.account_pair_export,
     dimensions.mapping_dimension_load,
     dimensions.threshold_dimension_load,
+    dimensions.landed_sheets_load,
     dimensions.projects_to_fetch,
     dimensions.kpi_thresholds_current,
     mapping_checks.mapping_integrity,

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.naming import named
-from milepost.operators.joins import hot_keys, salted_join
+from milepost.operators.joins import hot_keys, keyed_join, salted_join
 from milepost.sources.workspace import stage_measured
 
 NULL_KEY = "null_key"
@@ -49,32 +49,36 @@ def unambiguous(rows: DataFrame, key: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Screening:
-    """A source split three ways. The copies of ``accepted`` and the other two make up all its rows."""
+    """A source split in two: the copies of ``accepted`` and the ``rejected`` rows make up all of it.
+
+    Rejected rows carry their ``reason``. ``keyless`` are the source rows whose key is null, as they came.
+    """
 
     accepted: DataFrame
-    conflicting: DataFrame
+    rejected: DataFrame
     keyless: DataFrame
 
-    def quarantine(self, with_keyless: bool) -> DataFrame:
-        """The rows that were set aside, each with its ``reason``."""
-        rows = self.conflicting.withColumn("reason", F.lit(CONFLICTING_ROWS))
-        return rows.unionByName(self.keyless.withColumn("reason", F.lit(NULL_KEY))) if with_keyless else rows
+    @property
+    def conflicting(self) -> DataFrame:
+        return self.rejected.where(F.col("reason") == CONFLICTING_ROWS)
 
 
 def screen(rows: DataFrame, key: str) -> Screening:
     """Like :func:`unambiguous`, but also gives the rows that it leaves out."""
-    key_bytes = f"octet_length(CAST({key} AS STRING)) + {_ROW_OVERHEAD_BYTES}"
+    key_bytes = f"coalesce(octet_length(string({key})), 0) + {_ROW_OVERHEAD_BYTES}"
     collapsed, measured = stage_measured(
-        collapse_copies(rows.where(f"{key} IS NOT NULL"), key),
-        conflict_bytes=F.expr(f"coalesce(sum(if(conflicting, {key_bytes}, 0)), 0)"),
+        collapse_copies(rows, key).withColumn("unusable", F.expr(f"conflicting OR {key} IS NULL")).drop("conflicting"),
+        unusable_bytes=F.expr(f"coalesce(sum(if(unusable, {key_bytes}, 0)), 0)"),
     )
-    conflicts = collapsed.where("conflicting").select(key)
-    if measured["conflict_bytes"] <= MAX_BROADCAST_BYTES:
-        conflicting = rows.join(F.broadcast(conflicts), key, "left_semi").selectExpr(*rows.columns)
+    unusable = collapsed.where("unusable").select(key)
+    if measured["unusable_bytes"] <= MAX_BROADCAST_BYTES:
+        rejected = keyed_join(rows, F.broadcast(unusable), key, "left_semi")
     else:
-        conflicting = salted_join(rows, conflicts, key, "left_semi", hot_keys(rows, key))
+        rejected = salted_join(rows, unusable, key, "left_semi", hot_keys(rows, key))
+    reason = F.when(F.col(key).isNull(), NULL_KEY).otherwise(CONFLICTING_ROWS)
+    # Few rows are left out of each split. Rebalancing keeps them from being written as one tiny file apiece.
     return Screening(
-        accepted=collapsed.where("NOT conflicting").drop("conflicting"),
-        conflicting=conflicting,
-        keyless=rows.where(f"{key} IS NULL"),
+        accepted=collapsed.where("NOT unusable").drop("unusable"),
+        rejected=rejected.withColumn("reason", reason).hint("rebalance"),
+        keyless=rows.where(f"{key} IS NULL").hint("rebalance"),
     )

@@ -3,8 +3,8 @@
 Cut a name in k + 1 segments: k edits leave one of them whole, at nearly its own place (Li, Deng,
 Wang and Feng, "Pass-Join", VLDB 2011). Names that share such a segment form a block. Real names share
 endings like "hospital", so some blocks are huge. The names of such a block are still within k edits
-once the shared segment is taken out, so what remains of them is cut again, until each block has few
-names on one side. No match is lost on the way.
+once the shared segment is taken out, so what remains of them is cut again, until each block is
+small. No match is lost on the way.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from milepost.operators.joins import keyed_join, union_all
 from milepost.sources.workspace import stage, stage_measured
 
-# A block is compared pair by pair once one of its sides has at most this many names.
-BLOCK_SIDE = 64
+# A block is compared pair by pair once that takes at most this many comparisons.
+BLOCK_PAIRS = 50_000
 
 
-def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, block_side: int = BLOCK_SIDE) -> DataFrame:
+def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
     """For each distinct ``name`` in ``wanted``, the ``id`` and ``distance`` of the nearest in ``known``.
 
     Ties go to the least id. A name with nothing within ``max_edits`` gives no row.
@@ -29,13 +29,13 @@ def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, block_sid
         .agg(F.min("id").alias("id"), F.max("wanted").alias("wanted"))
     )
     exact = names.where("wanted AND id IS NOT NULL").selectExpr("name", "id", "0 AS distance")
-    pairs = _candidate_pairs(names.where("id IS NULL"), names.where("id IS NOT NULL"), max_edits, block_side)
+    pairs = _candidate_pairs(names.where("id IS NULL"), names.where("id IS NOT NULL"), max_edits, block_pairs)
     scored = pairs.select("name", "id", F.levenshtein("name", "known_name", max_edits).alias("distance"))
     nearest = scored.where("distance >= 0").groupBy("name").agg(F.expr("min(struct(distance, id)) AS nearest"))
     return exact.unionByName(nearest.select("name", "nearest.*"))
 
 
-def _candidate_pairs(unmatched: DataFrame, known: DataFrame, max_edits: int, block_side: int) -> DataFrame:
+def _candidate_pairs(unmatched: DataFrame, known: DataFrame, max_edits: int, block_pairs: int) -> DataFrame:
     """Rows with an ``id`` are known names. ``width`` is the length that their ``rest`` has in a block."""
     widths = f"explode(sequence(greatest(length(name) - {max_edits}, 0), length(name) + {max_edits})) AS width"
     rows = union_all(known.selectExpr("name", "id", "length(name) AS width"), unmatched.selectExpr("name", widths))
@@ -43,10 +43,10 @@ def _candidate_pairs(unmatched: DataFrame, known: DataFrame, max_edits: int, blo
     pairs = []
     while True:
         cut = _cut(rows, max_edits)
-        sides = cut.groupBy("block").agg(F.expr("least(count(id), count_if(id IS NULL)) AS smaller_side"))
+        sizes = cut.groupBy("block").agg(F.expr("double(count(id)) * count_if(id IS NULL) AS pairs"))
         # A rest of at most max_edits characters cannot be cut further; the alphabet bounds its block.
-        blocks = keyed_join(cut, sides.where("smaller_side > 0"), "block").withColumn(
-            "crowded", F.expr(f"smaller_side > {block_side} AND width > {max_edits}")
+        blocks = keyed_join(cut, sizes.where("pairs > 0"), "block").withColumn(
+            "crowded", F.expr(f"pairs > {block_pairs} AND width > {max_edits}")
         )
         blocks, counts = stage_measured(blocks, crowded=F.count_if("crowded"))
         small = blocks.where("NOT crowded")

@@ -26,6 +26,11 @@ class HistorySpec:
     insert_keyless: bool = False
     rule: Callable[[Mapping[str, str], str | None], Column] = lenient_state
 
+    @classmethod
+    def of(cls, columns: Mapping[str, str], key: str, insert_keyless: bool = False) -> "HistorySpec":
+        """Track all of a source's ``columns`` besides its key."""
+        return cls(key, {name: kind for name, kind in columns.items() if name != key}, insert_keyless)
+
     @property
     def columns(self) -> list[str]:
         return [self.key, *self.tracked, "is_current", "load_date"]

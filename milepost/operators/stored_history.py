@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from milepost.concurrency import side_by_side
 from milepost.operators.duplicates import Screening, screen
@@ -32,10 +33,11 @@ class StoredHistory:
         self.quarantine = Table(table.spark, f"{table.path}_quarantine")
         self.set_aside = Table(table.spark, f"{table.path}_set_aside")
 
-    def create_like(self, source: DataFrame) -> None:
-        """Start an empty history for rows like those of ``source``, unless there is one already."""
+    def create(self, columns: Mapping[str, str]) -> None:
+        """Start an empty history for source rows with these columns and types, unless there is one already."""
         if not self.table.exists():
-            self.table.create(source.selectExpr("*", "true AS is_current", "date(NULL) AS load_date").schema)
+            kinds = {**columns, "is_current": "boolean", "load_date": "date"}
+            self.table.create(StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in kinds.items())))
 
     def load(self, sources: Mapping[date, DataFrame]) -> None:
         """Merge the full source of each load date, oldest first, and publish after each.
@@ -74,7 +76,7 @@ class StoredHistory:
         return date.fromisoformat(run_id) if run_id else None
 
     def _quarantine(self, source: Screening, load_date: date) -> None:
-        rejected = source.quarantine(with_keyless=not self.spec.insert_keyless)
+        rejected = source.conflicting if self.spec.insert_keyless else source.rejected
         if count := self.quarantine.replace_part(rejected.withColumn("load_date", F.lit(load_date)), str(load_date)):
             log.warning("Load of %s: %d source rows were put in %s", load_date, count, self.quarantine.path)
 

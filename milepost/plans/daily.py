@@ -35,7 +35,7 @@ class Job:
 def refresh_chains(spark: SparkSession, source_dir: str, output_dir: str, run_date: date) -> list[list[Job]]:
     """The jobs in chains. A job may read the tables of those before it in its chain, and of no other."""
     table = partial(output_table, spark, output_dir)
-    mapping = table(dimensions.MAPPING_TABLE)
+    mapping, latest_results = table(dimensions.MAPPING_TABLE), table(results.RESULT_TABLE)
 
     def job(refresh: Callable[..., DataFrame], *tables: Table) -> Job:
         return Job(refresh.__name__, partial(refresh, spark, source_dir, output_dir, run_date), tables)
@@ -45,12 +45,12 @@ def refresh_chains(spark: SparkSession, source_dir: str, output_dir: str, run_da
 
     def track_results() -> None:
         project_ids = dimensions.required_test_projects(mapping.read())
-        results.track_results(read_source(spark, source_dir, "api_responses"), project_ids, output_dir)
+        results.track_results(read_source(spark, source_dir, "api_responses"), project_ids, output_dir, latest_results)
 
     return [
         [
             job(dimensions.mapping_dimension_load, mapping),
-            Job("test_result_fact_refresh", publish_results, (table(results.RESULT_TABLE),)),
+            Job("test_result_fact_refresh", publish_results, (latest_results,)),
             Job("test_result_history_upsert", track_results, (table(results.RESULT_HISTORY_TABLE),)),
         ],
         [job(dimensions.threshold_dimension_load, table(dimensions.THRESHOLD_TABLE))],

@@ -22,14 +22,14 @@ CUTOFF = date(2024, 10, 1)
 CATEGORIES = ("solid_complexity_level", "sow_final_available", "practice_id", "country_name", "domain")
 
 # Hashing needs no pass to list the categories, and copes with any number of them and with new ones.
-FEATURE_SLOTS = 2**9
+FEATURE_SLOTS = 2**8
 
 # Pulls each weight towards 0 about as hard as twenty projects would, so rare categories stay modest.
 PRIOR_STRENGTH = 5.0
 
 
 def handover_features() -> dict[str, Column]:
-    """Numbers between -1 and 1, or near it. They saturate, so a placeholder date cannot dominate."""
+    """Small numbers around 0 for a typical project. They saturate, so a placeholder date cannot dominate."""
     handover_slip = days_between("planned_htd_date", "actual_htd_date")
     test_margin = days_between("planned_uat_date", "planned_gld_date")
     duration = days_between("planned_htd_date", "planned_gld_date")

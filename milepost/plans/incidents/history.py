@@ -25,7 +25,7 @@ log = logging.getLogger(__name__)
 HISTORY_TABLE = "incident_history"
 CHANGE_LOG_TABLE = "incident_change_log"
 
-INCIDENT_HISTORY = HistorySpec(INCIDENT_KEY, {name: kind for name, kind in INCIDENT.items() if name != INCIDENT_KEY})
+INCIDENT_HISTORY = HistorySpec.of(INCIDENT, INCIDENT_KEY)
 STRICT_INCIDENT_HISTORY = replace(INCIDENT_HISTORY, rule=strict_state)
 
 # An incident that only becomes inactive keeps its fingerprint.
@@ -51,7 +51,7 @@ def append_changes(change_log: Table, incidents: DataFrame, load_date: date, row
     changes = fingerprint_changes(earlier, source, INCIDENT_HISTORY, row_hash)
 
     kinds = Observation()
-    observed = changes.observe(kinds, F.expr("count_if(change_type = 'new') AS new"))
+    observed = changes.hint("rebalance").observe(kinds, F.expr("count_if(change_type = 'new') AS new"))
     total = change_log.replace_part(observed, run_id, run_id)
     log.info("Appended %d new and %d changed incidents", kinds.get["new"], total - kinds.get["new"])
     return change_log.read(run_id).select(changes.columns)

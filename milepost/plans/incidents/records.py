@@ -45,7 +45,7 @@ def read_clean_records(spark: SparkSession, source_dir: str) -> DataFrame:
 def incident_clean_records(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give one trustworthy row per incident, and publish the rows that were set aside with their reason."""
     screening = screen(read_source(spark, source_dir, "incidents").selectExpr(*INCIDENT), INCIDENT_KEY)
-    output_table(spark, output_dir, QUARANTINE_TABLE).replace(screening.quarantine(with_keyless=True))
+    output_table(spark, output_dir, QUARANTINE_TABLE).replace(screening.rejected)
     return _without_placeholders(screening.accepted)
 
 

@@ -9,8 +9,8 @@ WITH spans AS (
            count(*) FILTER (priority = 'P1') AS p1_count, count(*) FILTER (priority = 'P2') AS p2_count
     FROM spans
     JOIN project_accounts a USING (project_id)
-    LEFT JOIN incident_clean_records i ON i.company = a.company AND opened_on_timestamp::DATE BETWEEN first_day
-        AND final_day
+    LEFT JOIN incident_clean_records i ON i.company = a.company
+        AND opened_on_timestamp::DATE BETWEEN first_day AND final_day
     GROUP BY ALL
 )
 SELECT *, (p1_count > (SELECT threshold FROM kpi_thresholds_current WHERE kpi = 'hypercare_incident_p1'))::INT

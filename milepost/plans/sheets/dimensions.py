@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from milepost.errors import SourceError
 from milepost.operators.joins import keyed_join
 from milepost.periods import RUN_DATE
-from milepost.plans.sheets.validation import MAPPING, THRESHOLDS, SheetLayout, rejected_sheets, typed_rows
+from milepost.plans.sheets.validation import MAPPING, THRESHOLDS, SheetLayout, rejected_sheets, typed_rows, validate
+from milepost.sources.delimited import read_sheet_rows
 from milepost.sources.tables import Table, output_table
 from milepost.sources.warehouse import read_source
-from milepost.sources.workspace import stage_measured
+from milepost.sources.workspace import output_folder, stage, stage_measured
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +94,16 @@ def threshold_dimension_load(
     return append_sheets(output_table(spark, output_dir, THRESHOLD_TABLE), sheets, THRESHOLDS, threshold_rows, run_date)
 
 
+def landed_sheets_load(
+    spark: SparkSession, landing_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Load both tables from a folder of sheets landed as text files, and give the verdict on each sheet."""
+    sheets, output_dir = stage(read_sheet_rows(spark, landing_dir)), output_folder(spark, output_dir)
+    append_sheets(output_table(spark, output_dir, MAPPING_TABLE), sheets, MAPPING, mapping_rows, run_date)
+    append_sheets(output_table(spark, output_dir, THRESHOLD_TABLE), sheets, THRESHOLDS, threshold_rows, run_date)
+    return validate(sheets)
+
+
 def kpi_thresholds_current(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the targets in force. A faulty upload never displaces the last good one."""
     return thresholds_in_force(threshold_rows(read_source(spark, source_dir, "sheet_rows")))

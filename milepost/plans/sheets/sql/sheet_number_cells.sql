@@ -1,7 +1,8 @@
 WITH cells AS (
     SELECT upload_id, sheet_name, row_no, position::INT AS position, cells[position] AS raw,
            regexp_replace(cells[position], '^[\s\v]+|[\s\v]+$', '', 'g') AS text
-    FROM sheet_rows, unnest(CASE sheet_name WHEN 'Sheet1' THEN [4] WHEN 'Thresholds' THEN range(1, 23) END) AS t(position)
+    FROM sheet_rows,
+         unnest(CASE sheet_name WHEN 'Sheet1' THEN [4] WHEN 'Thresholds' THEN range(1, 23) END) AS t(position)
     WHERE row_no > 0
 ), judged AS (
     SELECT *, try_cast(text AS DOUBLE) AS number,

@@ -6,7 +6,8 @@ WITH sheets AS (
     WHERE sheet_name IN ('Sheet1', 'Thresholds')
     GROUP BY upload_id, sheet_name
 ), bad AS (
-    SELECT upload_id, sheet_name, count(*) AS n FROM sheet_number_cells WHERE outcome IN ('fraction', 'out_of_range') GROUP BY ALL
+    SELECT upload_id, sheet_name, count(*) AS n
+    FROM sheet_number_cells WHERE outcome IN ('fraction', 'out_of_range') GROUP BY ALL
 )
 SELECT sheets.*, coalesce(n, 0) AS bad_cells,
        CASE WHEN width != expected_width THEN 'wrong_width' WHEN n > 0 THEN 'bad_number' ELSE 'accepted' END AS status

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from milepost.plans.sheets.dimensions import read_mapping, required_test_project
 from milepost.plans.testing.api import CONTENTS, RUNS, fetch_dates
 from milepost.plans.testing.availability import availability, check_attempts
 from milepost.plans.testing.records import Records
-from milepost.sources.tables import output_table
+from milepost.sources.tables import MAIN_PART, Table, output_table
 from milepost.sources.warehouse import read_source
 from milepost.sources.workspace import output_folder, stage
 
@@ -29,20 +30,20 @@ SKIPPED_PROJECTS_TABLE = "test_results_skipped_projects"
 # The record columns that a result is made from, besides the ids.
 RESULT_FIELDS = ("custom_id", "name", "type", "test_suite_id", "test_suite_name", "result_text")
 
-RESULT_HISTORY = HistorySpec(
-    key="test_run_content_id",
-    tracked={
-        "project_id": "bigint",
-        "custom_id": "bigint",
-        "test_run_id": "bigint",
-        "test_suite_name": "string",
-        "type": "string",
-        "test_suite_id": "bigint",
-        "test_run_name": "string",
-        "execution_result": "string",
-    },
-    insert_keyless=True,
-)
+RESULT_KEY = "test_run_content_id"
+RESULT_COLUMNS = {
+    "project_id": "bigint",
+    "custom_id": "bigint",
+    "test_run_id": "bigint",
+    "test_suite_name": "string",
+    "type": "string",
+    RESULT_KEY: "bigint",
+    "test_suite_id": "bigint",
+    "test_run_name": "string",
+    "execution_result": "string",
+}
+
+RESULT_HISTORY = HistorySpec.of(RESULT_COLUMNS, RESULT_KEY, insert_keyless=True)
 
 
 def pair_results(runs: DataFrame, contents: DataFrame) -> DataFrame:
@@ -92,24 +93,35 @@ def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, r
     table = output_table(spark, output_dir, RESULT_TABLE)
     runs, contents = records.runs(), records.contents()
     results = pair_results(runs, contents).drop("fetch_date")
-    counts = side_by_side(spark, runs.count, contents.count, lambda: table.replace(results, run_date.isoformat()))
+    # The one part is named after its fetch, so that the history can take it from here.
+    publish = partial(table.replace, results, run_date.isoformat(), part=str(dates[0]) if dates else MAIN_PART)
+    counts = side_by_side(spark, runs.count, contents.count, publish)
     log.info("%d test runs with %d tests gave %d results", *counts)
     return table.read()
 
 
-def track_results(responses: DataFrame, project_ids: DataFrame, output_dir: str | None) -> DataFrame:
+def track_results(
+    responses: DataFrame, project_ids: DataFrame, output_dir: str | None, published: Table | None = None
+) -> DataFrame:
     """Merge the fetches that the result history has not seen yet, oldest first, and return it.
 
-    They are parsed together, but each is published by itself, so a restart repeats no finished fetch.
+    A fetch that the ``published`` result table holds is not parsed again. The others are parsed together,
+    but each is merged by itself, so a restart repeats no finished fetch.
     """
     history = StoredHistory(output_table(responses.sparkSession, output_dir, RESULT_HISTORY_TABLE), RESULT_HISTORY)
     if last_load := history.last_load():
         responses = responses.where(F.col("fetch_date") > last_load)
     pending = fetch_dates(responses)
-    if pending or not history.table.exists():
-        results = stage(fetched_results(responses, project_ids), partition_by=["fetch_date"])
-        history.create_like(results.drop("fetch_date"))
-        history.load({day: results.where(F.col("fetch_date") == day).drop("fetch_date") for day in pending})
+
+    at_hand = published.version().parts if published else {}
+    sources = {day: published.read(str(day)) for day in pending if str(day) in at_hand}
+    if unparsed := [day for day in pending if day not in sources]:
+        results = fetched_results(responses.where(F.col("fetch_date").isin(unparsed)), project_ids)
+        results = stage(results, partition_by=["fetch_date"])
+        sources |= {day: results.where(F.col("fetch_date") == day).drop("fetch_date") for day in unparsed}
+
+    history.create(RESULT_COLUMNS)
+    history.load(sources)
     return history.table.read()
 
 

@@ -11,4 +11,5 @@ WITH walk AS (
     LEFT JOIN api_pages p USING (list_no, page)
     LEFT JOIN (SELECT list_no, page, bool_or(is_new) AS any_new FROM api_page_items GROUP BY ALL) USING (list_no, page)
 )
-SELECT * FROM judged WHERE stop_reason IS NOT NULL QUALIFY row_number() OVER (PARTITION BY list_no ORDER BY stop_page) = 1
+SELECT * FROM judged WHERE stop_reason IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY list_no ORDER BY stop_page) = 1

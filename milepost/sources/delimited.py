@@ -17,7 +17,7 @@ _QUOTING = {
 
 # Null is written as nothing and '' as "". Unless it is given some other text to take for null,
 # Spark's reader makes null of both. No exported value is a lone pair of Unicode non-characters.
-_READ_BACK = {**_QUOTING, "multiLine": "true", "mode": "FAILFAST", "nullValue": "﷐﷑"}
+_READ_BACK = {**_QUOTING, "multiLine": "true", "mode": "FAILFAST", "nullValue": "\ufdd0\ufdd1"}
 
 # A quoted cell, or one without quotes, up to its comma. Each must start where the one before ended.
 _CELL = r'''r'\G("(?:[^"]++|"")*+"|[^",]*+),' '''
@@ -33,34 +33,46 @@ def write_sheet_files(rows: DataFrame, folder: str) -> None:
 
     The name is URL-encoded with ``~`` in place of ``%``, so that no file system escapes it again.
     """
-    cell = r"""if(cell RLIKE r'[",\r\n﻿]', concat('"', replace(cell, '"', '""'), '"'), coalesce(cell, ''))"""
+    cell = r"""if(cell RLIKE r'[",\r\n\ufeff]', concat('"', replace(cell, '"', '""'), '"'), coalesce(cell, ''))"""
     records = rows.selectExpr(
         "concat(upload_id, '_', replace(replace(url_encode(sheet_name), '*', '%2A'), '%', '~')) AS sheet",
         "row_no",
         f"array_join(transform(cells, cell -> {cell}), ',') AS record",
     )
-    ordered = records.repartition("sheet").sortWithinPartitions("sheet", "row_no").drop("row_no")
+    # The cost here is per file, not per byte, so adaptive execution must not merge the small partitions.
+    spark = rows.sparkSession
+    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ordered = records.repartition(writers, "sheet").sortWithinPartitions("sheet", "row_no").drop("row_no")
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("sheet").text(folder)
 
 
-def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the files of :func:`write_sheet_files`, whose folder names tell the upload and the sheet."""
+def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Read files laid out as by :func:`write_sheet_files` into the columns of the ``sheet_rows`` source."""
     place = r"regexp_extract(file, r'/sheet=(-?\d+)_([^/]*)/[^/]+\z', {})"
     return read_records(spark, folder).selectExpr(
         f"bigint({place.format(1)}) AS upload_id",
         f"url_decode(replace({place.format(2)}, '~', '%')) AS sheet_name",
-        "record_no",
+        "record_no AS row_no",
+        "landed_at AS uploaded_at",
         "cells",
     )
 
 
+def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of landed sheets by file and place, without the empty cells that pad their ends."""
+    filled = "array_max(transform(cells, (cell, index) -> if(cell IS NULL, 0, index + 1)))"
+    return read_sheet_rows(spark, folder).selectExpr(
+        "upload_id", "sheet_name", "row_no AS record_no", f"slice(cells, 1, coalesce({filled}, 0)) AS cells"
+    )
+
+
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """Read delimited files of any width into ``file``, ``record_no`` (from 0) and ``cells``.
+    """Read delimited files of any width into ``file``, ``landed_at``, ``record_no`` (from 0) and ``cells``.
 
-    Cells stay as written; empty ones are null, or left out at the end of a record. Spark's CSV reader
-    needs the width in advance, skips blank records and cannot split a file with quoted line breaks.
-    Here files are read as lines, split by split, and a running count of quotes tells which line breaks
-    end a record. Broken quoting or broken UTF-8 fails the job and names the file.
+    Cells stay as written, except that empty ones are null. Spark's CSV reader needs the width in advance,
+    skips blank records and cannot split a file with quoted line breaks. Here files are read as lines,
+    split by split, and a running count of quotes tells which line breaks end a record. Broken quoting or
+    broken UTF-8 fails the job and names the file.
     """
     reader = spark.read.options(recursiveFileLookup="true", ignoreCorruptFiles="false", ignoreMissingFiles="false")
     # Spark would otherwise list each folder in a task of its own.
@@ -69,6 +81,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         lines = reader.text(path, lineSep="\n")
     lines = lines.selectExpr(
         "_metadata.file_path AS file",
+        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS landed_at",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line",
         "if(is_valid_utf8(value), value, raise_error(concat('Not UTF-8: ', _metadata.file_path))) AS text",
@@ -78,15 +91,14 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     lines = lines.withColumn("ends_record", F.expr("1 - quotes % 2"))
     lines = RunningTotals(["file"], ["line"], {"ended": "ends_record"}).over_chunks(lines, "split")
 
-    records = lines.groupBy("file", F.expr("int(ended - ends_record) AS record_no")).agg(
+    records = lines.groupBy("file", "landed_at", F.expr("int(ended - ends_record) AS record_no")).agg(
         F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS record")
     )
     records = records.withColumn("record", F.expr(r"concat(regexp_replace(record, r'\r\z', ''), ',')"))
     records = records.withColumn("written", F.expr(f"regexp_extract_all(record, {_CELL}, 1)"))
     unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
-    cells = f"""if(concat(array_join(written, ','), ',') = record,
-                   transform(written, cell -> nullif({unquoted}, '')),
-                   raise_error(concat('Broken quoting in record ', record_no, ' of ', file)))"""
-    filled = "array_max(transform(cells, (cell, index) -> if(cell IS NULL, 0, index + 1)))"
-    records = records.withColumn("cells", F.expr(cells))
-    return records.selectExpr("file", "record_no", f"slice(cells, 1, {filled}) AS cells")
+    cells = f"""CASE WHEN record = ',' THEN array()
+                     WHEN concat(array_join(written, ','), ',') = record
+                         THEN transform(written, cell -> nullif({unquoted}, ''))
+                     ELSE raise_error(concat('Broken quoting in record ', record_no, ' of ', file)) END"""
+    return records.selectExpr("file", "landed_at", "record_no", f"{cells} AS cells")

@@ -84,11 +84,11 @@ class Table:
         frames = (self.spark.read.load(paths, self.file_format, state.schema, **self.read_options) for paths in scans)
         return reduce(lambda top, bottom: top.unionByName(bottom), frames)
 
-    def replace(self, rows: DataFrame, run_id: str | None = None) -> int:
+    def replace(self, rows: DataFrame, run_id: str | None = None, part: str = MAIN_PART) -> int:
         """Replace all rows, and the schema with them. Returns the number of rows written."""
         base = self.version()
         folder, counts = self._write(rows)
-        self._commit(base, run_id, rows.schema, {MAIN_PART: [folder]})
+        self._commit(base, run_id, rows.schema, {part: [folder]})
         return counts[MAIN_PART]
 
     def append(self, rows: DataFrame, run_id: str | None = None, part: str = MAIN_PART) -> int:
@@ -185,3 +185,12 @@ class Table:
 def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Table:
     """The table ``name`` in a job's output folder."""
     return Table(spark, f"{output_folder(spark, output_dir)}/{name}")
+
+
+def register_views(spark: SparkSession, output_dir: str) -> list[str]:
+    """Make the newest version of each table in an output folder a temporary view, for use in SQL."""
+    tables = {name: output_table(spark, output_dir, name) for name in sorted(files.names_in(spark, output_dir))}
+    published = [name for name, table in tables.items() if table.exists()]
+    for name in published:
+        tables[name].read().createOrReplaceTempView(name)
+    return published

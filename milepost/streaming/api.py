@@ -8,7 +8,7 @@ from milepost.operators import pagination
 from milepost.operators.joins import keyed_join, union_all
 from milepost.operators.pagination import LIST_KEY
 from milepost.plans.sheets.dimensions import mapped_test_projects, read_mapping
-from milepost.plans.testing.api import CONTENTS, RUNS, responses_of
+from milepost.plans.testing.api import CONTENTS, RUNS, fetch_dates, responses_of
 from milepost.plans.testing.availability import FETCHED_PROJECT, check_attempts, found_projects
 from milepost.plans.testing.records import Records, item_shape
 from milepost.plans.testing.results import RESULT_FIELDS, pair_results
@@ -43,27 +43,31 @@ class LiveResults:
         shape = item_shape([RUNS, CONTENTS], RESULT_FIELDS)
         self.checks.replace_part(check_attempts(responses), batch_id)
         self.attempts.replace_part(pagination.list_attempts(responses_of(responses, RUNS, CONTENTS), shape), batch_id)
+        new_checks, new_attempts = self.checks.read(batch_id), self.attempts.read(batch_id)
 
-        lists = self.attempts.read(batch_id).select(LIST_KEY).distinct()
-        pages = pagination.list_pages(keyed_join(self.attempts.read(), lists, LIST_KEY, "left_semi"))
+        # Fetches do not affect each other, so the files of those that are over are skipped unread.
+        in_progress = F.col("fetch_date").isin(fetch_dates(union_all(new_checks, new_attempts)))
+        attempts, lists = self.attempts.read().where(in_progress), new_attempts.select(LIST_KEY).distinct()
+        pages = pagination.list_pages(keyed_join(attempts, lists, LIST_KEY, "left_semi"))
         self.items.upsert(pagination.list_items(pages), batch_id, replacing=lists)
 
-        affected = stage(self._affected_runs(lists, self.checks.read(batch_id)))
-        records = Records(self.items.read(), found_projects(self.checks.read(), self.project_ids))
-        runs = stage(
-            keyed_join(records.runs(), affected, {"fetch_date": "fetch_date", "id": "test_run_id"}, "left_semi")
-        )
-        self.results.upsert(pair_results(runs, records.contents(runs)), batch_id, replacing=affected)
-
-    def _affected_runs(self, lists: DataFrame, checks: DataFrame) -> DataFrame:
-        """The runs whose contents were touched, and all ever listed for a project whose check or run list was."""
-        is_run_list = F.col("endpoint") == RUNS
-        projects = union_all(lists.where(is_run_list), checks).select(FETCHED_PROJECT).distinct()
-        run_lists = keyed_join(self.attempts.read().where(is_run_list), projects, FETCHED_PROJECT, "left_semi")
-        return union_all(
-            lists.where(~is_run_list).selectExpr("fetch_date", "parent_id AS test_run_id"),
-            run_lists.selectExpr("fetch_date", "explode(result.id) AS test_run_id"),
-        ).distinct()
+        found = found_projects(self.checks.read().where(in_progress), self.project_ids)
+        records = Records(self.items.read().where(in_progress), found)
+        affected = stage(_affected_runs(attempts, lists, new_checks))
+        runs = stage(keyed_join(records.runs(), affected, ["fetch_date", "id"], "left_semi"))
+        results = pair_results(runs, records.contents(runs))
+        self.results.upsert(results, batch_id, replacing=affected.withColumnRenamed("id", "test_run_id"))
+
+
+def _affected_runs(attempts: DataFrame, lists: DataFrame, checks: DataFrame) -> DataFrame:
+    """The runs whose contents were touched, and all ever listed for a project whose check or run list was."""
+    is_run_list = F.col("endpoint") == RUNS
+    projects = union_all(lists.where(is_run_list), checks).select(FETCHED_PROJECT).distinct()
+    run_lists = keyed_join(attempts.where(is_run_list), projects, FETCHED_PROJECT, "left_semi")
+    return union_all(
+        lists.where(~is_run_list).selectExpr("fetch_date", "parent_id AS id"),
+        run_lists.selectExpr("fetch_date", "explode(result.id) AS id"),
+    ).distinct()
 
 
 def stream_result_fact(

@@ -47,7 +47,7 @@ class LiveLoad:
         if self.merged.table.exists():
             received = salted_join(received, touched, key, "left_semi", hot_keys(received, key))
         screening = screen(received, key)
-        self.quarantine.upsert(screening.quarantine(with_keyless=False), batch_id)
+        self.quarantine.upsert(screening.rejected, batch_id)
 
         before = salted_join(self.open_rows, touched, key, "left_semi", self.hot)
         after = upsert(before, screening.accepted, self.spec, self.load_date, self.hot)

@@ -27,7 +27,7 @@ def test_cells_are_integers_only_if_nothing_is_lost(spark):
         **{"1500e-2": ("ok", 15), ".5E1": ("ok", 5), "0e99999999999": ("ok", 0), "-0.0": ("ok", 0)},
         **{"2147483647": ("ok", 2**31 - 1), "-2147483648": ("ok", -(2**31)), "000000000012": ("ok", 12)},
         **dict.fromkeys([None, "", " \r\n\x0b\f"], ("blank", None)),
-        **dict.fromkeys(["nan", "70%", "12 345", "1,5", "1d", "0x10", ".", "e3", "١٢", " 12"], ("text", None)),
+        **dict.fromkeys(["nan", "70%", "12 345", "1,5", "1d", "0x10", ".", "e3", "١٢", "\u00a012"], ("text", None)),
         **dict.fromkeys(["1.5", "1e-999", "1.00000000000000000001", "99999999999.5", "150e-2"], ("fraction", None)),
         **dict.fromkeys(["inf", "-Infinity", "2147483648", "-2147483649", "1e999"], ("out_of_range", None)),
     }

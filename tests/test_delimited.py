@@ -11,7 +11,7 @@ from tests.builders import bag, frame, land, sheet
 # Made up to trip a reader of delimited text.
 AWKWARD = [
     *(None, "", " ", " 12 ", "5.0", "a,b", ",", '"', '""', 'say "hi"', "back\\slash", '\\"', "#note", "null"),
-    *("two\nlines", "dos\r\nline", "\r", "\n", 'open"\n,quote', "tab\t", "﻿mark", "Réunion ✓ 𝄞", "line end"),
+    *("two\nlines", "dos\r\nline", "\r", "\n", 'open"\n,quote', "tab\t", "\ufeffmark", "Réunion ✓ 𝄞", "line\u2028end"),
 ]
 
 

@@ -1,12 +1,12 @@
 import math
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from milepost.definitions import sql_definition
 from milepost.periods import Period
 from milepost.plans.incidents.accounts import affected_accounts, approx_affected_accounts
-from milepost.plans.incidents.service_levels import approx_resolution_quantiles
-from tests.builders import by_key
+from milepost.plans.incidents.service_levels import approx_resolution_quantiles, resolution_quantiles
+from tests.builders import by_key, frame
 from tests.compare import duckdb_over
 
 
@@ -27,6 +27,19 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
             assert durations[company][lowest - 1] <= estimate <= durations[company][highest - 1]
 
 
+def test_quantiles_leave_out_incidents_without_a_company_or_a_duration(spark):
+    opened = datetime(2025, 1, 1)
+    columns = {"company": "string", "opened_on_timestamp": "timestamp_ntz", "resolved_on_timestamp": "timestamp_ntz"}
+    unusable = [(None, opened, opened), ("a", opened, None), ("a", None, opened), ("a", opened, opened - timedelta(1))]
+    usable = [("", opened, opened), *(("a", opened, opened + timedelta(hours=hours)) for hours in (1, 2, 2, 9))]
+    assert resolution_quantiles(frame(spark, columns, unusable)).collect() == []
+    assert by_key(resolution_quantiles(frame(spark, columns, unusable + usable))) == {
+        "": (1, 0, 0, 0),
+        "a": (4, 2, 9, 9),
+        None: (5, 2, 9, 9),
+    }
+
+
 def test_affected_accounts_are_exact_while_they_fit_the_sketch(spark, data_dir):
     companies = defaultdict(list)
     statement = """SELECT opened_on_timestamp::DATE AS day, company FROM incidents

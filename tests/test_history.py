@@ -81,14 +81,14 @@ def test_screening_accounts_for_every_row(spark, monkeypatch, broadcast_bytes):
     rows = [("copy", "a", 1), ("copy", "a", 1), ("", None, None), ("clash", None, 1), ("clash", "", 1), (None, "a", 1)]
     screening = duplicates.screen(frame(spark, SOURCE, rows), "id")
     assert bag(screening.accepted) == Counter([("copy", "a", 1, 2), ("", None, None, 1)])
-    assert bag(screening.quarantine(with_keyless=True)) == Counter(
+    assert bag(screening.rejected) == Counter(
         [("clash", None, 1, "conflicting_rows"), ("clash", "", 1, "conflicting_rows"), (None, "a", 1, "null_key")]
     )
 
 
 def test_the_latest_version_goes_by_date_then_flag_then_values(spark):
     winners = [("date", "a", 1, None, TUESDAY), ("flag", "a", 1, False, MONDAY), ("text", "𝄞", 1, True, MONDAY)]
-    losers = [("date", "z", 9, True, MONDAY), ("flag", "z", 9, None, MONDAY), ("text", "￮", 9, True, MONDAY)]
+    losers = [("date", "z", 9, True, MONDAY), ("flag", "z", 9, None, MONDAY), ("text", "\uffee", 9, True, MONDAY)]
     history = frame(spark, HISTORY, [*losers, *winners, *losers, (None, "a", 1, True, MONDAY)])
     assert bag(latest_versions(history, SPEC)) == Counter(winners)
 

@@ -4,7 +4,8 @@ import pytest
 
 from milepost.definitions import sql_definition
 from milepost.periods import Period
-from milepost.plans.kpis.dashboard import kpi_dashboard_all_measures
+from milepost.plans.kpis.catalogue import KPIS
+from milepost.plans.kpis.dashboard import kpi_dashboard_all_measures, score
 from milepost.plans.kpis.go_live import go_live_week, hypercare, hypercare_census, phase_incidents
 from milepost.plans.kpis.targets import Targets
 from milepost.plans.sheets.validation import THRESHOLDS
@@ -68,6 +69,21 @@ def test_the_census_follows_a_project_in_and_out(spark, allowed, extended):
     assert [day.extended_count for day in days[:5]] == extended
 
 
+def test_a_kpi_without_a_basis_or_a_threshold_is_neither_met_nor_missed(spark):
+    kpis = [kpi for kpi in KPIS if kpi.name in ("go_live_success_ratio", "htd_lead_time", "tts_lead_time")]
+    columns = {"region": "string", "go_live_calm": "boolean", "htd_lead_time": "int", "tts_lead_time": "int"}
+    projects = frame(spark, columns, [("north", True, 30, 5), ("north", False, 32), ("north",), (None, None, 30)])
+    scores = score(projects, kpis, Targets({"go_live_success_ratio": 50, "htd_lead_time": 30}), by=["region"])
+    assert {(row.region, row.kpi): (row.basis, row.value, row.met) for row in scores.collect()} == {
+        ("north", "go_live_success_ratio"): (2, 50, True),
+        ("north", "htd_lead_time"): (2, 31, False),
+        ("north", "tts_lead_time"): (1, 5, None),
+        (None, "go_live_success_ratio"): (0, None, None),
+        (None, "htd_lead_time"): (1, 30, True),
+        (None, "tts_lead_time"): (0, None, None),
+    }
+
+
 def test_the_dashboard_agrees_with_the_reports_behind_it(spark, data_dir):
     tables = duckdb_over(data_dir("sf0.01"))
     for name in ("delivery_report_refresh", "go_live_tickets", "hypercare_incidents", "uat_test_progress"):

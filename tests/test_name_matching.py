@@ -3,8 +3,8 @@ import random
 import pytest
 
 from milepost.definitions import sql_definition
-from milepost.operators.fuzzy import nearest_names
-from milepost.plans.sheets.mapping_checks import mapping_account_suggestions
+from milepost.operators.fuzzy import BLOCK_PAIRS, nearest_names
+from milepost.plans.sheets.mapping_checks import mapping_account_suggestions, suggest_accounts
 from tests.builders import by_key, frame
 from tests.compare import duckdb_over
 
@@ -24,8 +24,8 @@ def nearest(name, known):
     return min(close)[::-1] if close and min(close)[0] <= 2 else None
 
 
-@pytest.mark.parametrize("block_side", [64, 1], ids=["large blocks", "blocks cut to the end"])
-def test_no_near_name_is_missed(spark, block_side):
+@pytest.mark.parametrize("block_pairs", [BLOCK_PAIRS, 1], ids=["large blocks", "blocks cut to the end"])
+def test_no_near_name_is_missed(spark, block_pairs):
     draw = random.Random(14)
 
     def name():
@@ -39,10 +39,22 @@ def test_no_near_name_is_missed(spark, block_side):
 
     wanted_names = frame(spark, {"name": "string"}, [(name,) for name in [*wanted, None]])
     assert by_key(
-        nearest_names(wanted_names, frame(spark, {"name": "string", "id": "string"}, known), 2, block_side)
+        nearest_names(wanted_names, frame(spark, {"name": "string", "id": "string"}, known), 2, block_pairs)
     ) == expected
 
 
+def test_only_unmapped_projects_with_a_name_get_a_suggestion(spark):
+    customers = {"shouted": "ST. ÉLOI-CLINIC", "accent": "St Eloi Clinic", "blank": " - ", "none": None, "mapped": "X"}
+    projects = [{"project_id": project, "opportunity_account_name": name} for project, name in customers.items()]
+    accounts = [("b", "St Éloi Clinic"), ("a", "st.éloi clinic"), (None, "St Eloi Clinic"), ("c", "X"), ("d", None)]
+    suggestions = suggest_accounts(
+        frame(spark, {"psa_project_id": "string", "snow_account_id": "string"}, [("mapped", "z"), ("accent", None)]),
+        frame(spark, "projects", projects),
+        frame(spark, "customer_accounts", accounts * 2),
+    )
+    assert by_key(suggestions) == {"shouted": ("a", 0), "accent": ("a", 1)}
+
+
 def test_suggestions_equal_comparing_every_project_with_every_account(spark, data_dir):
     def plain(name):
         return "".join(letter for letter in (name or "").lower() if letter.isalpha() or letter.isdecimal())

@@ -1,4 +1,10 @@
-from milepost.plans.sheets.dimensions import MAPPING_TABLE, mapping_dimension_load, threshold_rows, thresholds_in_force
+from milepost.plans.sheets.dimensions import (
+    MAPPING_TABLE,
+    landed_sheets_load,
+    mapping_dimension_load,
+    threshold_rows,
+    thresholds_in_force,
+)
 from milepost.sources.tables import output_table
 from tests.builders import by_key, frame, land, mapping_sheet, sheet
 
@@ -27,6 +33,18 @@ def test_a_faulty_sheet_is_reported_and_each_good_one_is_loaded_once(spark, tmp_
     }
 
 
+def test_sheets_can_be_loaded_straight_from_text_files(spark, tmp_path):
+    for upload_id, text in {1: 'a,b,c,d\r\np1,"One, Ltd",007,5.0\r\n', 2: "a,b,c,d,\r\np2,,,,\r\n"}.items():
+        folder = tmp_path / "landing" / f"sheet={upload_id}_Sheet1"
+        folder.mkdir(parents=True)
+        (folder / "export.csv").write_bytes(text.encode())
+
+    verdicts = landed_sheets_load(spark, str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert by_key(verdicts.select("upload_id", "status")) == {1: "accepted", 2: "wrong_width"}
+    mapping = output_table(spark, str(tmp_path / "out"), MAPPING_TABLE).read()
+    assert mapping.collect() == [(1, 1, "p1", "One, Ltd", "007", 5)]
+
+
 def test_the_last_accepted_line_sets_the_thresholds(spark):
     header = ["target"] * 22
     good = [*sheet(1, "Thresholds", header, ["1"] * 22), *sheet(2, "Thresholds", header, ["2"] * 22, ["3", "70%"])]

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.errors import TableError
-from milepost.sources.tables import PART_COLUMN, Table
+from milepost.sources.tables import PART_COLUMN, Table, register_views
 
 
 @pytest.fixture
@@ -75,6 +75,13 @@ def test_only_folders_of_old_versions_are_unused(spark, table):
     assert [ids(spark.read.parquet(folder)) for folder in table.unused_folders(keep_versions=1)] == [[0]]
 
 
+def test_published_tables_can_be_queried_in_sql(spark, tmp_path):
+    Table(spark, str(tmp_path / "numbers")).replace(spark.range(4))
+    (tmp_path / "notes").mkdir()
+    assert register_views(spark, str(tmp_path)) == ["numbers"]
+    assert spark.sql("SELECT count(*) FROM numbers").first()[0] == 4
+
+
 def test_a_version_is_published_only_once(spark, table):
     with pytest.raises(TableError):
         table.read()
