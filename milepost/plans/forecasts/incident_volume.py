@@ -46,18 +46,21 @@ def daily_counts(clean: DataFrame, horizon: Period) -> DataFrame:
 def forecast_volume(clean: DataFrame, horizon: Period) -> DataFrame:
     """Forecast each day of the horizon as its priority's recent level times the rhythm of the week.
 
-    Both are exponentially weighted means over the days before the horizon. Windows see one row per day.
+    Both are exponentially weighted means over the days before the horizon. An outage says little about
+    the weeks ahead, so no day counts for more than twice a busy day. Windows see one row per day.
     """
+    weekday, priority = "OVER (PARTITION BY pmod(offset, 7))", "OVER (PARTITION BY priority)"
+    busy_day = f"percentile(if(offset BETWEEN -365 AND -1, actual_count, NULL), 0.95) {priority}"
     days = daily_counts(clean, horizon).selectExpr(
         "*",
+        f"least(actual_count, 2 * greatest({busy_day}, 1)) AS usual",
         f"if(offset < 0, pow(2, offset / {RHYTHM_HALF_LIFE_DAYS}), 0) AS slow",
         f"if(offset < 0, pow(2, offset / {LEVEL_HALF_LIFE_DAYS}), 0) AS fast",
     )
-    weekday, priority = "OVER (PARTITION BY pmod(offset, 7))", "OVER (PARTITION BY priority)"
-    days = days.selectExpr("*", f"sum(slow * actual_count) {weekday} / sum(slow) {weekday} AS rhythm")
+    days = days.selectExpr("*", f"sum(slow * usual) {weekday} / sum(slow) {weekday} AS rhythm")
     days = days.selectExpr(
         "*",
-        f"coalesce(try_divide(sum(fast * actual_count) {priority}, sum(fast * rhythm) {priority}), 0) AS level",
+        f"coalesce(try_divide(sum(fast * usual) {priority}, sum(fast * rhythm) {priority}), 0) AS level",
         f"avg(if(offset BETWEEN -{BASELINE_DAYS} AND -1, actual_count, NULL)) {priority} AS baseline",
     )
     return days.where("offset >= 0").select(

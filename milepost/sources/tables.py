@@ -76,10 +76,12 @@ class Table:
         if not state.number:
             raise TableError(f"No such version is published at {self.path}")
         folders = [folder for part in parts or state.parts for folder in state.parts.get(part, [])]
+        if not folders:
+            return self.spark.createDataFrame([], state.schema).where("false")
         own = [f"{self.path}/{folder}" for folder in folders if folder.startswith(_DATA_FOLDER)]
         # An adopted folder may be partitioned in a way of its own, so it gets its own scan.
         scans = [[folder] for folder in folders if not folder.startswith(_DATA_FOLDER)]
-        if own or not scans:
+        if own:
             scans.append(own)
         frames = (self.spark.read.load(paths, self.file_format, state.schema, **self.read_options) for paths in scans)
         return reduce(lambda top, bottom: top.unionByName(bottom), frames)

@@ -84,6 +84,16 @@ def test_the_volume_forecast_beats_a_flat_mean(spark, data_dir):
     assert [row.forecast_count for row in guesses] == pytest.approx([row.forecast_count for row in rows])
 
 
+def test_one_huge_outage_barely_moves_the_volume_forecast(spark):
+    ten_a_day_and_an_outage = spark.range(6000).selectExpr(
+        "string(id) AS incident_number",
+        "'P1' AS priority",
+        "TIMESTAMP_NTZ '2025-06-02 12:00:00' - make_dt_interval(if(id < 4000, int(id / 10), 9)) AS opened_on_timestamp",
+    )
+    forecast = incident_volume.forecast_volume(ten_a_day_and_an_outage, JUNE).where("priority = 'P1'").collect()
+    assert [row.forecast_count for row in forecast] == pytest.approx([10] * 28, rel=0.05)
+
+
 def test_models_answer_when_there_is_little_to_learn_from(spark):
     earlier, later = datetime(2024, 1, 1), datetime(2025, 6, 5)
     projects = frame(spark, "projects", [{"project_id": "p", "planned_gld_date": later, "planned_hours": math.nan}])

@@ -24,9 +24,10 @@ def test_totals_carry_across_partitions(spark):
         expected[place] = (key, value, sum(seen[key]), max(seen[key], default=None))
 
     totals = RunningTotals(["key"], [F.desc("place")], {"total": "value"}, {"peak": "value"})
-    assert by_key(
-        totals.over_any_groups(frame(spark, {"place": "int", "key": "string", "value": "int"}, rows))
-    ) == expected
+    running = totals.over_any_groups(frame(spark, {"place": "int", "key": "string", "value": "int"}, rows))
+    assert by_key(running) == expected
+    staged = spark.read.parquet(*running.inputFiles())
+    assert staged.where("key = 'hot'").select("_range").distinct().count() > 3
 
 
 def test_percentiles_are_values_at_exact_places(spark):
