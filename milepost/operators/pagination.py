@@ -124,7 +124,9 @@ def list_items(pages: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
 
     chained = pages.where(_in_chain(page_size))
     states = _page_states(chained, page_size)
-    read = keyed_join(states, _first_stops(states), LIST_KEY).where("page <= stop_page AND stop_reason != 'failed'")
+    read = keyed_join(states, _first_stops(states), LIST_KEY).where(
+        "stop_reason != 'failed' AND (page < stop_page OR (page = stop_page AND reason = 'short'))"
+    )
     chained = _explode_items(keyed_join(chained, read.select(*CALL_KEY, "new_slots"), CALL_KEY))
     chained = chained.where("array_contains(new_slots, slot)")
 

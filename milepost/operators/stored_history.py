@@ -1,7 +1,7 @@
 """A change-tracked history kept as a published table."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from milepost.concurrency import side_by_side
 from milepost.operators.duplicates import Screening, screen
 from milepost.operators.history import HistorySpec, as_current, compact, upsert
-from milepost.operators.joins import hot_keys
+from milepost.operators.joins import hot_keys, union_all
 from milepost.sources.tables import MAIN_PART, PART_COLUMN, Table
 
 log = logging.getLogger(__name__)
@@ -44,20 +44,20 @@ class StoredHistory:
 
         Copies count once, and keys with differing rows go to the quarantine.
         """
-        dates = sorted(sources)
-        screenings = side_by_side(self.table.spark, *(partial(screen, sources[day], self.spec.key) for day in dates))
-        for load_date, screening in zip(dates, screenings, strict=True):
-            self.merge(screening, load_date)
-
-    def merge(self, source: Screening, load_date: date) -> None:
-        """One load. The history is published last, since that marks the load as done."""
-        open_rows = self.table.read(MAIN_PART)
-        hot, _ = side_by_side(
-            self.table.spark,
-            partial(hot_keys, open_rows.where(self.spec.is_open), self.spec.key),
-            partial(self._quarantine, source, load_date),
-        )
-        merged = upsert(open_rows, source.accepted, self.spec, load_date, hot)
+        if not sources:
+            return
+        spark, key, dates = self.table.spark, self.spec.key, sorted(sources)
+        # A load leaves a key no more current rows than it had, or one, so no key becomes hot on the way.
+        find_hot = partial(hot_keys, self.table.read(MAIN_PART).where(self.spec.is_open), key)
+        hot, *screened = side_by_side(spark, find_hot, *(partial(screen, sources[day], key) for day in dates))
+        screenings = dict(zip(dates, screened, strict=True))
+        # The history is published last, since that marks a load as done.
+        self._quarantine(screenings)
+        for load_date, screening in screenings.items():
+            self.merge(screening, load_date, hot)
+
+    def merge(self, source: Screening, load_date: date, hot: Sequence = ()) -> None:
+        merged = upsert(self.table.read(MAIN_PART), source.accepted, self.spec, load_date, hot)
         if self.spec.insert_keyless:
             merged = merged.unionByName(as_current(source.keyless, load_date))
         counts = self.table.distribute(self._with_part(merged), [MAIN_PART], [SETTLED_PART], load_date.isoformat())
@@ -75,10 +75,17 @@ class StoredHistory:
         run_id = self.table.version().run_id
         return date.fromisoformat(run_id) if run_id else None
 
-    def _quarantine(self, source: Screening, load_date: date) -> None:
-        rejected = source.conflicting if self.spec.insert_keyless else source.rejected
-        if count := self.quarantine.replace_part(rejected.withColumn("load_date", F.lit(load_date)), str(load_date)):
-            log.warning("Load of %s: %d source rows were put in %s", load_date, count, self.quarantine.path)
+    def _quarantine(self, screenings: Mapping[date, Screening]) -> None:
+        """Each load has its own part of the quarantine, so repeating a load doubles nothing."""
+        rejected = (
+            (source.conflicting if self.spec.insert_keyless else source.rejected).withColumn("load_date", F.lit(day))
+            for day, source in screenings.items()
+        )
+        rows = union_all(*rejected).withColumn(PART_COLUMN, F.col("load_date").cast("string"))
+        counts = self.quarantine.distribute(rows, replace=[str(day) for day in screenings], append=[])
+        for day, count in counts.items():
+            if count:
+                log.warning("Load of %s: %d source rows were put in %s", day, count, self.quarantine.path)
 
     def _with_part(self, history: DataFrame) -> DataFrame:
         return history.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(SETTLED_PART))

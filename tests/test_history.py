@@ -66,6 +66,18 @@ def test_stored_loads_equal_a_row_by_row_load(spark, tmp_path, like_a_cluster, s
     assert stored.last_load() == WEDNESDAY
 
 
+def test_a_repeated_load_replaces_its_own_quarantine_only(spark, tmp_path):
+    stored = StoredHistory(Table(spark, str(tmp_path / "history")), SPEC)
+    stored.create(SOURCE)
+    faulty = frame(spark, SOURCE, [("clash", "a", 1), ("clash", "b", 1), (None, "c", 1)])
+    stored.load({MONDAY: faulty, TUESDAY: faulty})
+    stored.load({TUESDAY: frame(spark, SOURCE, [("clash", "b", 1)])})
+    assert bag(stored.quarantine.read().select("note", "reason", "load_date")) == Counter(
+        [("a", "conflicting_rows", MONDAY), ("b", "conflicting_rows", MONDAY), ("c", "null_key", MONDAY)]
+    )
+    assert stored.table.read().collect() == [("clash", "b", 1, True, TUESDAY)]
+
+
 def test_a_load_can_be_repeated_or_resumed_half_way(spark):
     draw = random.Random(4)
     history = frame(spark, HISTORY, random_history(draw))

@@ -78,6 +78,13 @@ def test_a_late_incident_unites_two_bursts(spark, tmp_path):
     assert bursts_after(40, 29) == [("00:00", "01:00", 5)]
 
 
+def test_state_is_kept_off_the_heap_without_changing_the_session(spark, tmp_path):
+    incident = {"incident_number": "i1", "company": "c", "opened_on_timestamp": datetime(2025, 1, 1)}
+    stream_incident_bursts(spark, land(tmp_path, incidents=[incident]), str(tmp_path / "out"))
+    assert list((tmp_path / "out").rglob("*.changelog"))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_conflict_undoes_what_was_applied(spark, tmp_path):
     today, output_dir = date(2025, 7, 1), str(tmp_path / "out")
     land(
