@@ -17,8 +17,8 @@ class HistorySpec:
     """What a history tracks.
 
     ``tracked`` maps the compared columns to their types, and ``rule`` tells when they have changed.
-    Source rows with a null key match nothing: they are dropped, or with ``insert_keyless`` inserted
-    at every load.
+    Source rows with a null key match nothing: a stored history quarantines them, or with
+    ``insert_keyless`` inserts them at every load.
     """
 
     key: str

@@ -106,7 +106,8 @@ def track_results(
     """Merge the fetches that the result history has not seen yet, oldest first, and return it.
 
     A fetch that the ``published`` result table holds is not parsed again. The others are parsed together,
-    but each is merged by itself, so a restart repeats no finished fetch.
+    but each is merged by itself, so a restart repeats no finished fetch. A fetch is merged once, so it
+    must have landed in full.
     """
     history = StoredHistory(output_table(responses.sparkSession, output_dir, RESULT_HISTORY_TABLE), RESULT_HISTORY)
     if last_load := history.last_load():

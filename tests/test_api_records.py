@@ -123,9 +123,8 @@ def test_the_resume_plan_names_every_owed_call(spark, tmp_path):
         response("testcase_detail", {}, parent_id=20),
         response("testcase_detail", [], parent_id=21),
     ]
-    assert bag(
-        fetch_resume_plan(spark, land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1, 2, 3, 4)))
-    ) == Counter(
+    source_dir = land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1, 2, 3, 4))
+    assert bag(fetch_resume_plan(spark, source_dir)) == Counter(
         [
             (2, "project", None, 1, "failed"),
             (4, "project", None, 1, "missing"),

@@ -38,9 +38,8 @@ def test_no_near_name_is_missed(spark, block_pairs):
     assert {distance for _, distance in expected.values()} == {0, 1, 2}
 
     wanted_names = frame(spark, {"name": "string"}, [(name,) for name in [*wanted, None]])
-    assert by_key(
-        nearest_names(wanted_names, frame(spark, {"name": "string", "id": "string"}, known), 2, block_pairs)
-    ) == expected
+    known_names = frame(spark, {"name": "string", "id": "string"}, known)
+    assert by_key(nearest_names(wanted_names, known_names, 2, block_pairs)) == expected
 
 
 def test_only_unmapped_projects_with_a_name_get_a_suggestion(spark):

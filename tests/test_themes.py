@@ -21,9 +21,8 @@ def test_notes_are_cut_at_punctuation_numbers_and_function_words(spark):
         "": [],
         None: None,
     }
-    assert by_key(
-        frame(spark, {"note": "string"}, [(note,) for note in expected]).select("note", phrases("note"))
-    ) == expected
+    notes = frame(spark, {"note": "string"}, [(note,) for note in expected])
+    assert by_key(notes.select("note", phrases("note"))) == expected
 
 
 def test_themes_come_with_their_causes_but_not_with_boilerplate(spark):
