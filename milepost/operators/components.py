@@ -16,7 +16,8 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     of its group as ``group_id``, and ``group_size``.
 
     A link is never expanded into pairs of nodes. In each pass every node merges into its neighbour
-    of least hash, which shrinks any graph by a constant factor, long chains included.
+    of least hash, and links that have the same such member, their hub, merge too. Both thus shrink by a
+    constant factor on average, in long chains and around hot links alike.
     """
     memberships = stage(memberships.distinct())
     renamings = [memberships.select("node").distinct().selectExpr("node", "node AS leader")]
@@ -26,7 +27,7 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         if not counts["rows"]:
             break
         renamings.append(merged.select("node", "leader").distinct())
-        open_links = merged.selectExpr("leader AS node", "link").distinct()
+        open_links = merged.selectExpr("leader AS node", "hub AS link").distinct()
 
     # From the last and smallest renaming back to the first.
     labels = renamings.pop()
@@ -39,10 +40,10 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
 
 
 def _pick_leaders(memberships: DataFrame, seed: int) -> DataFrame:
-    """The memberships of links that still join two nodes, each with its node's new ``leader``."""
+    """The memberships of links that still join two nodes, each with its ``hub`` and its node's ``leader``."""
     hubs = memberships.groupBy("link").agg(
         F.expr(f"min(struct(xxhash64(node, {seed}) AS draw, node)) AS hub"), F.expr("count(*) AS members")
     )
     shared = keyed_join(memberships, hubs.where("members > 1").drop("members"), "link")
     leaders = shared.groupBy("node").agg(F.expr("min(hub).node AS leader"))
-    return keyed_join(shared.drop("hub"), leaders, "node")
+    return keyed_join(shared.selectExpr("node", "hub.node AS hub"), leaders, "node")

@@ -46,9 +46,8 @@ def resolution_times(clean: DataFrame) -> DataFrame:
 def resolution_quantiles(clean: DataFrame) -> DataFrame:
     """Sketched percentiles of the hours to resolve per company, and under a null company for all."""
     sketched = _durations(clean).where("company IS NOT NULL").rollup("company").agg(
-        F.count("*").alias("incident_count"), F.percentile_approx(
-            "hours", [0.5, 0.9, 0.99], QUANTILE_ACCURACY
-        ).alias("hours")
+        F.count("*").alias("incident_count"),
+        F.percentile_approx("hours", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("hours"),
     )
     return sketched.where("incident_count > 0").selectExpr(
         "company", "incident_count", "hours[0] AS p50_hours", "hours[1] AS p90_hours", "hours[2] AS p99_hours"

@@ -35,9 +35,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert _columns(actual) == _columns(expected)
     found, wanted = _rows(actual), _rows(expected)
     surplus, lacking = (sorted(rows.elements(), key=_exact_part) for rows in (found - wanted, wanted - found))
-    assert len(
-        surplus
-    ) == len(lacking), f"{len(surplus)} surplus, as {surplus[:3]}; {len(lacking)} lacking, as {lacking[:3]}"
+    differences = f"{len(surplus)} surplus, as {surplus[:3]}; {len(lacking)} lacking, as {lacking[:3]}"
+    assert len(surplus) == len(lacking), differences
     for row, other in zip(surplus, lacking):
         assert all(map(_close, row, other)), f"{row} should be {other}"
 

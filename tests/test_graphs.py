@@ -3,8 +3,10 @@ from collections import defaultdict
 
 import pytest
 
+from milepost.operators import components
 from milepost.operators.components import linked_groups
 from milepost.operators.hierarchy import family_totals, find_roots
+from milepost.sources.workspace import stage_measured
 from tests.builders import by_key, frame
 
 
@@ -73,3 +75,18 @@ def test_groups_equal_merging_link_by_link(spark):
     assert by_key(linked_groups(frame(spark, {"node": "string", "link": "string"}, memberships))) == {
         node: (min(group), len(group)) for node, group in groups.items()
     }
+
+
+def test_parallel_links_merge_as_their_nodes_do(spark, monkeypatch):
+    sizes = []
+
+    def stage_and_note(rows, /, **measures):
+        staged, counts = stage_measured(rows, **measures)
+        sizes.append(counts["rows"])
+        return staged, counts
+
+    monkeypatch.setattr(components, "stage_measured", stage_and_note)
+    ladder = [(f"n{step + side}", f"l{step}.{rung}") for step in range(30) for side in (0, 1) for rung in range(100)]
+    groups = linked_groups(frame(spark, {"node": "string", "link": "string"}, ladder))
+    assert set(by_key(groups).values()) == {("n0", 31)}
+    assert sizes[0] == len(ladder) and sum(sizes[1:]) < 100
