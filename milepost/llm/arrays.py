@@ -4,7 +4,7 @@ Many short lists are held as one flat array with ``offsets``: list ``i`` is ``fl
 """
 
 from collections.abc import Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -59,10 +59,10 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise(run_offsets(ends // SLICE_BYTES)))
 
 
-def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` is about ``SLICE_BYTES`` long."""
+def small_batches(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about ``SLICE_BYTES`` of a text or binary column."""
     for batch in batches:
-        for part in text_slices(batch["text"]):
+        for part in text_slices(batch[column]):
             yield batch[part]
 
 
@@ -94,3 +94,9 @@ def merged_batches(batches: Iterable[pa.RecordBatch], rows: int = 10_000) -> Ite
             waiting, held = [], 0
     if waiting:
         yield pa.concat_batches(waiting)
+
+
+def row_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 1024) -> Iterator[pa.RecordBatch]:
+    remaining = iter(rows)
+    while some := list(islice(remaining, size)):
+        yield pa.record_batch([list(column) for column in zip(*some)], schema=schema)

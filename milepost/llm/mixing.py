@@ -13,12 +13,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.words import WORD_PATTERN
 from milepost.operators.joins import keyed_join, union_all
 from milepost.operators.running import RunningTotals
 from milepost.sources.workspace import stage, stage_measured
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 _IDENTITY = ["source", "doc_id", "text_hash"]
 
 

@@ -11,7 +11,7 @@ from bisect import bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count, islice, pairwise
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,14 +20,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from milepost.llm.arrays import small_batches
+from milepost.llm.arrays import row_batches, small_batches
 from milepost.llm.tokens import Vocabulary
 
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("ids", pa.binary())]
 )
-_ROWS_PER_BATCH = 1024
 
 
 class Piece(NamedTuple):
@@ -157,6 +156,4 @@ def _pack_partition(
                 yield doc_id, start, len(ids), doc_tokens, sequence_id, offset, ids.tobytes()
                 offset += len(ids)
 
-    remaining = rows()
-    while some := list(islice(remaining, _ROWS_PER_BATCH)):
-        yield pa.record_batch(list(map(list, zip(*some))), _PIECES)
+    return row_batches(rows(), _PIECES)
