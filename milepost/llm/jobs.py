@@ -6,8 +6,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.jaccard import jaccard_classes
 from milepost.llm.mixing import Mixture, plan_mix
 from milepost.llm.packing import pack_documents
+from milepost.llm.passages import repeated_passages
 from milepost.llm.quality import QualityModel, train_quality_model
 from milepost.llm.sharding import assign_shards
 from milepost.llm.tokens import Vocabulary
@@ -56,6 +58,16 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return scored.selectExpr("*", "int(score >= 0.5) AS predicted")
 
 
+def near_duplicate_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give every document the class of those that it is linked to by sharing 80 % of their five-word shingles."""
+    return jaccard_classes(read_table(spark, source_dir, "documents"))
+
+
+def duplicate_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the stretches of 50 words or more that repeat, exactly or nearly, those of an earlier document."""
+    return repeated_passages(read_table(spark, source_dir, "documents"))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Say how many words the training mix takes from every document."""
     plan = plan_mix(read_table(spark, source_dir, "documents"), MIXTURE)
