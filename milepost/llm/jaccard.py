@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from milepost.llm.arrays import binary_lists, offsets_of, owners_of, run_offsets, small_batches
-from milepost.llm.postings import freeing_shuffles, shared_postings
+from milepost.llm.postings import shared_postings
 from milepost.llm.regions import RegionJoin
+from milepost.llm.tasks import freeing_shuffles
 from milepost.llm.words import folded_words, ngram_hashes
 from milepost.operators.components import linked_groups
 from milepost.operators.joins import keyed_join

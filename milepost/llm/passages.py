@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import binary_lists, mix, offsets_of, ranges, row_batches, run_offsets, small_batches
-from milepost.llm.postings import freeing_shuffles, shared_postings
+from milepost.llm.postings import shared_postings
+from milepost.llm.tasks import freeing_shuffles
 from milepost.llm.windows import compact_windows, covered, overlap, sliding_jaccard
 from milepost.llm.words import WORD_PATTERN, estimated_words, folded_words, ngram_hashes, sliding_hashes
 from milepost.operators.joins import keyed_join, union_all
