@@ -1,26 +1,37 @@
 """The operators with their production settings, each applied to a whole table of a source folder."""
 
 import os
+from datetime import datetime
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.llm.capture_index import CaptureIndex
+from milepost.llm.impacts import top_scores
 from milepost.llm.jaccard import jaccard_classes
 from milepost.llm.mixing import Mixture, plan_mix
+from milepost.llm.neighbours import nearest_neighbours
 from milepost.llm.packing import pack_documents
 from milepost.llm.passages import repeated_passages
+from milepost.llm.pii import Detector, train_detector
+from milepost.llm.pii_examples import planted_examples
 from milepost.llm.quality import QualityModel, train_quality_model
 from milepost.llm.sharding import assign_shards
 from milepost.llm.tokens import Vocabulary
+from milepost.llm.warc import read_records, write_archives
 from milepost.sources.warehouse import source_path, spread
+from milepost.sources.workspace import output_folder
 
 SHARDS = 16
+NEIGHBOURS = 20
 SEQUENCE_TOKENS = 2048
+CRAWL_TIME = datetime(2025, 7, 1)
 MIXTURE = Mixture(weights=(5, 2, 1), volume=1.5, max_epochs=2)
 
 # The third of the documents whose labels are never learnt from, so that accuracy can be measured on them.
 _HELD_OUT = "coalesce(crc32(string(doc_id)) % 3 = 1, false)"
+_IS_QUERY = "vec_id % 20 = 0"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -39,6 +50,11 @@ def quality_model(documents: DataFrame, source_dir: str) -> QualityModel:
     return train_quality_model(documents, labels.where(f"NOT {_HELD_OUT}"))
 
 
+def personal_data_detector(documents: DataFrame) -> Detector:
+    """A detector trained on values planted in the documents' own prose, since no table labels personal data."""
+    return train_detector(planted_examples(documents))
+
+
 def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Deal the documents into shards of near-equal bytes, keeping equal texts together; null equals empty."""
     texts = read_table(spark, source_dir, "documents").selectExpr("doc_id", "binary(coalesce(text, '')) AS text")
@@ -50,6 +66,50 @@ def balanced_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find near neighbours among all embeddings for every twentieth of them."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(_IS_QUERY), NEIGHBOURS)
+
+
+def exact_top_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Find the highest scores among all embeddings, taken in steps of 1/64, for every twentieth of them."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return top_scores(embeddings, embeddings.where(_IS_QUERY), NEIGHBOURS, scale=64)
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the personal data of every document. The counts and the digest are those of the strict rules alone."""
+    documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    found = spread(documents).select("doc_id", personal_data_detector(documents).spans("text").alias("found"))
+
+    def listed(spans: str) -> Column:
+        return F.expr(f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')")
+
+    counts = (
+        F.expr(f"bigint(size(filter(certain, span -> span.kind = '{kind}'))) AS n_{kind}")
+        for kind in ("email", "ip", "card", "phone")
+    )
+    return found.withColumn("certain", F.expr("filter(found, span -> span.probability IS NULL)")).select(
+        "doc_id", *counts, F.sha2(listed("certain"), 256).alias("base_sha256"), listed("found").alias("spans")
+    )
+
+
+def archived_pages(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, captured_at: datetime = CRAWL_TIME
+) -> DataFrame:
+    """Archive and index the pages, then look every URL up and describe the records that come back."""
+    pages, folder = read_table(spark, source_dir, "pages"), output_folder(spark, output_dir)
+    index = CaptureIndex.build(write_archives(pages, f"{folder}/archives", captured_at), f"{folder}/capture_index")
+    return read_records(index.lookup(pages)).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every document for quality, and mark those whose labels the classifier has not seen."""
     documents = read_table(spark, source_dir, "documents").select("doc_id", "text")
