@@ -83,7 +83,7 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     steps = _Steps(search)
     with freeing_shuffles(documents.sparkSession):
         expected = estimated_words(texts) * search.hashes * 2 // (search.span + 1)
-        windows = shared_postings(texts, steps.post_windows, ["centre", "behind", "starts"], expected)
+        windows = shared_postings(texts, steps.post_windows, ["centre", "behind", "starts", "hash"], expected)
         candidates = stage(_collisions(windows, search).mapInArrow(steps.join_intervals, from_arrow_schema(_CANDIDATES)))
         verdicts, measured = stage_measured(
             _with_words(candidates, texts, search).mapInArrow(steps.verify, from_arrow_schema(_VERDICTS)),
@@ -117,7 +117,8 @@ def _collisions(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Per document, its windows that are not the first with their min-hash. Its length bounds their number."""
     later = windows.where("first_doc_id != doc_id OR first_centre != centre")
     collision = F.expr("struct(first_doc_id, first_centre - centre AS shift, centre - behind AS start, starts)")
-    gathered = later.groupBy("doc_id").agg(F.collect_set(collision).alias("collisions"))
+    distinct = F.collect_set(F.struct("hash", collision.alias("collision")))
+    gathered = later.groupBy("doc_id").agg(distinct.getField("collision").alias("collisions"))
     return gathered.where(F.size("collisions") >= min(search.collisions, search.hashes - search.collisions + 1))
 
 
@@ -157,11 +158,12 @@ class _Steps:
     search: PassageSearch
 
     def post_windows(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        multipliers = mix(np.arange(1, self.search.hashes + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in small_batches(batches):
             words, ids = folded_words(batch["text"]), batch["doc_id"].to_numpy()
             shingles, offsets = ngram_hashes(words.hashes(), words.offsets, self.search.width)
             columns = defaultdict(list)
-            for multiplier in mix(np.arange(1, self.search.hashes + 1, dtype=np.uint64)) | np.uint64(1):
+            for number, multiplier in enumerate(multipliers):
                 hashes = shingles * multiplier
                 windows = compact_windows(hashes, offsets, self.search.span)
                 first, end = windows.starts(self.search.span)
@@ -174,6 +176,7 @@ class _Steps:
                     columns["centre"].append(centre - offsets[text])
                     columns["behind"].append(centre - first[chosen])
                     columns["starts"].append((end - first)[chosen])
+                    columns["hash"].append(np.full(len(centre), number))
             in_text_order = np.argsort(np.concatenate(columns["doc_id"]), kind="stable")
             yield {name: np.concatenate(parts)[in_text_order] for name, parts in columns.items()}
 
