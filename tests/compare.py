@@ -9,20 +9,16 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from milepost.sources.schemas import SOURCES
-
 # Columns of JSON text, in which spacing and the order of fields mean nothing.
 JSON_COLUMNS = {"item", "links", "tags", "test_case", "test_steps"}
 
 
 def duckdb_over(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB connection with a view for each source in the folder."""
+    """An in-process DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
-    for name in SOURCES:
-        path = Path(source_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.sql(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(source_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 
