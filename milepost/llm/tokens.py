@@ -17,7 +17,8 @@ ID_TYPE = np.dtype("<u4")
 
 # A worker forgets the words that it has tokenized when they reach this number, about 40 MB.
 _REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 256
+_WORDS_PER_TEXT = 128
+_SEPARATOR = " \x01 "
 
 
 @dataclass(frozen=True)
@@ -40,7 +41,7 @@ class Vocabulary:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by ``end_id``, and their offsets. Null counts as empty."""
         encoder = _encoder(self.definition)
-        ids, offsets = encoder.by_word(texts) if self.by_word else encoder.whole(texts.fill_null(""))
+        ids, offsets = encoder.by_word(texts) if self.by_word else encoder.whole(texts.fill_null("").to_pylist())
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
@@ -51,9 +52,9 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._forget()
 
-    def whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
-        lists = [encoding.ids for encoding in encodings]
+    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # One text per call keeps the tokenizer on this task's core.
+        lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
 
     def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -74,12 +75,22 @@ class _Encoder:
         new = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        encoded = [self.whole(new[start : start + _WORDS_PER_CALL]) for start in range(0, len(new), _WORDS_PER_CALL)]
+        ids, offsets = self._each_of(new.to_pylist())
         self._words = pa.concat_arrays([self._words, new])
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
-        self._offsets = offsets_of(np.concatenate([np.diff(self._offsets), *(np.diff(ends) for _, ends in encoded)]))
+        self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
+        self._ids = np.concatenate([self._ids, ids])
         return places
 
+    def _each_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """A text costs the tokenizer more than a word does, so words share texts, with a rare token after each."""
+        firsts = range(0, len(words), _WORDS_PER_TEXT)
+        ids, _ = self.whole([_SEPARATOR.join([*words[first : first + _WORDS_PER_TEXT], ""]) for first in firsts])
+        separator, _ = self.whole([_SEPARATOR])
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self.whole(words)
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
     def _forget(self) -> None:
         self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, ID_TYPE), offsets_of([])
 
