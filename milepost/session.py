@@ -1,7 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -11,8 +13,6 @@ SETTINGS = {
     # Split a hot join key even where that costs one more shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    # A JSON object that names a field twice is still valid JSON; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and passes repeat the same plans; the default cache is too small to keep their compiled code.
@@ -21,6 +21,13 @@ SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+# A JSON object that names a field twice is still valid JSON; its last value counts.
+_JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+_HOLD_LOCK = Lock()
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_earlier_values: dict[tuple[SparkSession, str], str | None] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -31,13 +38,45 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, apply those of the settings that the session's owner has left open."""
-    left_open = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, settings[name])
+def held_settings(spark: SparkSession, settings: Mapping[str, str], override: bool = True) -> Iterator[None]:
+    """Apply settings for the length of a block; without ``override``, only those that the session leaves open.
+
+    Blocks in several threads may overlap. The earlier value comes back when the last of them ends.
+    """
+    with _HOLD_LOCK:
+        for name, value in settings.items():
+            if not _holders[spark, name]:
+                earlier = _earlier_values[spark, name] = spark.conf.get(name, None)
+                spark.conf.set(name, value if override or earlier is None else earlier)
+            _holders[spark, name] += 1
     try:
         yield
     finally:
-        for name in left_open:
+        with _HOLD_LOCK:
+            for name in settings:
+                _release(spark, name)
+
+
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> AbstractContextManager[None]:
+    """For the length of a block, apply those of the settings that the session's owner has left open."""
+    return held_settings(spark, settings, override=False)
+
+
+def reading_json(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which JSON is judged alike in every session. Plans that parse it must be built and run inside."""
+    return held_settings(spark, _JSON_SETTINGS)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The partitions to ask for where rows are small but costly, which adaptive execution would merge."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
+def _release(spark: SparkSession, name: str) -> None:
+    _holders[spark, name] -= 1
+    if not _holders[spark, name]:
+        del _holders[spark, name]
+        if (earlier := _earlier_values.pop((spark, name))) is None:
             spark.conf.unset(name)
+        else:
+            spark.conf.set(name, earlier)

@@ -8,6 +8,7 @@ import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -21,15 +22,14 @@ _BLOCK_FOLDER: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster shares. Only a local session may fall back on a temporary one."""
+    """The folder that the cluster shares. Only a local session may fall back on that of its machine."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
     if context.master.split("[")[0] != "local":
         raise WorkspaceError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="milepost-"))
-    return context.getCheckpointDir()
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

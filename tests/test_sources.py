@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -6,6 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from milepost.errors import SourceError, WorkspaceError
+from milepost.session import held_settings
 from milepost.sources.warehouse import read_source
 from milepost.sources.workspace import shared_folder, stage, temporary_stages
 from tests.builders import arrow_table, land
@@ -53,3 +55,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(WorkspaceError):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_held_setting_lasts_until_the_last_of_overlapping_blocks_ends(spark):
+    first, second = (held_settings(spark, {"spark.sql.files.minPartitionNum": "3"}) for _ in range(2))
+    with ExitStack() as outer:
+        with first:
+            outer.enter_context(second)
+        assert spark.conf.get("spark.sql.files.minPartitionNum") == "3"
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
