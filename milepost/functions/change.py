@@ -48,5 +48,11 @@ def fingerprint(columns: Sequence[str], mark_nulls: bool = False) -> Column:
     return F.expr(f"md5(concat_ws('||', {', '.join(texts)}))")
 
 
+def signature(*keys: str, where: str = "true") -> Column:
+    """An aggregate that tells whether a set of rows, identified by ``keys``, is still what a job saw last time."""
+    total = f"sum(CAST(xxhash64({', '.join(keys)}) AS DECIMAL(28, 0))) FILTER (WHERE {where})"
+    return F.expr(f"concat_ws(':', count(*) FILTER (WHERE {where}), {total})")
+
+
 def _or_empty(column: str, kind: str) -> str:
     return f"coalesce({column}, {EMPTY_VALUES[kind]})" if kind in EMPTY_VALUES else column

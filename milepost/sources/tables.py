@@ -9,19 +9,20 @@ The folders of a table are grouped in named *parts*, so that a job can replace o
 the others. A table has one writer at a time.
 """
 
+import dataclasses
 import json
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from milepost.errors import TableError
-from milepost.sources import files
+from milepost.sources import catalog, files
 from milepost.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -34,16 +35,23 @@ _DATA_FOLDER = "data/"
 
 @dataclass(frozen=True)
 class Version:
-    """One published state. ``run_id`` names the run that wrote it, so a restart can tell it is done."""
+    """One published state.
+
+    ``run_id`` names the run that wrote it and ``inputs`` what it was made from, so a job can tell what is left
+    to do. ``query`` is SQL that makes the table's rows of the ``{stored}`` ones. The catalog ``views`` follow it.
+    """
 
     number: int = 0
     run_id: str | None = None
     schema: StructType = field(default_factory=StructType)
     parts: Mapping[str, list[str]] = field(default_factory=dict)
+    inputs: Mapping[str, str] = field(default_factory=dict)
+    query: str | None = None
+    views: Sequence[str] = ()
 
 
 class Table:
-    """A folder of Parquet (or other) files that changes in whole steps only."""
+    """A folder of Parquet (or other) files that changes in whole steps only. ``query`` is as in ``Version``."""
 
     def __init__(
         self,
@@ -52,12 +60,14 @@ class Table:
         file_format: str = "parquet",
         write_options: Mapping[str, str] | None = None,
         read_options: Mapping[str, str] | None = None,
+        query: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
         self.write_options = write_options or {}
         self.read_options = read_options or {}
+        self.query = query
 
     def version(self, number: int | None = None) -> Version:
         """The given or else the newest version; number 0 if nothing was published yet."""
@@ -65,44 +75,52 @@ class Table:
         if found is None:
             return Version()
         saved = json.loads(files.read_text(self.spark, found))
-        return Version(saved["number"], saved["run_id"], StructType.fromJson(saved["schema"]), saved["parts"])
+        return Version(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
     def exists(self) -> bool:
         return self.version().number > 0
 
-    def read(self, *parts: str, version: int | None = None) -> DataFrame:
-        """The rows of the named parts, or of all. Files older than a column read as null in it."""
-        state = self.version(version)
-        if not state.number:
-            raise TableError(f"No such version is published at {self.path}")
-        folders = [folder for part in parts or state.parts for folder in state.parts.get(part, [])]
-        if not folders:
-            return self.spark.createDataFrame([], state.schema).where("false")
-        own = [f"{self.path}/{folder}" for folder in folders if folder.startswith(_DATA_FOLDER)]
-        # An adopted folder may be partitioned in a way of its own, so it gets its own scan.
-        scans = [[folder] for folder in folders if not folder.startswith(_DATA_FOLDER)]
-        if own:
-            scans.append(own)
-        frames = (self.spark.read.load(paths, self.file_format, state.schema, **self.read_options) for paths in scans)
-        return reduce(lambda top, bottom: top.unionByName(bottom), frames)
-
-    def replace(self, rows: DataFrame, run_id: str | None = None, part: str = MAIN_PART) -> int:
+    def read(self, *parts: str, version: int | None = None, among: Column | None = None) -> DataFrame:
+        """The table's rows: what its query, if it has one, makes of :meth:`stored`."""
+        state = self._published(version)
+        stored = self.stored(*parts, version=state.number, among=among)
+        return self.spark.sql(state.query, stored=stored) if state.query else stored
+
+    def stored(self, *parts: str, version: int | None = None, among: Column | None = None) -> DataFrame:
+        """The rows of the named parts, or of all, that are ``among``. Files older than a column read as null in it."""
+        state = self._published(version)
+        load = partial(self.spark.read.load, format=self.file_format, schema=state.schema, **self.read_options)
+        frames = [load(paths) for paths in self._scans(state, parts)] or [self._nothing(state.schema)]
+        rows = reduce(lambda top, bottom: top.unionByName(bottom), frames)
+        return rows if among is None else rows.where(among)
+
+    def replace(
+        self, rows: DataFrame, run_id: str | None = None, part: str = MAIN_PART, inputs: Mapping[str, str] | None = None
+    ) -> int:
         """Replace all rows, and the schema with them. Returns the number of rows written."""
         base = self.version()
         folder, counts = self._write(rows)
-        self._commit(base, run_id, rows.schema, {part: [folder]})
+        parts = {part: [folder]}
+        self._commit(base, run_id=run_id, schema=rows.schema, parts=parts, inputs=inputs or {}, query=self.query)
         return counts[MAIN_PART]
 
-    def append(self, rows: DataFrame, run_id: str | None = None, part: str = MAIN_PART) -> int:
+    def append(
+        self, rows: DataFrame, run_id: str | None = None, part: str = MAIN_PART, inputs: Mapping[str, str] | None = None
+    ) -> int:
         """Add rows, matching columns by name. Returns the number of rows written."""
-        return self._write_part(rows, part, run_id, keep=True)
+        return self._write_part(rows, part, run_id, inputs, keep=True)
 
     def replace_part(self, rows: DataFrame, part: str, run_id: str | None = None) -> int:
         """Set the rows of one part and keep the others; doing so twice doubles nothing."""
-        return self._write_part(rows, part, run_id, keep=False)
+        return self._write_part(rows, part, run_id, None, keep=False)
 
     def distribute(
-        self, rows: DataFrame, replace: Collection[str], append: Collection[str], run_id: str | None = None
+        self,
+        rows: DataFrame,
+        replace: Collection[str],
+        append: Collection[str],
+        run_id: str | None = None,
+        inputs: Mapping[str, str] | None = None,
     ) -> dict[str, int]:
         """In one step, replace some parts and add to others. ``PART_COLUMN`` tells each row's part."""
         base = self.version()
@@ -112,21 +130,29 @@ class Table:
         for part, count in counts.items():
             if count:
                 parts[part] = [*parts.get(part, []), f"{folder}/{PART_COLUMN}={part}"]
-        self._commit(base, run_id, schema, parts)
+        self._commit(base, run_id=run_id, schema=schema, parts=parts, inputs={**base.inputs, **(inputs or {})})
         return counts
 
     def create(self, schema: StructType, adopt: str | None = None) -> None:
         """Start a new table: empty, or from the files at ``adopt``, which are neither copied nor changed."""
-        self._commit(Version(), None, schema, {MAIN_PART: [files.qualified(self.spark, adopt)] if adopt else []})
+        self._commit(Version(), schema=schema, parts={MAIN_PART: [files.qualified(self.spark, adopt)] if adopt else []})
 
     def add_columns(self, **kinds: str) -> None:
         """Add the columns that the table lacks. No file is rewritten."""
-        base = self.version()
-        if not base.number:
-            raise TableError(f"Nothing is published at {self.path}")
+        base = self._published()
         added = [StructField(name, DataType.fromDDL(kinds[name])) for name in kinds if name not in base.schema.names]
         if added:
-            self._commit(base, base.run_id, StructType([*base.schema, *added]), base.parts)
+            self._commit(base, schema=StructType([*base.schema, *added]))
+
+    def expose(self, view: str) -> None:
+        """Give the table a lasting ``<namespace>.<name>`` in the session's catalog, which follows each later write."""
+        if self.file_format != "parquet":
+            raise TableError(f"{self.path} is no Parquet table, and cannot have a catalog name")
+        base = self._published()
+        if view in base.views:
+            self._point_views(base)
+        else:
+            self._commit(base, views=[*base.views, view])
 
     def unused_folders(self, keep_versions: int = 7) -> list[str]:
         """The data folders that none of the newest versions needs, for a retention policy to act on.
@@ -140,12 +166,31 @@ class Table:
         data = f"{self.path}/{_DATA_FOLDER}"
         return [data + name for name in sorted(files.names_in(self.spark, data)) if name not in used]
 
-    def _write_part(self, rows: DataFrame, part: str, run_id: str | None, keep: bool) -> int:
+    def _published(self, number: int | None = None) -> Version:
+        state = self.version(number)
+        if not state.number:
+            raise TableError(f"No such version is published at {self.path}")
+        return state
+
+    def _scans(self, state: Version, parts: Collection[str] = ()) -> list[list[str]]:
+        """The paths to read together. An adopted folder may be partitioned in a way of its own, so it stands alone."""
+        folders = [folder for part in parts or state.parts for folder in state.parts.get(part, [])]
+        own = [f"{self.path}/{folder}" for folder in folders if folder.startswith(_DATA_FOLDER)]
+        adopted = [[folder] for folder in folders if not folder.startswith(_DATA_FOLDER)]
+        return [*adopted, own] if own else adopted
+
+    def _nothing(self, schema: StructType) -> DataFrame:
+        return self.spark.createDataFrame([], schema).where("false")
+
+    def _write_part(
+        self, rows: DataFrame, part: str, run_id: str | None, inputs: Mapping[str, str] | None, keep: bool
+    ) -> int:
         base = self.version()
         schema = self._checked_schema(base, rows.schema)
         folder, counts = self._write(rows)
-        earlier = base.parts.get(part, []) if keep else []
-        self._commit(base, run_id, schema, {**base.parts, part: [*earlier, folder]})
+        parts = {**base.parts, part: [*(base.parts.get(part, []) if keep else []), folder]}
+        inputs = {**base.inputs, **(inputs or {})}
+        self._commit(base, run_id=run_id, schema=schema, parts=parts, inputs=inputs, query=self.query or base.query)
         return counts[MAIN_PART]
 
     def _write(self, rows: DataFrame, parts: Collection[str] = ()) -> tuple[str, dict[str, int]]:
@@ -171,13 +216,18 @@ class Table:
             raise TableError(f"{self.path} has no columns {misfits}; its schema is {base.schema.simpleString()}")
         return base.schema
 
-    def _commit(self, base: Version, run_id: str | None, schema: StructType, parts: Mapping[str, list[str]]) -> None:
-        number = base.number + 1
-        saved = {"number": number, "run_id": run_id, "parts": parts, "schema": schema.jsonValue()}
+    def _commit(self, base: Version, **changes: object) -> None:
+        state = dataclasses.replace(base, number=base.number + 1, **changes)
+        saved = {**vars(state), "schema": state.schema.jsonValue()}
         try:
-            files.create_text(self.spark, self._version_path(number), json.dumps(saved))
+            files.create_text(self.spark, self._version_path(state.number), json.dumps(saved))
         except FileExistsError as error:
-            raise TableError(f"Another writer has published version {number} of {self.path}") from error
+            raise TableError(f"Another writer has published version {state.number} of {self.path}") from error
+        self._point_views(state)
+
+    def _point_views(self, state: Version) -> None:
+        for view in state.views:
+            catalog.point_view(self.spark, view, self._scans(state), state.schema, state.query)
 
     def _version_path(self, number: int | None) -> str:
         name = "*" if number is None else f"{number:010d}"
@@ -189,10 +239,21 @@ def output_table(spark: SparkSession, output_dir: str | None, name: str) -> Tabl
     return Table(spark, f"{output_folder(spark, output_dir)}/{name}")
 
 
-def register_views(spark: SparkSession, output_dir: str) -> list[str]:
-    """Make the newest version of each table in an output folder a temporary view, for use in SQL."""
+def published_tables(spark: SparkSession, output_dir: str) -> dict[str, Table]:
     tables = {name: output_table(spark, output_dir, name) for name in sorted(files.names_in(spark, output_dir))}
-    published = [name for name, table in tables.items() if table.exists()]
-    for name in published:
-        tables[name].read().createOrReplaceTempView(name)
-    return published
+    return {name: table for name, table in tables.items() if table.exists()}
+
+
+def register_views(spark: SparkSession, output_dir: str, namespace: str | None = None) -> list[str]:
+    """Let SQL read each table of an output folder by its name.
+
+    In a ``namespace`` the names are lasting catalog views that follow their tables. Without one they are
+    temporary views of the versions that are newest now.
+    """
+    tables = published_tables(spark, output_dir)
+    for name, table in tables.items():
+        if namespace:
+            table.expose(f"{namespace}.{name}")
+        else:
+            table.read().createOrReplaceTempView(name)
+    return list(tables)

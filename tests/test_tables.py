@@ -88,3 +88,24 @@ def test_a_version_is_published_only_once(spark, table):
     table.create(spark.range(0).schema)
     with pytest.raises(TableError, match="Another writer"):
         table.create(spark.range(0).schema)
+
+
+def test_a_catalog_name_follows_every_complete_write(spark, table):
+    def seen_by_another_session():
+        return sorted(spark.newSession().sql("SELECT * FROM reporting.numbers").collect())
+
+    table.create(spark.range(0).schema)
+    table.expose("reporting.numbers")
+    assert not spark.catalog.getTable("reporting.numbers").isTemporary
+    assert seen_by_another_session() == []
+
+    writer = Table(spark, table.path)
+    writer.append(spark.range(1))
+    writer.append(spark.range(1, 2))
+    with pytest.raises(Exception, match="disk full"):
+        writer.replace(spark.range(9).selectExpr("if(id = 8, raise_error('disk full'), id) AS id"))
+    assert seen_by_another_session() == [(0,), (1,)]
+
+    writer.add_columns(note="string")
+    writer.append(spark.sql("SELECT 2L AS id, 'new' AS note"))
+    assert seen_by_another_session() == [(0, None), (1, None), (2, "new")]
