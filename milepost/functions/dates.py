@@ -35,6 +35,11 @@ def micros(column: str) -> Column:
     return F.expr(f"({column} - {_EPOCH}) DIV {_MICROSECOND}")
 
 
+def from_micros(number: str) -> Column:
+    """The timestamp that :func:`micros` gave this number for."""
+    return F.expr(f"{_EPOCH} + {number} * {_MICROSECOND}")
+
+
 def hours_between(start: str, end: str) -> Column:
     return F.expr(f"(({end} - {start}) DIV {_MICROSECOND}) / {MICROS_PER_HOUR}")
 

@@ -19,7 +19,7 @@ class RunningTotals:
     """Sums and maxima from the first row of each group of ``keys``, in ``order``, through the row itself.
 
     ``sums`` and ``maxima`` map column names to the SQL expression to accumulate. Only the rows that
-    satisfy ``wanted`` are returned. The three methods give the same result and differ in what they
+    satisfy ``wanted`` are returned. The two methods give the same result and differ in what they
     assume about the groups.
     """
 
@@ -43,11 +43,6 @@ class RunningTotals:
         local = self._within_chunks(ranges, "_range")
         return self._with_carry(local, F.broadcast(self._carry(local, "_range")), "_range").drop("_range")
 
-    def over_chunks(self, rows: DataFrame, chunk: str) -> DataFrame:
-        """For groups that come in bounded chunks already, such as the splits of a file, ordered by ``chunk``."""
-        local = self._within_chunks(rows, chunk)
-        return self._with_carry(local, self._carry(local, chunk), chunk)
-
     def _so_far(self, window: WindowSpec) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, 0)
         return {

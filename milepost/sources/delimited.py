@@ -1,11 +1,13 @@
 """Sheets as comma-separated UTF-8 text (RFC 4180)."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.operators.running import RunningTotals
-from milepost.session import default_settings
+from milepost.errors import SourceError
+from milepost.functions.dates import from_micros, micros
+from milepost.session import default_settings, shuffle_tasks
 from milepost.sources.tables import Table
+from milepost.sources.workspace import stage, stage_measured
 
 _QUOTING = {
     "header": "true",
@@ -21,6 +23,7 @@ _READ_BACK = {**_QUOTING, "multiLine": "true", "mode": "FAILFAST", "nullValue":
 
 # A quoted cell, or one without quotes, up to its comma. Each must start where the one before ended.
 _CELL = r'''r'\G("(?:[^"]++|"")*+"|[^",]*+),' '''
+_BROKEN = "raise_error(concat('Broken quoting in record ', record_no, ' of ', file))"
 
 
 def delimited_table(spark: SparkSession, path: str) -> Table:
@@ -29,41 +32,44 @@ def delimited_table(spark: SparkSession, path: str) -> Table:
 
 
 def write_sheet_files(rows: DataFrame, folder: str) -> None:
-    """Write each sheet of ``rows`` as one file, in ``sheet=<upload id>_<name>`` below a new folder.
+    """Write each sheet of ``rows`` as one file, in ``sheet=<upload id>_<name>@<upload time>`` below a new folder.
 
-    The name is URL-encoded with ``~`` in place of ``%``, so that no file system escapes it again.
+    The name is URL-encoded with ``~`` in place of ``%``, so that no file system escapes it again. The time is the
+    latest of the sheet's rows.
     """
     cell = r"""if(cell RLIKE r'[",\r\n\ufeff]', concat('"', replace(cell, '"', '""'), '"'), coalesce(cell, ''))"""
-    records = rows.selectExpr(
-        "concat(upload_id, '_', replace(replace(url_encode(sheet_name), '*', '%2A'), '%', '~')) AS sheet",
+    sheet = ["upload_id", "sheet_name"]
+    name = "replace(replace(url_encode(sheet_name), '*', '%2A'), '%', '~')"
+    uploaded = F.max(micros("uploaded_at")).over(Window.partitionBy(*sheet))
+    # The cost here is per file, not per byte, so adaptive execution must not merge the small partitions.
+    records = rows.repartition(shuffle_tasks(rows.sparkSession), *sheet).select(
+        F.concat_ws("@", F.expr(f"concat(upload_id, '_', {name})"), uploaded).alias("sheet"),
         "row_no",
-        f"array_join(transform(cells, cell -> {cell}), ',') AS record",
+        F.expr(f"array_join(transform(cells, cell -> {cell}), ',') AS record"),
     )
-    # The cost here is per file, not per byte, so adaptive execution must not merge the small partitions.
-    spark = rows.sparkSession
-    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = records.repartition(writers, "sheet").sortWithinPartitions("sheet", "row_no").drop("row_no")
+    ordered = records.sortWithinPartitions("sheet", "row_no").drop("row_no")
     ordered.write.option("maxRecordsPerFile", 0).partitionBy("sheet").text(folder)
 
 
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Read files laid out as by :func:`write_sheet_files` into the columns of the ``sheet_rows`` source."""
-    place = r"regexp_extract(file, r'/sheet=(-?\d+)_([^/]*)/[^/]+\z', {})"
-    return read_records(spark, folder).selectExpr(
-        f"bigint({place.format(1)}) AS upload_id",
-        f"url_decode(replace({place.format(2)}, '~', '%')) AS sheet_name",
-        "record_no AS row_no",
-        "landed_at AS uploaded_at",
-        "cells",
+    """Read files laid out as by :func:`write_sheet_files` into the columns of the ``sheet_rows`` source.
+
+    The empty cells that pad the end of a record are left out. Where a folder names no time, the file's counts.
+    """
+    place = r"regexp_extract(file, r'/sheet=(-?\d+)_([^/@]*)(?:@(-?\d+))?/[^/]+\z', {})"
+    filled = "array_max(transform(cells, (cell, index) -> if(cell IS NULL, 0, index + 1)))"
+    return read_records(spark, folder).select(
+        F.expr(f"bigint({place.format(1)}) AS upload_id"),
+        F.expr(f"url_decode(replace({place.format(2)}, '~', '%')) AS sheet_name"),
+        F.col("record_no").alias("row_no"),
+        F.coalesce(from_micros(f"try_cast({place.format(3)} AS BIGINT)"), "landed_at").alias("uploaded_at"),
+        F.expr(f"slice(cells, 1, coalesce({filled}, 0)) AS cells"),
     )
 
 
 def read_sheet_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of landed sheets by file and place, without the empty cells that pad their ends."""
-    filled = "array_max(transform(cells, (cell, index) -> if(cell IS NULL, 0, index + 1)))"
-    return read_sheet_rows(spark, folder).selectExpr(
-        "upload_id", "sheet_name", "row_no AS record_no", f"slice(cells, 1, coalesce({filled}, 0)) AS cells"
-    )
+    """The records of landed sheets by file and place."""
+    return read_sheet_rows(spark, folder).selectExpr("upload_id", "sheet_name", "row_no AS record_no", "cells")
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -86,19 +92,72 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "if(is_valid_utf8(value), value, raise_error(concat('Not UTF-8: ', _metadata.file_path))) AS text",
     )
-    quotes = """octet_length(text) - octet_length(replace(text, '"'))"""
-    lines = RunningTotals(["file"], ["line"], {"quotes": quotes}).over_chunks(lines, "split")
-    lines = lines.withColumn("ends_record", F.expr("1 - quotes % 2"))
-    lines = RunningTotals(["file"], ["line"], {"ended": "ends_record"}).over_chunks(lines, "split")
-
-    records = lines.groupBy("file", "landed_at", F.expr("int(ended - ends_record) AS record_no")).agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(split, line, text))).text, '\n') AS record")
+    numbered = _number_lines(lines)
+    whole = numbered.where("NOT starts_quoted AND NOT ends_quoted").withColumnRenamed("text", "record")
+    # Each line of a longer record is checked by itself, so a stray quote fails before anything is gathered.
+    closed = _with_comma("""concat(if(starts_quoted, '"', ''), text, if(ends_quoted, '"', ''))""")
+    checked = f"if({_is_well_formed(_written_cells(closed), closed)}, text, {_BROKEN})"
+    gathered = numbered.where("starts_quoted OR ends_quoted").groupBy("file", "landed_at", "record_no").agg(
+        F.expr(rf"array_join(sort_array(collect_list(struct(split, line, {checked} AS text))).text, '\n') AS record")
     )
-    records = records.withColumn("record", F.expr(r"concat(regexp_replace(record, r'\r\z', ''), ',')"))
-    records = records.withColumn("written", F.expr(f"regexp_extract_all(record, {_CELL}, 1)"))
+
+    records = gathered.unionByName(whole.select(gathered.columns)).withColumn("record", F.expr(_with_comma("record")))
+    records = records.withColumn("written", F.expr(_written_cells("record")))
     unquoted = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
     cells = f"""CASE WHEN record = ',' THEN array()
-                     WHEN concat(array_join(written, ','), ',') = record
-                         THEN transform(written, cell -> nullif({unquoted}, ''))
-                     ELSE raise_error(concat('Broken quoting in record ', record_no, ' of ', file)) END"""
+                     WHEN {_is_well_formed("written", "record")} THEN transform(written, cell -> nullif({unquoted}, ''))
+                     ELSE {_BROKEN} END"""
     return records.selectExpr("file", "landed_at", "record_no", f"{cells} AS cells")
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's ``record_no``, and whether it starts and ends inside quotes.
+
+    A split does not know whether it starts inside quotes, so it counts its records both ways in one pass. One row
+    per split then tells which count holds.
+    """
+    in_split = Window.partitionBy("file", "split").orderBy("line")
+    quotes = F.expr("""octet_length(text) - octet_length(replace(text, '"'))""")
+    counted = lines.withColumns({"flips": quotes % 2 == 1, "odd": F.sum(quotes).over(in_split) % 2 == 1}).withColumns(
+        {
+            "odd_lines": F.count_if("odd").over(in_split),
+            "even_lines": F.count_if(~F.col("odd")).over(in_split),
+            "ends_split": F.lead("line").over(in_split).isNull(),
+        }
+    )
+    counted = stage(counted)
+
+    in_file = Window.partitionBy("file").orderBy("split")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    ended = F.expr("if(inverted, odd_lines, even_lines)")
+    splits = counted.where("ends_split").withColumn("inverted", F.count_if("odd").over(earlier) % 2 == 1)
+    splits = splits.select(
+        "file",
+        "split",
+        "inverted",
+        F.coalesce(F.sum(ended).over(earlier), F.lit(0)).alias("earlier_records"),
+        (F.lead("split").over(in_file).isNull() & (F.col("odd") != F.col("inverted"))).alias("left_open"),
+    )
+    splits, found = stage_measured(splits, unclosed=F.expr("max(if(left_open, file, NULL))"))
+    if found["unclosed"]:
+        raise SourceError(f"Broken quoting: a quote is never closed in {found['unclosed']}")
+
+    placed = counted.join(splits, ["file", "split"]).withColumn("ends_quoted", F.col("odd") != F.col("inverted"))
+    return placed.withColumns(
+        {
+            "starts_quoted": F.col("ends_quoted") != F.col("flips"),
+            "record_no": (F.col("earlier_records") + ended - F.expr("if(ends_quoted, 0, 1)")).cast("int"),
+        }
+    )
+
+
+def _with_comma(record: str) -> str:
+    return rf"concat(regexp_replace({record}, r'\r\z', ''), ',')"
+
+
+def _written_cells(record: str) -> str:
+    return f"regexp_extract_all({record}, {_CELL}, 1)"
+
+
+def _is_well_formed(cells: str, record: str) -> str:
+    return f"concat(array_join({cells}, ','), ',') = {record}"

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 
 from milepost.plans.sheets.account_export import account_pair_export
-from milepost.sources.delimited import read_records, read_sheet_files, write_sheet_files
+from milepost.sources.delimited import read_records, read_sheet_files, read_sheet_rows, write_sheet_files
 from tests.builders import bag, frame, land, sheet
 
 # Made up to trip a reader of delimited text.
@@ -49,6 +49,8 @@ def test_sheets_survive_files_that_are_split_inside_quotes(spark, tmp_path, conf
     assert sorted(map(tuple, read)) == sorted(
         (upload_id, name, no, tidy(cells)) for upload_id, name, no, _, cells in rows
     )
+    times = read_sheet_rows(spark, str(tmp_path / "landing")).select("upload_id", "uploaded_at")
+    assert bag(times) == Counter((row[0], row[3]) for row in rows)
 
 
 def test_files_from_a_spreadsheet_program_are_read_alike(spark, tmp_path):
@@ -61,7 +63,12 @@ def test_files_from_a_spreadsheet_program_are_read_alike(spark, tmp_path):
 
 # Deliberately corrupted files, made up for this test.
 @pytest.mark.parametrize(
-    "content, complaint", [(b'a,"never closed\nb\n', "Broken quoting"), (b"a,\xff\xfe\n", "Not UTF-8")]
+    "content, complaint",
+    [
+        (b'a,"never closed\nb\n', "Broken quoting: a quote is never closed"),
+        (b'a\n5" disk\nb\n3" disk\n', "Broken quoting in record 1"),
+        (b"a,\xff\xfe\n", "Not UTF-8"),
+    ],
 )
 def test_an_unreadable_file_is_named(spark, tmp_path, content, complaint):
     (tmp_path / "bad.csv").write_bytes(content)

@@ -34,7 +34,7 @@ def test_a_faulty_sheet_is_reported_and_each_good_one_is_loaded_once(spark, tmp_
 
 
 def test_sheets_can_be_loaded_straight_from_text_files(spark, tmp_path):
-    for upload_id, text in {1: 'a,b,c,d\r\np1,"One, Ltd",007,5.0\r\n', 2: "a,b,c,d,\r\np2,,,,\r\n"}.items():
+    for upload_id, text in {1: 'a,b,c,d,\r\np1,"One, Ltd",007,5.0,\r\n', 2: "a,b,c,d\r\np2,,,,e\r\n"}.items():
         folder = tmp_path / "landing" / f"sheet={upload_id}_Sheet1"
         folder.mkdir(parents=True)
         (folder / "export.csv").write_bytes(text.encode())
