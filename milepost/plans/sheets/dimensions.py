@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.errors import SourceError
-from milepost.operators.joins import keyed_join
+from milepost.functions.change import signature
+from milepost.operators.joins import union_all
 from milepost.periods import RUN_DATE
 from milepost.plans.sheets.validation import MAPPING, THRESHOLDS, SheetLayout, rejected_sheets, typed_rows, validate
 from milepost.sources.delimited import read_sheet_rows
@@ -21,6 +22,8 @@ log = logging.getLogger(__name__)
 MAPPING_TABLE = "project_account_mapping"
 THRESHOLD_TABLE = "kpi_thresholds"
 
+_ROW_KEY = ["upload_id", "row_no"]
+
 
 def mapping_rows(sheets: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
     """Every line of every accepted mapping sheet. Repeated lines and repeated uploads all stay."""
@@ -60,20 +63,49 @@ def required_test_projects(mapping: DataFrame) -> DataFrame:
 def append_sheets(
     table: Table, sheets: DataFrame, layout: SheetLayout, to_rows: Callable[..., DataFrame], run_date: date
 ) -> DataFrame:
-    """Append the accepted sheets that the table does not hold yet, and read it back.
+    """Append the rows of accepted sheets that the table does not hold yet, and read it back.
 
-    The rejected sheets are published next to it, each with the header and width that were found.
+    A sheet may land in pieces, with loads in between. If a late piece makes it faulty, its earlier rows are
+    withdrawn. The rejected sheets are published next to the table, each with the header and width that were found.
     """
-    rejected = Table(table.spark, f"{table.path}_rejected")
-    if count := rejected.replace(rejected_sheets(sheets, layout)):
-        log.warning("%d %s sheets were rejected; they are listed in %s", count, layout.name, rejected.path)
-    rows = to_rows(sheets, rejected.read())
+    sheets = sheets.where(F.col("sheet_name") == layout.name)
+    run_id, inputs = run_date.isoformat(), {layout.name: sheets.agg(signature(*_ROW_KEY)).first()[0]}
+    if (table.version().run_id, table.version().inputs) == (run_id, inputs):
+        return table.read()
+
+    rejected = _report_rejected(Table(table.spark, f"{table.path}_rejected"), sheets, layout)
+    rows = to_rows(sheets, rejected)
     if table.exists():
-        rows = keyed_join(rows, table.read().select("upload_id").distinct(), "upload_id", "left_anti")
-    table.append(rows, run_date.isoformat())
+        held = table.read()
+        rows = rows.join(held, _ROW_KEY, "left_anti")
+        if not held.join(rejected, "upload_id", "left_semi").isEmpty():
+            table.replace(held.join(rejected, "upload_id", "left_anti").unionByName(rows), run_id, inputs=inputs)
+            return table.read()
+    table.append(rows, run_id, inputs=inputs)
     return table.read()
 
 
+def _report_rejected(report: Table, sheets: DataFrame, layout: SheetLayout) -> DataFrame:
+    """Judge these sheets afresh, and keep the verdicts on those of earlier loads that are no longer at hand."""
+    rejected = rejected_sheets(sheets, layout)
+    if report.exists():
+        rejected = rejected.unionByName(report.read().join(sheets.select("upload_id").distinct(), "upload_id", "left_anti"))
+    if count := report.replace(rejected):
+        log.warning("%d %s sheets were rejected; they are listed in %s", count, layout.name, report.path)
+    return report.read()
+
+
+def both_dimensions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The stored mapping and threshold rows in one listing, with a threshold row's values as one array."""
+    mapping, thresholds = (output_table(spark, output_dir, name).read() for name in (MAPPING_TABLE, THRESHOLD_TABLE))
+    return union_all(
+        mapping.select("upload_id", F.lit(MAPPING.name).alias("sheet_name"), *mapping.columns[1:]),
+        thresholds.select(
+            *_ROW_KEY, F.lit(THRESHOLDS.name).alias("sheet_name"), F.array(*THRESHOLDS.number_columns).alias("thresholds")
+        ),
+    )
+
+
 def read_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return mapping_rows(read_source(spark, source_dir, "sheet_rows"))
 
@@ -97,7 +129,10 @@ def threshold_dimension_load(
 def landed_sheets_load(
     spark: SparkSession, landing_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Load both tables from a folder of sheets landed as text files, and give the verdict on each sheet."""
+    """Load both tables from a folder of sheets landed as text files, and give the verdict on each sheet.
+
+    Empty cells at the end of a record, with which spreadsheet programs pad it, do not count towards the width.
+    """
     sheets, output_dir = stage(read_sheet_rows(spark, landing_dir)), output_folder(spark, output_dir)
     append_sheets(output_table(spark, output_dir, MAPPING_TABLE), sheets, MAPPING, mapping_rows, run_date)
     append_sheets(output_table(spark, output_dir, THRESHOLD_TABLE), sheets, THRESHOLDS, threshold_rows, run_date)
