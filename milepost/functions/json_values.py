@@ -16,14 +16,14 @@ def parse(text: str) -> str:
     """Parse a document, to be read with :func:`at` and checked with :func:`is_object_document`.
 
     Spark's parser stops at the end of the first value and ignores what follows. Inside an array,
-    with an end mark after it, trailing text is an error.
+    with an end mark after it, trailing text is an error or a third element. Use it within ``reading_json``.
     """
     return f"""try_parse_json(concat('[', {text}, ',"end"]'))"""
 
 
 def is_object_document(text: str, parsed: str) -> str:
     """Whether ``text``, parsed as ``parsed``, is one complete JSON object. Never null."""
-    complete = f"try_variant_get({parsed}, '$[1]', 'string') = 'end'"
+    complete = f"try_variant_get({parsed}, '$[1]', 'string') = 'end' AND try_variant_get({parsed}, '$[2]') IS NULL"
     return rf"coalesce({complete} AND {text} RLIKE r'\A\s*\{{', false)"
 
 

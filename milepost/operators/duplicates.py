@@ -29,16 +29,16 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return picked.selectExpr(*keys, "_picked.*", *others)
 
 
-def collapse_copies(rows: DataFrame, key: str) -> DataFrame:
+def collapse_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with its number of ``copies`` and whether they are ``conflicting``.
 
     The rows of a key are all equal exactly if the least equals the greatest.
     """
-    record = f"struct({', '.join(column for column in rows.columns if column != key)})"
-    bounds = rows.groupBy(key).agg(
+    record = f"struct({', '.join(column for column in rows.columns if column not in keys)})"
+    bounds = rows.groupBy(*keys).agg(
         F.expr(f"min({record}) AS _least"), F.expr(f"max({record}) AS _greatest"), F.expr("count(*) AS copies")
     )
-    values = (column if column == key else f"_least.{column}" for column in rows.columns)
+    values = (column if column in keys else f"_least.{column}" for column in rows.columns)
     return bounds.selectExpr(*values, "copies", "_least != _greatest AS conflicting")
 
 

@@ -75,6 +75,19 @@ def upsert(history: DataFrame, source: DataFrame, spec: HistorySpec, load_date:
     return union_all(history.where(~spec.is_open), judged, inserts)
 
 
+def versions_over_loads(sightings: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The history that loading one date after the other gives, from one row per non-null key and ``load_date``.
+
+    A row is a version if it differs from the key's row before, and ``closed_on`` is the date of the next version.
+    The window holds no more rows of a key than there are loads.
+    """
+    in_time = Window.partitionBy(spec.key).orderBy("load_date")
+    compared = sightings.withColumn("_previous", F.lag(spec.record).over(in_time))
+    versions = compared.where(F.col("_previous").isNull() | spec.differs_from("_previous")).drop("_previous")
+    closed_on = F.lead("load_date").over(in_time)
+    return versions.withColumns({"is_current": closed_on.isNull(), "closed_on": closed_on})
+
+
 def as_current(rows: DataFrame, load_date: date) -> DataFrame:
     """Source rows as the history rows that a load inserts."""
     return rows.withColumns({"is_current": F.lit(True), "load_date": F.lit(load_date)})

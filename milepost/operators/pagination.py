@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions import json_values as json
 from milepost.operators.joins import keyed_join, union_all
+from milepost.session import reading_json
 from milepost.sources.workspace import stage
 
 LIST_KEY = ["fetch_date", "project_id", "endpoint", "parent_id"]
@@ -53,7 +54,8 @@ def whole_items(**columns: Callable[[str], str]) -> ItemShape:
 
 def call_outcomes(responses: DataFrame) -> DataFrame:
     """Per call, whether it succeeded, the response that counts, and how many failed before that."""
-    attempts = stage(_attempts(responses).drop("document").distinct())
+    with reading_json(responses.sparkSession):
+        attempts = stage(_attempts(responses).drop("document").distinct())
     winners = attempts.where("succeeded").groupBy(CALL_KEY).agg(F.expr("min(struct(attempt, response_id)) AS winner"))
     return (
         keyed_join(attempts, winners, CALL_KEY, "left")

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions import json_values as json
+from milepost.functions.change import signature
 from milepost.operators import pagination
 from milepost.operators.pagination import ItemShape
+from milepost.session import reading_json
 from milepost.sources.warehouse import read_source, spread
 
 PROJECT = "project"
@@ -25,7 +27,8 @@ def responses_of(responses: DataFrame, *endpoints: str) -> DataFrame:
 
 
 def pages_of(responses: DataFrame, shape: ItemShape, endpoints: tuple[str, ...] = LIST_ENDPOINTS) -> DataFrame:
-    return pagination.list_pages(pagination.list_attempts(responses_of(responses, *endpoints), shape))
+    with reading_json(responses.sparkSession):
+        return pagination.list_pages(pagination.list_attempts(responses_of(responses, *endpoints), shape))
 
 
 def fetch_dates(responses: DataFrame) -> list[date]:
@@ -33,6 +36,12 @@ def fetch_dates(responses: DataFrame) -> list[date]:
     return sorted(row.fetch_date for row in responses.select("fetch_date").distinct().collect())
 
 
+def fetch_signatures(responses: DataFrame, project_ids: DataFrame) -> dict[date, str]:
+    """For each fetch, a text that changes when a response lands late or a fetched project is mapped or unmapped."""
+    mapped = responses.join(project_ids.withColumn("is_mapped", F.lit(True)), "project_id", "left")
+    return dict(mapped.groupBy("fetch_date").agg(signature("response_id", where="is_mapped")).collect())
+
+
 def latest_fetch(responses: DataFrame) -> DataFrame:
     """The responses of the last fetch. The date is a literal, so older files are skipped unread."""
     newest = responses.agg(F.max("fetch_date")).first()[0]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from milepost.functions import json_values as json
 from milepost.plans.sheets.dimensions import mapped_test_projects, read_mapping
 from milepost.plans.testing.api import PROJECT, fetch_dates
+from milepost.session import reading_json
 from milepost.sources.warehouse import read_source
+from milepost.sources.workspace import stage
 
 FETCHED_PROJECT = ["fetch_date", "project_id"]
 
@@ -71,8 +73,14 @@ def availability(attempts: DataFrame, project_ids: DataFrame, dates: Sequence[da
     return checked.selectExpr(*FETCHED_PROJECT, f"{status} AS status", f"{reason} AS reason")
 
 
+def staged_availability(responses: DataFrame, project_ids: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """:func:`availability`, with the checks parsed once."""
+    with reading_json(responses.sparkSession):
+        return stage(availability(check_attempts(responses), project_ids, dates))
+
+
 def project_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tell a wrong id in the mapping from a project that could not be reached, with the reason."""
     responses = read_source(spark, source_dir, "api_responses")
     project_ids = mapped_test_projects(read_mapping(spark, source_dir))
-    return availability(check_attempts(responses), project_ids, fetch_dates(responses))
+    return staged_availability(responses, project_ids, fetch_dates(responses))

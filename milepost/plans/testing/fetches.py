@@ -20,7 +20,7 @@ from milepost.plans.testing.api import (
     fetch_dates,
     pages_of,
 )
-from milepost.plans.testing.availability import FETCHED_PROJECT, availability, check_attempts
+from milepost.plans.testing.availability import FETCHED_PROJECT, staged_availability
 from milepost.plans.testing.records import NOT_REQUESTED, Records, case_details, item_shape, read_fetches
 from milepost.sources.tables import output_table
 from milepost.sources.workspace import output_folder, stage
@@ -46,7 +46,7 @@ class Fetches:
         self.columns = columns
         self.projects, self.pages = side_by_side(
             responses.sparkSession,
-            lambda: stage(availability(check_attempts(self.responses), project_ids, dates)),
+            lambda: staged_availability(self.responses, project_ids, dates),
             lambda: pages_of(self.responses, item_shape(LIST_ENDPOINTS, columns)),
         )
         found = self.projects.where("status = 'found'").select(FETCHED_PROJECT)

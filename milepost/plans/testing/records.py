@@ -12,6 +12,7 @@ from milepost.operators.pagination import ItemShape
 from milepost.plans.sheets.dimensions import mapped_test_projects, read_mapping
 from milepost.plans.testing.api import CASE_DETAIL, CASES, CONTENTS, RUNS, pages_of, responses_of
 from milepost.plans.testing.availability import FETCHED_PROJECT, check_attempts, found_projects
+from milepost.session import reading_json
 from milepost.sources.warehouse import read_source
 from milepost.sources.workspace import stage
 
@@ -92,7 +93,8 @@ class Records:
             return stage(items) if len(endpoints) > 1 else items
 
         def find_projects() -> DataFrame:
-            return stage(found_projects(check_attempts(responses), project_ids))
+            with reading_json(responses.sparkSession):
+                return stage(found_projects(check_attempts(responses), project_ids))
 
         return cls(*side_by_side(responses.sparkSession, read_items, find_projects))
 
@@ -116,7 +118,8 @@ class Records:
 def case_details(cases: DataFrame, responses: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
     """Each case's detail record, or nulls and a ``fetch_error``, so that no listed case goes unnoticed."""
     landed = responses_of(responses.where("page = 1"), CASE_DETAIL)
-    calls = pagination.winning_results(pagination.object_attempts(landed, fields_of([CASE_DETAIL], columns)))
+    with reading_json(responses.sparkSession):
+        calls = stage(pagination.winning_results(pagination.object_attempts(landed, fields_of([CASE_DETAIL], columns))))
     listed = cases.selectExpr(*FETCHED_PROJECT, "id AS testcase_id")
     details = keyed_join(listed, calls.withColumnRenamed("parent_id", "testcase_id"), listed.columns, "left")
     error = f"CASE WHEN endpoint IS NULL THEN '{NOT_REQUESTED}' WHEN result IS NULL THEN '{NO_USABLE_RESPONSE}' END"

@@ -1,25 +1,28 @@
 """Test results: the table that the dashboard reads, and its change history."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.concurrency import side_by_side
+from milepost.operators import pagination
+from milepost.operators.dated_history import DatedHistory, merged_history
 from milepost.operators.history import HistorySpec
-from milepost.operators.joins import keyed_join
+from milepost.operators.joins import union_all
 from milepost.operators.profile import loaded_on
 from milepost.operators.stored_history import StoredHistory
 from milepost.periods import RUN_DATE
 from milepost.plans.sheets.dimensions import read_mapping, required_test_projects
-from milepost.plans.testing.api import CONTENTS, RUNS, fetch_dates
-from milepost.plans.testing.availability import availability, check_attempts
-from milepost.plans.testing.records import Records
-from milepost.sources.tables import MAIN_PART, Table, output_table
+from milepost.plans.testing.api import CONTENTS, RUNS, fetch_signatures, pages_of
+from milepost.plans.testing.availability import FETCHED_PROJECT, staged_availability
+from milepost.plans.testing.records import Records, item_shape
+from milepost.session import shuffle_tasks
+from milepost.sources.tables import Table, output_table
 from milepost.sources.warehouse import read_source
-from milepost.sources.workspace import output_folder, stage
+from milepost.sources.workspace import output_folder, stage, stage_measured
 
 log = logging.getLogger(__name__)
 
@@ -51,9 +54,11 @@ def pair_results(runs: DataFrame, contents: DataFrame) -> DataFrame:
 
     They are paired on the run id alone, so a run that two projects list shows its tests under both.
     """
-    tests = contents.drop("project_id")
+    tests = contents.withColumnRenamed("project_id", "listed_by")
     listings = runs.selectExpr("fetch_date", "id AS testrun_id", "project_id", "custom_id")
-    return keyed_join(tests, listings, ["fetch_date", "testrun_id"]).selectExpr(
+    numbered = tests.join(listings, ["fetch_date", "testrun_id"])
+    unnumbered = _pair_within_fetches(*(rows.where("testrun_id IS NULL") for rows in (tests, listings)))
+    return union_all(numbered, unnumbered).selectExpr(
         "fetch_date",
         "project_id",
         "custom_id",
@@ -69,65 +74,80 @@ def pair_results(runs: DataFrame, contents: DataFrame) -> DataFrame:
 
 def fetched_results(responses: DataFrame, project_ids: DataFrame) -> DataFrame:
     """The results of every fetch among ``responses``."""
-    records = _result_records(responses, project_ids)
+    records = Records.parse(responses, project_ids, RUNS, CONTENTS, columns=RESULT_FIELDS)
     return pair_results(records.runs(), records.contents())
 
 
+def result_versions(results: DataFrame) -> DataFrame:
+    """The history that merging :func:`fetched_results` into an empty one gives, without storing anything."""
+    return merged_history(results.withColumnRenamed("fetch_date", "load_date"), RESULT_HISTORY).drop("closed_on")
+
+
 def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, run_date: date) -> DataFrame:
-    """Replace the result table with the last fetch, and list the projects that had to be skipped."""
-    spark = responses.sparkSession
-    project_ids, dates = side_by_side(
-        spark, lambda: required_test_projects(mapping), lambda: fetch_dates(responses)[-1:]
-    )
-    latest = responses.where(F.col("fetch_date").isin(dates))
+    """Replace the result table with the last fetch, and list the projects that had to be skipped.
+
+    A run of the same date on the same responses and projects finds nothing to do.
+    """
+    spark, project_ids = responses.sparkSession, required_test_projects(mapping)
+    latest = dict(sorted(fetch_signatures(responses, project_ids).items())[-1:])
+    table, inputs = output_table(spark, output_dir, RESULT_TABLE), {str(day): latest[day] for day in latest}
+    if (table.version().run_id, table.version().inputs) == (run_date.isoformat(), inputs):
+        return table.read()
 
+    projects, records = _read_fetch(responses, project_ids, list(latest))
     skipped = output_table(spark, output_dir, SKIPPED_PROJECTS_TABLE)
-    records, skipped_count = side_by_side(
-        spark,
-        lambda: _result_records(latest, project_ids),
-        lambda: skipped.replace(availability(check_attempts(latest), project_ids, dates).where("status != 'found'")),
-    )
-    if skipped_count:
-        log.warning("%d test projects were skipped; they are listed in %s", skipped_count, skipped.path)
-
-    table = output_table(spark, output_dir, RESULT_TABLE)
-    runs, contents = records.runs(), records.contents()
-    results = pair_results(runs, contents).drop("fetch_date")
-    # The one part is named after its fetch, so that the history can take it from here.
-    publish = partial(table.replace, results, run_date.isoformat(), part=str(dates[0]) if dates else MAIN_PART)
-    counts = side_by_side(spark, runs.count, contents.count, publish)
-    log.info("%d test runs with %d tests gave %d results", *counts)
+    if count := skipped.replace(projects.where("status != 'found'")):
+        log.warning("%d test projects were skipped; they are listed in %s", count, skipped.path)
+
+    is_run = F.col("is_run")
+    both = union_all(records.runs().withColumn("is_run", F.lit(True)), records.contents())
+    both, counts = stage_measured(both, runs=F.count(is_run), tests=F.count_if(is_run.isNull()))
+    results = pair_results(both.where(is_run), both.where(is_run.isNull()).drop("custom_id")).drop("fetch_date")
+    written = table.replace(results, run_date.isoformat(), inputs=inputs)
+    log.info("%d test runs with %d tests gave %d results", counts["runs"], counts["tests"], written)
     return table.read()
 
 
 def track_results(
     responses: DataFrame, project_ids: DataFrame, output_dir: str | None, published: Table | None = None
 ) -> DataFrame:
-    """Merge the fetches that the result history has not seen yet, oldest first, and return it.
+    """Bring the result history up to date with the fetches, and return it.
 
-    A fetch that the ``published`` result table holds is not parsed again. The others are parsed together,
-    but each is merged by itself, so a restart repeats no finished fetch. A fetch is merged once, so it
-    must have landed in full.
+    A fetch whose responses or mapped projects have changed since it was merged is merged again, with those after
+    it, so the history always equals one run over everything. What the ``published`` result table holds is not
+    parsed again.
     """
-    history = StoredHistory(output_table(responses.sparkSession, output_dir, RESULT_HISTORY_TABLE), RESULT_HISTORY)
-    if last_load := history.last_load():
-        responses = responses.where(F.col("fetch_date") > last_load)
-    pending = fetch_dates(responses)
+    table = output_table(responses.sparkSession, output_dir, RESULT_HISTORY_TABLE)
+    StoredHistory(table, RESULT_HISTORY).create(RESULT_COLUMNS)
+    history = DatedHistory(table, RESULT_HISTORY)
+    pending = history.pending(fetch_signatures(responses, project_ids))
+
+    at_hand = [day for day in pending if published and published.version().inputs == {str(day): pending[day]}]
+    sources = [published.read().withColumn("fetch_date", F.lit(day)) for day in at_hand]
+    if unparsed := [day for day in pending if day not in at_hand]:
+        sources.append(stage(fetched_results(responses.where(F.col("fetch_date").isin(unparsed)), project_ids)))
+    if sources:
+        history.merge(union_all(*sources).withColumnRenamed("fetch_date", "load_date"), pending)
+    return table.read()
 
-    at_hand = published.version().parts if published else {}
-    sources = {day: published.read(str(day)) for day in pending if str(day) in at_hand}
-    if unparsed := [day for day in pending if day not in sources]:
-        results = fetched_results(responses.where(F.col("fetch_date").isin(unparsed)), project_ids)
-        results = stage(results, partition_by=["fetch_date"])
-        sources |= {day: results.where(F.col("fetch_date") == day).drop("fetch_date") for day in unparsed}
 
-    history.create(RESULT_COLUMNS)
-    history.load(sources)
-    return history.table.read()
+def _pair_within_fetches(tests: DataFrame, listings: DataFrame) -> DataFrame:
+    """Runs and tests without a run id all match. Few of them make many pairs, so the tests are dealt out."""
+    tasks = shuffle_tasks(tests.sparkSession)
+    dealt = tests.withColumn("salt", F.pmod(F.hash(*tests.columns), F.lit(tasks))).repartitionById(tasks, "salt")
+    repeated = listings.drop("testrun_id").withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    return dealt.join(repeated, ["fetch_date", "salt"]).drop("salt")
 
 
-def _result_records(responses: DataFrame, project_ids: DataFrame) -> Records:
-    return Records.parse(responses, project_ids, RUNS, CONTENTS, columns=RESULT_FIELDS)
+def _read_fetch(responses: DataFrame, project_ids: DataFrame, dates: Sequence[date]) -> tuple[DataFrame, Records]:
+    """The availability of the mapped projects, and the runs and tests of those that were found."""
+    responses, lists = responses.where(F.col("fetch_date").isin(dates)), (RUNS, CONTENTS)
+    projects, items = side_by_side(
+        responses.sparkSession,
+        lambda: staged_availability(responses, project_ids, dates),
+        lambda: stage(pagination.list_items(pages_of(responses, item_shape(lists, RESULT_FIELDS), lists))),
+    )
+    return projects, Records(items, projects.where("status = 'found'").select(FETCHED_PROJECT))
 
 
 def result_fact_refresh(

@@ -2,17 +2,20 @@ from collections import Counter
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.errors import SourceError
-from milepost.operators.stored_history import StoredHistory
-from milepost.plans.testing.availability import availability, check_attempts
+from milepost.plans.testing.api import api_call_outcomes
+from milepost.plans.testing.availability import availability, check_attempts, project_availability
 from milepost.plans.testing.fetches import fetch_resume_plan
 from milepost.plans.testing.results import (
     RESULT_TABLE,
     SKIPPED_PROJECTS_TABLE,
+    pair_results,
     result_fact_refresh,
     result_history_upsert,
 )
+from milepost.sources import files
 from milepost.sources.tables import output_table
 from tests.builders import FETCH_DATE, bag, by_key, frame, land, mapping_sheet, response
 
@@ -89,15 +92,17 @@ def test_the_result_history_goes_on_with_the_first_unfinished_fetch(spark, tmp_p
             ("contents", 10, [{"id": 1, "resultText": outcome}, {"resultText": "Blocked"}]),
         ]
     ]
-    source_dir, output_dir = land(tmp_path, api_responses=responses, sheet_rows=mapping_of(1)), str(tmp_path / "out")
-    merge = StoredHistory.merge
+    source_dir, output_dir = land(tmp_path, sheet_rows=mapping_of(1)), str(tmp_path / "out")
+    result_history_upsert(spark, land(tmp_path, api_responses=responses[:3]), output_dir)
+    land(tmp_path, api_responses=responses[3:])
+    create_text = files.create_text
 
-    def merge_and_stop(*arguments):
-        merge(*arguments)
+    def publish_and_stop(*arguments):
+        create_text(*arguments)
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(StoredHistory, "merge", merge_and_stop)
+        patch.setattr(files, "create_text", publish_and_stop)
         result_history_upsert(spark, source_dir, output_dir)
 
     history = result_history_upsert(spark, source_dir, output_dir)
@@ -135,3 +140,26 @@ def test_the_resume_plan_names_every_owed_call(spark, tmp_path):
             (1, "testcase_detail", 22, 1, "missing"),
         ]
     )
+
+
+@pytest.mark.parametrize("own_setting", [{}, {"spark.sql.variant.allowDuplicateKeys": "false"}])
+def test_json_is_judged_alike_in_any_session(spark, tmp_path, configure, own_setting):
+    configure(own_setting)
+    # Bodies made up for the test: one names a field twice, the other goes on after its end.
+    bodies = {1: '{"isSuccess":true,"result":[{"id":1,"type":"a","type":"b"}]}', 2: '{"isSuccess":true},"end"'}
+    calls = [response(kind, project_id=key, body=body) for key, body in bodies.items() for kind in ("project", "testruns")]
+    source_dir = land(tmp_path, api_responses=calls, sheet_rows=mapping_of(1, 2))
+    outcomes, projects = api_call_outcomes(spark, source_dir), project_availability(spark, source_dir)
+
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+    assert by_key(outcomes.select("project_id", "succeeded")) == {1: True, 2: False}
+    assert by_key(projects.select("project_id", "reason")) == {1: None, 2: "Invalid JSON"}
+
+
+def test_the_pairs_of_runs_and_tests_without_a_run_id_are_made_in_many_tasks(spark):
+    projects = spark.range(200, numPartitions=1).selectExpr("DATE '2025-07-01' AS fetch_date", "id AS project_id")
+    fields = ["test_suite_name", "type", "test_suite_id", "name", "result_text", "custom_id"]
+    runs = projects.withColumns({name: F.lit(None).cast("long") for name in ["id", *fields]})
+    pairs = pair_results(runs, runs.withColumnRenamed("custom_id", "testrun_id"))
+    per_task = [task["count"] for task in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200 * 200 > 4 * max(per_task)
