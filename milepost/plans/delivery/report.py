@@ -133,14 +133,22 @@ class PublishedReport:
     def is_recorded(self, run_date: date) -> bool:
         return run_date.isoformat() in self.history.version().parts
 
+    def recorded_runs(self) -> list[date]:
+        """The dates of the runs in the history, oldest first, even of those that reported nothing."""
+        return sorted(map(date.fromisoformat, self.history.version().parts))
+
     def refresh(self, sources: ReportSources, run_date: date, scope: Scope = Scope()) -> None:
         """Replace the report, then copy what was published into the history, so the two cannot differ.
 
         A run that stopped between the two steps only takes the second. The history has one part per run
-        date, so a run that is repeated leaves its rows there once.
+        date, so a run that is repeated leaves its rows there once. A date before that of the published report
+        goes into the history alone.
         """
-        run_id = run_date.isoformat()
-        if self.current.version().run_id != run_id or self.is_recorded(run_date):
+        run_id, published = run_date.isoformat(), self.current.version().run_id
+        if published and run_id < published:
+            self.history.replace_part(build_report(sources, run_date, scope), run_id, self.history.version().run_id)
+            return
+        if published != run_id or self.is_recorded(run_date):
             self.current.replace(build_report(sources, run_date, scope), run_id)
         self.history.replace_part(self.current.read(), run_id, run_id)
 

@@ -23,7 +23,9 @@ from milepost.sources.warehouse import read_source, start_from_source
 log = logging.getLogger(__name__)
 
 HISTORY_TABLE = "incident_history"
+AUDIT_TRAIL_TABLE = "incident_audit_trail"
 CHANGE_LOG_TABLE = "incident_change_log"
+FULL_CHANGE_LOG_TABLE = "incident_full_change_log"
 
 INCIDENT_HISTORY = HistorySpec.of(INCIDENT, INCIDENT_KEY)
 STRICT_INCIDENT_HISTORY = replace(INCIDENT_HISTORY, rule=strict_state)
@@ -33,26 +35,32 @@ FINGERPRINTED = tuple(name for name in INCIDENT_HISTORY.tracked if name != "is_a
 
 
 def stored_history(
-    spark: SparkSession, source_dir: str, output_dir: str | None, spec: HistorySpec = INCIDENT_HISTORY
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None,
+    spec: HistorySpec = INCIDENT_HISTORY,
+    name: str = HISTORY_TABLE,
 ) -> StoredHistory:
-    table = start_from_source(output_table(spark, output_dir, HISTORY_TABLE), source_dir, "incident_history")
-    return StoredHistory(table, spec)
+    return StoredHistory(start_from_source(output_table(spark, output_dir, name), source_dir, "incident_history"), spec)
 
 
 def append_changes(change_log: Table, incidents: DataFrame, load_date: date, row_hash: Column) -> DataFrame:
-    """Append the new and the changed incidents to an append-only history, and return them.
+    """Append the new and the changed incidents to an append-only history, and return all rows of that date.
 
-    A load is compared with the other loads only, so running it again gives the same rows, once.
+    A load is compared with those of other dates, and leaves out the rows that its own date holds already. Running
+    it again thus doubles nothing, and with a changed source adds to what is there.
     """
     run_id = load_date.isoformat()
     change_log.add_columns(row_hash="string", change_type="string")
-    earlier = change_log.read(*(part for part in change_log.version().parts if part != run_id))
+    parts = change_log.version().parts
     source = incidents.selectExpr(*INCIDENT).withColumn("load_date", F.lit(load_date))
-    changes = fingerprint_changes(earlier, source, INCIDENT_HISTORY, row_hash)
+    changes = fingerprint_changes(change_log.read(*parts.keys() - {run_id}), source, INCIDENT_HISTORY, row_hash)
+    if run_id in parts:
+        changes = changes.exceptAll(change_log.read(run_id).select(changes.columns))
 
     kinds = Observation()
     observed = changes.hint("rebalance").observe(kinds, F.expr("count_if(change_type = 'new') AS new"))
-    total = change_log.replace_part(observed, run_id, run_id)
+    total = change_log.append(observed, run_id, run_id)
     log.info("Appended %d new and %d changed incidents", kinds.get["new"], total - kinds.get["new"])
     return change_log.read(run_id).select(changes.columns)
 
@@ -63,10 +71,11 @@ def incident_history_upsert(
     output_dir: str | None = None,
     run_date: date = RUN_DATE,
     spec: HistorySpec = INCIDENT_HISTORY,
+    table: str = HISTORY_TABLE,
 ) -> DataFrame:
     """Merge today's incidents into their history: close the versions that changed, insert the new ones."""
     incidents = read_source(spark, source_dir, "incidents").selectExpr(*INCIDENT)
-    history = stored_history(spark, source_dir, output_dir, spec)
+    history = stored_history(spark, source_dir, output_dir, spec, table)
     history.load({run_date: incidents})
     return history.table.read()
 
@@ -74,8 +83,8 @@ def incident_history_upsert(
 def incident_history_strict_upsert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Merge today's incidents for an audit trail, in which a change from null to '' is a version too."""
-    return incident_history_upsert(spark, source_dir, output_dir, run_date, STRICT_INCIDENT_HISTORY)
+    """Merge today's incidents into an audit trail of its own, in which a change from null to '' is a version too."""
+    return incident_history_upsert(spark, source_dir, output_dir, run_date, STRICT_INCIDENT_HISTORY, AUDIT_TRAIL_TABLE)
 
 
 def incident_hash_cdc_append(
@@ -85,19 +94,20 @@ def incident_hash_cdc_append(
     run_date: date = RUN_DATE,
     hashed: Sequence[str] = FINGERPRINTED,
     mark_nulls: bool = False,
+    table: str = CHANGE_LOG_TABLE,
 ) -> DataFrame:
     """Track incidents by fingerprint in a history whose rows are never touched again."""
     incidents = read_source(spark, source_dir, "incidents")
-    change_log = start_from_source(output_table(spark, output_dir, CHANGE_LOG_TABLE), source_dir, "incident_history")
+    change_log = start_from_source(output_table(spark, output_dir, table), source_dir, "incident_history")
     return append_changes(change_log, incidents, run_date, fingerprint(hashed, mark_nulls))
 
 
 def incident_full_hash_append(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """Track incidents by a fingerprint that misses no change, not even of ``is_active`` or a slid value."""
+    """Track incidents in a log of its own by a fingerprint that misses no change, not even of ``is_active``."""
     hashed = tuple(INCIDENT_HISTORY.tracked)
-    return incident_hash_cdc_append(spark, source_dir, output_dir, run_date, hashed, mark_nulls=True)
+    return incident_hash_cdc_append(spark, source_dir, output_dir, run_date, hashed, True, FULL_CHANGE_LOG_TABLE)
 
 
 def incident_history_compaction(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
