@@ -18,6 +18,8 @@ from milepost.sources.tables import MAIN_PART, PART_COLUMN, Table
 log = logging.getLogger(__name__)
 
 SETTLED_PART = "settled"
+# The input under which a version names the load or compaction that last wrote the open rows.
+WRITER = "writer"
 
 
 class StoredHistory:
@@ -60,7 +62,7 @@ class StoredHistory:
         merged = upsert(self.table.read(MAIN_PART), source.accepted, self.spec, load_date, hot)
         if self.spec.insert_keyless:
             merged = merged.unionByName(as_current(source.keyless, load_date))
-        counts = self.table.distribute(self._with_part(merged), [MAIN_PART], [SETTLED_PART], load_date.isoformat())
+        counts = self._publish(merged, [MAIN_PART], [SETTLED_PART], load_date.isoformat())
         log.info("Load of %s: %d rows are open, %d were settled", load_date, counts[MAIN_PART], counts[SETTLED_PART])
 
     def compact(self) -> None:
@@ -68,13 +70,16 @@ class StoredHistory:
         version = self.table.version()
         history = self.table.read()
         self.set_aside.replace_part(history.where(f"{self.spec.key} IS NULL"), f"version-{version.number}")
-        compacted = self._with_part(compact(history, self.spec))
-        self.table.distribute(compacted, [MAIN_PART, SETTLED_PART], [], version.run_id)
+        self._publish(compact(history, self.spec), sorted({MAIN_PART, SETTLED_PART, *version.parts}), [], version.run_id)
 
     def last_load(self) -> date | None:
         run_id = self.table.version().run_id
         return date.fromisoformat(run_id) if run_id else None
 
+    def writer(self) -> str | None:
+        """Changes whenever the open rows are written by someone else than last time."""
+        return self.table.version().inputs.get(WRITER)
+
     def _quarantine(self, screenings: Mapping[date, Screening]) -> None:
         """Each load has its own part of the quarantine, so repeating a load doubles nothing."""
         rejected = (
@@ -87,5 +92,6 @@ class StoredHistory:
             if count:
                 log.warning("Load of %s: %d source rows were put in %s", day, count, self.quarantine.path)
 
-    def _with_part(self, history: DataFrame) -> DataFrame:
-        return history.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(SETTLED_PART))
+    def _publish(self, history: DataFrame, replace: list[str], append: list[str], run_id: str | None) -> dict[str, int]:
+        rows = history.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(SETTLED_PART))
+        return self.table.distribute(rows, replace, append, run_id, {WRITER: f"version-{self.table.version().number + 1}"})

@@ -1,6 +1,6 @@
 """API responses as they land: the health of the fetch, and the test results so far."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.dates import period_start
@@ -12,14 +12,15 @@ from milepost.plans.testing.api import CONTENTS, RUNS, fetch_dates, responses_of
 from milepost.plans.testing.availability import FETCHED_PROJECT, check_attempts, found_projects
 from milepost.plans.testing.records import Records, item_shape
 from milepost.plans.testing.results import RESULT_FIELDS, pair_results
+from milepost.session import reading_json
 from milepost.sources.tables import Table, output_table
 from milepost.sources.warehouse import stream_source
 from milepost.sources.workspace import output_folder, stage
 from milepost.streaming.runner import BATCH_BYTES, catch_up, first_arrivals
-from milepost.streaming.sinks import KeyedTable, add_counts
+from milepost.streaming.sinks import ClusteredTable, Clustering, KeyedTable, add_counts
 
 HEALTH_TABLE = "api_health"
-LIVE_RESULTS_FOLDER = "test_results_live"
+LIVE_RESULTS_TABLE = "test_results_live"
 
 HEALTH_PERIOD_MINUTES = 10
 
@@ -29,35 +30,44 @@ class LiveResults:
 
     Any response can change what earlier ones mean: a retry repairs a list, a failed page empties it. Each
     body is parsed once and kept in typed form. A batch then reads again only the lists that it touched,
-    and pairs again only the runs that those lists and checks concern.
+    and pairs again only the runs that those lists and checks concern. Contents, which are most of what is kept,
+    are clustered by their run, so those of other runs are skipped unread.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, project_ids: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, project_ids: DataFrame) -> None:
+        folder = f"{output_dir}/{LIVE_RESULTS_TABLE}_parsed"
         self.project_ids = project_ids
+        self.by_run = Clustering(f"if(endpoint = '{CONTENTS}', parent_id, NULL)")
         self.checks = Table(spark, f"{folder}/checks")
-        self.attempts = Table(spark, f"{folder}/attempts")
-        self.items = KeyedTable(Table(spark, f"{folder}/items"), LIST_KEY)
-        self.results = KeyedTable(Table(spark, f"{folder}/results"), ["fetch_date", "test_run_id"])
+        self.attempts = ClusteredTable(spark, f"{folder}/attempts", self.by_run)
+        self.items = KeyedTable(Table(spark, f"{folder}/items"), LIST_KEY, clustering=self.by_run)
+        self.results = KeyedTable(output_table(spark, output_dir, LIVE_RESULTS_TABLE), ["test_run_id", "fetch_date"])
 
     def apply(self, responses: DataFrame, batch_id: str) -> None:
         shape = item_shape([RUNS, CONTENTS], RESULT_FIELDS)
-        self.checks.replace_part(check_attempts(responses), batch_id)
-        self.attempts.replace_part(pagination.list_attempts(responses_of(responses, RUNS, CONTENTS), shape), batch_id)
-        new_checks, new_attempts = self.checks.read(batch_id), self.attempts.read(batch_id)
-
-        # Fetches do not affect each other, so the files of those that are over are skipped unread.
-        in_progress = F.col("fetch_date").isin(fetch_dates(union_all(new_checks, new_attempts)))
-        attempts, lists = self.attempts.read().where(in_progress), new_attempts.select(LIST_KEY).distinct()
+        with reading_json(responses.sparkSession):
+            self.checks.replace_part(check_attempts(responses), batch_id)
+            parsed = pagination.list_attempts(responses_of(responses, RUNS, CONTENTS), shape)
+            lists = self.attempts.put(parsed, batch_id).select(LIST_KEY).distinct()
+        new_checks = self.checks.read(batch_id)
+
+        # Fetches do not affect each other, so the files of those that are over are skipped too.
+        in_progress = F.col("fetch_date").isin(fetch_dates(union_all(new_checks, lists)))
+        attempts = self.attempts.table.read(among=in_progress & self._with_run_lists(lists, "parent_id"))
         pages = pagination.list_pages(keyed_join(attempts, lists, LIST_KEY, "left_semi"))
         self.items.upsert(pagination.list_items(pages), batch_id, replacing=lists)
 
-        found = found_projects(self.checks.read().where(in_progress), self.project_ids)
-        records = Records(self.items.read().where(in_progress), found)
         affected = stage(_affected_runs(attempts, lists, new_checks))
+        found = found_projects(self.checks.read(among=in_progress), self.project_ids)
+        records = Records(self.items.read(in_progress & self._with_run_lists(affected, "id")), found)
         runs = stage(keyed_join(records.runs(), affected, ["fetch_date", "id"], "left_semi"))
         results = pair_results(runs, records.contents(runs))
         self.results.upsert(results, batch_id, replacing=affected.withColumnRenamed("id", "test_run_id"))
 
+    def _with_run_lists(self, rows: DataFrame, run_id: str) -> Column:
+        """A filter for the contents of some runs, and for the run lists, which are clustered under a null run."""
+        return self.by_run.near(rows.select(F.explode(F.array(run_id, F.lit(None))).alias("run")), "run")
+
 
 def _affected_runs(attempts: DataFrame, lists: DataFrame, checks: DataFrame) -> DataFrame:
     """The runs whose contents were touched, and all ever listed for a project whose check or run list was."""
@@ -75,7 +85,7 @@ def stream_result_fact(
 ) -> DataFrame:
     """Build the test results of every fetch while it runs. The end is the same as the batch job's."""
     project_ids = stage(mapped_test_projects(read_mapping(spark, source_dir)))
-    live = LiveResults(spark, f"{output_folder(spark, output_dir)}/{LIVE_RESULTS_FOLDER}", project_ids)
+    live = LiveResults(spark, output_folder(spark, output_dir), project_ids)
     catch_up(stream_source(spark, source_dir, "api_responses", batch_bytes), live.results.table, live.apply)
     return live.results.read()
 

@@ -5,68 +5,90 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.errors import TableError
 from milepost.operators.duplicates import screen
-from milepost.operators.history import HistorySpec, latest_versions, upsert
+from milepost.operators.history import latest_versions, upsert
 from milepost.operators.joins import hot_keys, salted_join, union_all
+from milepost.operators.stored_history import SETTLED_PART, WRITER, StoredHistory
 from milepost.periods import RUN_DATE
-from milepost.plans.incidents.history import INCIDENT_HISTORY
+from milepost.plans.incidents.history import INCIDENT_HISTORY, stored_history
 from milepost.plans.incidents.records import INCIDENT_KEY
 from milepost.sources.schemas import INCIDENT
-from milepost.sources.tables import Table, output_table
-from milepost.sources.warehouse import start_from_source, stream_source
+from milepost.sources.tables import MAIN_PART, PART_COLUMN, Table, output_table
+from milepost.sources.warehouse import stream_source
 from milepost.sources.workspace import output_folder
 from milepost.streaming.runner import BATCH_BYTES, catch_up
-from milepost.streaming.sinks import KeyedTable
+from milepost.streaming.sinks import ClusteredTable, Clustering, KeyedTable
 
 CURRENT_TABLE = "incident_current_state"
 LIVE_HISTORY_FOLDER = "incident_history_live"
 
 
 class LiveLoad:
-    """One day's load of a history, applied while its source rows are still arriving.
+    """One day's load of a stored history, applied while its source rows are still arriving.
 
     A row that arrives late can put its key in conflict and so undo what was applied. The keys of a batch
-    are therefore worked out afresh, from all their ``received`` rows and the ``opening`` history.
+    are therefore worked out afresh, from all their ``received`` rows and the rows that were open at the ``opening``
+    of the day. Both are clustered by key, so a small batch reads little of either.
     """
 
-    def __init__(self, opening: DataFrame, folder: str, spec: HistorySpec, load_date: date) -> None:
-        spark = opening.sparkSession
-        self.spec = spec
+    def __init__(self, history: StoredHistory, folder: str, load_date: date) -> None:
+        spark, self.spec = history.table.spark, history.spec
+        self.history = history
         self.load_date = load_date
-        self.opening = opening
-        self.open_rows = opening.where(spec.is_open)
-        self.hot = hot_keys(self.open_rows, spec.key)
-        self.received = Table(spark, f"{folder}/received")
-        self.quarantine = KeyedTable(Table(spark, f"{folder}/quarantine"), [spec.key])
-        self.merged = KeyedTable(Table(spark, f"{folder}/merged"), [spec.key])
+        self.by_key = Clustering(self.spec.key)
+        self.opening = ClusteredTable(spark, f"{folder}/opening", self.by_key)
+        self.received = ClusteredTable(spark, f"{folder}/received", self.by_key)
+        self.quarantine = KeyedTable(Table(spark, f"{folder}/quarantine"), [self.spec.key])
+        self.merged = KeyedTable(Table(spark, f"{folder}/merged"), [self.spec.key])
+
+    def open(self) -> None:
+        """Note the open rows with which the day begins, unless that was done before."""
+        if not self.opening.table.exists():
+            if (self.history.last_load() or date.min) > self.load_date:
+                raise TableError(f"{self.history.table.path} has been loaded for a later day than {self.load_date}")
+            open_rows = self.history.table.read(MAIN_PART).where(self.spec.is_open)
+            self.opening.put(open_rows, MAIN_PART, self.history.writer())
 
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         key = self.spec.key
-        self.received.replace_part(batch.where(f"{key} IS NOT NULL"), batch_id)
-        received, touched = self.received.read(), self.received.read(batch_id).select(key).distinct()
+        received = self.received.put(batch.where(f"{key} IS NOT NULL"), batch_id)
+        touched, near = received.select(key).distinct(), self.by_key.near(received)
         if self.merged.table.exists():
+            received = self.received.table.read(among=near)
             received = salted_join(received, touched, key, "left_semi", hot_keys(received, key))
         screening = screen(received, key)
         self.quarantine.upsert(screening.rejected, batch_id)
 
-        before = salted_join(self.open_rows, touched, key, "left_semi", self.hot)
-        after = upsert(before, screening.accepted, self.spec, self.load_date, self.hot)
-        self.merged.upsert(after, batch_id, replacing=touched)
-
-    def history(self) -> DataFrame:
-        """The whole history after the last finished batch: the opening one, with the merged rows put in."""
-        last_batch, key = self.merged.table.version().run_id, self.spec.key
-        if last_batch is None:
-            return self.opening
-        applied = self.received.read(*map(str, range(int(last_batch) + 1))).select(key).distinct()
-        untouched = salted_join(self.open_rows, applied, key, "left_anti", self.hot)
-        return union_all(self.opening.where(~self.spec.is_open), untouched, self.merged.read())
+        open_rows = self.opening.table.read(among=near)
+        hot = hot_keys(open_rows, key)
+        before = salted_join(open_rows, touched, key, "left_semi", hot)
+        self.merged.upsert(upsert(before, screening.accepted, self.spec, self.load_date, hot), batch_id, touched)
+
+    def publish(self) -> None:
+        """Put the merged rows in the place of their keys' opening rows in the stored history."""
+        table, key, day = self.history.table, self.spec.key, self.load_date.isoformat()
+        last_batch, closed_today = self.merged.table.version().run_id, f"streamed-{day}"
+        if last_batch in (None, table.version().inputs.get(closed_today)):
+            return
+        if self.history.writer() not in (self.opening.table.version().run_id, closed_today):
+            raise TableError(f"Another load has changed {table.path} since the stream of {day} began")
+
+        open_rows, merged = self.opening.table.read(), self.merged.read()
+        untouched = salted_join(open_rows, merged.select(key).distinct(), key, "left_anti", hot_keys(open_rows, key))
+        rows = union_all(
+            table.read(MAIN_PART).where(~self.spec.is_open).withColumn(PART_COLUMN, F.lit(SETTLED_PART)),
+            untouched.withColumn(PART_COLUMN, F.lit(MAIN_PART)),
+            merged.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(closed_today)),
+        )
+        inputs = {closed_today: last_batch, WRITER: closed_today}
+        table.distribute(rows, [MAIN_PART, closed_today], [SETTLED_PART], day, inputs)
 
 
 def live_incident_load(spark: SparkSession, source_dir: str, output_dir: str | None, run_date: date) -> LiveLoad:
-    folder = f"{output_folder(spark, output_dir)}/{LIVE_HISTORY_FOLDER}/{run_date}"
-    opening = start_from_source(Table(spark, f"{folder}/opening"), source_dir, "incident_history")
-    return LiveLoad(opening.read(), folder, INCIDENT_HISTORY, run_date)
+    output_dir = output_folder(spark, output_dir)
+    history = stored_history(spark, source_dir, output_dir)
+    return LiveLoad(history, f"{output_dir}/{LIVE_HISTORY_FOLDER}/{run_date}", run_date)
 
 
 def stream_incident_history_upsert(
@@ -76,11 +98,16 @@ def stream_incident_history_upsert(
     run_date: date = RUN_DATE,
     batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
-    """Merge the day's incidents into their history as they land. The end is the same as the batch load's."""
-    load = live_incident_load(spark, source_dir, output_dir, run_date)
+    """Merge the day's incidents into their history as they land. The end is the same as the batch load's.
+
+    It is the batch load's table too: a day begins with what that holds, and each call ends by publishing to it.
+    """
     incidents = stream_source(spark, source_dir, "incidents", batch_bytes).selectExpr(*INCIDENT)
+    load = live_incident_load(spark, source_dir, output_dir, run_date)
+    load.open()
     catch_up(incidents, load.merged.table, load.apply)
-    return load.history()
+    load.publish()
+    return load.history.table.read()
 
 
 def stream_incident_current_table(

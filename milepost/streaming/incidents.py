@@ -51,6 +51,14 @@ def merge_bursts(pieces: DataFrame) -> DataFrame:
     return bursts.drop("burst")
 
 
+def bursts_near(bursts: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The bursts that come within a gap of a day on which their company has a piece. No other can change."""
+    gap = f"INTERVAL {BURST_GAP_MINUTES} MINUTES"
+    reached = bursts.selectExpr("*", f"explode(sequence(date(first_opened - {gap}), date(last_opened + {gap}))) AS day")
+    days = pieces.selectExpr("company", "date(first_opened) AS day").distinct()
+    return reached.join(days, ["company", "day"], "left_semi").drop("day").distinct()
+
+
 def hypercare_index(projects: DataFrame, mapping: DataFrame) -> DataFrame:
     """When each company has projects in hypercare; the one that went live last ranks first."""
     phase = hypercare()
@@ -93,19 +101,21 @@ def stream_incident_bursts(
 
     Runs that are still too short are stored as well, since a late incident may extend or unite them.
     """
-    bursts = KeyedTable(output_table(spark, output_dir, BURST_TABLE), ["company"])
+    shown = f"SELECT * FROM {{}} WHERE incident_count >= {BURST_MIN_INCIDENTS}"
+    bursts = KeyedTable(output_table(spark, output_dir, BURST_TABLE), ["company", "first_opened"], shown=shown)
     incidents = stream_source(spark, source_dir, "incidents", batch_bytes)
     events = incidents.select("company", "incident_number", "opened_on_timestamp").dropna()
 
     def merge(new: DataFrame, batch_id: str) -> None:
-        pieces = burst_pieces(new)
+        pieces, touched = burst_pieces(new), None
         if bursts.table.exists():
             pieces = stage(pieces)
-            pieces = pieces.unionByName(bursts.read().join(pieces.select("company").distinct(), "company", "left_semi"))
-        bursts.upsert(merge_bursts(pieces), batch_id)
+            touched = stage(bursts_near(bursts.read(bursts.clustering.near(pieces)), pieces))
+            pieces = pieces.unionByName(touched)
+        bursts.upsert(merge_bursts(pieces), batch_id, replacing=touched)
 
     catch_up(first_arrivals(events), bursts.table, merge)
-    return bursts.read().where(F.col("incident_count") >= BURST_MIN_INCIDENTS)
+    return bursts.table.read()
 
 
 def stream_hypercare_alerts(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.plans.delivery.value import order_totals, priced_orders
 from milepost.sources.tables import output_table
 from milepost.sources.warehouse import read_sources, stream_source
+from milepost.sources.workspace import stage
 from milepost.streaming.runner import BATCH_BYTES, catch_up
 from milepost.streaming.sinks import KeyedTable
 
@@ -16,10 +17,22 @@ def stream_project_net_value(
 ) -> DataFrame:
     """Keep the order total and euro value of every project that has orders.
 
-    Totals are stored for unknown project ids too, since an order may land before its project does.
+    An order may land before its project does. Its total is then stored but not shown, until a later batch finds the
+    project.
     """
-    totals = KeyedTable(output_table(spark, output_dir, ORDER_TOTALS_TABLE), ["project_id"])
+    shown = "SELECT * EXCEPT (is_known) FROM {} WHERE is_known"
+    totals = KeyedTable(output_table(spark, output_dir, ORDER_TOTALS_TABLE), ["project_id"], shown=shown)
     projects, rates = read_sources(spark, source_dir, "projects", "exchange_rates")
+    known = projects.selectExpr("project_id", "true AS is_known")
+
+    def update(changed: DataFrame, batch_id: str) -> None:
+        rows = changed.join(known, "project_id", "left")
+        if totals.table.exists():
+            rows = stage(rows)
+            waiting = totals.read().where("is_known IS NULL").drop("is_known")
+            rows = rows.unionByName(waiting.join(rows, "project_id", "left_anti").join(known, "project_id"))
+        totals.upsert(rows, batch_id)
+
     orders = stream_source(spark, source_dir, "project_orders", batch_bytes)
-    catch_up(order_totals(priced_orders(orders, rates)), totals.table, totals.upsert)
-    return totals.read().join(projects, "project_id", "left_semi")
+    catch_up(order_totals(priced_orders(orders, rates)), totals.table, update)
+    return totals.read().drop("is_known").join(projects, "project_id", "left_semi")

@@ -1,16 +1,23 @@
-"""Two ways to apply a micro-batch to a published table."""
+"""Ways to apply a micro-batch to a published table, at a cost that follows the batch."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.naming import sums
-from milepost.operators.joins import keyed_join, union_all
-from milepost.sources.tables import MAIN_PART, Table
+from milepost.operators.joins import union_all
+from milepost.sources.tables import Table
 
 MAX_PENDING_BATCHES = 16
 
+_BUCKETS = 2**20
+# A batch with more keys than this needs so much of a table that the table is read whole.
+_MAX_LOOKUPS = 2048
+# Parquet skips a page by its least and greatest value, so small pages make a lookup read little.
+_SMALL_PAGES = {"parquet.page.row.count.limit": "256"}
+
 
 def add_counts(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: str) -> None:
     """Add to the counts of a table that grows with the calendar only, and so can be rewritten each time."""
@@ -20,33 +27,79 @@ def add_counts(table: Table, counts: DataFrame, keys: Sequence[str], batch_id: s
     table.replace(counts, batch_id)
 
 
+@dataclass(frozen=True)
+class Clustering:
+    """Files sorted by a hash of the SQL expression ``key``, so that a scan for a few keys skips nearly all pages."""
+
+    key: str
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_bucket", self._bucket(self.key)).sortWithinPartitions("_bucket")
+
+    def near(self, rows: DataFrame, key: str | None = None) -> Column:
+        """A filter that lets through at least the stored rows with the keys that ``rows`` has, perhaps as ``key``."""
+        buckets = rows.select(self._bucket(key or self.key)).distinct().take(_MAX_LOOKUPS + 1)
+        return F.col("_bucket").isin([row[0] for row in buckets]) if len(buckets) <= _MAX_LOOKUPS else F.lit(True)
+
+    @staticmethod
+    def _bucket(key: str) -> Column:
+        return F.expr(f"pmod(hash({key}), {_BUCKETS})")
+
+
+class ClusteredTable:
+    """A table that is written a part at a time and read a few keys at a time."""
+
+    def __init__(self, spark: SparkSession, path: str, clustering: Clustering) -> None:
+        self.table = Table(spark, path, write_options=_SMALL_PAGES, query="SELECT * EXCEPT (_bucket) FROM {stored}")
+        self.clustering = clustering
+
+    def put(self, rows: DataFrame, part: str, run_id: str | None = None) -> DataFrame:
+        """Set the rows of a part, and read them back."""
+        self.table.replace_part(self.clustering.arrange(rows), part, run_id)
+        return self.table.read(part)
+
+
 class KeyedTable:
     """A large table in which a batch replaces the rows of some keys, and writes only those.
 
-    A reader takes each key's rows from the last batch that named it. Every ``max_pending`` batches that
-    choice is written out, so that reading stays cheap.
+    A reader takes each key's rows from the last batch that named it. That rule is published with the table, so
+    it holds for views and every other reader too; they see what the query ``shown`` selects from the result. Every
+    ``max_pending`` batches the choice is written out, so that reading stays cheap. The ``clustering`` must depend on
+    the keys alone, and is by default that of the first.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], max_pending: int = MAX_PENDING_BATCHES) -> None:
-        self.table = table
+    def __init__(
+        self,
+        table: Table,
+        keys: Sequence[str],
+        max_pending: int = MAX_PENDING_BATCHES,
+        clustering: Clustering | None = None,
+        shown: str = "SELECT * FROM {}",
+    ) -> None:
         self.keys = list(keys)
         self.max_pending = max_pending
+        self.clustering = clustering or Clustering(keys[0])
+        self._all_rows = f"""
+            SELECT * EXCEPT (_present, _batch, _bucket) FROM {{stored}} AS held
+            LEFT ANTI JOIN (
+                SELECT {", ".join(keys)}, max(_batch) AS _newest FROM {{stored}} WHERE _batch >= 0 GROUP BY ALL
+            ) AS named ON {" AND ".join(f"held.{key} <=> named.{key}" for key in keys)} AND _batch < _newest
+            WHERE _present"""
+        query = shown.format(f"({self._all_rows})")
+        self.table = Table(table.spark, table.path, write_options=_SMALL_PAGES, query=query)
 
     def upsert(self, rows: DataFrame, batch_id: str, replacing: DataFrame | None = None) -> None:
         """Let ``rows`` take the place of all earlier rows of their keys, and of the keys in ``replacing``."""
         version = self.table.version()
         if len(version.parts) > self.max_pending:
-            self.table.replace(self.read().selectExpr("*", "true AS _present", "-1L AS _batch"), version.run_id)
+            settled = self.read().selectExpr("*", "true AS _present", "-1L AS _batch")
+            self.table.replace(self.clustering.arrange(settled), version.run_id)
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
             changes = union_all(changes, replacing.select(*self.keys, F.lit(False).alias("_present")))
-        self.table.replace_part(changes.withColumn("_batch", F.expr(f"{int(batch_id)}L")), batch_id, batch_id)
-
-    def read(self) -> DataFrame:
-        parts = self.table.version().parts
-        if len(parts) == 1:
-            return self.table.read().where("_present").drop("_present", "_batch")
-        changes = self.table.read(*(part for part in parts if part != MAIN_PART))
-        newest = changes.groupBy(self.keys).agg(F.max("_batch").alias("_newest"))
-        rows = keyed_join(self.table.read().where("_present"), newest, self.keys, "left")
-        return rows.where("_newest IS NULL OR _batch = _newest").drop("_present", "_batch", "_newest")
+        changes = changes.withColumn("_batch", F.expr(f"{int(batch_id)}L"))
+        self.table.replace_part(self.clustering.arrange(changes), batch_id, batch_id)
+
+    def read(self, among: Column | None = None) -> DataFrame:
+        """The rows of all keys, shown or not; or of those ``among`` a filter of the clustering."""
+        return self.table.spark.sql(self._all_rows, stored=self.table.stored(among=among))

@@ -13,10 +13,11 @@ from milepost.definitions import sql_definition
 from milepost.jobs import JOBS
 from milepost.sources import files
 from milepost.sources.schemas import SOURCES
-from milepost.sources.tables import Table
+from milepost.sources.tables import Table, output_table, register_views
 from milepost.streaming.api import stream_result_fact
 from milepost.streaming.history import live_incident_load, stream_incident_history_upsert
 from milepost.streaming.incidents import stream_incident_bursts
+from milepost.streaming.orders import stream_project_net_value
 from milepost.streaming.sinks import KeyedTable
 from tests.builders import bag, frame, land, mapping_sheet, response
 from tests.compare import assert_matches_sql
@@ -33,6 +34,17 @@ STREAMS = [
     ("stream_result_fact", "api_responses", "before"),
 ]
 
+TABLES = {
+    "stream_api_health": "api_health",
+    "stream_hypercare_alerts": "hypercare_alerts",
+    "stream_incident_bursts": "incident_bursts",
+    "stream_incident_current_table": "incident_current_state",
+    "stream_incident_history_upsert": "incident_history",
+    "stream_incident_hourly_counts": "incident_hourly_counts",
+    "stream_project_net_value": "project_order_totals",
+    "stream_result_fact": "test_results_live",
+}
+
 
 @pytest.mark.parametrize("name, source, stop", STREAMS)
 def test_a_shuffled_and_interrupted_stream_ends_right(spark, data_dir, tmp_path, monkeypatch, name, source, stop):
@@ -56,6 +68,10 @@ def test_a_shuffled_and_interrupted_stream_ends_right(spark, data_dir, tmp_path,
     assert_matches_sql(
         JOBS[name](spark, source_dir, str(tmp_path / "out"), batch_bytes=1), sql_definition(name), source_dir
     )
+    register_views(spark, str(tmp_path / "out"))
+    register_views(spark, str(tmp_path / "out"), namespace=name)
+    for published in (spark.table(TABLES[name]), spark.newSession().table(f"{name}.{TABLES[name]}")):
+        assert_matches_sql(published, sql_definition(name), source_dir)
 
 
 def test_a_late_incident_unites_two_bursts(spark, tmp_path):
@@ -129,3 +145,13 @@ def test_a_keyed_table_stays_right_across_compactions(spark, tmp_path):
         expected = [row for row in expected if row[0] not in {*written, *removed}] + rows
         assert bag(table.read()) == Counter(expected)
         assert len(table.table.version().parts) <= 3
+
+
+def test_the_orders_of_a_project_that_lands_late_are_shown_with_the_next_batch(spark, tmp_path):
+    def shown_after(**sources):
+        stream_project_net_value(spark, land(tmp_path, **sources), str(tmp_path / "out"))
+        totals = output_table(spark, str(tmp_path / "out"), TABLES["stream_project_net_value"]).read()
+        return sorted(row.project_id for row in totals.collect())
+
+    assert shown_after(projects=[("a",)], exchange_rates=[], project_orders=[("1", "a", "5"), ("2", "b", "5")]) == ["a"]
+    assert shown_after(projects=[("b",)], project_orders=[("3", "a", "5")]) == ["a", "b"]
