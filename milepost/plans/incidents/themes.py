@@ -1,11 +1,12 @@
 """Recurring faults, found in the notes with which incidents were closed.
 
-A note is cut into phrases at punctuation, function words and numbers, so that host numbers and
-timings do not set notes apart. Engineers name the fault first, so an incident's theme is the first phrase of
-several words that other notes use too. The causes and fixes of a theme are the phrases that are much
-more common in its notes than elsewhere; sign-offs and other boilerplate are not, and drop out.
+A note is cut into phrases at punctuation, function words and numbers, so that host numbers and timings do
+not set notes apart. Of its phrases that other notes use too, the theme is the most specific: one that few notes
+share, that has a word for a fault, and that comes early. Greetings and sign-offs are never themes. The causes and
+fixes of a theme are the phrases that are much more common in its notes than elsewhere.
 """
 
+from dataclasses import dataclass
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -23,10 +24,38 @@ FUNCTION_WORDS = """
     that the then this through to was we were when while with
 """.split()
 
-MIN_INCIDENTS = 5
-MIN_LIFT = 2
-RELATED_PHRASES = 6
-RECENT_DAYS = 28
+# Words of greeting, thanks and leave-taking.
+COURTESY_WORDS = """
+    afternoon cheers dear evening greetings hello hi morning regards sincerely sorry thank thanks
+""".split()
+
+# Words for who told whom. A phrase of nothing else names no fault.
+ROUTINE_WORDS = """
+    called caller contacted customer desk issue problem reported reports said says team ticket user users
+""".split()
+
+# The beginnings of English words that say that something went wrong.
+FAULT_STEMS = """
+    block broke cannot corrupt crash denied disconnect drop error expire fail fault freez froze hang jam leak lost
+    missing offline outage overflow refus reject slow stall stuck timeout unable unavailable unreachable wrong
+""".split()
+
+
+@dataclass(frozen=True)
+class ThemeRules:
+    """A theme needs ``min_incidents``. Its ``recent_count`` is of the last ``recent_days``.
+
+    A phrase scores its inverse document frequency, plus ``fault_bonus`` if it has a word for a fault, times
+    ``decay`` for each recurring phrase before it. A theme lists its ``related_phrases`` most common phrases (None:
+    all) among those that are ``min_lift`` times as frequent with it as overall.
+    """
+
+    min_incidents: int = 5
+    fault_bonus: float = 2.0
+    decay: float = 0.7
+    min_lift: float = 2.0
+    related_phrases: int | None = 6
+    recent_days: int = 28
 
 
 def phrases(column: str) -> Column:
@@ -37,22 +66,37 @@ def phrases(column: str) -> Column:
     return F.array_remove(F.array_distinct(pieces), "")
 
 
-def assign_themes(clean: DataFrame, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
-    """Each incident whose note has a recurring phrase of several words, with that ``theme`` and its ``phrases``."""
-    notes = clean.where("close_notes IS NOT NULL").withColumn("phrases", phrases("close_notes"))
-    notes = stage(notes.select(INCIDENT_KEY, "company", "priority", "opened_on_timestamp", "phrases"))
-    uses = notes.selectExpr(INCIDENT_KEY, "posexplode(phrases) AS (place, phrase)").where("contains(phrase, ' ')")
-    recurring = uses.groupBy("phrase").count().where(F.col("count") >= min_incidents)
-    themes = keyed_join(uses, recurring, "phrase", "left_semi").groupBy(INCIDENT_KEY).agg(
-        F.min_by("phrase", "place").alias("theme")
+def assign_themes(clean: DataFrame, rules: ThemeRules = ThemeRules()) -> DataFrame:
+    """Each incident with a note that is not blank, with its ``phrases`` and its ``theme``; null if none recurs."""
+    notes = clean.where(r"close_notes RLIKE r'\S'").withColumn("phrases", phrases("close_notes"))
+    notes, counts = stage_measured(
+        notes.select(INCIDENT_KEY, "company", "priority", "opened_on_timestamp", "phrases"), notes=F.count("*")
     )
-    return notes.join(themes, INCIDENT_KEY)
+    uses = notes.selectExpr(INCIDENT_KEY, "posexplode(phrases) AS (place, phrase)")
+    names_fault = F.col("phrase").rlike(rf"\b(?:{'|'.join(FAULT_STEMS)})")
+    is_courtesy = F.col("phrase").rlike(rf"\b(?:{'|'.join(COURTESY_WORDS)})\b") & ~names_fault
+    is_routine = F.forall(F.split("phrase", " +"), lambda word: word.isin(ROUTINE_WORDS))
+    recurring = uses.groupBy("phrase").count().where(F.col("count") >= rules.min_incidents)
+    recurring = recurring.where(~is_courtesy & ~is_routine)
+    weight = F.log(F.lit(counts["notes"]) / F.col("count")) + F.when(names_fault, rules.fault_bonus).otherwise(0)
+
+    # Neighbours that are equally frequent belong to one turn of speech, and count as one phrase.
+    in_note = Window.partitionBy(INCIDENT_KEY).orderBy("place")
+    weighed = keyed_join(uses, recurring.withColumn("weight", weight), "phrase")
+    turns = weighed.withColumn("is_new_turn", F.col("count") != F.lag("count").over(in_note))
+    scored = turns.withColumn("score", F.col("weight") * F.pow(rules.decay, F.count_if("is_new_turn").over(in_note)))
+    best = stage(scored.groupBy(INCIDENT_KEY).agg(F.expr("max_by(phrase, struct(score, -place)) AS theme")))
+    frequent = best.groupBy("theme").count().where(F.col("count") >= rules.min_incidents)
+    return notes.join(keyed_join(best, frequent, "theme", "left_semi"), INCIDENT_KEY, "left")
+
 
+def summarise_themes(themed: DataFrame, run_date: date, rules: ThemeRules = ThemeRules()) -> DataFrame:
+    """One row per theme: how widespread, urgent and recent it is, and the phrases that go with it.
 
-def summarise_themes(themed: DataFrame, run_date: date, min_incidents: int = MIN_INCIDENTS) -> DataFrame:
-    """One row per theme: how widespread, urgent and recent it is, and the phrases that go with it."""
+    The row with a null theme counts the notes that have none, so the rows add up to all notes.
+    """
     themed, counts = stage_measured(themed, incidents=F.count("*"))
-    recent = date_of("opened_on_timestamp") >= run_date - timedelta(days=RECENT_DAYS)
+    recent = date_of("opened_on_timestamp") >= run_date - timedelta(days=rules.recent_days)
     themes = themed.groupBy("theme").agg(
         F.expr("count(*) AS incident_count"),
         F.expr("count(DISTINCT company) AS company_count"),
@@ -62,20 +106,24 @@ def summarise_themes(themed: DataFrame, run_date: date, min_incidents: int = MIN
         F.expr("max(opened_on_timestamp) AS last_opened"),
         F.expr(f"max(struct(opened_on_timestamp, {INCIDENT_KEY})).{INCIDENT_KEY} AS example_incident"),
     )
-    themes = themes.where(F.col("incident_count") >= min_incidents)
 
     together = themed.selectExpr("theme", "explode(phrases) AS phrase").groupBy("theme", "phrase").count()
     overall = together.groupBy("phrase").agg(F.sum("count").alias("overall"))
-    pairs = together.where((F.col("count") >= min_incidents) & (F.col("phrase") != F.col("theme")))
+    pairs = together.where((F.col("count") >= rules.min_incidents) & (F.col("phrase") != F.col("theme")))
     pairs = keyed_join(keyed_join(pairs, overall, "phrase"), themes.select("theme", "incident_count"), "theme")
-    typical = pairs.where(f"count / incident_count * {counts['incidents']} >= {MIN_LIFT} * overall")
+    typical = pairs.where(f"count / incident_count * {counts['incidents']} >= {rules.min_lift} * overall")
     rank = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("count"), "phrase"))
-    related = typical.withColumn("rank", rank).where(F.col("rank") <= RELATED_PHRASES).groupBy("theme").agg(
+    listed = typical.withColumn("rank", rank)
+    if rules.related_phrases is not None:
+        listed = listed.where(F.col("rank") <= rules.related_phrases)
+    related = listed.groupBy("theme").agg(
         F.expr("array_join(sort_array(collect_list(struct(rank, phrase))).phrase, '; ') AS related_phrases")
     )
     return themes.join(related, "theme", "left")
 
 
-def close_note_themes(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def close_note_themes(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, rules: ThemeRules = ThemeRules()
+) -> DataFrame:
     """List the faults that keep coming back, as candidates for problem records."""
-    return summarise_themes(assign_themes(read_clean_records(spark, source_dir)), run_date)
+    return summarise_themes(assign_themes(read_clean_records(spark, source_dir), rules), run_date, rules)

@@ -2,7 +2,7 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 
 from milepost.plans.incidents.records import read_clean_records
-from milepost.plans.incidents.themes import assign_themes, phrases, summarise_themes
+from milepost.plans.incidents.themes import ThemeRules, assign_themes, phrases, summarise_themes
 from milepost.sources.warehouse import read_source
 from tests.builders import by_key, frame
 
@@ -48,12 +48,32 @@ def test_themes_come_with_their_causes_but_not_with_boilerplate(spark):
     assert by_key(themes.select(columns)) == {
         "printer jams": (6, 2, 4, "i06", "floor; worn roller"),
         "badge rejected": (6, 2, 6, "i12", "expired chip; gate"),
+        None: (1, 1, 1, "i13", None),
     }
 
 
+def test_a_fault_is_found_behind_a_greeting_or_an_opening_and_in_one_word(spark):
+    # These notes are made up for the test.
+    templates = [
+        "Dear customer, printer jams on floor {}",
+        "Dear customer, badge rejected at gate {}",
+        "User reports: timeout on host {}",
+        "Seen during the night shift. Screen flickers in room {}",
+        "Seen during the night shift. Fan rattles in rack {}",
+        "Billing link {}: export crashes",
+        "Hello, thanks! {}",
+    ]
+    notes = [template.format(number) for template in templates for number in range(8)] + [" ", "Lamp dims"] * 2
+    incidents = frame(spark, "incidents", [(f"i{number}", note) for number, note in enumerate(notes)])
+    faults = ["printer jams", "badge rejected", "timeout", "screen flickers", "fan rattles", "export crashes"]
+    assert by_key(assign_themes(incidents).groupBy("theme").count()) == {**dict.fromkeys(faults, 8), None: 10}
+    assert by_key(assign_themes(incidents, ThemeRules(min_incidents=2)).groupBy("theme").count())["lamp dims"] == 2
+
+
 def test_themes_recover_the_categories_that_they_never_saw(spark, data_dir):
     incidents = read_source(spark, data_dir("sf0.01"), "incidents").where("category IS NOT NULL AND close_notes != ''")
     themed = assign_themes(read_clean_records(spark, data_dir("sf0.01"))).join(incidents, "incident_number")
+    themed = themed.where("theme IS NOT NULL")
     categories = defaultdict(Counter)
     for theme, category in themed.select("theme", "category").collect():
         categories[theme][category] += 1
