@@ -2,22 +2,23 @@
 
 Cut a name in k + 1 segments: k edits leave one of them whole, at nearly its own place (Li, Deng,
 Wang and Feng, "Pass-Join", VLDB 2011). Names that share such a segment form a block. Real names share
-endings like "hospital", so some blocks are huge. The names of such a block are still within k edits
-once the shared segment is taken out, so what remains of them is cut again, until each block is
-small. No match is lost on the way.
+endings like "hospital", so some blocks are huge. There, what all names begin and end with is taken off, which
+changes no distance, and the names are joined on their deletion variants: two names within k edits become equal
+when at most k characters are deleted from each. No match is lost, and the cost per name is fixed.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.operators.joins import keyed_join, union_all
-from milepost.sources.workspace import stage, stage_measured
+from milepost.session import shuffle_tasks
+from milepost.sources.workspace import stage
 
-# A block is compared pair by pair once that takes at most this many comparisons.
-BLOCK_PAIRS = 50_000
+# A block is compared pair by pair if that takes at most this many comparisons for each of its names.
+PAIRS_PER_NAME = 16
 
 
-def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, block_pairs: int = BLOCK_PAIRS) -> DataFrame:
+def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, per_name: int = PAIRS_PER_NAME) -> DataFrame:
     """For each distinct ``name`` in ``wanted``, the ``id`` and ``distance`` of the nearest in ``known``.
 
     Ties go to the least id. A name with nothing within ``max_edits`` gives no row.
@@ -29,38 +30,35 @@ def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, block_pai
         .agg(F.min("id").alias("id"), F.max("wanted").alias("wanted"))
     )
     exact = names.where("wanted AND id IS NOT NULL").selectExpr("name", "id", "0 AS distance")
-    pairs = _candidate_pairs(names.where("id IS NULL"), names.where("id IS NOT NULL"), max_edits, block_pairs)
+    pairs = candidate_pairs(names.where("id IS NULL"), names.where("id IS NOT NULL"), max_edits, per_name)
     scored = pairs.select("name", "id", F.levenshtein("name", "known_name", max_edits).alias("distance"))
     nearest = scored.where("distance >= 0").groupBy("name").agg(F.expr("min(struct(distance, id)) AS nearest"))
     return exact.unionByName(nearest.select("name", "nearest.*"))
 
 
-def _candidate_pairs(unmatched: DataFrame, known: DataFrame, max_edits: int, block_pairs: int) -> DataFrame:
-    """Rows with an ``id`` are known names. ``width`` is the length that their ``rest`` has in a block."""
-    widths = f"explode(sequence(greatest(length(name) - {max_edits}, 0), length(name) + {max_edits})) AS width"
-    rows = union_all(known.selectExpr("name", "id", "length(name) AS width"), unmatched.selectExpr("name", widths))
-    rows = rows.selectExpr("*", "name AS rest", "bigint(width) AS block")
-    pairs = []
-    while True:
-        cut = _cut(rows, max_edits)
-        sizes = cut.groupBy("block").agg(F.expr("double(count(id)) * count_if(id IS NULL) AS pairs"))
-        # A rest of at most max_edits characters cannot be cut further; the alphabet bounds its block.
-        blocks = keyed_join(cut, sizes.where("pairs > 0"), "block").withColumn(
-            "crowded", F.expr(f"pairs > {block_pairs} AND width > {max_edits}")
-        )
-        blocks, counts = stage_measured(blocks, crowded=F.count_if("crowded"))
-        small = blocks.where("NOT crowded")
-        candidates = small.where("id IS NOT NULL").selectExpr("block", "id", "name AS known_name")
-        pairs.append(small.where("id IS NULL").select("block", "name").join(candidates, "block"))
-        if not counts["crowded"]:
-            return union_all(*pairs)
-        rows = blocks.where("crowded")
+def candidate_pairs(unmatched: DataFrame, known: DataFrame, max_edits: int, per_name: int = PAIRS_PER_NAME) -> DataFrame:
+    """The distinct pairs of an unmatched ``name`` and a ``known_name``, with its ``id``, that may be close enough."""
+    segments = _segments(unmatched, known, max_edits)
+    blocks = segments.groupBy("block").agg(
+        F.expr("double(count(id)) * count_if(id IS NULL) / count(*) AS pairs_per_name"),
+        F.expr(f"{_common_start('min(name)', 'max(name)')} AS head"),
+        F.expr(f"{_common_start('min(reverse(name))', 'max(reverse(name))')} AS tail"),
+        F.expr("min(length(name)) AS shortest"),
+    )
+    members = stage(keyed_join(segments, blocks.where("pairs_per_name > 0"), "block"))
 
+    is_small = F.col("pairs_per_name") <= per_name
+    keyed = union_all(members.where(is_small), _deletion_variants(members.where(~is_small), max_edits))
+    candidates = keyed.where("id IS NOT NULL").selectExpr("block", "id", "name AS known_name")
+    return keyed.where("id IS NULL").select("block", "name").join(candidates, "block").drop("block").distinct()
 
-def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
-    """Move each row into the sub-blocks of its segments, and take that segment out of its rest."""
+
+def _segments(unmatched: DataFrame, known: DataFrame, max_edits: int) -> DataFrame:
+    """The blocks of each name. Rows with an ``id`` are known names, and ``width`` is their length in a block."""
     parts = max_edits + 1
-    segments = rows.selectExpr("*", "length(rest) - width AS surplus", f"explode(sequence(0, {max_edits})) AS segment")
+    widths = f"explode(sequence(greatest(length(name) - {max_edits}, 0), length(name) + {max_edits})) AS width"
+    rows = union_all(known.selectExpr("name", "id", "length(name) AS width"), unmatched.selectExpr("name", widths))
+    segments = rows.selectExpr("*", "length(name) - width AS surplus", f"explode(sequence(0, {max_edits})) AS segment")
     # Some whole segment has at most as many edits before it as there are segments before it, and likewise after.
     shifts = f"""sequence(greatest(-segment, surplus - ({max_edits} - segment)),
                           least(segment, surplus + ({max_edits} - segment)))"""
@@ -69,10 +67,27 @@ def _cut(rows: DataFrame, max_edits: int) -> DataFrame:
         f"int(segment * width DIV {parts}) + shift AS start",
         f"int((segment + 1) * width DIV {parts} - segment * width DIV {parts}) AS size",
     )
-    return placed.where("start >= 0 AND start + size <= length(rest)").selectExpr(
-        "name",
-        "id",
-        "xxhash64(block, segment, substr(rest, start + 1, size)) AS block",
-        "concat(left(rest, start), substr(rest, start + size + 1)) AS rest",
-        "width - size AS width",
-    )
+    block = "xxhash64(width, segment, substr(name, start + 1, size)) AS block"
+    return placed.where("start >= 0 AND start + size <= length(name)").selectExpr("name", "id", block)
+
+
+def _deletion_variants(members: DataFrame, max_edits: int) -> DataFrame:
+    """Each name in a block of its own for every way to delete characters from between its ``head`` and ``tail``."""
+    cores = members.selectExpr("name", "id", "head", "length(name) - least(tail, shortest - head) AS last").distinct()
+    # Few names make many variants, so they are dealt out first.
+    variants = cores.repartition(shuffle_tasks(members.sparkSession), "name").withColumn("variant", F.col("name"))
+    for _ in range(max_edits):
+        # Deleting from right to left reaches each set of places once. The place ``head`` stands for deleting no more.
+        variants = variants.withColumn("place", F.expr("explode(sequence(head, last))")).withColumns(
+            {
+                "variant": F.expr("if(place > head, overlay(variant, '', place, 1), variant)"),
+                "last": F.expr("greatest(place - 1, head)"),
+            }
+        )
+    return variants.selectExpr("name", "id", "xxhash64(variant) AS block").distinct()
+
+
+def _common_start(least: str, greatest: str) -> str:
+    """How many characters all texts between these two have in common at their start."""
+    equal = f"zip_with(split({least}, ''), split({greatest}, ''), (one, other) -> one <=> other AND one != '')"
+    return f"int(array_position(array_append({equal}, false), false) - 1)"

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from milepost.definitions import sql_definition
-from milepost.operators.fuzzy import BLOCK_PAIRS, nearest_names
+from milepost.operators import fuzzy
+from milepost.operators.fuzzy import PAIRS_PER_NAME, candidate_pairs, nearest_names
 from milepost.plans.sheets.mapping_checks import mapping_account_suggestions, suggest_accounts
 from tests.builders import by_key, frame
 from tests.compare import duckdb_over
@@ -24,8 +25,8 @@ def nearest(name, known):
     return min(close)[::-1] if close and min(close)[0] <= 2 else None
 
 
-@pytest.mark.parametrize("block_pairs", [BLOCK_PAIRS, 1], ids=["large blocks", "blocks cut to the end"])
-def test_no_near_name_is_missed(spark, block_pairs):
+@pytest.mark.parametrize("per_name", [10**6, PAIRS_PER_NAME, 0], ids=["segments", "both", "deletion variants"])
+def test_no_near_name_is_missed(spark, per_name):
     draw = random.Random(14)
 
     def name():
@@ -39,7 +40,7 @@ def test_no_near_name_is_missed(spark, block_pairs):
 
     wanted_names = frame(spark, {"name": "string"}, [(name,) for name in [*wanted, None]])
     known_names = frame(spark, {"name": "string", "id": "string"}, known)
-    assert by_key(nearest_names(wanted_names, known_names, 2, block_pairs)) == expected
+    assert by_key(nearest_names(wanted_names, known_names, 2, per_name)) == expected
 
 
 def test_only_unmapped_projects_with_a_name_get_a_suggestion(spark):
@@ -71,3 +72,14 @@ def test_suggestions_equal_comparing_every_project_with_every_account(spark, dat
     }
     assert expected
     assert by_key(mapping_account_suggestions(spark, data_dir("sf0.01"))) == expected
+
+
+def test_names_with_long_shared_parts_cost_in_proportion_to_their_number(spark, monkeypatch):
+    staged, stage = [], fuzzy.stage
+    monkeypatch.setattr(fuzzy, "stage", lambda rows: staged.append(stage(rows)) or staged[-1])
+    name = "concat('stmarysuniversityhospital', left(md5(string(id)), 6), 'foundationtrust') AS name"
+    for count in (500, 2000):
+        known, unmatched = spark.range(count).selectExpr(name, "id"), spark.range(count, 2 * count).selectExpr(name)
+        pairs = candidate_pairs(unmatched, known, 2).select("name", "known_name", "id").collect()
+        assert len(set(pairs)) == len(pairs) <= PAIRS_PER_NAME * 2 * count
+    assert staged[1].count() <= 5 * staged[0].count()
