@@ -22,7 +22,7 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     That is "rooted" if the root has no parent, "broken" if its parent is unknown, and "loop" if
     the walk never ends; root and depth are then null.
     """
-    linked = keyed_join(nodes, nodes.selectExpr("node", "true AS known"), {"parent": "node"}, "left")
+    linked = _follow(nodes, "parent", nodes.selectExpr("node", "true AS known"))
     pointers = linked.selectExpr(
         "node",
         "if(known, parent, node) AS root",
@@ -85,7 +85,7 @@ def _hand_up(active: DataFrame, sums: Sequence[str], maxima: Sequence[str]) -> D
     walked = active.selectExpr("*", "node AS hop_0", "jump AS hop_1")
     jumps = active.where("jump IS NOT NULL")
     for hop in range(1, HOPS):
-        walked = keyed_join(walked, jumps.selectExpr("node", f"jump AS hop_{hop + 1}"), {f"hop_{hop}": "node"}, "left")
+        walked = _follow(walked, f"hop_{hop}", jumps.selectExpr("node", f"jump AS hop_{hop + 1}"))
     stops = ", ".join(f"hop_{hop}" for hop in range(HOPS + 1))
     arrivals = walked.selectExpr("*", f"posexplode(array({stops})) AS (hop, stop)").where("stop IS NOT NULL")
     return arrivals.groupBy(F.col("stop").alias("node")).agg(
@@ -97,6 +97,16 @@ def _hand_up(active: DataFrame, sums: Sequence[str], maxima: Sequence[str]) -> D
     )
 
 
+def _follow(rows: DataFrame, link: str, targets: DataFrame) -> DataFrame:
+    """Add the columns of the target whose ``node`` a row's ``link`` names.
+
+    Most links may be null. They can match nothing, so each such row is keyed by its own node instead.
+    """
+    keyed = rows.selectExpr("*", f"coalesce({link}, node) AS target", f"{link} IS NOT NULL AS is_linked")
+    keys = {"target": "node", "is_linked": "is_linked"}
+    return keyed_join(keyed, targets.withColumn("is_linked", F.lit(True)), keys, "left").drop(*keys)
+
+
 def _aggregates(sums: Sequence[str], maxima: Sequence[str], condition: str) -> list[Column]:
     kinds = {**dict.fromkeys(sums, "try_sum"), **dict.fromkeys(maxima, "max")}
     return [F.expr(f"{kind}(if({condition}, {name}, NULL)) AS {name}") for name, kind in kinds.items()]

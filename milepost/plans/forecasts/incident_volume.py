@@ -24,6 +24,8 @@ CUTOFF = RUN_DATE - timedelta(days=HORIZON_DAYS)
 LEVEL_HALF_LIFE_DAYS = 56
 RHYTHM_HALF_LIFE_DAYS = 365
 
+OUTAGE_FACTOR = 2
+
 
 def daily_counts(clean: DataFrame, horizon: Period) -> DataFrame:
     """Incidents per priority and ``offset`` in days from the horizon's start, up to its end, with no gaps."""
@@ -43,17 +45,18 @@ def daily_counts(clean: DataFrame, horizon: Period) -> DataFrame:
     return days.selectExpr("priority", "offset", "if(gap = 0, incidents, 0) AS actual_count")
 
 
-def forecast_volume(clean: DataFrame, horizon: Period) -> DataFrame:
+def forecast_volume(clean: DataFrame, horizon: Period, outage_factor: float | None = OUTAGE_FACTOR) -> DataFrame:
     """Forecast each day of the horizon as its priority's recent level times the rhythm of the week.
 
     Both are exponentially weighted means over the days before the horizon. An outage says little about
-    the weeks ahead, so no day counts for more than twice a busy day. Windows see one row per day.
+    the weeks ahead, so no day counts for more than ``outage_factor`` busy days; None lets each count in full.
+    Windows see one row per day.
     """
     weekday, priority = "OVER (PARTITION BY pmod(offset, 7))", "OVER (PARTITION BY priority)"
     busy_day = f"percentile(if(offset BETWEEN -365 AND -1, actual_count, NULL), 0.95) {priority}"
     days = daily_counts(clean, horizon).selectExpr(
         "*",
-        f"least(actual_count, 2 * greatest({busy_day}, 1)) AS usual",
+        f"least(actual_count, {outage_factor or 'NULL'} * greatest({busy_day}, 1)) AS usual",
         f"if(offset < 0, pow(2, offset / {RHYTHM_HALF_LIFE_DAYS}), 0) AS slow",
         f"if(offset < 0, pow(2, offset / {LEVEL_HALF_LIFE_DAYS}), 0) AS fast",
     )
@@ -73,10 +76,14 @@ def forecast_volume(clean: DataFrame, horizon: Period) -> DataFrame:
 
 
 def incident_volume_forecast(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, cutoff: date = CUTOFF
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    cutoff: date = CUTOFF,
+    outage_factor: float | None = OUTAGE_FACTOR,
 ) -> DataFrame:
     """Forecast four weeks from ``cutoff``, and score them by their absolute error against a flat mean."""
     horizon = Period(cutoff, cutoff + timedelta(days=HORIZON_DAYS - 1))
-    predictions = forecast_volume(read_clean_records(spark, source_dir), horizon)
+    predictions = forecast_volume(read_clean_records(spark, source_dir), horizon, outage_factor)
     errors = (F.expr(f"abs({guess} - actual_count)") for guess in ("forecast_count", "baseline"))
     return publish_scored(output_table(spark, output_dir, VOLUME_TABLE), predictions, *errors)

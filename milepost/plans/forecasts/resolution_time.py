@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.dates import date_of
 from milepost.operators.joins import keyed_join
+from milepost.operators.running import exact_percentiles
 from milepost.plans.forecasts.scoring import publish_scored
 from milepost.plans.incidents.records import INCIDENT_KEY, clean_records, with_resolution_hours
 from milepost.sources.tables import output_table
@@ -42,9 +43,8 @@ def predicted_hours(incidents: DataFrame, cutoff: date) -> DataFrame:
         F.when(date_of("resolved_on_timestamp") < cutoff, F.log1p("hours")).alias("label"),
         (date_of("opened_on_timestamp") >= cutoff).alias("later"),
     )
-    rows, seen = stage_measured(
-        rows, incidents=F.count("label"), median=F.expr("coalesce(expm1(approx_percentile(label, 0.5, 1000)), 0D)")
-    )
+    rows, seen = stage_measured(rows, incidents=F.count("label"))
+    median = exact_percentiles(rows.where("label IS NOT NULL"), [], "hours", {"median": 50}).first()["median"]
     later = rows.where("later").withColumn("prediction", F.lit(0.0))
     if seen["incidents"]:
         later = _with_customer_effect(_with_factor_effects(rows, seen["incidents"]))
@@ -52,7 +52,7 @@ def predicted_hours(incidents: DataFrame, cutoff: date) -> DataFrame:
         INCIDENT_KEY,
         F.col("hours").alias("actual_hours"),
         F.expr("expm1(greatest(prediction, 0)) AS predicted_hours"),
-        F.lit(seen["median"]).alias("baseline"),
+        F.lit(median or 0.0).alias("baseline"),
     )
 
 
