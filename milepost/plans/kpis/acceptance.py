@@ -6,13 +6,9 @@ from pyspark.sql import functions as F
 from milepost.functions.naming import sums
 from milepost.functions.numbers import percentage
 from milepost.operators.joins import keyed_join
-from milepost.plans.kpis.targets import Targets, read_with_targets
-from milepost.plans.sheets.dimensions import read_mapping
-from milepost.plans.testing.api import fetch_dates, latest_fetch
+from milepost.plans.kpis.inputs import KpiInputs
+from milepost.plans.kpis.targets import Targets
 from milepost.plans.testing.cases import EXECUTED_RESULTS
-from milepost.plans.testing.records import read_fetches
-from milepost.plans.testing.results import fetched_results, track_results
-from milepost.sources.warehouse import read_source
 
 
 def per_delivery_project(counts: DataFrame, mapping: DataFrame, *measures: str) -> DataFrame:
@@ -61,31 +57,20 @@ def rework(versions: DataFrame, targets: Targets) -> DataFrame:
     return counts.withColumns({"rework_pct": share, "within_threshold": share <= targets["uat_rework"]})
 
 
-def delivery_rework(results: DataFrame, mapping: DataFrame, targets: Targets) -> DataFrame:
-    """``rework_pct`` per delivery project, taking each fetch's result of a test as one of its versions."""
-    reworked = rework(results.withColumnRenamed("fetch_date", "load_date"), targets)
-    counts = per_delivery_project(reworked, mapping, "reworked_count", "executed_count")
+def delivery_rework(versions: DataFrame, mapping: DataFrame, targets: Targets) -> DataFrame:
+    """The ``rework_pct`` of :func:`rework` per delivery project."""
+    counts = per_delivery_project(rework(versions, targets), mapping, "reworked_count", "executed_count")
     return counts.select("project_id", percentage("reworked_count", "executed_count").alias("rework_pct"))
 
 
-def all_and_latest_results(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    responses, project_ids = read_fetches(spark, source_dir)
-    results = fetched_results(responses, project_ids)
-    return results, results.where(F.col("fetch_date").isin(fetch_dates(responses)[-1:]))
-
-
-def latest_results(spark: SparkSession, source_dir: str) -> DataFrame:
-    responses, project_ids = read_fetches(spark, source_dir)
-    return fetched_results(latest_fetch(responses), project_ids)
-
-
-def uat_test_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+def uat_test_progress(spark: SparkSession, source_dir: str, published_dir: str | None = None) -> DataFrame:
     """Show whether each project has run, and passed, enough of its acceptance tests."""
-    targets, results = read_with_targets(spark, source_dir, latest_results)
-    measured = progress(results, read_mapping(spark, source_dir), targets)
-    return measured.join(read_source(spark, source_dir, "projects"), "project_id", "left_semi")
+    inputs = KpiInputs(spark, source_dir, published_dir)
+    measured = progress(*inputs.together(inputs.latest_results, inputs.mapping, inputs.targets))
+    return measured.join(inputs.projects(), "project_id", "left_semi")
 
 
-def uat_test_rework(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Bring the result history up to date and show how often tests had to be run again."""
-    return rework(track_results(*read_fetches(spark, source_dir), output_dir), Targets.read(spark, source_dir))
+def uat_test_rework(spark: SparkSession, source_dir: str, published_dir: str | None = None) -> DataFrame:
+    """Show from the result history how often tests had to be run again. The stored history is never changed."""
+    inputs = KpiInputs(spark, source_dir, published_dir)
+    return rework(*inputs.together(inputs.result_history, inputs.targets))

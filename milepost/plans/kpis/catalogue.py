@@ -11,77 +11,79 @@ COUNT = "sum(int({0}))"
 
 AT_LEAST = "at_least"
 AT_MOST = "at_most"
-
-# How well the sources support a KPI.
-MEASURED = "measured"
-PROXY = "proxy"
-NO_DATA = "no_data"
+NONE_BEYOND = "none_beyond"
 
 
 @dataclass(frozen=True)
 class Kpi:
-    """``measure`` is SQL over one reported project, null where the KPI does not apply to it.
+    """A target for the portfolio. ``measure`` is SQL over one reported project, null where the KPI does not apply."""
+
+    name: str
+    aggregate: str
+    measure: str
+    direction: str
+    meaning: str
+
+    def figures(self, threshold: str) -> tuple[str, str, str]:
+        """Aggregates for the value, whether it meets the threshold, and how many projects are beyond it."""
+        value = self.aggregate.format(self.measure)
+        return value, f"{value} {'>=' if self.direction == AT_LEAST else '<='} {threshold}", "NULL"
 
-    A KPI without a ``direction`` has a threshold that selects projects rather than sets a target.
+
+@dataclass(frozen=True)
+class Limit:
+    """A threshold for each single project, which is beyond it if ``measure`` stands to it as ``comparison`` says.
+
+    A mean would hide breaches, so the portfolio's value is the percentage of projects beyond, and the limit is met
+    if there are none. One without a ``direction`` selects projects rather than sets a target.
     """
 
     name: str
-    aggregate: str
     measure: str
+    comparison: str
     direction: str | None
     meaning: str
-    support: str = MEASURED
+
+    def is_beyond(self, threshold: str) -> str:
+        return f"{self.measure} {self.comparison} {threshold}"
+
+    def figures(self, threshold: str) -> tuple[str, str, str]:
+        share, count = (aggregate.format(self.is_beyond(threshold)) for aggregate in (PERCENT, COUNT))
+        return share, f"{count} = 0" if self.direction else "NULL", count
+
+
+def _incident_limit(name: str, measure: str, incidents: str) -> Limit:
+    return Limit(name, measure, ">", NONE_BEYOND, f"% of projects with more {incidents} than the threshold")
 
 
 KPIS = (
     Kpi("high_risk_projects", PERCENT, "project_status = 'Red'", AT_MOST, "% of projects with a red status"),
     Kpi("sow", PERCENT, "sow_status = 'On Target'", AT_LEAST, "% of projects with an approved statement of work"),
-    Kpi("high_value_projects_dasb", COUNT, "is_high_value", None, "projects worth at least the threshold in euros"),
+    Limit("high_value_projects_dasb", "net_value", ">=", None, "% of projects worth at least the threshold in euros"),
     Kpi("htd_lead_time", MEAN, "htd_lead_time", AT_MOST, "mean days from the expected order to the handover"),
-    Kpi(
-        "htd_rework",
-        PERCENT,
-        "project_latest_htd_date > project_htd_planned_date",
-        AT_MOST,
-        "% of handovers that were planned again for a later day",
-        PROXY,
-    ),
+    Kpi("htd_rework", PERCENT, "sent_back_count > 0", AT_MOST, "% of reviewed projects that were ever sent back"),
     Kpi("htd_completion", PERCENT, "htd_status != 'Not Started'", AT_LEAST, "% of projects handed over to delivery"),
-    Kpi(
-        "htd_readiness",
-        PERCENT,
-        "if(htd_status = 'Not Started', sow_status = 'On Target' AND project_htd_planned_date IS NOT NULL, NULL)",
-        AT_LEAST,
-        "% of coming handovers that have a date and an approved statement of work",
-        PROXY,
-    ),
-    Kpi(
-        "htd_not_ready",
-        PERCENT,
-        "if(project_htd_planned_date < date(load_timestamp), htd_status = 'Not Started', NULL)",
-        AT_MOST,
-        "% of due handovers that have not taken place",
-        PROXY,
-    ),
+    Kpi("htd_readiness", PERCENT, "last_outcome = 'ready'", AT_LEAST, "% of reviewed projects last found ready"),
+    Kpi("htd_not_ready", PERCENT, "last_outcome = 'not ready'", AT_MOST, "% of reviewed projects last found not ready"),
     Kpi("uat_pass_rate", MEAN, "pass_pct", AT_LEAST, "mean % of a project's executed tests that passed"),
     Kpi("uat_completion", MEAN, "completion_pct", AT_LEAST, "mean % of a project's tests that were executed"),
     Kpi("uat_rework", MEAN, "rework_pct", AT_MOST, "mean % of a project's executed tests that passed after failing"),
-    Kpi(
+    Limit(
         "uat_at_risk",
-        MEAN,
         f"if({UAT_OUTSTANDING}, uat_risk, NULL)",
-        AT_LEAST,
-        "mean planned days from an outstanding acceptance test to go-live",
+        "<",
+        NONE_BEYOND,
+        "% of outstanding acceptance tests planned fewer days before go-live than the threshold",
     ),
-    Kpi("gld_ticket_threshold_p1", MEAN, "go_live_p1", AT_MOST, "mean P1 incidents in the first week after go-live"),
-    Kpi("gld_ticket_threshold_p2", MEAN, "go_live_p2", AT_MOST, "mean P2 incidents in the first week after go-live"),
+    _incident_limit("gld_ticket_threshold_p1", "go_live_p1", "P1 incidents in the first week after go-live"),
+    _incident_limit("gld_ticket_threshold_p2", "go_live_p2", "P2 incidents in the first week after go-live"),
     Kpi("go_live_success_ratio", PERCENT, "go_live_calm", AT_LEAST, "% of go-lives within both incident limits"),
-    Kpi("hypercare_incident_p1", MEAN, "hypercare_p1", AT_MOST, "mean P1 incidents during hypercare"),
-    Kpi("hypercare_incident_p2", MEAN, "hypercare_p2", AT_MOST, "mean P2 incidents during hypercare"),
+    _incident_limit("hypercare_incident_p1", "hypercare_p1", "P1 incidents during hypercare"),
+    _incident_limit("hypercare_incident_p2", "hypercare_p2", "P2 incidents during hypercare"),
     Kpi("tts_lead_time", MEAN, "tts_lead_time", AT_MOST, "mean days from go-live to the transfer to support"),
     Kpi("tts_completion", PERCENT, "tts_status != 'Not Started'", AT_LEAST, "% of projects transferred to support"),
-    Kpi("billable_utilization", MEAN, "double(NULL)", AT_LEAST, "% of hours billed; needs time sheets", NO_DATA),
-    Kpi("nps", MEAN, "double(NULL)", AT_LEAST, "net promoter score; needs customer feedback", NO_DATA),
+    Kpi("billable_utilization", MEAN, "utilization_pct", AT_LEAST, "mean % of a project's hours that are billable"),
+    Kpi("nps", MEAN, "nps", AT_LEAST, "mean net promoter score of a project"),
     Kpi(
         "extended_hypercare_cases",
         COUNT,
@@ -91,6 +93,8 @@ KPIS = (
     ),
 )
 
+PROJECT_LIMITS = tuple(kpi for kpi in KPIS if isinstance(kpi, Limit))
+
 # The KPIs on which regions are compared.
 _REGIONAL = {
     "high_risk_projects", "sow", "htd_lead_time", "htd_completion",

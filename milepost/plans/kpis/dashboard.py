@@ -2,44 +2,41 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.periods import RUN_DATE
-from milepost.plans.delivery.report import current_report
 from milepost.plans.kpis import acceptance
-from milepost.plans.kpis.catalogue import AT_LEAST, AT_MOST, KPIS, REGIONAL_KPIS, Kpi
-from milepost.plans.kpis.go_live import PHASE_INPUTS, go_live_week, hypercare, phase_incidents
-from milepost.plans.kpis.targets import Targets, read_with_targets
+from milepost.plans.kpis.catalogue import KPIS, REGIONAL_KPIS, Kpi, Limit
+from milepost.plans.kpis.feedback import promoter_scores
+from milepost.plans.kpis.go_live import go_live_week, hypercare, phase_incidents
+from milepost.plans.kpis.handover import review_outcomes
+from milepost.plans.kpis.inputs import KpiInputs
+from milepost.plans.kpis.targets import Targets
+from milepost.plans.kpis.utilization import corrected_entries, utilization
+from milepost.sources.warehouse import read_optional_source
 
 
-def score(projects: DataFrame, kpis: Sequence[Kpi], targets: Targets, by: Sequence[str] = ()) -> DataFrame:
+def score(projects: DataFrame, kpis: Sequence[Kpi | Limit], targets: Targets, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and KPI, all from one aggregation. ``basis`` counts the projects behind a value."""
-    scores = ", ".join(
-        f"""struct('{kpi.name}' AS kpi, count({kpi.measure}) AS basis,
-                   double({kpi.aggregate.format(kpi.measure)}) AS value, {targets.sql(kpi.name)} AS threshold,
-                   nullif('{kpi.direction or ""}', '') AS direction,
-                   '{kpi.support}' AS support, "{kpi.meaning}" AS meaning)"""
-        for kpi in kpis
-    )
-    rows = projects.groupBy(*by).agg(F.expr(f"array({scores}) AS scores")).select(*by, F.inline("scores"))
-    met = f"CASE direction WHEN '{AT_LEAST}' THEN value >= threshold WHEN '{AT_MOST}' THEN value <= threshold END"
-    return rows.selectExpr(
-        *by, "kpi", "basis", "value", "threshold", f"{met} AS met", "direction", "support", "meaning"
-    )
 
+    def row(kpi: Kpi | Limit) -> str:
+        value, met, beyond = kpi.figures(targets.sql(kpi.name))
+        return f"""struct('{kpi.name}' AS kpi, count({kpi.measure}) AS basis, double({value}) AS value,
+                          {targets.sql(kpi.name)} AS threshold, boolean({met}) AS met, bigint({beyond}) AS beyond_count,
+                          nullif('{kpi.direction or ""}', '') AS direction, "{kpi.meaning}" AS meaning)"""
 
-def project_measures(
-    report: DataFrame, phases: DataFrame, progress: DataFrame, rework: DataFrame, targets: Targets
-) -> DataFrame:
+    scores = F.expr(f"array({', '.join(map(row, kpis))}) AS scores")
+    return projects.groupBy(*by).agg(scores).select(*by, F.inline("scores"))
+
+
+def project_measures(report: DataFrame, targets: Targets, *measures: DataFrame) -> DataFrame:
     """Each reported project with everything that the KPI catalogue refers to."""
     overdue = F.expr("datediff(date(load_timestamp), project_gld_actual_date)") > targets["tts_lead_time"]
     extended = F.when(targets["tts_lead_time"].isNotNull(), F.expr("is_in_hypercare = 'Yes'") & overdue)
-    return _beside(report, phases, progress, rework).withColumns(
-        {"is_high_value": F.col("net_value") >= targets["high_value_projects_dasb"], "is_extended_hypercare": extended}
-    )
+    return _beside(report, *measures).withColumn("is_extended_hypercare", extended)
 
 
 def health_overview(report: DataFrame, phases: DataFrame, progress: DataFrame) -> DataFrame:
@@ -69,31 +66,51 @@ def _beside(report: DataFrame, *measures: DataFrame) -> DataFrame:
     return reduce(lambda rows, other: rows.join(other, "project_id", "left"), measures, report)
 
 
-def regional_kpi_scorecard(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def regional_kpi_scorecard(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Compare the regions on seven KPIs."""
-    readers = (partial(current_report, run_date=run_date), *PHASE_INPUTS)
-    targets, report, *inputs = read_with_targets(spark, source_dir, *readers)
-    projects = _beside(report, phase_incidents(*inputs, targets, run_date, go_live_week()))
-    return score(projects, REGIONAL_KPIS, targets, by=["project_region"]).drop("direction", "support", "meaning")
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    targets, report, *tables = inputs.together(
+        inputs.targets, inputs.report, inputs.go_lives, inputs.mapping, inputs.incidents
+    )
+    projects = _beside(report, phase_incidents(*tables, targets, run_date, go_live_week()))
+    return score(projects, REGIONAL_KPIS, targets, by=["project_region"]).drop("beyond_count", "direction", "meaning")
 
 
-def project_health_overview(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def project_health_overview(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Put each reported project's delivery, test and incident signals side by side."""
-    readers = (partial(current_report, run_date=run_date), acceptance.latest_results, *PHASE_INPUTS)
-    targets, report, results, projects, mapping, clean = read_with_targets(spark, source_dir, *readers)
-    phases = phase_incidents(projects, mapping, clean, targets, run_date, go_live_week(), hypercare(run_date))
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    targets, report, results, go_lives, mapping, clean = inputs.together(
+        inputs.targets, inputs.report, inputs.latest_results, inputs.go_lives, inputs.mapping, inputs.incidents
+    )
+    phases = phase_incidents(go_lives, mapping, clean, targets, run_date, go_live_week(), hypercare(run_date))
     return health_overview(report, phases, acceptance.progress(results, mapping, targets))
 
 
-def kpi_dashboard_all_measures(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
-    """Set the reported portfolio against all 22 thresholds.
+def kpi_dashboard_all_measures(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
+    """Set the reported portfolio against all 22 thresholds. Each row says what its value means.
 
-    Each row says what its value means and how well the sources support it. A KPI that they hold no
-    data for keeps its row and threshold, without a value.
+    Where time sheets, feedback or handover reviews are not kept, their KPIs keep a row, without a value.
     """
-    readers = (partial(current_report, run_date=run_date), acceptance.all_and_latest_results, *PHASE_INPUTS)
-    targets, report, (results, latest), projects, mapping, clean = read_with_targets(spark, source_dir, *readers)
-    phases = phase_incidents(projects, mapping, clean, targets, run_date, go_live_week(), hypercare(run_date))
-    progress = acceptance.progress(latest, mapping, targets)
-    rework = acceptance.delivery_rework(results, mapping, targets)
-    return score(project_measures(report, phases, progress, rework, targets), KPIS, targets)
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    targets, report, (results, versions), go_lives, mapping, clean = inputs.together(
+        inputs.targets, inputs.report, inputs.results_and_history, inputs.go_lives, inputs.mapping, inputs.incidents
+    )
+    entries, feedback, reviews = (
+        read_optional_source(spark, source_dir, name)
+        for name in ("time_entries", "customer_feedback", "handover_reviews")
+    )
+    measures = (
+        phase_incidents(go_lives, mapping, clean, targets, run_date, go_live_week(), hypercare(run_date)),
+        acceptance.progress(results, mapping, targets),
+        acceptance.delivery_rework(versions, mapping, targets),
+        utilization(corrected_entries(entries), "project_id"),
+        promoter_scores(feedback, mapping),
+        review_outcomes(reviews),
+    )
+    return score(project_measures(report, targets, *measures), KPIS, targets)

@@ -2,7 +2,6 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,16 +12,12 @@ from milepost.functions.naming import named
 from milepost.operators.joins import keyed_join
 from milepost.operators.spans import daily_levels, events_in_spans
 from milepost.periods import REPORTING_START, RUN_DATE, Period
-from milepost.plans.incidents.records import read_clean_records
-from milepost.plans.kpis.targets import Targets, read_with_targets
-from milepost.plans.sheets.dimensions import project_accounts, read_mapping
-from milepost.sources.warehouse import read_source
+from milepost.plans.kpis.inputs import KpiInputs
+from milepost.plans.kpis.targets import Targets
+from milepost.plans.sheets.dimensions import project_accounts
 
 GO_LIVE_DAYS = 7
 
-# How to read the first three arguments of `phase_incidents`.
-PHASE_INPUTS = (partial(read_source, name="projects"), read_mapping, read_clean_records)
-
 
 @dataclass(frozen=True)
 class Phase:
@@ -106,18 +101,27 @@ def hypercare_census(projects: DataFrame, targets: Targets, period: Period) -> D
     )
 
 
-def go_live_tickets(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def _of_all_projects(inputs: KpiInputs, phase: Phase) -> DataFrame:
+    tables = inputs.together(inputs.projects, inputs.mapping, inputs.incidents, inputs.targets)
+    return phase_incidents(*tables, inputs.run_date, phase)
+
+
+def go_live_tickets(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Judge each go-live by the urgent incidents of its first week."""
-    targets, *inputs = read_with_targets(spark, source_dir, *PHASE_INPUTS)
-    return phase_incidents(*inputs, targets, run_date, go_live_week()).selectExpr(
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    return _of_all_projects(inputs, go_live_week()).selectExpr(
         "project_id", "go_live_date", "go_live_p1 AS p1_count", "go_live_p2 AS p2_count", "go_live_calm AS successful"
     )
 
 
-def hypercare_incidents(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def hypercare_incidents(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Judge each hypercare, finished or not, by its urgent incidents."""
-    targets, *inputs = read_with_targets(spark, source_dir, *PHASE_INPUTS)
-    return phase_incidents(*inputs, targets, run_date, hypercare(run_date)).selectExpr(
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    return _of_all_projects(inputs, hypercare(run_date)).selectExpr(
         "project_id",
         "hypercare_days",
         "hypercare_incidents AS incident_count",
@@ -127,7 +131,9 @@ def hypercare_incidents(spark: SparkSession, source_dir: str, run_date: date = R
     )
 
 
-def hypercare_daily_census(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def hypercare_daily_census(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Backfill the hypercare load of every region for every day up to the run date."""
-    projects = read_source(spark, source_dir, "projects")
-    return hypercare_census(projects, Targets.read(spark, source_dir), Period(REPORTING_START, run_date))
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    return hypercare_census(inputs.projects(), inputs.targets(), Period(REPORTING_START, run_date))

@@ -1,13 +1,12 @@
 """The targets in force, as constants of a plan."""
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.concurrency import side_by_side
-from milepost.plans.sheets.dimensions import kpi_thresholds_current
+from milepost.plans.sheets.dimensions import threshold_rows, thresholds_in_force
+from milepost.sources.warehouse import read_source
 
 
 class Targets:
@@ -16,10 +15,14 @@ class Targets:
     def __init__(self, thresholds: Mapping[str, int | None]) -> None:
         self.thresholds = thresholds
 
+    @classmethod
+    def of(cls, thresholds: DataFrame) -> "Targets":
+        """Fetch those in force from the threshold table: one value for each of the sheet's 22 columns."""
+        return cls(dict(thresholds_in_force(thresholds).collect()))
+
     @classmethod
     def read(cls, spark: SparkSession, source_dir: str) -> "Targets":
-        """Fetch the thresholds: one value for each of the sheet's 22 columns."""
-        return cls(dict(kpi_thresholds_current(spark, source_dir).collect()))
+        return cls.of(threshold_rows(read_source(spark, source_dir, "sheet_rows")))
 
     def __getitem__(self, kpi: str) -> Column:
         return F.expr(self.sql(kpi))
@@ -27,8 +30,3 @@ class Targets:
     def sql(self, kpi: str) -> str:
         threshold = self.thresholds.get(kpi)
         return f"int({'NULL' if threshold is None else threshold})"
-
-
-def read_with_targets(spark: SparkSession, source_dir: str, *readers: Callable[[SparkSession, str], object]) -> list:
-    """The targets followed by what each reader gives, all read at the same time."""
-    return side_by_side(spark, *(partial(read, spark, source_dir) for read in (Targets.read, *readers)))

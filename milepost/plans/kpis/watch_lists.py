@@ -1,15 +1,14 @@
 """Reported projects that deserve a closer look."""
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.operators.running import RunningTotals
 from milepost.periods import RUN_DATE
-from milepost.plans.delivery.report import current_report
-from milepost.plans.kpis.targets import Targets, read_with_targets
+from milepost.plans.kpis.inputs import KpiInputs
+from milepost.plans.kpis.targets import Targets
 
 UAT_OUTSTANDING = "project_is_active AND uat_status = 'Not Started'"
 
@@ -40,13 +39,17 @@ def tight_acceptance(report: DataFrame, targets: Targets, run_date: date) -> Dat
     )
 
 
-def high_value_projects(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def high_value_projects(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Show on which projects each region's revenue depends."""
-    targets, report = read_with_targets(spark, source_dir, partial(current_report, run_date=run_date))
-    return rank_by_value(report, targets)
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    return rank_by_value(*inputs.together(inputs.report, inputs.targets))
 
 
-def uat_at_risk_projects(spark: SparkSession, source_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def uat_at_risk_projects(
+    spark: SparkSession, source_dir: str, run_date: date = RUN_DATE, published_dir: str | None = None
+) -> DataFrame:
     """Show where a failed acceptance test would leave no time for fixes."""
-    targets, report = read_with_targets(spark, source_dir, partial(current_report, run_date=run_date))
-    return tight_acceptance(report, targets, run_date)
+    inputs = KpiInputs(spark, source_dir, published_dir, run_date)
+    return tight_acceptance(*inputs.together(inputs.report, inputs.targets), run_date)

@@ -96,4 +96,28 @@ SOURCES = {
         "body": "string",
         "error": "string",
     },
+    "time_entries": {
+        "entry_id": "bigint",
+        "revision": "int",
+        "project_id": "string",
+        "employee_id": "bigint",
+        "work_date": "date",
+        "total_hours": "decimal(6,2)",
+        "billable_hours": "decimal(6,2)",
+        "submitted_at": "timestamp_ntz",
+    },
+    "customer_feedback": {
+        "feedback_id": "bigint",
+        "project_id": "string",
+        "account_id": "string",
+        "score": "int",
+        "answered_at": "timestamp_ntz",
+    },
+    "handover_reviews": {
+        "review_id": "bigint",
+        "project_id": "string",
+        "reviewed_at": "timestamp_ntz",
+        "outcome": "string",
+    },
 }
+SOURCES["project_snapshots"] = {**SOURCES["projects"], "snapshot_date": "date"}

@@ -35,6 +35,17 @@ def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return _conform(_open(spark, source_dir, name), name)
 
 
+def read_optional_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """Like :func:`read_source`, but a table that is not there reads as empty."""
+    if source_dir.startswith(CATALOG_PREFIX):
+        exists = spark.catalog.tableExists(_catalog_name(source_dir, name))
+    else:
+        exists = files.last_match(spark, source_path(source_dir, name)) is not None
+    if exists:
+        return read_source(spark, source_dir, name)
+    return spark.range(0).selectExpr(*(f"CAST(NULL AS {kind}) AS {column}" for column, kind in SOURCES[name].items()))
+
+
 def read_sources(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
     return side_by_side(spark, *(partial(read_source, spark, source_dir, name) for name in names))
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.plans.sheets.validation import THRESHOLDS
 from milepost.sources.schemas import SOURCES
 
 FETCH_DATE = date(2025, 7, 1)
@@ -23,6 +24,7 @@ _ARROW_TYPES = {
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
+    "decimal(6,2)": pa.decimal128(6, 2),
     "decimal(12,5)": pa.decimal128(12, 5),
     "decimal(28,2)": pa.decimal128(28, 2),
     "array<string>": pa.list_(pa.string()),
@@ -75,6 +77,40 @@ def mapping_sheet(*lines: list[str | None], upload_id: int = 1) -> list[tuple]:
     return sheet(upload_id, "Sheet1", ["project", "name", "account", "test project"], *lines)
 
 
+def threshold_sheet(upload_id: int = 20, **targets: int) -> list[tuple]:
+    """A sheet that sets the named thresholds and leaves the others empty."""
+    names = THRESHOLDS.number_columns
+    return sheet(upload_id, "Thresholds", list(names), [str(targets.get(name, "")) for name in names])
+
+
+def in_scope(project_id: str, **columns: object) -> dict:
+    """A project that belongs in the delivery report, given the lookups of :func:`portfolio`."""
+    references = {"opportunity_id": "o", "region_id": "r", "practice_id": "p", "solid_complexity_level": "Advanced"}
+    return {"project_id": project_id, **references, **columns}
+
+
+def portfolio(*projects: dict, **euros: int) -> dict[str, list]:
+    """The six sources of the delivery report, with one order for each project named in ``euros``."""
+    return {
+        "projects": list(projects),
+        "opportunities": [("o", "Order Booked")],
+        "org_regions": [("r", "Europe", "RG0002,RG0001")],
+        "practices": [("p", "RI")],
+        "exchange_rates": [],
+        "project_orders": [(name, name, f"{amount}*EUR", datetime(2025, 1, 1)) for name, amount in euros.items()],
+    }
+
+
+def fetched_tests(day: date, tests: Iterable[Mapping], project_id: int = 1) -> list[dict]:
+    """The three responses of a fetch in which a project has one run with these tests."""
+    call, run_id = {"fetch_date": day, "project_id": project_id}, 10 * project_id
+    return [
+        response("project", **call),
+        response("testruns", [{"id": run_id}], **call),
+        response("contents", list(tests), parent_id=run_id, **call),
+    ]
+
+
 def response(endpoint: str, result: object = None, **columns: object) -> dict:
     """A landed response that succeeded at the first attempt, unless ``columns`` say otherwise."""
     return {

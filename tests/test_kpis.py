@@ -86,33 +86,61 @@ def test_a_kpi_without_a_basis_or_a_threshold_is_neither_met_nor_missed(spark):
 
 def test_the_dashboard_agrees_with_the_reports_behind_it(spark, data_dir):
     tables = duckdb_over(data_dir("sf0.01"))
-    for name in ("delivery_report_refresh", "go_live_tickets", "hypercare_incidents", "uat_test_progress"):
+    for name in (
+        *("delivery_report_refresh", "go_live_tickets", "uat_test_progress", "uat_test_rework", "project_limit_checks"),
+        *("handover_review_outcomes", "project_promoter_scores", "billable_utilization_monthly"),
+        "mapping_dimension_load",
+    ):
         tables.sql(f"CREATE TABLE {name} AS {sql_definition(name)}")
     targets = dict(tables.sql(sql_definition("kpi_thresholds_current")).fetchall())
     [expected] = tables.sql(
-        f"""SELECT 100 * avg((project_status = 'Red')::INT) AS high_risk_projects, avg(htd_lead_time) AS htd_lead_time,
-                   count(*) FILTER (net_value >= {targets["high_value_projects_dasb"]}) AS high_value_projects_dasb,
-                   avg(pass_pct) AS uat_pass_rate, avg(completion_pct) AS uat_completion,
-                   avg(g.p1_count) AS gld_ticket_threshold_p1, avg(h.p2_count) AS hypercare_incident_p2,
+        f"""SELECT 100 * avg((project_status = 'Red')::INT) AS high_risk_projects,
+                   100 * avg((sow_status = 'On Target')::INT) AS sow,
+                   avg(htd_lead_time) AS htd_lead_time, avg(tts_lead_time) AS tts_lead_time,
+                   100 * count(project_htd_actual_date) / count(*) AS htd_completion,
+                   100 * count(project_tts_actual_date) / count(*) AS tts_completion,
+                   100 * avg(sign(sent_back_count)) AS htd_rework,
+                   100 * avg((last_outcome = 'ready')::INT) AS htd_readiness,
+                   100 * avg((last_outcome = 'not ready')::INT) AS htd_not_ready,
+                   avg(pass_pct) AS uat_pass_rate, avg(completion_pct) AS uat_completion, avg(reworked) AS uat_rework,
                    100 * avg(successful::INT) AS go_live_success_ratio,
+                   avg(billed) AS billable_utilization, avg(nps) AS nps,
                    count(*) FILTER (is_in_hypercare = 'Yes'
                        AND DATE '2025-07-01' - project_gld_actual_date > {targets["tts_lead_time"]}
                    ) AS extended_hypercare_cases
             FROM delivery_report_refresh
-            LEFT JOIN go_live_tickets g USING (project_id)
-            LEFT JOIN hypercare_incidents h USING (project_id)
-            LEFT JOIN uat_test_progress USING (project_id)"""
+            LEFT JOIN go_live_tickets USING (project_id)
+            LEFT JOIN uat_test_progress USING (project_id)
+            LEFT JOIN handover_review_outcomes USING (project_id)
+            LEFT JOIN project_promoter_scores USING (project_id)
+            LEFT JOIN (SELECT project_id, 100 * sum(billable_hours) / nullif(sum(total_hours), 0) AS billed
+                       FROM billable_utilization_monthly GROUP BY ALL) USING (project_id)
+            LEFT JOIN (SELECT psa_project_id AS project_id,
+                              100 * sum(reworked_count) / nullif(sum(executed_count), 0) AS reworked
+                       FROM (SELECT DISTINCT psa_project_id, test_project_id FROM mapping_dimension_load)
+                       JOIN uat_test_rework tested ON tested.project_id = test_project_id
+                       GROUP BY psa_project_id) USING (project_id)"""
     ).to_arrow_table().to_pylist()
+    limits = tables.sql("SELECT kpi, 100 * avg(beyond::INT), count_if(beyond) FROM project_limit_checks GROUP BY kpi")
+    shares, beyond = ({row[0]: row[column] for row in limits.fetchall()} for column in (1, 2))
 
     rows = kpi_dashboard_all_measures(spark, data_dir("sf0.01")).collect()
     assert sorted(row.kpi for row in rows) == sorted(THRESHOLDS.number_columns)
     assert {row.kpi: row.threshold for row in rows} == targets
-    assert {row.kpi: row.value for row in rows if row.kpi in expected} == pytest.approx(expected)
-    for row in rows:
-        assert (row.value is None) == (row.support == "no_data")
-        if None in (row.value, row.threshold, row.direction):
-            assert row.met is None
-        else:
-            assert row.met == (
-                row.value >= row.threshold if row.direction == "at_least" else row.value <= row.threshold
-            )
+    assert {row.kpi: row.value for row in rows} == pytest.approx(expected | shares)
+    assert {row.kpi: row.beyond_count for row in rows if row.beyond_count is not None} == beyond
+    assert all(row.met is None for row in rows if row.threshold is None)
+    for row in (row for row in rows if row.threshold is not None):
+        verdicts = {
+            "at_least": row.value >= row.threshold,
+            "at_most": row.value <= row.threshold,
+            "none_beyond": row.beyond_count == 0,
+        }
+        assert row.met == verdicts.get(row.direction)
+
+
+def test_one_breach_misses_a_limit_that_the_mean_would_keep(spark):
+    projects = frame(spark, {"hypercare_p1": "int"}, [(0,), (0,), (0,), (3,), (None,)])
+    limit = [kpi for kpi in KPIS if kpi.name == "hypercare_incident_p1"]
+    [row] = score(projects, limit, Targets({"hypercare_incident_p1": 1})).collect()
+    assert (row.basis, row.beyond_count, row.value, row.met) == (4, 1, 25, False)
