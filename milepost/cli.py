@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.errors import MilepostError
-from milepost.jobs import JOBS
+from milepost.jobs import JOBS, SELF_PUBLISHING
 from milepost.session import build_session
 from milepost.sources.tables import output_table
 
@@ -19,6 +19,9 @@ _OPTIONS = {
     "day": date.fromisoformat,
     "cutoff": date.fromisoformat,
     "batch_bytes": int,
+    "days": int,
+    "namespace": str,
+    "published_dir": str,
 }
 
 
@@ -34,20 +37,21 @@ def build_parser() -> argparse.ArgumentParser:
         for option, kind in _OPTIONS.items():
             if option in inspect.signature(job).parameters:
                 flag = "--" + option.replace("_", "-")
-                command.add_argument(flag, type=kind, required=kind is not int, default=argparse.SUPPRESS)
+                command.add_argument(flag, type=kind, required=kind not in (int, str), default=argparse.SUPPRESS)
     return parser
 
 
 def run(
     spark: SparkSession, job: Callable[..., DataFrame], source_dir: str, output_dir: str | None, **options: object
 ) -> None:
-    """A job with tables of its own publishes those. A report is published under its name."""
+    """Show a job's result or, with an output folder, publish it: in the job's own table, or else under its name."""
+    if output_dir and "output_dir" in inspect.signature(job).parameters:
+        options["output_dir"] = output_dir
+    result = job(spark, source_dir, **options)
     if output_dir is None:
-        job(spark, source_dir, **options).show()
-    elif "output_dir" in inspect.signature(job).parameters:
-        job(spark, source_dir, output_dir=output_dir, **options)
-    else:
-        output_table(spark, output_dir, job.__name__).replace(job(spark, source_dir, **options))
+        result.show()
+    elif job not in SELF_PUBLISHING:
+        output_table(spark, output_dir, job.__name__).replace(result)
 
 
 def main(argv: Sequence[str] | None = None) -> int:

@@ -1,11 +1,11 @@
 """The jobs that the command line offers."""
 
-from milepost.plans import daily
-from milepost.plans.delivery import portfolio, programmes, report, value
+from milepost.plans import catalog, daily
+from milepost.plans.delivery import changes, portfolio, programmes, report, value
 from milepost.plans.forecasts import go_live_delay, incident_volume, resolution_time
 from milepost.plans.incidents import accounts, history, history_checks, history_views, problems, service_levels, themes
 from milepost.plans.incidents import records as incident_records
-from milepost.plans.kpis import acceptance, dashboard, go_live, watch_lists
+from milepost.plans.kpis import acceptance, dashboard, feedback, go_live, handover, limits, utilization, watch_lists
 from milepost.plans.sheets import account_export, dimensions, mapping_checks, validation
 from milepost.plans.testing import api, availability, cases, fetches, results
 from milepost.plans.testing import records as api_records
@@ -17,7 +17,11 @@ from milepost.streaming import orders as order_streams
 _ALL = (
     # Everything at once
     daily.daily_refresh_run,
+    catalog.catalog_refresh,
+    catalog.catalog_table_publish,
     # Delivery
+    changes.delivery_report_changes,
+    changes.portfolio_value_bridge,
     portfolio.portfolio_value_rollup,
     portfolio.region_chain_rollup,
     portfolio.milestone_monthly_trend,
@@ -94,9 +98,13 @@ _ALL = (
     dashboard.regional_kpi_scorecard,
     dashboard.project_health_overview,
     dashboard.kpi_dashboard_all_measures,
+    feedback.project_promoter_scores,
     go_live.go_live_tickets,
     go_live.hypercare_incidents,
     go_live.hypercare_daily_census,
+    handover.handover_review_outcomes,
+    limits.project_limit_checks,
+    utilization.billable_utilization_monthly,
     watch_lists.uat_at_risk_projects,
     watch_lists.high_value_projects,
     # Forecasts
@@ -115,3 +123,21 @@ _ALL = (
 )
 
 JOBS = {job.__name__: job for job in _ALL}
+
+# The jobs whose result is read back from a table that they have published themselves.
+SELF_PUBLISHING = {
+    account_export.account_pair_export,
+    dimensions.mapping_dimension_load,
+    dimensions.threshold_dimension_load,
+    history.incident_history_upsert,
+    history.incident_history_strict_upsert,
+    history.incident_history_compaction,
+    history.incident_hash_cdc_append,
+    history.incident_full_hash_append,
+    incident_records.incident_snapshot_refresh,
+    problems.problem_snapshot_refresh,
+    report.delivery_report_refresh,
+    results.result_fact_refresh,
+    results.result_history_upsert,
+    *(job for name, job in JOBS.items() if name.startswith("stream_")),
+}

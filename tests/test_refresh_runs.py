@@ -7,10 +7,12 @@ import pytest
 from milepost.cli import main
 from milepost.definitions import sql_definition
 from milepost.errors import SourceError
+from milepost.jobs import JOBS
+from milepost.plans.catalog import CATALOG_NAMES, catalog_table_publish
 from milepost.plans.daily import daily_refresh_run
 from milepost.plans.delivery.report import REPORT_HISTORY_TABLE, PublishedReport, ReportSources, Scope
 from milepost.sources import files
-from milepost.sources.tables import output_table
+from milepost.sources.tables import output_table, published_tables
 from tests.builders import bag, land
 from tests.compare import assert_matches_sql
 
@@ -83,3 +85,46 @@ def test_the_command_line_publishes_jobs_and_reports(spark, tmp_path):
     assert main(["project_labels", *folders]) == 1
     with pytest.raises(SystemExit):
         main(["problem_aging", *folders])
+
+
+def test_the_command_line_publishes_the_result_of_a_job_that_writes_only_a_side_table(spark, tmp_path):
+    source_dir, output_dir = land(tmp_path, incidents=[("i1",), (None,)]), str(tmp_path / "out")
+    assert main(["incident_clean_records", "--source", source_dir, "--output", output_dir]) == 0
+    counts = {name: table.read().count() for name, table in published_tables(spark, output_dir).items()}
+    assert counts == {"incident_clean_records": 1, "incident_quarantine": 1}
+
+
+def test_catalog_names_hold_each_days_rows_and_the_kpis_need_no_sources(spark, data_dir, tmp_path):
+    source_dir, output_dir, second = data_dir("sf0.001"), str(tmp_path / "out"), date(2025, 7, 2)
+    rows = catalog_table_publish(spark, source_dir, output_dir, namespace="dashboard").collect()
+    first_day, second_day = (
+        {row.table_name: (row.row_count, row.loaded_rows) for row in rows if (row.run_date == second) == later}
+        for later in (False, True)
+    )
+    reported = first_day["delivery_report"][0]
+    assert first_day.keys() == CATALOG_NAMES.keys()
+    assert first_day["mapping_dimension"][1] is None
+    assert second_day == first_day | {
+        "delivery_history": (2 * reported, reported),
+        "incident_history": (first_day["incident_history"][0], 0),
+        "test_result_history": (first_day["test_result_history"][0], 0),
+    }
+    definitions = {
+        "problem_snapshot": "problem_snapshot_refresh",
+        "incident_history": "incident_history_upsert",
+        "test_result_fact": "result_fact_refresh",
+        "test_result_history": "result_history_upsert",
+        "mapping_dimension": "mapping_dimension_load",
+        "threshold_dimension": "threshold_dimension_load",
+    }
+    for name, definition in definitions.items():
+        by_name = spark.newSession().table(f"dashboard.{name}")
+        assert_matches_sql(by_name, sql_definition(definition), source_dir)
+        assert all(row.column_names == by_name.columns for row in rows if row.table_name == name)
+
+    for name in ("high_value_projects", "uat_test_rework"):
+        assert_matches_sql(JOBS[name](spark, "nowhere", published_dir=output_dir), sql_definition(name), source_dir)
+    overview = JOBS["project_health_overview"]
+    assert bag(overview(spark, "nowhere", second, output_dir)) == bag(overview(spark, source_dir, second))
+    scores = JOBS["kpi_dashboard_all_measures"](spark, "nowhere", second, output_dir).collect()
+    assert {row.basis for row in scores if row.kpi in ("nps", "sow")} == {0, reported}
