@@ -3,9 +3,11 @@ from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from milepost.jobs import JOBS
 from milepost.session import build_session
+from tests.builders import land
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -27,6 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> Callable[[str], str]:
     """The folder of the generated tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
@@ -52,3 +56,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
 def like_a_cluster(configure: Callable[[dict], None]) -> None:
     """Keep small data spread over several partitions and joined by shuffle, as large data would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture
+def run_job(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a job by its name on the given rows of its sources."""
+    return lambda name, **sources: JOBS[name](spark, land(tmp_path, **sources))
