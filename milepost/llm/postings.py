@@ -5,8 +5,8 @@ shuffle several times the size of the text. So each task sorts its postings into
 compressed parcel per bucket, at about five bytes a posting; only those that prove shared become rows.
 
 A key with many postings in one place is a *crowd*. A single posting stands in for it in its bucket, with the
-crowd's weight. The others are parked in arbitrary buckets and get the answer through a join that adaptive
-execution can split, so no task has to hold all postings of a key.
+crowd's weight. The others are parked in arbitrary buckets and get the answer, a list at a time, through a join
+that adaptive execution can split. No task thus has to hold all postings of a key.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -19,8 +19,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from milepost.llm.arrays import mix, owners_of, run_offsets
+from milepost.llm.arrays import mix, run_offsets
 from milepost.operators.joins import keyed_join, union_all
 from milepost.sources.workspace import stage
 
@@ -47,12 +48,14 @@ def shared_postings(
     exchange = _Exchange(tuple(fields), buckets, short_keys)
     parcels = rows.mapInArrow(partial(exchange.send, post), "bucket int, parcel binary")
     answer = ["holders", "first_doc_id", f"first_{fields[0]}"]
-    schema = f"crowd long, doc_id long, {' int, '.join(fields)} int, {' long, '.join(answer)} int"
+    posting = ", ".join(["doc_id long", *(f"{name} int" for name in fields)])
+    schema = f"crowd long, postings array<struct<{posting}>>, holders long, first_doc_id long, {answer[-1]} int"
     found = stage(parcels.repartitionById(buckets, "bucket").mapInArrow(exchange.receive, schema))
 
     answered = found.where("holders > 0")
-    crowds = answered.where("crowd IS NOT NULL").select("crowd", *answer).distinct()
-    return union_all(answered, keyed_join(found.where("holders = 0").drop(*answer), crowds, "crowd")).drop("crowd")
+    crowds = answered.where("crowd IS NOT NULL").select("crowd", *answer)
+    keys = union_all(answered, keyed_join(found.where("holders = 0").drop(*answer), crowds, "crowd"))
+    return keys.select(F.inline("postings"), *answer)
 
 
 @dataclass(frozen=True)
@@ -96,41 +99,41 @@ class _Exchange:
             if count > limit:
                 postings = np.concatenate(held)
                 self._park_crowds(postings)
-                yield self._parked_rows(postings)
+                yield self._key_rows(postings[postings["weight"] == _PARKED])
                 held = [postings[postings["weight"] != _PARKED]]
                 count = len(held[0])
                 limit = max(limit, 2 * count)
         postings = np.concatenate(held)
         held.clear()
-        yield self._parked_rows(postings)
-
-        shared = (postings["weight"] != _PARKED) & (_occurs(postings["key"], 2) | (postings["weight"] > 1))
-        postings = postings[shared]
-        holders, first = self._tally(postings)
-        yield self._rows(postings, holders, postings.take(first))
+        is_parked = postings["weight"] == _PARKED
+        yield self._key_rows(postings[is_parked])
+        yield self._key_rows(postings[~is_parked & (_occurs(postings["key"], 2) | (postings["weight"] > 1))])
 
     def _park_crowds(self, postings: np.ndarray) -> None:
         places = np.flatnonzero(_occurs(postings["key"], _CROWD) & (postings["weight"] != _PARKED))
-        holders, first = self._tally(postings.take(places))
-        postings["weight"][places] = np.where(first == np.arange(len(places)), holders, _PARKED)
-
-    def _tally(self, postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For each posting, the total weight of its key and the place of the key's first posting."""
-        order = np.lexsort((postings[self.fields[0]], postings["doc_id"], postings["key"]))
-        offsets = run_offsets(postings["key"][order])
-        keys = np.empty(len(postings), np.int64)
-        keys[order] = owners_of(offsets)
-        return np.add.reduceat(postings["weight"][order], offsets[:-1])[keys], order[offsets[:-1]][keys]
-
-    def _parked_rows(self, postings: np.ndarray) -> pa.RecordBatch:
-        parked = postings[postings["weight"] == _PARKED]
-        return self._rows(parked, np.zeros(len(parked), np.int64), np.zeros_like(parked))
-
-    def _rows(self, postings: np.ndarray, holders: np.ndarray, first: np.ndarray) -> pa.RecordBatch:
-        columns = {name: postings[name] for name in ("doc_id", *self.fields)}
-        firsts = {f"first_{name}": first[name] for name in ("doc_id", self.fields[0])}
-        crowd = pa.array(postings["key"].astype(np.int64), mask=postings["weight"] == 1)
-        return pa.record_batch({"crowd": crowd, **columns, "holders": holders, **firsts})
+        places = places[self._key_order(postings.take(places))]
+        firsts = run_offsets(postings["key"][places])[:-1]
+        weights = np.add.reduceat(postings["weight"][places], firsts)
+        postings["weight"][places] = _PARKED
+        postings["weight"][places[firsts]] = weights
+
+    def _key_order(self, postings: np.ndarray) -> np.ndarray:
+        return np.lexsort((postings[self.fields[0]], postings["doc_id"], postings["key"]))
+
+    def _key_rows(self, postings: np.ndarray) -> pa.RecordBatch:
+        """One row per key, with its postings, their weight and the first of them."""
+        postings = postings.take(self._key_order(postings))
+        offsets, names = run_offsets(postings["key"]), ["doc_id", *self.fields]
+        first, holders = postings.take(offsets[:-1]), np.add.reduceat(postings["weight"], offsets[:-1])
+        structs = pa.StructArray.from_arrays([postings[name] for name in names], names)
+        return pa.record_batch(
+            {
+                "crowd": pa.array(first["key"].astype(np.int64), mask=holders == np.diff(offsets)),
+                "postings": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs),
+                "holders": holders,
+                **{f"first_{name}": first[name] for name in names[:2]},
+            }
+        )
 
 
 def _occurs(keys: np.ndarray, times: int) -> np.ndarray:
