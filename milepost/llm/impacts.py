@@ -23,7 +23,8 @@ from milepost.llm.vectors import Tiles, Vectors, best_matches, pair_products, ra
 from milepost.sources.workspace import stage_measured
 
 _IMPACT_BITS = 6
-_QUERIES_AT_ONCE = 128
+_QUERIES_AT_ONCE = 250
+_TRIAL_QUERIES = 8
 # Scoring this many times k rows per query exactly is taken to be cheaper than reading on.
 _RESCORED_PER_PLACE = 8
 # Below this squared length, no score or bound leaves 64 bits.
@@ -61,6 +62,7 @@ class ImpactIndex:
 
     def __init__(self, shard: Vectors) -> None:
         self.shard, self.postings_read = shard, 0
+        self._longest = np.linalg.norm(shard.matrix, axis=1).max()
         shift = max(int(np.abs(shard.matrix).max()).bit_length() - _IMPACT_BITS, 0)
         levels = (np.sign(shard.matrix) * (np.abs(shard.matrix) >> shift)).astype(np.int8)
         dimensions, rows = np.nonzero(levels.T)
@@ -81,34 +83,42 @@ class ImpactIndex:
             self._tiers.append((tier, np.linalg.norm(unread, axis=1)))
 
     def search(self, queries: Vectors, k: int) -> pa.RecordBatch:
-        weights = np.ascontiguousarray(queries.matrix.T)
-        # Slightly too long, so that rounding cannot make a bound too tight.
-        lengths = np.linalg.norm(queries.matrix, axis=1) * (1 + 1e-9)
-        totals = np.zeros((len(self.shard.ids), len(queries.ids)), np.int64)
-        possible = is_other = queries.ids[:, None] != self.shard.ids
-        for tier, unread in self._tiers:
+        # No partial score exceeds the product of the lengths, so narrow accumulators mostly do.
+        reach = max(np.linalg.norm(queries.matrix, axis=1).max(), 1) * max(self._longest, 1)
+        weights = np.ascontiguousarray(queries.matrix.T, np.min_scalar_type(-2 * int(reach)))
+        totals = np.zeros((len(self.shard.ids), len(queries.ids)), weights.dtype)
+        possible, few = queries.ids[:, None] != self.shard.ids, slice(0, _TRIAL_QUERIES)
+        for tier, unread in self._tiers if len(self.shard.ids) > k else ():
             for impact, dimension, members in tier:
                 totals[members] += impact * weights[dimension]
                 self.postings_read += len(members)
-            if len(self.shard.ids) > k:
-                so_far = np.ascontiguousarray(totals.T)
-                ceilings = so_far + np.outer(lengths, unread).astype(np.int64)
-                possible = is_other & (ceilings >= self._floors(queries, np.where(is_other, so_far, _LOWEST), k))
-                if possible.sum() <= _RESCORED_PER_PLACE * k * len(queries.ids):
+            # A proof costs as much as many postings, so it is first tried on a few of the queries.
+            if tier is self._tiers[-1][0] or _are_few(self._possible(queries.pick(few), totals[:, few], unread, k), k):
+                possible = self._possible(queries, totals, unread, k)
+                if _are_few(possible, k):
                     break
         asking, rows = np.nonzero(possible)
         return best_matches(queries.ids[asking], self.shard.ids[rows], self._exact(queries, asking, rows), k)
 
-    def _floors(self, queries: Vectors, so_far: np.ndarray, k: int) -> np.ndarray:
-        """A score that ``k`` rows are known to reach, for each query: the least exact score of its leaders."""
+    def _possible(self, queries: Vectors, totals: np.ndarray, unread: np.ndarray, k: int) -> np.ndarray:
+        """Per query, the rows that can still reach the least exact score of its ``k`` leaders."""
+        is_other = queries.ids[:, None] != self.shard.ids
+        so_far = np.ascontiguousarray(totals.T).astype(np.int64)
+        so_far[~is_other] = _LOWEST
         leaders = np.argpartition(so_far, -k)[:, -k:].ravel()
-        scores = self._exact(queries, np.arange(len(queries.ids)).repeat(k), leaders)
-        return scores.reshape(-1, k).min(axis=1, keepdims=True)
+        floors = self._exact(queries, np.arange(len(queries.ids)).repeat(k), leaders).reshape(-1, k).min(axis=1)
+        # Slightly too long, so that rounding cannot make a bound too tight.
+        so_far += np.outer(np.linalg.norm(queries.matrix, axis=1) * (1 + 1e-9), unread).astype(np.int64)
+        return is_other & (so_far >= floors[:, None])
 
     def _exact(self, queries: Vectors, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return pair_products(queries.matrix, asking, self.shard.matrix, rows)
 
 
+def _are_few(possible: np.ndarray, k: int) -> bool:
+    return np.count_nonzero(possible) <= _RESCORED_PER_PLACE * k * len(possible)
+
+
 def _search_tile(k: int, queries: Vectors, shard: Vectors) -> Iterator[pa.RecordBatch]:
     index = ImpactIndex(shard)
     return (index.search(some, k) for some in queries.blocks(_QUERIES_AT_ONCE))

@@ -96,9 +96,11 @@ class Tiles:
             F.pmod(F.xxhash64("vec_id"), by_side("blocks", "shards")).alias("own"),
             F.explode(F.sequence(F.lit(0), by_side("shards", "blocks") - 1)).alias("other"),
         )
-        tile = F.xxhash64("bucket", by_side("own", "other"), by_side("other", "own"))
-        tiled = repeated.select(tile.alias("tile"), "asks", "vec_id", "embedding")
-        dealt = tiled.repartition(shuffle_tasks(rows.sparkSession), "tile").sortWithinPartitions("tile")
+        # The tiles of a bucket have consecutive numbers, so that they go to different tasks.
+        within = by_side("own", "other") * F.col("shards") + by_side("other", "own")
+        tiled = repeated.select((F.shiftright(F.xxhash64("bucket"), 1) + within).alias("tile"), "asks", "vec_id", "embedding")
+        tasks = shuffle_tasks(rows.sparkSession)
+        dealt = tiled.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int")).sortWithinPartitions("tile")
         score = "long" if self.kind is np.int64 else "double"
         return dealt.mapInArrow(self._search_partition, f"query_id long, vec_id long, score {score}")
 
