@@ -11,8 +11,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# Text is worked on in slices of about this size, which keeps a task's arrays near 100 MB.
-SLICE_BYTES = 3 << 20
+# Text is worked on in slices of about this size, which keeps a task's arrays to some tens of megabytes.
+SLICE_BYTES = 1 << 20
 
 
 def mix(values: np.ndarray) -> np.ndarray:

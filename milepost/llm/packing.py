@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches, small_batches
-from milepost.llm.tokens import Vocabulary
+from milepost.llm.tokens import Encoder, Vocabulary
 
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
@@ -139,9 +139,9 @@ def _pack_partition(
     vocabulary: Vocabulary, capacity: int, max_slack: int, pool_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def sequences() -> Iterator[list[Piece]]:
-        pool = Pool(capacity, max_slack)
+        encoder, pool = Encoder(vocabulary), Pool(capacity, max_slack)
         for batch in small_batches(batches):
-            ids, offsets = vocabulary.encode(batch["text"])
+            ids, offsets = encoder.encode(batch["text"])
             for doc_id, (first, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):
                 for start in range(first, end, capacity):
                     pool.add(Piece(doc_id, end - first, start - first, ids[start : min(start + capacity, end)].copy()))

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches
 from milepost.llm.pii_spans import CUES, HARMLESS_CUES, KINDS, Span, iban_remainder, passes_luhn
+from milepost.sources.workspace import stage
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
 
@@ -62,7 +63,7 @@ def planted_examples(documents: DataFrame, examples: int = 2000, max_documents:
     )
     seeds = documents.sparkSession.range(examples).groupBy((F.col("id") % slots).alias("slot"))
     tasks = seeds.agg(F.collect_list("id").alias("seeds")).join(prose, "slot", "left")
-    return tasks.mapInArrow(_plant_batches, from_arrow_schema(_EXAMPLES))
+    return stage(tasks.mapInArrow(_plant_batches, from_arrow_schema(_EXAMPLES)))
 
 
 def plant(words: list[str], random: Random) -> tuple[str, list[Span]]:

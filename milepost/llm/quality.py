@@ -27,6 +27,9 @@ from milepost.sources.workspace import stage, temporary_stages
 _INTERCEPT, _DOUBLED_WORD = 0, 1
 _ENDING_BYTES = 2
 _NO_LIMIT = 2**31 - 1
+# The states of the lanes are averaged on the executors, in so many blocks.
+_STATE_BLOCKS = 64
+_STATE_SCHEMA = "block long, state binary"
 
 
 @dataclass(frozen=True)
@@ -129,9 +132,14 @@ def _sparse_examples(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 
 
 def _train_epoch(lanes: GroupedData, training: Training, state: np.ndarray) -> np.ndarray:
-    ends = lanes.applyInArrow(lambda lane: _train_lane(lane, training, state), "state binary").toArrow()["state"]
-    states = [np.frombuffer(end, np.float32).reshape(state.shape) for end in sorted(ends.to_pylist())]
-    return np.mean(states, axis=0) if states else state
+    ends = lanes.applyInArrow(lambda lane: _train_lane(lane, training, state), _STATE_SCHEMA)
+    blocks = ends.groupBy("block").applyInArrow(_mean_block, _STATE_SCHEMA).toArrow().sort_by("block")
+    return np.frombuffer(b"".join(blocks["state"].to_pylist()), np.float32).reshape(state.shape) if len(blocks) else state
+
+
+def _mean_block(ends: pa.Table) -> pa.Table:
+    states = [np.frombuffer(end, np.float32) for end in sorted(ends["state"].to_pylist())]
+    return pa.table({"block": ends["block"][:1], "state": [np.mean(states, axis=0).tobytes()]})
 
 
 def _train_lane(lane: pa.Table, training: Training, state: np.ndarray) -> pa.Table:
@@ -147,7 +155,8 @@ def _train_lane(lane: pa.Table, training: Training, state: np.ndarray) -> pa.Tab
         gradient = (sigmoid(weights @ values) - labels[row]) * values
         squares[slots] = after = before + gradient**2
         sums[slots] += gradient - (np.sqrt(after) - np.sqrt(before)) / training.alpha * weights
-    return pa.table({"state": [np.array([sums, squares], np.float32).tobytes()]})
+    blocks = np.array_split(np.concatenate([sums, squares], dtype=np.float32), _STATE_BLOCKS)
+    return pa.table({"block": range(len(blocks)), "state": [block.tobytes() for block in blocks]})
 
 
 def _weights(training: Training, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:

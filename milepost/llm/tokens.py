@@ -1,7 +1,6 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -15,8 +14,8 @@ from milepost.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker forgets the words that it has tokenized when they reach this number, about 40 MB.
-_REMEMBERED_WORDS = 1_000_000
+# An encoder forgets the words that it has tokenized when they reach this number, about 20 MB.
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_TEXT = 128
 _SEPARATOR = " \x01 "
 
@@ -38,26 +37,28 @@ class Vocabulary:
         """The file is read here and sent along, so executors need no copy of it."""
         return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the texts, each followed by ``end_id``, and their offsets. Null counts as empty."""
-        encoder = _encoder(self.definition)
-        ids, offsets = encoder.by_word(texts) if self.by_word else encoder.whole(texts.fill_null("").to_pylist())
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
+class Encoder:
+    """A vocabulary's tokenizer, and the words that it has met, for the length of a task."""
 
-class _Encoder:
-    def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
 
-    def whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the texts, each followed by the end id, and their offsets. Null counts as empty."""
+        ids, offsets = self._by_word(texts) if self._vocabulary.by_word else self._whole(texts.fill_null("").to_pylist())
+        return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
+
+    def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One text per call keeps the tokenizer on this task's core.
         lists = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return np.fromiter(chain.from_iterable(lists), ID_TYPE), offsets_of(list(map(len, lists)))
 
-    def by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         known = self._learn(words.vocabulary)
         starts = self._offsets[known]
@@ -84,18 +85,12 @@ class _Encoder:
     def _each_of(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """A text costs the tokenizer more than a word does, so words share texts, with a rare token after each."""
         firsts = range(0, len(words), _WORDS_PER_TEXT)
-        ids, _ = self.whole([_SEPARATOR.join([*words[first : first + _WORDS_PER_TEXT], ""]) for first in firsts])
-        separator, _ = self.whole([_SEPARATOR])
+        ids, _ = self._whole([_SEPARATOR.join([*words[first : first + _WORDS_PER_TEXT], ""]) for first in firsts])
+        separator, _ = self._whole([_SEPARATOR])
         ends = np.flatnonzero(np.isin(ids, separator))
         if len(separator) != 1 or len(ends) != len(words):
-            return self.whole(words)
+            return self._whole(words)
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
     def _forget(self) -> None:
         self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, ID_TYPE), offsets_of([])
-
-
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> _Encoder:
-    """Kept from task to task in a worker."""
-    return _Encoder(definition)

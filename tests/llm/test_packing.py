@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from milepost.llm import tokens
 from milepost.llm.jobs import packed_sequences, word_vocabulary
 from milepost.llm.packing import Piece, Pool, best_fill, pack_documents
-from milepost.llm.tokens import Vocabulary
+from milepost.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import documents, plan_of, prose
 
 # Made up to trip a tokenizer.
@@ -29,8 +29,8 @@ def ids_of():
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
-def encoded(vocabulary, texts):
-    ids, offsets = vocabulary.encode(pa.array(texts, pa.string()))
+def encoded(encoder, texts):
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
     return [ids[start:end].tolist() for start, end in pairwise(offsets)]
 
 
@@ -71,14 +71,14 @@ def test_pieces_are_cut_only_when_whole_ones_leave_too_much(lengths, max_slack,
 
 def test_tokenizing_by_word_gives_the_ids_of_whole_texts(ids_of, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 500)
-    draw = Random(5)
+    draw, encoder = Random(5), Encoder(word_vocabulary())
     for texts in [*([text] for text in AWKWARD), *([" ".join(prose(draw, 300)), *AWKWARD] for _ in range(5))]:
-        assert encoded(word_vocabulary(), texts) == [ids_of(text) for text in texts]
+        assert encoded(encoder, texts) == [ids_of(text) for text in texts]
 
 
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     vocabulary = Vocabulary.from_file(Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), end_id=50256)
-    [ids] = encoded(vocabulary, ["two  spaces\n"])
+    [ids] = encoded(Encoder(vocabulary), ["two  spaces\n"])
     assert Tokenizer.from_str(vocabulary.definition).decode(ids[:-1]) == "two  spaces\n"
 
 
