@@ -5,7 +5,6 @@ compressed blocks. The upper level is a sparse directory with the first and last
 searches the directory by bisection, reads just the blocks that it names by range, and bisects their lines.
 """
 
-import json
 import re
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
@@ -25,6 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches
 from milepost.llm.members import MemberFile, MemberReader
+from milepost.llm.tasks import for_python_tasks
 from milepost.llm.warc import CAPTURES
 from milepost.sources import files
 from milepost.sources.workspace import stage_measured
@@ -60,17 +60,17 @@ class CaptureIndex:
     folder: str
 
     @classmethod
-    def build(cls, captures: DataFrame, folder: str, block_lines: int = 256, max_blocks: int = 100_000) -> "CaptureIndex":
+    def build(
+        cls, captures: DataFrame, folder: str, block_lines: int = 256, max_blocks: int = 100_000
+    ) -> "CaptureIndex":
         """Index the result of ``write_archives`` in a folder that holds no index yet.
 
         Blocks grow beyond ``block_lines`` where that is needed to keep the directory to ``max_blocks``, plus one for
         each task. The captures of one URL may fill many blocks, written by many tasks. The directory is written
         last, so a failed build leaves no index.
         """
-        capture = F.to_json(F.struct(*CAPTURES.names))
-        lines, measured = stage_measured(
-            captures.select(F.concat_ws(_END_OF_KEY, _url_keys("url"), capture).alias("line")), lines=F.count("*")
-        )
+        line = F.concat_ws(_END_OF_KEY, _url_keys("url"), F.to_json(F.struct(*CAPTURES.names)))
+        lines, measured = stage_measured(for_python_tasks(captures).select(line.alias("line")), lines=F.count("*"))
         spark = captures.sparkSession
         per_block = max(block_lines, ceil(measured["lines"] / max_blocks))
         write = partial(_write_blocks, files.qualified(spark, f"{folder}/blocks"), per_block)
@@ -91,8 +91,9 @@ class CaptureIndex:
 
     def _starting_with(self, prefixes: DataFrame) -> DataFrame:
         blocks = self.spark.sparkContext.broadcast(sorted(map(tuple, self.directory().collect())))
-        visits = prefixes.distinct().mapInArrow(partial(_find_blocks, blocks), "block int, prefix string")
-        lines = visits.repartition("block").sortWithinPartitions("block").mapInArrow(partial(_scan, blocks), "json string")
+        asked = for_python_tasks(prefixes).distinct()
+        visits = asked.mapInArrow(partial(_find_blocks, blocks), "block int, prefix string").repartition("block")
+        lines = visits.sortWithinPartitions("block").mapInArrow(partial(_scan, blocks), "json string")
         return lines.select(F.from_json("json", from_arrow_schema(CAPTURES)).alias("capture")).select("capture.*")
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import run_offsets
-from milepost.llm.vectors import Tiles, Vectors, best_matches, pair_products, ranked, usable_vectors
-from milepost.sources.workspace import stage_measured
+from milepost.llm.tiles import Tiles, best_matches, ranked
+from milepost.llm.vectors import Vectors, contenders, pair_products, staged_vectors, usable_vectors
 
 _IMPACT_BITS = 6
 _QUERIES_AT_ONCE = 250
@@ -37,9 +37,9 @@ def top_scores(
 ) -> DataFrame:
     """The ``k`` highest inner products of each query, with every component x taken as floor(``scale`` * x).
 
-    Both tables have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
-    Ties go to the smaller id, and a row with the query's own id is no candidate. A task holds about ``shard_rows`` of
-    the corpus and ``block_rows`` queries; every block meets every shard.
+    Both tables have ``vec_id`` and ``embedding``. The result has ``query_id``, ``rank`` from 1, ``vec_id`` and
+    ``score``. Ties go to the smaller id, and a row with the query's own id is no candidate. A task holds about
+    ``shard_rows`` of the corpus and ``block_rows`` queries; every block meets every shard.
 
     Zero and empty vectors take part, and score 0. Rows with a null id, and vectors that are null or hold a null
     or non-finite component, do not; nor do those longer than 2 ** 30.5 after scaling, whose scores may not fit a
@@ -48,13 +48,11 @@ def top_scores(
     """
     scaled = f"{float(scale)}D * double(x)"
     fits = f"aggregate(embedding, 0D, (sum, x) -> sum + pow({scaled}, 2)) < {_MAX_SQUARED_LENGTH}D"
-    sides, width = [], 1
-    for rows in (queries, corpus):
-        integers = usable_vectors(rows, fits).withColumn("embedding", F.expr(f"transform(embedding, x -> floor({scaled}))"))
-        staged, measured = stage_measured(integers, dimensions=F.max(F.size("embedding")))
-        sides.append(staged.withColumn("bucket", F.lit(0)))
-        width = max(width, measured["dimensions"] or 1)
-    return ranked(Tiles(partial(_search_tile, k), width, np.int64, shard_rows, block_rows).matches(*sides), k)
+    steps = {"embedding": F.expr(f"transform(embedding, x -> floor({scaled}))"), "bucket": F.lit(0)}
+    queries, corpus = (usable_vectors(rows, fits).withColumns(steps) for rows in (queries, corpus))
+    queries, corpus = staged_vectors(queries), staged_vectors(contenders(corpus, k))
+    tiles = Tiles(partial(_search_tile, k), max(queries.width, corpus.width), np.int64, shard_rows, block_rows)
+    return ranked(tiles.matches(queries.rows, corpus.rows), k)
 
 
 class ImpactIndex:

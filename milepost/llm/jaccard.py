@@ -24,30 +24,38 @@ from xxhash import xxh3_128_digest
 from milepost.llm.arrays import binary_lists, offsets_of, owners_of, run_offsets, small_batches
 from milepost.llm.postings import shared_postings
 from milepost.llm.regions import RegionJoin
-from milepost.llm.tasks import freeing_shuffles
+from milepost.llm.tasks import for_python_tasks, result_of
 from milepost.llm.words import folded_words, ngram_hashes
 from milepost.operators.components import linked_groups
 from milepost.operators.joins import keyed_join
 from milepost.sources.warehouse import spread
 from milepost.sources.workspace import stage, stage_measured
 
+TASK_LOAD = 1024
+
 # The tag tells apart different texts that were given one id.
 _ROW = ["doc_id", "tag"]
 
 
-def jaccard_classes(documents: DataFrame, threshold: float = 0.8, width: int = 5, task_load: int = 1024) -> DataFrame:
-    """Per row: ``doc_id``, ``n_shingles``, the least id that links lead to as ``component_id``, and ``n_links``.
+def jaccard_classes(
+    documents: DataFrame, threshold: float = 0.8, width: int = 5, count_links: bool = False, task_load: int = TASK_LOAD
+) -> DataFrame:
+    """Per row: ``doc_id``, ``n_shingles``, and the least id that links lead to as ``component_id``.
 
     A document's set is the distinct shingles of ``width`` words of its whole text, with A to Z in lower case; a
     shorter text is one shingle. Two documents link if their similarity is ``threshold`` or more, compared in
     integers. Shingles are told apart by 64-bit hashes. ``task_load`` only decides how the work is cut up.
 
+    ``count_links`` adds each document's exact ``n_links``. That takes comparing pairs that are known to be connected,
+    so a group of near copies then costs the square of its size.
+
     A null or blank text has an empty set and links with nothing. A row with a null id links with nothing and has
     a null class. Rows that repeat an id are documents of their own, so repeated rows link with each other. An
     empty table gives no rows, and other columns are ignored.
     """
-    classes = _classes(documents, threshold, width, task_load)
-    return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links")
+    classes = _classes(documents, width, RegionJoin(_ratio(threshold), task_load, count_links))
+    counted = ["n_links"] if count_links else []
+    return classes.select("doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), *counted)
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = 5) -> DataFrame:
@@ -55,17 +63,12 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
 
     Rows with a null id all stay. Of rows equal in id and text, the one with the least hash stays.
     """
-    classes = _classes(documents, threshold, width).where("doc_id IS NOT NULL")
+    classes = _classes(documents, width, RegionJoin(_ratio(threshold), TASK_LOAD, count_links=False))
     leaders = classes.where("leader.doc_id = doc_id AND leader.tag = tag").select(*_ROW)
-    rows = documents.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("tag"), F.struct("*").alias("row")
-    )
-    # Rows without an id each get a key of their own, so that they neither collapse nor meet in one task.
-    keyed = rows.withColumn("tag", F.expr("if(doc_id IS NULL, monotonically_increasing_id(), tag)"))
+    rows = documents.where("doc_id IS NOT NULL").selectExpr("doc_id", "hash(text) AS tag", "struct(*) AS row")
     place = F.row_number().over(Window.partitionBy(*_ROW).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    single = keyed.withColumn("place", place).where("place = 1")
-    flags = leaders.selectExpr("doc_id", "bigint(tag) AS tag", "true AS leads").distinct()
-    return single.join(flags, _ROW, "left").where("leads OR doc_id IS NULL").select("row.*")
+    kept = rows.withColumn("place", place).where("place = 1").join(leaders.distinct(), _ROW, "left_semi")
+    return kept.select("row.*").union(documents.where("doc_id IS NULL"))
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,23 +84,28 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[firsts], firsts.searchsorted(offsets)
 
 
-def _classes(documents: DataFrame, threshold: float, width: int, task_load: int = 1024) -> DataFrame:
-    if not 0 < threshold <= 1 or width < 1:
-        raise ValueError("The threshold must be above 0 and at most 1, and a shingle at least one word")
-    ratio = Fraction(threshold).limit_denominator(10_000)
-    texts = spread(documents.selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS tag", "text"))
-    with freeing_shuffles(documents.sparkSession):
-        described = texts.mapInArrow(partial(_describe, width), "doc_id long, tag int, n_shingles long, digest binary")
-        sets, measured = stage_measured(described, shingles=F.sum("n_shingles"))
-        nodes = stage(
-            sets.where("digest IS NOT NULL")
-            .groupBy("digest", "n_shingles")
-            .agg(F.min(F.struct(*_ROW)).alias("node"), F.count("*").alias("copies"))
-        )
-        named = texts.where("doc_id IS NOT NULL")
-        shared = shared_postings(named, partial(_post_shingles, width), ["tag"], measured["shingles"] or 0)
-        members = _with_shingles(stage(_first_regions(shared, nodes, ratio)), named, width)
-        links = stage(RegionJoin(ratio, task_load).links(members))
+def _ratio(threshold: float) -> Fraction:
+    if not 0 < threshold <= 1:
+        raise ValueError("The threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10_000)
+
+
+def _classes(documents: DataFrame, width: int, join: RegionJoin) -> DataFrame:
+    if width < 1:
+        raise ValueError("A shingle has at least one word")
+    texts = spread(for_python_tasks(documents).selectExpr("bigint(doc_id) AS doc_id", "hash(text) AS tag", "text"))
+    return result_of(documents.sparkSession, partial(_find_classes, texts, width, join))
+
+
+def _find_classes(texts: DataFrame, width: int, join: RegionJoin) -> DataFrame:
+    described = texts.mapInArrow(partial(_describe, width), "doc_id long, tag int, n_shingles long, digest binary")
+    sets, measured = stage_measured(described, shingles=F.sum("n_shingles"))
+    equal_sets = sets.where("digest IS NOT NULL").groupBy("digest", "n_shingles")
+    nodes = stage(equal_sets.agg(F.min(F.struct(*_ROW)).alias("node"), F.count("*").alias("copies")))
+
+    named = texts.where("doc_id IS NOT NULL")
+    shared = shared_postings(named, partial(_post_shingles, width), ["tag"], measured["shingles"] or 0)
+    links = stage(join.links(_with_shingles(stage(_first_regions(shared, nodes, join.threshold)), named, width)))
 
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = nodes.join(linked_groups(links.select("node", "link")).join(partners, "node"), "node", "left")
@@ -112,16 +120,20 @@ def _classes(documents: DataFrame, threshold: float, width: int, task_load: int
 def _first_regions(shared: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """For each node that may have links, the sorted ``regions`` in which it meets others.
 
-    All shingles are ordered by the magnitude of their frequency, then by pivot. A linked pair has at least
-    ``threshold`` of either set in common, so that much lies at or after the first shingle that it shares.
+    All shingles are ordered by the magnitude of their frequency, then by pivot. Everything that a linked pair has
+    in common lies at or after the first shingle that it shares. That is at least ``threshold`` of either set, and
+    more where the region holds no smaller set.
     """
+    part, whole = threshold.numerator, threshold.denominator
     votes = shared.groupBy(*_ROW, F.floor(F.log2("holders")).alias("tier"), F.col("first_doc_id").alias("region"))
     voters = votes.count().join(nodes.select("node.*", "n_shingles", "copies"), _ROW)
     from_here = F.sum("count").over(Window.partitionBy(*_ROW).orderBy(F.desc("tier"), F.desc("region")))
-    is_early = from_here * threshold.denominator >= F.col("n_shingles") * threshold.numerator
-    elected = stage(voters.withColumn("early", is_early).where("early").select(*_ROW, "copies", "region").distinct())
-    meetings = elected.groupBy("region").count().where("count > 1")
-    by_node = keyed_join(elected, meetings, "region", "left_semi").groupBy(*_ROW, "copies")
+    early = voters.withColumn("left", from_here).where(f"{whole} * left >= {part} * n_shingles")
+    elected = stage(early.groupBy(*_ROW, "n_shingles", "copies", "region").agg(F.max("left").alias("left")))
+
+    meetings = elected.groupBy("region").agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"))
+    hopeful = keyed_join(elected, meetings.where("members > 1"), "region")
+    by_node = hopeful.where(f"{whole + part} * left >= {part} * (n_shingles + smallest)").groupBy(*_ROW, "copies")
     return by_node.agg(F.sort_array(F.collect_list("region")).alias("regions"))
 
 
@@ -129,9 +141,9 @@ def _with_shingles(candidates: DataFrame, texts: DataFrame, width: int) -> DataF
     """A member row for each node and region. Its marks are its earlier regions, where a pair has met already."""
     rows = texts.dropDuplicates(_ROW).join(candidates, _ROW)
     schema = "doc_id long, tag int, copies long, regions array<long>, shingles binary"
-    members = rows.mapInArrow(partial(_replace_text, width), schema).selectExpr("*", "posexplode(regions) AS (i, region)")
+    members = rows.mapInArrow(partial(_replace_text, width), schema).select("*", F.posexplode("regions"))
     return members.selectExpr(
-        "region", "struct(doc_id, tag) AS node", "copies", "slice(regions, 1, i) AS marks", "shingles"
+        "col AS region", "struct(doc_id, tag) AS node", "copies", "slice(regions, 1, pos) AS marks", "shingles"
     )
 
 

@@ -9,6 +9,7 @@ sets that share a mark meet elsewhere, and are not compared here.
 
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
+from itertools import compress
 
 import numpy as np
 
@@ -68,7 +69,7 @@ def voronoi(to_pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarra
     return homes, guests | (regions == homes[:, None])
 
 
-def join_region(sets: Sets, marks: Sets, threshold: Fraction) -> np.ndarray:
+def join_region(sets: Sets, threshold: Fraction, marks: Sets = ()) -> np.ndarray:
     """The symmetric matrix that says which sets without a common mark have that similarity or more."""
     links = np.zeros((len(sets), len(sets)), bool)
     for leaf in _leaves(sets, np.arange(len(sets)), float(1 - threshold)):
@@ -92,6 +93,20 @@ def component_roots(links: np.ndarray) -> np.ndarray:
         roots = lowest
 
 
+def largest_component(sets: Sets, threshold: Fraction) -> list[np.ndarray]:
+    if not sets:
+        return []
+    roots = component_roots(join_region(sets, threshold))
+    return list(compress(sets, roots == np.bincount(roots).argmax()))
+
+
+def connected_to(anchors: Sets, sets: Sets, threshold: Fraction) -> np.ndarray:
+    """Which of the sets links lead to from the anchors, directly or through others of the sets."""
+    if not anchors:
+        return np.zeros(len(sets), bool)
+    return component_roots(join_region([*anchors, *sets], threshold))[len(anchors) :] < len(anchors)
+
+
 def _leaves(sets: Sets, region: np.ndarray, radius: float) -> Iterator[np.ndarray]:
     """Split a region again and again, for as long as that saves a quarter of the comparisons."""
     if len(region) > _LEAF_SETS:

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.cross_polytope import CrossPolytopeHash
-from milepost.llm.vectors import CELLS_AT_ONCE, Tiles, Vectors, best_matches, pair_products, ranked, usable_vectors
+from milepost.llm.tiles import Tiles, best_matches, ranked
+from milepost.llm.vectors import CELLS_AT_ONCE, Vectors, contenders, pair_products, staged_vectors, usable_vectors
 from milepost.sources.warehouse import spread
 from milepost.sources.workspace import stage, stage_measured
 
@@ -52,11 +53,11 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, index: Ind
     Shorter vectors count as filled up with zeros. Of several vectors with one id the least counts. Empty tables
     give no rows, and other columns are ignored.
     """
-    measures = {"rows": F.count("*"), "dimensions": F.max(F.size("embedding"))}
-    corpus, of_corpus = stage_measured(usable_vectors(corpus, "exists(embedding, x -> x != 0)"), **measures)
-    queries, of_queries = stage_measured(usable_vectors(queries, "exists(embedding, x -> x != 0)"), **measures)
-    dimensions = max(of_corpus["dimensions"] or 1, of_queries["dimensions"] or 1)
-    hashing = CrossPolytopeHash.for_corpus(of_corpus["rows"], dimensions, index.tables, index.bucket_rows, index.seed)
+    corpus, queries = (usable_vectors(rows, "exists(embedding, x -> x != 0)") for rows in (corpus, queries))
+    corpus, corpus_size, corpus_width = staged_vectors(contenders(corpus, k))
+    queries, query_count, query_width = staged_vectors(queries)
+    width = max(corpus_width, query_width)
+    hashing = CrossPolytopeHash.for_corpus(corpus_size, width, index.tables, index.bucket_rows, index.seed)
     tiles = Tiles(partial(_rerank, k), hashing.width, np.float64, _TILE_ROWS, _TILE_ROWS)
 
     def exhaustively(some_queries: DataFrame) -> DataFrame:
@@ -70,7 +71,7 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, index: Ind
     probing = stage(_with_buckets(queries, hashing, probes))
     visits = (rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket")) for rows in (probing, tables))
     found, measured = stage_measured(ranked(tiles.matches(*visits), k), served=F.count_if(F.col("rank") == k))
-    if measured["served"] < of_queries["rows"]:
+    if measured["served"] < query_count:
         served = found.where(F.col("rank") == k).select("query_id")
         starved = queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
         found = found.join(served, "query_id", "left_semi").unionByName(exhaustively(starved))

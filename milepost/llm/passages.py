@@ -13,6 +13,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import binary_lists, mix, offsets_of, ranges, row_batches, run_offsets, small_batches
 from milepost.llm.postings import shared_postings
-from milepost.llm.tasks import freeing_shuffles
+from milepost.llm.tasks import for_python_tasks, result_of
 from milepost.llm.windows import compact_windows, covered, overlap, sliding_jaccard
 from milepost.llm.words import WORD_PATTERN, estimated_words, folded_words, ngram_hashes, sliding_hashes
 from milepost.operators.joins import keyed_join, union_all
@@ -79,26 +80,8 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     short texts and rows with a null id have none. Repeated rows count once, and of different texts with one id
     only the one with the least hash is judged. An empty table gives no rows, and other columns are ignored.
     """
-    texts = spread(documents.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL"))
-    steps = _Steps(search)
-    with freeing_shuffles(documents.sparkSession):
-        expected = estimated_words(texts) * search.hashes * 2 // (search.span + 1)
-        windows = shared_postings(texts, steps.post_windows, ["centre", "behind", "starts", "hash"], expected)
-        candidates = stage(_collisions(windows, search).mapInArrow(steps.join_intervals, from_arrow_schema(_CANDIDATES)))
-        verdicts, measured = stage_measured(
-            _with_words(candidates, texts, search).mapInArrow(steps.verify, from_arrow_schema(_VERDICTS)),
-            open=F.sum(F.when(F.col("words").isNotNull(), F.col("starts"))),
-        )
-        unverified = verdicts.where("words IS NOT NULL").select("doc_id", "start", "words")
-        equal = shared_postings(unverified, steps.post_passages, ["start"], measured["open"] or 0, short_keys=False)
-    return union_all(verdicts.where("words IS NULL"), _stretches(equal)).selectExpr(
-        "doc_id",
-        "source_doc_id",
-        "start AS start_word",
-        f"start + starts + {search.length - 1} AS end_word",
-        "source_start AS source_start_word",
-        "similarity",
-    )
+    texts = spread(for_python_tasks(documents).selectExpr("bigint(doc_id) AS doc_id", "text").dropna(subset="doc_id"))
+    return result_of(documents.sparkSession, partial(_find_passages, texts, search))
 
 
 def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
@@ -108,11 +91,33 @@ def cut_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
     an id are cut from every row with that id.
     """
     stretches = passages.groupBy("doc_id").agg(F.collect_list(F.array("start_word", "end_word")).alias("stretches"))
-    rows = keyed_join(documents.select("doc_id", F.struct("*").alias("row")), stretches, "doc_id", "left")
+    rows = for_python_tasks(documents).select("doc_id", F.struct("*").alias("row"))
+    rows = keyed_join(rows, stretches, "doc_id", "left")
     shorter = F.arrow_udf(_without_stretches, "string")(F.make_valid_utf8("row.text"), "stretches")
     return rows.select(F.col("row").withField("text", F.coalesce(shorter, "row.text")).alias("row")).select("row.*")
 
 
+def _find_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
+    steps = _Steps(search)
+    expected = estimated_words(texts) * search.hashes * 2 // (search.span + 1)
+    windows = shared_postings(texts, steps.post_windows, ["centre", "behind", "starts", "hash"], expected)
+    candidates = stage(_collisions(windows, search).mapInArrow(steps.join_intervals, from_arrow_schema(_CANDIDATES)))
+    verdicts, measured = stage_measured(
+        _with_words(candidates, texts, search).mapInArrow(steps.verify, from_arrow_schema(_VERDICTS)),
+        open=F.sum(F.when(F.col("words").isNotNull(), F.col("starts"))),
+    )
+    unverified = verdicts.where("words IS NOT NULL").select("doc_id", "start", "words")
+    equal = shared_postings(unverified, steps.post_passages, ["start"], measured["open"] or 0, short_keys=False)
+    return union_all(verdicts.where("words IS NULL"), _stretches(equal)).selectExpr(
+        "doc_id",
+        "source_doc_id",
+        "start AS start_word",
+        f"start + starts + {search.length - 1} AS end_word",
+        "source_start AS source_start_word",
+        "similarity",
+    )
+
+
 def _collisions(windows: DataFrame, search: PassageSearch) -> DataFrame:
     """Per document, its windows that are not the first with their min-hash. Its length bounds their number."""
     later = windows.where("first_doc_id != doc_id OR first_centre != centre")
@@ -132,7 +137,8 @@ def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch)
     request = ["source_doc_id", "source_start", "starts"]
     sources = words.withColumnRenamed("doc_id", "source_doc_id")
     requests = candidates.where("source_doc_id != doc_id").select(*request).distinct().join(sources, "source_doc_id")
-    first_byte, size = F.col("source_start") * _WORD.itemsize + 1, (F.col("starts") + search.length - 1) * _WORD.itemsize
+    first_byte = F.col("source_start") * _WORD.itemsize + 1
+    size = (F.col("starts") + search.length - 1) * _WORD.itemsize
     slices = requests.select(*request, F.substring("words", first_byte, size).alias("source_words"))
     candidate = F.struct("source_doc_id", "start", "starts", "source_start", "source_words")
     by_document = keyed_join(candidates, slices, request, "left").groupBy("doc_id")
@@ -253,7 +259,8 @@ class _Steps:
 def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = folded_words(batch["text"])
-        yield batch.drop_columns("text").append_column("words", binary_lists(words.hashes().astype(_WORD), words.offsets))
+        hashes = binary_lists(words.hashes().astype(_WORD), words.offsets)
+        yield batch.drop_columns("text").append_column("words", hashes)
 
 
 def _without_stretches(texts: pa.Array, stretches: pa.Array) -> pa.Array:

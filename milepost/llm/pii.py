@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from milepost.llm.arrays import row_batches, sigmoid
 from milepost.llm.boosting import BoostedTrees, fit_calibration, fit_trees, precision_threshold
 from milepost.llm.pii_spans import KINDS, TRIGGER, Span, candidate_spans, rule_spans, span_features
+from milepost.llm.tasks import for_python_tasks
 
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
@@ -94,7 +95,7 @@ def train_detector(
 
     Null texts are passed over, and null spans mean none. Examples without any candidate raise a ``ValueError``.
     """
-    drawn = examples.where("text IS NOT NULL").select(F.xxhash64("text").alias("draw"), "text", "spans")
+    drawn = for_python_tasks(examples).where("text IS NOT NULL").selectExpr("xxhash64(text) AS draw", "text", "spans")
     candidates = drawn.mapInArrow(_labelled_candidates, from_arrow_schema(_CANDIDATES))
     sample = candidates.orderBy("draw", "place").limit(max_candidates).toArrow()
     held_out = sample["draw"].to_numpy() % 4 == 0
@@ -113,7 +114,7 @@ def train_detector(
 
 def redact_documents(documents: DataFrame, detector: Detector) -> DataFrame:
     """Every row, with all its columns, with the personal data in its ``text`` replaced. Null stays null."""
-    return documents.withColumn("text", detector.redacted("text"))
+    return for_python_tasks(documents).withColumn("text", detector.redacted("text"))
 
 
 def _labelled_candidates(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches
 from milepost.llm.pii_spans import CUES, HARMLESS_CUES, KINDS, Span, iban_remainder, passes_luhn
+from milepost.llm.tasks import for_python_tasks
 from milepost.sources.workspace import stage
 
 SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()}))
@@ -24,17 +25,23 @@ _EXAMPLES = pa.schema({"text": pa.string(), "spans": SPANS})
 
 # Forms that give their kind away by themselves.
 _EVIDENT = {
-    "email": ["W.W@W.com", "W##@W#.W.org", "W [at] W [dot] net", "W(at)W.de", "W.W at W dot com", "W @ W.fr", "Wé.##@W.es"],
+    "email": [
+        *("W.W@W.com", "W##@W#.W.org", "Wé.##@W.es"),
+        *("W [at] W [dot] net", "W(at)W.de", "W.W at W dot com", "W @ W.fr"),
+    ],
     "ip": ["B.B.B.B", "2xxx:xxx:xxxx:xx:xxxx:xxxx:xxx:xxxx", "2xxx:xxx::xxxx:xx", "fe80::xxxx:xxxx"],
-    "card": ["N###############", "4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"],
-    "phone": ["+1 (###) ###-####", "+N# ### #######", "+N##########", "(N##) N##-####", "N##-N##-####", "0N ## ## ## ##"],
+    "card": ["N" + "#" * 15, "4### #### #### ####", "5###-####-####-####", "37## ###### #####", "4###.####.####.####"],
+    "phone": [
+        *("+1 (###) ###-####", "+N# ### #######", "+N##########"),
+        *("(N##) N##-####", "N##-N##-####", "0N ## ## ## ##"),
+    ],
     "iban": ["DE00 #### #### #### #### ##", "FR00#######################", "ES00 #### #### #### #### ####"],
     "ssn": ["###-##-####"],
     "secret": ["sk_" + "*" * 32, "ghp_" + "*" * 36],
 }
 # Forms that are personal data only after a cue.
 _AMBIGUOUS = {
-    "card": ["N###############", "4### #### #### ####"],
+    "card": ["N" + "#" * 15, "4### #### #### ####"],
     "phone": ["N#########", "N##-####", "0N# #######", "0N##/######", "N##.N##.####", "N## ### ###"],
     "ssn": ["#########", "### ## ####"],
     "secret": ["x" * 32, "x" * 40, "*" * 24],
@@ -63,7 +70,7 @@ def planted_examples(documents: DataFrame, examples: int = 2000, max_documents:
     )
     seeds = documents.sparkSession.range(examples).groupBy((F.col("id") % slots).alias("slot"))
     tasks = seeds.agg(F.collect_list("id").alias("seeds")).join(prose, "slot", "left")
-    return stage(tasks.mapInArrow(_plant_batches, from_arrow_schema(_EXAMPLES)))
+    return stage(for_python_tasks(tasks).mapInArrow(_plant_batches, from_arrow_schema(_EXAMPLES)))
 
 
 def plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
@@ -71,7 +78,8 @@ def plant(words: list[str], random: Random) -> tuple[str, list[Span]]:
     text, spans = "", []
     for _ in range(_PLANTS_PER_TEXT):
         start, count = random.randrange(len(words) + 1), random.choice([0, 3, 8, 12])
-        text += "".join(f"{word} " for word in words[start : start + count] or (_fill("W", random) for _ in range(count)))
+        filler = words[start : start + count] or [_fill("W", random) for _ in range(count)]
+        text += "".join(f"{word} " for word in filler)
         kind, cue, value = _draw(random)
         lead, trail = random.choice(_FRAMES).format(cue, "\0").split("\0") if cue else ("", "")
         if random.random() < 0.1:

@@ -29,6 +29,7 @@ Poster = Callable[[Iterable[pa.RecordBatch]], Iterator[dict[str, np.ndarray]]]
 
 _POSTINGS_PER_BUCKET = 1_000_000
 _CROWD = 16
+_PARCELS = "bucket int, parcel binary"
 # The weight of a parked posting. An ordinary one weighs 1, and one that stands in for a crowd more.
 _PARKED = 0
 
@@ -46,7 +47,8 @@ def shared_postings(
     """
     buckets = max(expected // _POSTINGS_PER_BUCKET, rows.sparkSession.sparkContext.defaultParallelism)
     exchange = _Exchange(tuple(fields), buckets, short_keys)
-    parcels = rows.mapInArrow(partial(exchange.send, post), "bucket int, parcel binary")
+    # Crowds depend on which rows share a batch, so a task that is run again must see its rows in the same order.
+    parcels = rows.sortWithinPartitions(rows.columns).mapInArrow(partial(exchange.send, post), _PARCELS)
     answer = ["holders", "first_doc_id", f"first_{fields[0]}"]
     posting = ", ".join(["doc_id long", *(f"{name} int" for name in fields)])
     schema = f"crowd long, postings array<struct<{posting}>>, holders long, first_doc_id long, {answer[-1]} int"
@@ -66,7 +68,8 @@ class _Exchange:
 
     @property
     def layout(self) -> np.dtype:
-        return np.dtype([("key", "<u8"), ("weight", "<i8"), ("doc_id", "<i8"), *((name, "<i4") for name in self.fields)])
+        fields = [(name, "<i4") for name in self.fields]
+        return np.dtype([("key", "<u8"), ("weight", "<i8"), ("doc_id", "<i8"), *fields])
 
     def send(self, post: Poster, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compressor = zstandard.ZstdCompressor(level=1)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import binary_lists, mix, owners_of, sigmoid, small_batches, text_slices
+from milepost.llm.tasks import for_python_tasks
 from milepost.llm.words import sliding_hashes, split_words, string_hashes
 from milepost.sources.warehouse import spread
 from milepost.sources.workspace import stage, temporary_stages
@@ -77,7 +78,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     from, every text scores 0.5.
     """
     usable = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").selectExpr("doc_id", "int(quality) AS label")
-    texts = documents.select("doc_id", "text")
+    texts = for_python_tasks(documents).select("doc_id", "text")
     present = usable.distinct().join(texts, "doc_id", "left_semi")
     sample = present.orderBy(F.xxhash64("doc_id"), "label").limit(training.max_examples)
     labelled = spread(texts).join(F.broadcast(sample), "doc_id")
@@ -95,7 +96,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, least_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose ``text`` scores ``least_score`` or more."""
-    return documents.where(model.score("text") >= least_score)
+    return for_python_tasks(documents).where(model.score("text") >= least_score)
 
 
 def _features(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -134,7 +135,8 @@ def _sparse_examples(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[p
 def _train_epoch(lanes: GroupedData, training: Training, state: np.ndarray) -> np.ndarray:
     ends = lanes.applyInArrow(lambda lane: _train_lane(lane, training, state), _STATE_SCHEMA)
     blocks = ends.groupBy("block").applyInArrow(_mean_block, _STATE_SCHEMA).toArrow().sort_by("block")
-    return np.frombuffer(b"".join(blocks["state"].to_pylist()), np.float32).reshape(state.shape) if len(blocks) else state
+    mean = np.frombuffer(b"".join(blocks["state"].to_pylist()), np.float32)
+    return mean.reshape(state.shape) if len(mean) else state
 
 
 def _mean_block(ends: pa.Table) -> pa.Table:

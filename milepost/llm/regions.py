@@ -2,26 +2,32 @@
 
 A region that fits one task is joined there. A larger one gets pivots from a sample of its members, and is
 split into their Voronoi regions, with the sets near a boundary copied across it; those are then treated in the
-same way. A region that pivots no longer shrink is one dense cluster. Its *core*, the sets within half the
-radius of the pivot, are all linked to each other by the triangle inequality, without being compared. The other
-pairs are compared in tiles of two blocks, each of which fits a task.
+same way. A region that pivots no longer shrink is one dense cluster. The members of its *core* are known to be
+connected, and are not compared with each other. The other pairs are compared in tiles of two blocks, each of
+which fits a task.
+
+The core is all that links lead to from a few *anchors* of the sample, which takes in nearly all of a group of
+near copies at a cost in proportion to its size. If every link must be counted, it is only the sets within half
+the radius of the pivot, which the triangle inequality proves to be all linked.
 
 A member row has ``region``, ``node``, the ``copies`` that it stands for, ``marks`` and ``shingles``.
 """
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
+from itertools import compress, count
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm import metric_space
 from milepost.llm.arrays import merged_batches, whole_groups
-from milepost.operators.joins import keyed_join, union_all
+from milepost.operators.joins import union_all
 from milepost.sources.workspace import stage, stage_measured
 
 _MEMBER = ["node", "copies", "marks", "shingles"]
@@ -31,6 +37,11 @@ _HASHES_PER_LOAD = 1024
 _ROLES = ["rim", "core", "met"]
 _RIM, _CORE, _MET = range(3)
 _ROUNDING = 1e-9
+# One row per Voronoi region, or ``cell``, of a parent region. ``mark`` is the most common one in the parent.
+_PIVOTS = pa.schema(
+    {"parent": pa.int64(), "cell": pa.int64(), "pivot": pa.binary(), "anchors": pa.list_(pa.binary())}
+    | {"mark": pa.int64()}
+)
 
 
 @dataclass(frozen=True)
@@ -39,12 +50,13 @@ class RegionJoin:
 
     threshold: Fraction
     task_load: int
+    count_links: bool
 
     def links(self, members: DataFrame) -> DataFrame:
         """Rows of ``node``, ``link`` and ``partners``, several for a node but never one per pair.
 
-        Nodes with the same ``link`` are connected. A node's ``partners`` add up to the copies of all the nodes
-        that are similar to it.
+        Nodes with the same ``link`` are connected. With ``count_links``, a node's ``partners`` add up to the copies
+        of all the nodes that are similar to it.
         """
         members = stage(members.withColumn("role", F.lit(_RIM)).withColumn("parent_load", F.lit(None).cast("long")))
         tasks, cliques = [], []
@@ -90,16 +102,15 @@ class RegionJoin:
         members = members.join(regions, "region").withColumn("draw", F.xxhash64("node", F.lit(level)))
         is_drawn = F.pmod("draw", "members") < metric_space.PIVOT_SAMPLE
         sample = members.where(is_drawn | (F.col("node") == F.col("least_node")))
-        pivots = sample.groupBy("region").applyInArrow(_pivots_of, "region long, pivots array<binary>, mark long")
+        pivots = sample.groupBy("region").applyInArrow(lambda drawn: self._pivots(drawn), from_arrow_schema(_PIVOTS))
 
         chunks = F.ceil(F.col("load") / self.task_load)
-        per_chunk = pivots.join(regions, "region").select(
-            F.col("region").alias("parent"), F.explode(F.sequence(F.lit(0), chunks - 1)).alias("part"), "pivots", "mark"
-        )
+        part = F.explode(F.sequence(F.lit(0), chunks - 1)).alias("part")
+        per_chunk = pivots.join(regions, F.col("parent") == F.col("region")).select(*_PIVOTS.names, part)
         chunked = members.select("region", "load", *_MEMBER, F.pmod("draw", chunks).alias("chunk"))
         schema = chunked.selectExpr("*", "chunk AS cell", "true AS guest", "0 AS role").schema
         together = chunked.groupBy("region", "chunk").cogroup(per_chunk.groupBy("parent", "part"))
-        placed = together.applyInArrow(lambda chunk, pivot_row: self._place(chunk, pivot_row), schema)
+        placed = together.applyInArrow(lambda chunk, own_pivots: self._place(chunk, own_pivots), schema)
         return placed.select(
             F.xxhash64("region", "cell").alias("region"),
             "node",
@@ -110,19 +121,37 @@ class RegionJoin:
             F.col("load").alias("parent_load"),
         )
 
-    def _place(self, chunk: pa.Table, pivot_row: pa.Table) -> pa.Table:
-        """A row for each member and each Voronoi region, or ``cell``, that it goes to."""
-        radius = float(1 - self.threshold)
-        pivots = _sets(pivot_row["pivots"][0].values)
-        to_pivots = metric_space.distances(_sets(chunk["shingles"]), pivots) if len(chunk) else np.zeros((0, 1))
+    def _pivots(self, sample: pa.Table) -> pa.Table:
+        sets = _sets(sample.sort_by("draw")["shingles"])
+        pivots = metric_space.choose_pivots(sets)
+        homes, _ = metric_space.voronoi(metric_space.distances(sets, pivots), float(1 - self.threshold))
+        marks = Counter(mark for own in sample["marks"].to_pylist() for mark in own)
+        parent, common = sample["region"][0].as_py(), max(sorted(marks), key=marks.get, default=None)
+
+        def row(cell: int, pivot: np.ndarray) -> dict:
+            anchors = metric_space.largest_component(list(compress(sets, homes == cell)), self.threshold)
+            return dict(zip(_PIVOTS.names, (parent, cell, pivot.tobytes(), [own.tobytes() for own in anchors], common)))
+
+        return pa.Table.from_pylist([row(cell, pivot) for cell, pivot in enumerate(pivots)], _PIVOTS)
+
+    def _place(self, chunk: pa.Table, pivots: pa.Table) -> pa.Table:
+        """A row for each member and each cell that it goes to, with its role there."""
+        radius, sets, pivots = float(1 - self.threshold), _sets(chunk["shingles"]), pivots.sort_by("cell")
+        to_pivots = metric_space.distances(sets, _sets(pivots["pivot"])) if sets else np.zeros((0, 1))
         homes, belongs = metric_space.voronoi(to_pivots, radius)
         rows, cells = np.nonzero(belongs)
         guests = cells != homes[rows]
 
-        marks, common = chunk["marks"].to_pylist(), pivot_row["mark"][0].as_py()
-        has_met = np.array([common in own for own in marks], bool)
-        is_central = np.array([not own for own in marks], bool) & (to_pivots.min(axis=1) <= radius / 2 - _ROUNDING)
-        roles = np.select([has_met[rows], is_central[rows] & ~guests], [_MET, _CORE], _RIM).astype(np.int32)
+        marks, common = chunk["marks"].to_pylist(), pivots["mark"][0].as_py()
+        roles = np.array([_MET if common in own else _RIM for own in marks], np.int32)[rows]
+        if self.count_links:
+            is_central = np.array([not own for own in marks], bool) & (to_pivots.min(axis=1) <= radius / 2 - _ROUNDING)
+            roles[is_central[rows] & ~guests] = _CORE
+        else:
+            for cell, anchors in enumerate(pivots["anchors"]):
+                own = np.flatnonzero(cells == cell)
+                members = [sets[row] for row in rows[own]]
+                roles[own[metric_space.connected_to(_sets(anchors.values), members, self.threshold)]] = _CORE
         placed = chunk.take(rows)
         return pa.table([*placed.columns, cells, guests, roles], [*placed.column_names, "cell", "guest", "role"])
 
@@ -131,7 +160,7 @@ class RegionJoin:
 
     def _join_task(self, task: pa.RecordBatch) -> pa.RecordBatch:
         marks = [np.array(own, np.int64) for own in task["marks"].to_pylist()]
-        links = metric_space.join_region(_sets(task["shingles"]), marks, self.threshold)
+        links = metric_space.join_region(_sets(task["shingles"]), self.threshold, marks)
         roots, partners = metric_space.component_roots(links), links @ task["copies"].to_numpy()
         found = pa.record_batch({"node": task["node"], "link": task["node"].take(roots), "partners": partners})
         return found.filter(partners > 0)
@@ -163,18 +192,5 @@ def _marked_if(condition: Column, mark: Column) -> Column:
     return F.when(condition, F.array_append("marks", mark)).otherwise(F.col("marks"))
 
 
-def _pivots_of(sample: pa.Table) -> pa.Table:
-    """A region's pivots, and the mark that is most common in it."""
-    pivots = metric_space.choose_pivots(_sets(sample.sort_by("draw")["shingles"]))
-    marks, counts = np.unique(sample["marks"].combine_chunks().flatten(), return_counts=True)
-    return pa.table(
-        {
-            "region": sample["region"][:1],
-            "pivots": [[pivot.tobytes() for pivot in pivots]],
-            "mark": pa.array([marks[counts.argmax()] if len(marks) else None], pa.int64()),
-        }
-    )
-
-
 def _sets(shingles: pa.Array | pa.ChunkedArray) -> list[np.ndarray]:
     return [np.frombuffer(hashes, np.uint64) for hashes in shingles.to_pylist()]

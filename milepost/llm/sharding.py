@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from milepost.llm.tasks import for_python_tasks
 from milepost.operators.joins import keyed_join, union_all
 from milepost.operators.running import RunningTotals
 from milepost.sources.workspace import stage
@@ -46,7 +47,8 @@ def assign_shards(items: DataFrame, shards: int, bundle_groups: int = 32_768) ->
     groups = stage(rows.groupBy("group").agg(F.sum("size").alias("size")))
     placed = keyed_join(rows, _place(groups, shards, bundle_groups).drop("size"), "group")
     # The tie-break lets even a mass of identical rows be numbered in several tasks.
-    drawn = stage(placed.selectExpr("item", "shard", "xxhash64(item) AS draw", "monotonically_increasing_id() AS tie"))
+    order = ["xxhash64(string(item)) AS draw", "monotonically_increasing_id() AS tie"]
+    drawn = stage(placed.selectExpr("item", "shard", *order))
     numbered = RunningTotals(["shard"], ["draw", "tie"], {"place": "1"}).over_any_groups(drawn)
     return numbered.selectExpr("item.*", "shard", "place - 1 AS slot")
 
@@ -101,7 +103,8 @@ def _place(groups: DataFrame, shards: int, bundle_groups: int) -> DataFrame:
 
 def _difference_bundles(groups: DataFrame, loads: list[int]) -> DataFrame:
     schema = groups.selectExpr("`group`", "size", "int(NULL) AS shard").schema
-    return stage(groups.groupBy("bundle").applyInArrow(lambda bundle: _difference_bundle(bundle, loads), schema))
+    bundles = for_python_tasks(groups).groupBy("bundle")
+    return stage(bundles.applyInArrow(lambda bundle: _difference_bundle(bundle, loads), schema))
 
 
 def _difference_bundle(bundle: pa.Table, loads: list[int]) -> pa.Table:

@@ -23,6 +23,5 @@ WITH RECURSIVE words AS (
     UNION SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = target
 )
 SELECT doc_id, n_shingles,
-       (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+       (SELECT min(target) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes

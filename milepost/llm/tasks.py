@@ -1,17 +1,48 @@
-"""How the operators use the session that they are given."""
+"""What the operators ask of the session that runs their tasks."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Callable
+from io import BytesIO
+from pathlib import Path
+from weakref import WeakSet
+from zipfile import ZipFile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import default_settings
+from milepost.sources import files
+from milepost.sources.workspace import scratch_path, temporary_stages
 
+_PACKAGE = Path(__file__).parents[1]
+_SUPPLIED: WeakSet = WeakSet()
 
-def shuffle_tasks(spark: SparkSession) -> int:
-    """The partitions to ask for where rows are small but costly, which adaptive execution would merge."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+_LEAN_SETTINGS = {
+    # Shuffle files would otherwise stay until some later garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
-def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """In this block, the shuffle files of a step go when it ends, not at some later garbage collection."""
-    return default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+def for_python_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, once their session's executors can import this package. It need not be installed there.
+
+    A package that was itself loaded from an archive has been sent already, by ``spark-submit``.
+    """
+    spark = rows.sparkSession
+    if spark.sparkContext not in _SUPPLIED and _PACKAGE.is_dir():
+        packed, path = BytesIO(), f"{scratch_path(spark, _PACKAGE.name)}.zip"
+        with ZipFile(packed, "w") as archive:
+            for module in _PACKAGE.rglob("*.py"):
+                archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
+        files.create_file(spark, path, packed.getvalue())
+        spark.sparkContext.addPyFile(files.as_uri(spark, path))
+        _SUPPLIED.add(spark.sparkContext)
+    return rows
+
+
+def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Run a series of heavy steps and store what it returns. Its shuffle files and stages are freed on the way."""
+    path = scratch_path(spark, "result")
+    with default_settings(spark, _LEAN_SETTINGS), temporary_stages(spark):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

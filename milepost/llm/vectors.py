@@ -1,18 +1,15 @@
-"""What the vector searches share: usable rows, tiles of bounded size, and the merge of their best matches."""
+"""Embeddings as the searches take them: which rows are usable, and their matrices within a task."""
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import merged_batches, owners_of, run_offsets, whole_groups
-from milepost.llm.tasks import shuffle_tasks
-from milepost.operators.joins import union_all
-from milepost.sources.workspace import stage
+from milepost.llm.tasks import for_python_tasks
+from milepost.sources.workspace import stage_measured
 
 CELLS_AT_ONCE = 1 << 20
 
@@ -36,11 +33,32 @@ class Vectors(NamedTuple):
         return (self.pick(slice(start, start + size)) for start in range(0, len(self.ids), size))
 
 
+class StagedVectors(NamedTuple):
+    rows: DataFrame
+    size: int
+    width: int
+
+
 def usable_vectors(rows: DataFrame, condition: str = "true") -> DataFrame:
     """One ``embedding`` per non-null ``vec_id``, the least of those that are all finite and meet ``condition``."""
     finite = "forall(embedding, x -> coalesce(abs(x) < double('inf'), false))"
-    usable = rows.selectExpr("bigint(vec_id) AS vec_id", "embedding").where(f"vec_id IS NOT NULL AND {finite}")
-    return usable.where(condition).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    named = for_python_tasks(rows).selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")
+    return named.where(finite).where(condition).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+
+
+def contenders(corpus: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among anyone's best ``k``.
+
+    Equal vectors tie, and ties go to the smaller id, so of any number of copies only the first ``k`` can, or one
+    more if the query is one of them.
+    """
+    place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    return corpus.withColumn("place", place).where(F.col("place") <= k + 1).drop("place")
+
+
+def staged_vectors(rows: DataFrame) -> StagedVectors:
+    staged, measured = stage_measured(rows, count=F.count("*"), width=F.max(F.size("embedding")))
+    return StagedVectors(staged, measured["count"], measured["width"] or 1)
 
 
 def pair_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:
@@ -50,66 +68,3 @@ def pair_products(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, ri
         pairs = slice(start, start + step)
         products[pairs] += (left[left_rows[pairs]] * right[right_rows[pairs]]).cumsum(axis=1)[:, -1]
     return products
-
-
-def best_matches(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> pa.RecordBatch:
-    """Of scored pairs, each query's ``k`` highest, with ties to the smaller id."""
-    order = np.lexsort((ids, -scores, query_ids))
-    offsets = run_offsets(query_ids[order])
-    kept = order[np.arange(len(order)) - offsets[owners_of(offsets)] < k]
-    return pa.record_batch({"query_id": query_ids[kept], "vec_id": ids[kept], "score": scores[kept]})
-
-
-def ranked(matches: DataFrame, k: int) -> DataFrame:
-    """Each query's ``k`` best distinct matches with their ``rank``. Tasks cut their own rows before the shuffle."""
-    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k).distinct()
-
-
-@dataclass(frozen=True)
-class Tiles:
-    """Brings the queries of each ``bucket`` together with its corpus rows, a bounded number of both at a time.
-
-    ``search`` gets the queries and the corpus rows of a tile, and yields batches of :func:`best_matches`.
-    """
-
-    search: Callable[[Vectors, Vectors], Iterable[pa.RecordBatch]]
-    width: int
-    kind: type
-    corpus_rows: int
-    query_rows: int
-
-    def matches(self, queries: DataFrame, corpus: DataFrame) -> DataFrame:
-        rows = union_all(queries.withColumn("asks", F.lit(True)), corpus.withColumn("asks", F.lit(False)))
-        sizes = rows.groupBy("bucket").agg(
-            F.ceil(F.count_if("asks") / self.query_rows).alias("blocks"),
-            F.ceil(F.count_if(~F.col("asks")) / self.corpus_rows).alias("shards"),
-        )
-        crowded = stage(sizes.where("blocks > 1 OR shards > 1"))
-        sized = rows.join(crowded, "bucket", "left").fillna(1, ["blocks", "shards"]).where("blocks * shards > 0")
-
-        def by_side(of_query: str, of_corpus: str) -> Column:
-            return F.when(F.col("asks"), F.col(of_query)).otherwise(F.col(of_corpus))
-
-        repeated = sized.select(
-            "*",
-            F.pmod(F.xxhash64("vec_id"), by_side("blocks", "shards")).alias("own"),
-            F.explode(F.sequence(F.lit(0), by_side("shards", "blocks") - 1)).alias("other"),
-        )
-        # The tiles of a bucket have consecutive numbers, so that they go to different tasks.
-        within = by_side("own", "other") * F.col("shards") + by_side("other", "own")
-        tiled = repeated.select((F.shiftright(F.xxhash64("bucket"), 1) + within).alias("tile"), "asks", "vec_id", "embedding")
-        tasks = shuffle_tasks(rows.sparkSession)
-        dealt = tiled.repartitionById(tasks, F.pmod("tile", F.lit(tasks)).cast("int")).sortWithinPartitions("tile")
-        score = "long" if self.kind is np.int64 else "double"
-        return dealt.mapInArrow(self._search_partition, f"query_id long, vec_id long, score {score}")
-
-    def _search_partition(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def found() -> Iterator[pa.RecordBatch]:
-            for tile in whole_groups(batches, "tile"):
-                asks = tile["asks"].to_numpy(zero_copy_only=False)
-                if asks.any() and not asks.all():
-                    vectors = Vectors.of(tile, self.width, self.kind)
-                    yield from self.search(vectors.pick(asks), vectors.pick(~asks))
-
-        return merged_batches(found())

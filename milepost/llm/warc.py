@@ -20,13 +20,16 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches, small_batches
 from milepost.llm.members import MemberFile, MemberReader
-from milepost.llm.tasks import shuffle_tasks
+from milepost.llm.tasks import for_python_tasks
 from milepost.operators.joins import keyed_join
+from milepost.session import shuffle_tasks
 from milepost.sources import files
 from milepost.sources.workspace import stage
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _NO_URL = "about:blank"
+_NEIGHBOURING_BYTES = 1 << 18
 _PLACE = pa.struct({"file": pa.string(), "offset": pa.int64(), "length": pa.int64()})
 CAPTURES = pa.schema({"page_id": pa.int64(), "url": pa.string(), "record": _PLACE, "original": _PLACE})
 _WRITTEN = pa.schema(
@@ -46,13 +49,15 @@ def write_archives(
     Of the pages with the same payload of ``min_revisit_bytes`` or more, that with the largest id (then URL) is a
     response, and the others are revisit records that refer to it. A file is closed after ``file_bytes``.
 
-    The result has ``page_id``, ``url``, and the ``file``, ``offset`` and ``length`` of the ``record`` and, for a revisit,
-    of its ``original``. Only the files that it names belong to the archive: a lost task may leave others.
+    The result has ``page_id``, ``url``, and the ``file``, ``offset`` and ``length`` of the ``record`` and, for a
+    revisit, of its ``original``. Only the files that it names belong to the archive: a lost task may leave others.
 
     A null page is an empty payload, a null URL is written as ``about:blank``, and a null id is less than any other.
     Repeated rows each get a record, of the same type. An empty table writes nothing. Other columns are ignored.
     """
-    rows = pages.selectExpr("bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(ifnull(html, '')) AS payload")
+    rows = pages.selectExpr(
+        "bigint(page_id) AS page_id", "make_valid_utf8(url) AS url", "binary(coalesce(html, '')) AS payload"
+    )
     is_large = F.length("payload") >= min_revisit_bytes
     rows = rows.withColumn("content", F.when(is_large, F.unhex(F.sha2("payload", 256))))
     page = F.struct("page_id", "url")
@@ -65,7 +70,7 @@ def write_archives(
 
     date = captured_at.replace(tzinfo=captured_at.tzinfo or timezone.utc).astimezone(timezone.utc)
     write = partial(_write_files, files.qualified(pages.sparkSession, folder), f"{date:%Y-%m-%dT%H:%M:%SZ}", file_bytes)
-    written = stage(marked.mapInArrow(write, from_arrow_schema(_WRITTEN)))
+    written = stage(for_python_tasks(marked).mapInArrow(write, from_arrow_schema(_WRITTEN)))
 
     responses, referring = written.where("original_id IS NULL"), written.where("original_id IS NOT NULL")
     places = responses.groupBy(F.col("record_id").alias("original_id")).agg(F.min("record").alias("original"))
@@ -79,10 +84,11 @@ def read_records(captures: DataFrame) -> DataFrame:
     The result has what the archive says: ``page_id``, ``target_uri``, ``record_type``, the page that a revisit
     ``refers_to``, and the ``payload``. A payload that does not match its digest fails the job.
     """
-    places = captures.select("record", "original")
+    places = for_python_tasks(captures).select("record", "original")
     # Neighbours in a file go to one task, which reads them in order.
-    ordered = places.repartition(shuffle_tasks(places.sparkSession), "record.file", F.expr("record.offset div 262144")).sortWithinPartitions("record")
-    return ordered.mapInArrow(_read_records, from_arrow_schema(_RECORDS))
+    stretch = F.expr(f"record.offset DIV {_NEIGHBOURING_BYTES}")
+    dealt = places.repartition(shuffle_tasks(places.sparkSession), "record.file", stretch)
+    return dealt.sortWithinPartitions("record").mapInArrow(_read_records, from_arrow_schema(_RECORDS))
 
 
 def format_record(headers: dict[str, object], block: bytes) -> bytes:
@@ -123,7 +129,7 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
         "WARC-Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
     }
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
+    http = _HTTP_HEAD % len(payload)
     if not original:
         return headers, http + payload
     reference = {
@@ -135,7 +141,9 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
     return headers | reference, http
 
 
-def _write_files(folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(
+    folder: str, date: str, file_bytes: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     pages = (page for batch in small_batches(batches, "payload") for page in batch.to_pylist())
 
     def rows() -> Iterator[tuple]:

@@ -85,7 +85,8 @@ def test_a_lookup_reads_only_the_blocks_of_its_keys(spark, tmp_path, like_a_clus
     assert 80 < len(blocks) <= 90 + len({block.file for block in blocks})
     assert len({block.file for block in blocks if "hot" in block.first_key}) > 1
     assert page_ids(index.domain("example.net")) == list(range(600, 901))
-    assert page_ids(index.lookup(urls(spark, "hot.example.net", "https://hot.example.net/#top"))) == list(range(600, 900))
+    spellings = urls(spark, "hot.example.net", "https://hot.example.net/#top")
+    assert page_ids(index.lookup(spellings)) == list(range(600, 900))
 
     wanted = "http://h7.example.org/37"
     for block in blocks:

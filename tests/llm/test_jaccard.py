@@ -45,14 +45,16 @@ def tangled_corpus(draw):
 @pytest.mark.parametrize("percent, task_load", [(80, 1024), (80, 12), (55, 30)])
 def test_classes_and_links_equal_comparing_all_pairs(spark, like_a_cluster, percent, task_load):
     rows = tangled_corpus(Random(task_load))
-    found = jaccard_classes(documents(spark, rows), percent / 100, task_load=task_load)
-    assert bag(found) == by_comparing_all_pairs(rows, percent)
+    docs, expected = documents(spark, rows), by_comparing_all_pairs(rows, percent)
+    assert bag(jaccard_classes(docs, percent / 100, count_links=True, task_load=task_load)) == expected
+    assert bag(jaccard_classes(docs, percent / 100, task_load=task_load)) == Counter(row[:3] for row in expected)
 
 
 @pytest.mark.parametrize("seed", range(5))
 def test_close_sets_meet_in_exactly_one_voronoi_region(seed):
     draw = Random(seed)
-    sets = [np.arange(start, start + draw.randint(40, 60), dtype=np.uint64) for start in draw.choices(range(400), k=150)]
+    starts = draw.choices(range(400), k=150)
+    sets = [np.arange(start, start + draw.randint(40, 60), dtype=np.uint64) for start in starts]
     homes, belongs = metric_space.voronoi(metric_space.distances(sets, metric_space.choose_pivots(sets[:12])), 0.2)
     assert belongs.sum(axis=0).max() < len(sets) / 2
     close = metric_space.distances(sets, sets) <= 0.2 + 1e-12
@@ -60,16 +62,17 @@ def test_close_sets_meet_in_exactly_one_voronoi_region(seed):
         assert sum(belongs[one, home] and belongs[other, home] for home in {homes[one], homes[other]}) == 1
 
     np.fill_diagonal(close, False)
-    assert np.array_equal(metric_space.join_region(sets, [[]] * len(sets), Fraction(4, 5)), close)
+    assert np.array_equal(metric_space.join_region(sets, Fraction(4, 5)), close)
 
 
-def test_a_large_group_of_near_copies_is_settled_without_comparing_its_members(spark, monkeypatch):
+@pytest.mark.parametrize("count_links, most_edits", [(True, 1), (False, 3)])
+def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch, count_links, most_edits):
     draw, tiled, tiles = Random(15), [], regions._tiles
     monkeypatch.setattr(regions, "_tiles", lambda dense: tiled.append(tiles(dense)) or tiled[-1])
     base = prose(draw, 150)
-    rows = [(number, " ".join([*edited(draw, base, 1), f"n{number}"])) for number in range(1500)]
-    classes = jaccard_classes(documents(spark, rows), task_load=64)
-    assert bag(classes.select("component_id", "n_links")) == {(0, 1499): 1500}
+    rows = [(number, " ".join(edited(draw, base, draw.randint(1, most_edits)))) for number in range(3000)]
+    classes = jaccard_classes(documents(spark, rows), count_links=count_links, task_load=512)
+    assert bag(classes.drop("doc_id", "n_shingles")) == {(0, 2999) if count_links else (0,): 3000}
     assert tiled and not any(own.count() for own in tiled)
 
 
@@ -77,11 +80,12 @@ def test_odd_rows_have_defined_classes(spark):
     draw = Random(16)
     long, nine = prose(draw, 120_000), prose(draw, 9)
     texts = [None, "", " \t", None, "Few WORDS", "few\n words ", "few words here", "É", "é", "a b", "a b"]
-    texts += ["la " * 5, "la " * 50, "la " * 4, *map(" ".join, [long, edited(draw, long, 50), nine, nine[:8], nine[:7]])]
+    texts += ["la " * 5, "la " * 50, "la " * 4]
+    texts += map(" ".join, [long, edited(draw, long, 50), nine, nine[:8], nine[:7]])
     rows = [*enumerate(texts), (None, "few words"), (None, "few words"), (50, "twice"), (50, "twice"), (50, "other")]
     docs, expected = documents(spark, rows), by_comparing_all_pairs(rows)
     assert {(17, 4, 16, 1), (18, 3, 18, 0)} <= set(expected)
-    assert bag(jaccard_classes(docs)) == expected
+    assert bag(jaccard_classes(docs, count_links=True)) == expected
 
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

@@ -26,7 +26,7 @@ def received_postings(exchange, parcels):
 @pytest.mark.parametrize("short_keys", [True, False])
 def test_shared_postings_equal_grouping_by_key(spark, like_a_cluster, short_keys):
     draw = Random(14)
-    rows = [(draw.choice([0, draw.randrange(20), draw.randrange(9000)]), draw.randrange(-50, 50), n) for n in range(6000)]
+    rows = [(draw.randrange(draw.choice([1, 20, 9000])), draw.randrange(-50, 50), place) for place in range(6000)]
     holders = defaultdict(list)
     for word, *holder in rows:
         holders[word].append(tuple(holder))
