@@ -21,12 +21,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches, small_batches
+from milepost.llm.tasks import for_python_tasks
 from milepost.llm.tokens import Encoder, Vocabulary
+from milepost.llm.words import estimated_words
 
 _PIECES = pa.schema(
     [(name, pa.int64()) for name in ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")]
     + [("ids", pa.binary())]
 )
+# Each task leaves its last sequence unfilled. Small partitions are merged until it is one among some hundreds.
+_SEQUENCES_PER_TASK = 256
 
 
 class Piece(NamedTuple):
@@ -50,18 +54,19 @@ def pack_documents(
 
     A document is cut at each multiple of ``capacity``. It is cut once more only to fill a sequence in which
     no choice of whole pieces leaves ``max_slack`` or less; set that to ``capacity`` to forbid it. A task
-    holds about ``pool_tokens`` at a time. The result depends only on the order of the rows in each
-    partition, so pass a stored table, and a retried task packs as the lost one did.
+    holds about ``pool_tokens`` at a time. It takes its rows in the order of their ids, so if it is run again it
+    packs them as before.
 
     A null or empty text is the end id alone. Rows with a null or repeated id are packed like any other, each
-    on its own. Of equally long pieces the last read goes first. An empty table gives no rows, and other
+    on its own. Of equally long pieces that with the larger id goes first. An empty table gives no rows, and other
     columns are ignored.
     """
     if capacity < 1:
         raise ValueError("A sequence must hold at least one token")
-    texts = documents.selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
+    texts = for_python_tasks(documents).selectExpr("bigint(doc_id) AS doc_id", "make_valid_utf8(text) AS text")
     pack = partial(_pack_partition, vocabulary, capacity, max_slack, pool_tokens)
-    return texts.mapInArrow(pack, from_arrow_schema(_PIECES))
+    tasks = max(estimated_words(documents) // (_SEQUENCES_PER_TASK * capacity), 1)
+    return texts.coalesce(tasks).sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
 def best_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter:

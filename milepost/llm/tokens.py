@@ -14,7 +14,7 @@ from milepost.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
 
-# An encoder forgets the words that it has tokenized when they reach this number, about 20 MB.
+# How many of the words that it has tokenized an encoder keeps; they take about 20 MB.
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_TEXT = 128
 _SEPARATOR = " \x01 "
@@ -46,11 +46,12 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
+        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, ID_TYPE), offsets_of([])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts, each followed by the end id, and their offsets. Null counts as empty."""
-        ids, offsets = self._by_word(texts) if self._vocabulary.by_word else self._whole(texts.fill_null("").to_pylist())
+        texts = texts.fill_null("")
+        ids, offsets = self._by_word(texts) if self._vocabulary.by_word else self._whole(texts.to_pylist())
         return np.insert(ids, offsets[1:], self._vocabulary.end_id), offsets + np.arange(len(offsets))
 
     def _whole(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -67,8 +68,7 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> np.ndarray:
         """The place of each word among those remembered, after adding the new ones."""
-        if len(self._words) >= _REMEMBERED_WORDS:
-            self._forget()
+        self._keep(_REMEMBERED_WORDS)
         # Hashing the few words at hand and probing with the many remembered ones needs the least memory.
         found = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         places = np.full(len(words), -1)
@@ -92,5 +92,7 @@ class Encoder:
             return self._whole(words)
         return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
 
-    def _forget(self) -> None:
-        self._words, self._ids, self._offsets = pa.array([], pa.string()), np.zeros(0, ID_TYPE), offsets_of([])
+    def _keep(self, count: int) -> None:
+        """Frequent words are met early, so it is the latest that are forgotten."""
+        self._words, self._offsets = self._words[:count], self._offsets[: count + 1]
+        self._ids = self._ids[: self._offsets[-1]]
