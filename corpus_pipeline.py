@@ -28,7 +28,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and bring ``n_chars`` up to date. Every row stays, and null stays null."""
-    return redact_documents(docs, jobs.personal_data_detector(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    redacted = redact_documents(docs, jobs.personal_data_detector(docs))
+    return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -140,3 +140,19 @@ def packed_sequences(spark: SparkSession, source_dir: str, tokenizer_dir: str |
     return pieces.selectExpr(
         "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
+
+
+_ALL = (
+    balanced_shards,
+    approximate_neighbours,
+    exact_top_scores,
+    personal_data_spans,
+    archived_pages,
+    quality_scores,
+    near_duplicate_classes,
+    duplicate_passages,
+    source_mix,
+    packed_sequences,
+)
+
+JOBS = {job.__name__: job for job in _ALL}

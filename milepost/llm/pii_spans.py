@@ -5,6 +5,7 @@ All patterns run in time linear in the text.
 
 import ipaddress
 import math
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
@@ -48,21 +49,22 @@ def passes_luhn(digits: str) -> bool:
 
 def iban_remainder(value: str) -> int:
     """1 for an account number whose check digits are right."""
-    signs = regex.sub("[^0-9A-Za-z]", "", value)
+    signs = re.sub("[^0-9A-Za-z]", "", value)
     return int("0" + "".join(str(int(sign, 36)) for sign in signs[4:] + signs[:4])) % 97
 
 
 def _digits(value: str) -> str:
-    return regex.sub("[^0-9]+", "", value)
+    return re.sub("[^0-9]+", "", value)
 
 
 def _is_ipv4(value: str) -> bool:
-    return bool(regex.fullmatch(r"(?:0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})(?<=[0-9])\.){4}", value + "."))
+    parts = value.split(".")
+    return len(parts) == 4 and all(part.isdecimal() and int(part.lstrip("0")[:4] or 0) <= 255 for part in parts)
 
 
 def _is_ipv6(value: str) -> bool:
     try:
-        return bool(ipaddress.IPv6Address(value))
+        return ":" in value and bool(ipaddress.IPv6Address(value))
     except ValueError:
         return False
 
@@ -72,8 +74,9 @@ def _is_card(value: str) -> bool:
 
 
 # A look-behind only spares the attempts that start inside a run whose start has failed already.
+_LOCAL = "[A-Za-z0-9._%+-]"
 _RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
-    "email": (regex.compile(r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
+    "email": (regex.compile(rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"), bool),
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ipv4),
     "card": (regex.compile(r"[0-9](?:[ -]?[0-9]++)++"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda value: 9 <= len(_digits(value)) <= 15),
@@ -81,8 +84,10 @@ _RULES: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 
 _AT, _DOT = r"(?: ?@ ?| ?[\[(]at[\])] ?)", r"(?: ?[\[(]dot[\])] ?| dot )"
 _NAME, _LABEL = r"(?<![\w.%+-])[\w.%+-]{1,64}+", r"[\w-]{1,63}+"
+_AFTER_SIGN = rf"{_AT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{1,8}}"
+_SPELT_OUT = rf" at {_LABEL}(?:{_DOT}{_LABEL}){{1,8}}"
 _GENERATORS = [
-    ("email", regex.compile(rf"(?i){_NAME}(?:{_AT}{_LABEL}(?:(?:\.|{_DOT}){_LABEL}){{1,8}}| at {_LABEL}(?:{_DOT}{_LABEL}){{1,8}})")),
+    ("email", regex.compile(rf"(?i){_NAME}(?:{_AFTER_SIGN}|{_SPELT_OUT})")),
     ("ip", regex.compile(r"(?i)(?<![\w:])(?=[a-f:]{0,39}[0-9])(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4}(?!\w)")),
     ("iban", regex.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")),
     ("secret", regex.compile(r"(?<![\w+/-])(?=[A-Za-z_+/-]{0,255}+[0-9])[A-Za-z0-9_+/-]{20,256}+(?![\w+/-])")),
@@ -125,12 +130,12 @@ def span_features(text: str, span: Span) -> list[float]:
     before, after = text[max(span.start - _CONTEXT, 0) : span.start], text[span.end : span.end + _CONTEXT]
     kinds = [span.kind == kind for kind in KINDS]
     value = text[span.start : span.end]
-    cues = _cue_features(before.lower(), span.kind)
-    return [*kinds, *_format_features(value), *_edge_features(before[::-1], value), *_edge_features(after, value), *cues]
+    edges = _edge_features(before[::-1], value) + _edge_features(after, value)
+    return [*kinds, *_format_features(value), *edges, *_cue_features(before.lower(), span.kind)]
 
 
 def _format_features(value: str) -> list[float]:
-    groups = [len(group) for group in regex.findall("[0-9]+", value)] or [0]
+    groups = [len(group) for group in re.findall("[0-9]+", value)] or [0]
     shares = [count / len(value) for count in Counter(value).values()]
     return [
         len(value),
@@ -160,7 +165,7 @@ def _edge_features(outside: str, value: str) -> list[float]:
 
 def _cue_features(before: str, kind: str) -> list[float]:
     """How many words back the nearest cue for this kind, and for something harmless, stands."""
-    words = regex.findall(r"\p{L}+|[0-9]+", before)[::-1]
+    words = re.findall(r"[^\W\d_]+|\d+", before)[::-1]
     return [
         next((distance for distance, word in enumerate(words) if word in cues), _CONTEXT)
         for cues in (CUES[kind], HARMLESS_CUES)

@@ -5,6 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from milepost.llm.__main__ import main
 from milepost.llm.jobs import word_vocabulary
 from milepost.sources.workspace import stage
 from tests.builders import arrow_table, land
@@ -47,3 +48,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def test_an_empty_corpus_goes_through_all_stages(spark, tmp_path):
     source_dir = land(tmp_path, documents=arrow_table(DOCUMENTS, []), labels=arrow_table(LABELS, []))
     assert corpus_pipeline.run(spark, source_dir).collect() == []
+
+
+def test_the_command_line_writes_a_jobs_result(spark, tmp_path):
+    source_dir = land(tmp_path, documents=arrow_table(DOCUMENTS, [(1, "one"), (2, None)]))
+    main(["packed_sequences", "--source", source_dir, "--output", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 2

@@ -20,7 +20,7 @@ from milepost.llm.pii_spans import TRIGGER, candidate_spans, rule_spans
 from tests.builders import arrow_table, bag, land
 from tests.llm.corpora import DOCUMENTS, documents, plan_of, prose
 
-FRAGMENTS = [*"ab_@.+-() é0", "1", "25", "256", "007", "1.2.", "a@b.c", "4111 1111 ", "11111111", " dot ", " at ", "[at]"]
+FRAGMENTS = [*"ab_@.+-() é01", "25", "256", "007", "1.2.", "a@b.c", "4111 1111 ", "11111111", " dot ", " at ", "[at]"]
 
 
 def plainly_matched(text):
