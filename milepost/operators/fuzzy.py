@@ -36,7 +36,9 @@ def nearest_names(wanted: DataFrame, known: DataFrame, max_edits: int, per_name:
     return exact.unionByName(nearest.select("name", "nearest.*"))
 
 
-def candidate_pairs(unmatched: DataFrame, known: DataFrame, max_edits: int, per_name: int = PAIRS_PER_NAME) -> DataFrame:
+def candidate_pairs(
+    unmatched: DataFrame, known: DataFrame, max_edits: int, per_name: int = PAIRS_PER_NAME
+) -> DataFrame:
     """The distinct pairs of an unmatched ``name`` and a ``known_name``, with its ``id``, that may be close enough."""
     segments = _segments(unmatched, known, max_edits)
     blocks = segments.groupBy("block").agg(

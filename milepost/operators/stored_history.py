@@ -70,7 +70,8 @@ class StoredHistory:
         version = self.table.version()
         history = self.table.read()
         self.set_aside.replace_part(history.where(f"{self.spec.key} IS NULL"), f"version-{version.number}")
-        self._publish(compact(history, self.spec), sorted({MAIN_PART, SETTLED_PART, *version.parts}), [], version.run_id)
+        all_parts = sorted({MAIN_PART, SETTLED_PART, *version.parts})
+        self._publish(compact(history, self.spec), all_parts, [], version.run_id)
 
     def last_load(self) -> date | None:
         run_id = self.table.version().run_id
@@ -94,4 +95,5 @@ class StoredHistory:
 
     def _publish(self, history: DataFrame, replace: list[str], append: list[str], run_id: str | None) -> dict[str, int]:
         rows = history.withColumn(PART_COLUMN, F.when(self.spec.is_open, MAIN_PART).otherwise(SETTLED_PART))
-        return self.table.distribute(rows, replace, append, run_id, {WRITER: f"version-{self.table.version().number + 1}"})
+        writer = f"version-{self.table.version().number + 1}"
+        return self.table.distribute(rows, replace, append, run_id, {WRITER: writer})

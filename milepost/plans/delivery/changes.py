@@ -56,7 +56,8 @@ def report_changes(history: DataFrame, runs: Sequence[date]) -> DataFrame:
     """A row for each project that "entered" or "left" the report, and for each column that "changed"."""
     differences = ", ".join(
         f"""if(before.{name} <=> after.{name}, NULL,
-               struct('{name}' AS column_name, string(before.{name}) AS old_value, string(after.{name}) AS new_value))"""
+               struct('{name}' AS column_name,
+                      string(before.{name}) AS old_value, string(after.{name}) AS new_value))"""
         for name in COMPARED_COLUMNS
     )
     moved = consecutive_states(history, runs, COMPARED_COLUMNS).where("NOT before <=> after")
@@ -70,7 +71,7 @@ def report_changes(history: DataFrame, runs: Sequence[date]) -> DataFrame:
 
 
 def value_bridge(history: DataFrame, runs: Sequence[date]) -> DataFrame:
-    """Per run and region, the way from the value of the run before to its own. A project that moves is lost and gained."""
+    """Per run and region, the way from the earlier value to its own. A project that moves is lost and gained."""
     states = consecutive_states(history, runs, ["project_region", "net_value"])
     sides = states.selectExpr(
         "run_date",

@@ -89,7 +89,8 @@ def _report_rejected(report: Table, sheets: DataFrame, layout: SheetLayout) -> D
     """Judge these sheets afresh, and keep the verdicts on those of earlier loads that are no longer at hand."""
     rejected = rejected_sheets(sheets, layout)
     if report.exists():
-        rejected = rejected.unionByName(report.read().join(sheets.select("upload_id").distinct(), "upload_id", "left_anti"))
+        uploads = sheets.select("upload_id").distinct()
+        rejected = rejected.unionByName(report.read().join(uploads, "upload_id", "left_anti"))
     if count := report.replace(rejected):
         log.warning("%d %s sheets were rejected; they are listed in %s", count, layout.name, report.path)
     return report.read()
@@ -98,11 +99,10 @@ def _report_rejected(report: Table, sheets: DataFrame, layout: SheetLayout) -> D
 def both_dimensions(spark: SparkSession, output_dir: str) -> DataFrame:
     """The stored mapping and threshold rows in one listing, with a threshold row's values as one array."""
     mapping, thresholds = (output_table(spark, output_dir, name).read() for name in (MAPPING_TABLE, THRESHOLD_TABLE))
+    values = F.array(*THRESHOLDS.number_columns)
     return union_all(
         mapping.select("upload_id", F.lit(MAPPING.name).alias("sheet_name"), *mapping.columns[1:]),
-        thresholds.select(
-            *_ROW_KEY, F.lit(THRESHOLDS.name).alias("sheet_name"), F.array(*THRESHOLDS.number_columns).alias("thresholds")
-        ),
+        thresholds.select(*_ROW_KEY, F.lit(THRESHOLDS.name).alias("sheet_name"), values.alias("thresholds")),
     )
 
 

@@ -107,7 +107,7 @@ class Records:
     def contents(self, runs: DataFrame | None = None) -> DataFrame:
         """The tests inside the given or else all runs. Each comes once, however often its run is listed."""
         runs = self.runs() if runs is None else runs
-        run_ids = runs.selectExpr(*FETCHED_PROJECT, "id AS testrun_id").distinct()
+        run_ids = runs.selectExpr(*FETCHED_PROJECT, "id AS testrun_id")
         return keyed_join(self._listed(CONTENTS, "parent_id AS testrun_id"), run_ids, run_ids.columns, "left_semi")
 
     def _listed(self, endpoint: str, *parent: str) -> DataFrame:

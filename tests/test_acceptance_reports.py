@@ -125,4 +125,5 @@ def test_rework_follows_the_history_and_so_ignores_conflicting_rows(run_job):
         for landed in fetched_tests(day, [{"id": test_id, "resultText": outcome} for test_id, outcome in own])
     ]
     sheets = mapping_sheet(["a", "", "", "1"]) + threshold_sheet(uat_rework=50)
-    assert run_job("uat_test_rework", api_responses=responses, sheet_rows=sheets).collect() == [(1, 3, 2, 1, 1, 50, True)]
+    rework = run_job("uat_test_rework", api_responses=responses, sheet_rows=sheets)
+    assert rework.collect() == [(1, 3, 2, 1, 1, 50, True)]

@@ -147,7 +147,7 @@ def test_json_is_judged_alike_in_any_session(spark, tmp_path, configure, own_set
     configure(own_setting)
     # Bodies made up for the test: one names a field twice, the other goes on after its end.
     bodies = {1: '{"isSuccess":true,"result":[{"id":1,"type":"a","type":"b"}]}', 2: '{"isSuccess":true},"end"'}
-    calls = [response(kind, project_id=key, body=body) for key, body in bodies.items() for kind in ("project", "testruns")]
+    calls = [response(kind, project_id=key, body=bodies[key]) for key in bodies for kind in ("project", "testruns")]
     source_dir = land(tmp_path, api_responses=calls, sheet_rows=mapping_of(1, 2))
     outcomes, projects = api_call_outcomes(spark, source_dir), project_availability(spark, source_dir)
 

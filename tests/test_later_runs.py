@@ -77,8 +77,9 @@ def test_merging_dates_again_equals_loading_each_once(spark, tmp_path, spec):
 
 def test_old_fetches_may_go_but_not_those_that_must_be_merged_again(spark, tmp_path):
     def history_after(day):
-        sources = {"api_responses": fetched_tests(day, [{"id": day.day}]), "sheet_rows": mapping_sheet(["a", "", "", "1"])}
-        return result_history_upsert(spark, land(tmp_path / str(day), **sources), str(tmp_path / "out"))
+        responses, sheets = fetched_tests(day, [{"id": day.day}]), mapping_sheet(["a", "", "", "1"])
+        source_dir = land(tmp_path / str(day), api_responses=responses, sheet_rows=sheets)
+        return result_history_upsert(spark, source_dir, str(tmp_path / "out"))
 
     history_after(JUNE_17)
     assert history_after(JULY_1).count() == 2
@@ -95,7 +96,8 @@ def test_a_late_row_that_makes_a_sheet_faulty_withdraws_it(spark, tmp_path):
 
 
 def test_sheet_files_may_be_spread_over_loads(spark, tmp_path):
-    loads = {"first": [*mapping_sheet(["a"], []), *mapping_sheet([*"12345"], upload_id=2)], "second": threshold_sheet(sow=7)}
+    too_wide = mapping_sheet([*"12345"], upload_id=2)
+    loads = {"first": mapping_sheet(["a"], []) + too_wide, "second": threshold_sheet(sow=7)}
     for name, sheets in loads.items():
         write_sheet_files(frame(spark, "sheet_rows", sheets), str(tmp_path / name))
     for name in ("first", "second", "second"):

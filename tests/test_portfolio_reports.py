@@ -53,10 +53,11 @@ def test_a_null_region_is_told_from_a_subtotal_by_its_level(run_job):
 
 
 def test_a_milestone_is_done_on_the_run_date_and_overdue_only_after_its_day(run_job):
+    forecast = {"latest_uat_date": at(6, 27)}
     projects = [
         {"project_id": "same day", "planned_uat_date": at(6, 10), "actual_uat_date": at(6, 10, 23)},
         {"project_id": "today", "planned_uat_date": at(6, 30), "actual_uat_date": at(7, 1, 23)},
-        {"project_id": "ahead", "planned_uat_date": at(6, 30), "actual_uat_date": at(7, 2), "latest_uat_date": at(6, 27)},
+        {"project_id": "ahead", "planned_uat_date": at(6, 30), "actual_uat_date": at(7, 2), **forecast},
         {"project_id": "due", "planned_uat_date": at(7, 1)},
         {"project_id": "unplanned", "actual_uat_date": at(6, 1)},
     ]
@@ -66,8 +67,8 @@ def test_a_milestone_is_done_on_the_run_date_and_overdue_only_after_its_day(run_
 
 
 def test_high_values_are_ranked_from_the_threshold_up_with_ties_by_id(run_job):
-    projects = [*(in_scope(name, country_name="Spain") for name in ("a", "B", "c", "low")), in_scope("d"), in_scope("e")]
-    sources = portfolio(*projects, a=100, B=100, c=300, low=99, d=100)
+    spanish = (in_scope(name, country_name="Spain") for name in ("a", "B", "c", "low"))
+    sources = portfolio(*spanish, in_scope("d"), in_scope("e"), a=100, B=100, c=300, low=99, d=100)
     ranked = run_job("high_value_projects", **sources, sheet_rows=threshold_sheet(high_value_projects_dasb=100))
     assert by_key(ranked.select("project_id", "project_region", "value_rank", "cumulative_value")) == {
         "c": (SOUTH, 1, 300),
@@ -93,8 +94,9 @@ def test_only_outstanding_tests_of_active_projects_below_the_gap_are_at_risk(run
 @pytest.fixture
 def troubled():
     """One project with every warning sign, and one with none."""
+    untested = {"planned_uat_date": at(5, 30), "is_active": True}
     sources = portfolio(
-        in_scope("bad", planned_gld_date=at(6, 1), actual_gld_date=at(6, 2), planned_uat_date=at(5, 30), is_active=True),
+        in_scope("bad", planned_gld_date=at(6, 1), actual_gld_date=at(6, 2), **untested),
         in_scope("quiet", sow_final_available=SOW_APPROVED),
         bad=100,
     )
@@ -208,7 +210,8 @@ def test_only_the_last_revision_of_a_time_entry_counts(spark, tmp_path):
 def test_an_answer_on_an_account_counts_once_for_each_of_its_projects(run_job):
     feedback = [(1, "a", "x", 9), (1, "a", "x", 9), (2, None, "x", 6), (3, None, "y", 7), (4, "a", None, 11)]
     feedback += [(5, "unknown", "x", 0), (6, None, None, 10), (7, "b", "x", None)]
-    sheets = mapping_sheet(["a", "", "x"], ["a", "", "x"], ["b", "", "x"], ["b", "", "y"], ["c"]) + threshold_sheet(nps=0)
+    sheets = mapping_sheet(["a", "", "x"], ["a", "", "x"], ["b", "", "x"], ["b", "", "y"], ["c"])
+    sheets += threshold_sheet(nps=0)
     scores = run_job("project_promoter_scores", customer_feedback=feedback, projects=["a", "b", "c"], sheet_rows=sheets)
     assert by_key(scores) == {"a": (2, 1, 1, 0, True), "b": (2, 0, 1, -50, False)}
 
