@@ -6,7 +6,7 @@ distance 1 from each other and no pivot tells them apart. The first regions come
 
 Every shingle that occurs twice elects a pivot, its first holder. A set joins the regions of the pivots that its
 rarest fifth of shingles elects (for a threshold of 0.8). Linked sets share one of those shingles, so they always
-meet, and a set whose rarest fifth is its own has no links and is never shuffled. Boilerplate, being frequent,
+meet, and a set whose rarest fifth is its own has no links and goes no further. Boilerplate, being frequent,
 brings nobody together. Equal sets take part as one node, however many documents have them.
 """
 

@@ -2,7 +2,9 @@
 
 A corpus has about as many postings as words, nearly all with a key of their own. As rows they would make a
 shuffle several times the size of the text. So each task sorts its postings into buckets by key and sends one
-compressed parcel per bucket, at about five bytes a posting; only those that prove shared become rows.
+compressed parcel per bucket, at about five bytes a posting; only those that prove shared become rows. Where
+there are too many buckets for parcels to stay large, the postings reach theirs in several hops, each of which
+narrows a range of buckets down by a fixed factor.
 
 A key with many postings in one place is a *crowd*. A single posting stands in for it in its bucket, with the
 crowd's weight. The others are parked in arbitrary buckets and get the answer, a list at a time, through a join
@@ -12,22 +14,26 @@ that adaptive execution can split. No task thus has to hold all postings of a ke
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import mix, run_offsets
 from milepost.operators.joins import keyed_join, union_all
+from milepost.session import shuffle_tasks
 from milepost.sources.workspace import stage
 
 Poster = Callable[[Iterable[pa.RecordBatch]], Iterator[dict[str, np.ndarray]]]
 
 _POSTINGS_PER_BUCKET = 1_000_000
+_FAN_OUT = 512
 _CROWD = 16
 _PARCELS = "bucket int, parcel binary"
 # The weight of a parked posting. An ordinary one weighs 1, and one that stands in for a crowd more.
@@ -46,13 +52,20 @@ def shared_postings(
     With ``short_keys``, one key in some thousands is taken for another. That only adds holders.
     """
     buckets = max(expected // _POSTINGS_PER_BUCKET, rows.sparkSession.sparkContext.defaultParallelism)
-    exchange = _Exchange(tuple(fields), buckets, short_keys)
+    exchange = _Exchange(tuple(fields), buckets, short_keys, _FAN_OUT)
+    tasks = min(buckets, shuffle_tasks(rows.sparkSession))
+
+    def delivered(parcels: DataFrame) -> DataFrame:
+        return parcels.repartitionById(tasks, F.col("bucket") % tasks).sortWithinPartitions("bucket")
+
     # Crowds depend on which rows share a batch, so a task that is run again must see its rows in the same order.
     parcels = rows.sortWithinPartitions(rows.columns).mapInArrow(partial(exchange.send, post), _PARCELS)
+    for width in exchange.widths[1:]:
+        parcels = delivered(parcels).mapInArrow(partial(exchange.relay, width), _PARCELS)
     answer = ["holders", "first_doc_id", f"first_{fields[0]}"]
     posting = ", ".join(["doc_id long", *(f"{name} int" for name in fields)])
     schema = f"crowd long, postings array<struct<{posting}>>, holders long, first_doc_id long, {answer[-1]} int"
-    found = stage(parcels.repartitionById(buckets, "bucket").mapInArrow(exchange.receive, schema))
+    found = stage(delivered(parcels).mapInArrow(exchange.receive, schema))
 
     answered = found.where("holders > 0")
     crowds = answered.where("crowd IS NOT NULL").select("crowd", *answer)
@@ -65,40 +78,77 @@ class _Exchange:
     fields: tuple[str, ...]
     buckets: int
     short_keys: bool
+    fan_out: int
 
     @property
     def layout(self) -> np.dtype:
         fields = [(name, "<i4") for name in self.fields]
         return np.dtype([("key", "<u8"), ("weight", "<i8"), ("doc_id", "<i8"), *fields])
 
+    @property
+    def widths(self) -> list[int]:
+        """Per hop, the number of buckets in the range that a posting has reached."""
+        widths = [1]
+        while widths[0] * self.fan_out < self.buckets:
+            widths.insert(0, widths[0] * self.fan_out)
+        return widths
+
     def send(self, post: Poster, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        compressor = zstandard.ZstdCompressor(level=1)
-        for columns in post(batches):
+        task = TaskContext.get()
+        for sender, columns in enumerate(post(batches), task.partitionId() if task else 0):
             postings = np.empty(len(columns["key"]), self.layout)
             for name, values in {**columns, "weight": 1}.items():
                 postings[name] = values
             if self.short_keys:
                 postings["key"] %= np.uint64(self.buckets << 32)
             self._park_crowds(postings)
-
-            routes, parked = postings["key"].copy(), postings["weight"] == _PARKED
-            routes[parked] = mix(routes[parked] + np.flatnonzero(parked).astype(np.uint64))
-            routes = ((routes >> 32) % np.uint64(self.buckets)).astype(np.min_scalar_type(self.buckets))
-            order = np.argsort(routes, kind="stable")
-            routes, raw = routes[order], postings.take(order).view(np.uint8).reshape(-1, self.layout.itemsize)
-            offsets = run_offsets(routes)
-            # Byte by byte rather than posting by posting, so that the high bytes, which hardly vary, vanish.
-            parcels = [compressor.compress(raw[start:end].T.tobytes()) for start, end in pairwise(offsets)]
-            buckets = pa.array(routes[offsets[:-1]], pa.int32())
-            yield pa.record_batch({"bucket": buckets, "parcel": pa.array(parcels, pa.binary())})
+            yield self._pack(postings, self.widths[0], sender)
+
+    def relay(self, width: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bucket, parcels in self._unpack(batches):
+            held, count = [], 0
+            for postings in parcels:
+                if count >= _POSTINGS_PER_BUCKET:
+                    yield self._pack(np.concatenate(held), width, bucket)
+                    held, count = [], 0
+                held.append(postings)
+                count += len(postings)
+            yield self._pack(np.concatenate(held), width, bucket)
 
     def receive(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (keys for _, parcels in self._unpack(batches) for keys in self._shared_keys(parcels))
+
+    def _pack(self, postings: np.ndarray, width: int, sender: int) -> pa.RecordBatch:
+        """One parcel per range of ``width`` buckets. Which bucket of the range gets it depends on the sender."""
+        routes, parked = postings["key"].copy(), postings["weight"] == _PARKED
+        routes[parked] = mix(mix(routes[parked] + np.uint64(sender)) + postings["doc_id"][parked].astype(np.uint64))
+        ranges = ((routes >> 32) % np.uint64(self.buckets) // np.uint64(width)).astype(np.min_scalar_type(self.buckets))
+        order = np.argsort(ranges, kind="stable")
+        raw, offsets = postings.take(order).view(np.uint8).reshape(-1, postings.itemsize), run_offsets(ranges[order])
+        firsts = ranges[order[offsets[:-1]]].astype(np.int64) * width
+        buckets = firsts + sender % np.minimum(width, self.buckets - firsts)
+
+        # Byte by byte rather than posting by posting, so that the high bytes, which hardly vary, vanish.
+        compressor = zstandard.ZstdCompressor(level=1)
+        parcels = [compressor.compress(raw[start:end].T.tobytes()) for start, end in pairwise(offsets)]
+        return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
+
+    def _unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
+        """Each bucket of a task in turn, with the postings of each of its parcels."""
         layout = self.layout
-        held, count, limit = [np.empty(0, layout)], 0, 2 * _POSTINGS_PER_BUCKET
-        for parcel in (parcel for batch in batches for parcel in batch["parcel"]):
-            planes = np.frombuffer(zstandard.decompress(parcel.as_buffer()), np.uint8).reshape(layout.itemsize, -1)
-            held.append(planes.T.ravel().view(layout))
-            count += len(held[-1])
+
+        def opened(parcel: bytes) -> np.ndarray:
+            planes = np.frombuffer(zstandard.decompress(parcel), np.uint8).reshape(layout.itemsize, -1)
+            return planes.T.ravel().view(layout)
+
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["parcel"].to_pylist()))
+        return ((bucket, (opened(parcel) for _, parcel in own)) for bucket, own in groupby(rows, itemgetter(0)))
+
+    def _shared_keys(self, parcels: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        held, count, limit = [], 0, 2 * _POSTINGS_PER_BUCKET
+        for postings in parcels:
+            held.append(postings)
+            count += len(postings)
             if count > limit:
                 postings = np.concatenate(held)
                 self._park_crowds(postings)

@@ -23,8 +23,10 @@ def received_postings(exchange, parcels):
     return [key | posting for key in keys for posting in key["postings"]]
 
 
-@pytest.mark.parametrize("short_keys", [True, False])
-def test_shared_postings_equal_grouping_by_key(spark, like_a_cluster, short_keys):
+@pytest.mark.parametrize("short_keys, fan_out", [(True, 512), (False, 512), (True, 4)], ids=["short", "long", "hops"])
+def test_shared_postings_equal_grouping_by_key(spark, like_a_cluster, monkeypatch, short_keys, fan_out):
+    monkeypatch.setattr(postings, "_FAN_OUT", fan_out)
+    monkeypatch.setattr(postings, "_POSTINGS_PER_BUCKET", 120)
     draw = Random(14)
     rows = [(draw.randrange(draw.choice([1, 20, 9000])), draw.randrange(-50, 50), place) for place in range(6000)]
     holders = defaultdict(list)
@@ -35,7 +37,7 @@ def test_shared_postings_equal_grouping_by_key(spark, like_a_cluster, short_keys
 
 
 def test_a_crowd_is_spread_over_the_buckets():
-    exchange = postings._Exchange(("place",), buckets=8, short_keys=True)
+    exchange = postings._Exchange(("place",), buckets=8, short_keys=True, fan_out=8)
     [parcels] = exchange.send(post, arrow_table(COLUMNS, [(5, number, 0) for number in range(8000)]).to_batches())
     received = [len(received_postings(exchange, [parcels[bucket : bucket + 1]])) for bucket in range(8)]
     assert sum(received) == 8000
@@ -44,7 +46,7 @@ def test_a_crowd_is_spread_over_the_buckets():
 
 def test_a_bucket_parks_a_crowd_that_gathers_from_many_tasks(monkeypatch):
     monkeypatch.setattr(postings, "_POSTINGS_PER_BUCKET", 20)
-    exchange = postings._Exchange(("place",), buckets=1, short_keys=True)
+    exchange = postings._Exchange(("place",), buckets=1, short_keys=True, fan_out=8)
     batches = arrow_table(COLUMNS, [(5, 300 - number, 0) for number in range(300)]).to_batches(max_chunksize=3)
     rows = received_postings(exchange, exchange.send(post, batches))
     answered = [row for row in rows if row["holders"]]
@@ -52,3 +54,12 @@ def test_a_bucket_parks_a_crowd_that_gathers_from_many_tasks(monkeypatch):
     assert len(answered) <= 43
     assert {(row["holders"], row["first_doc_id"]) for row in answered} == {(300, 1)}
     assert {row["crowd"] for row in rows if not row["holders"]} <= {row["crowd"] for row in answered}
+
+
+def test_hops_keep_parcels_large_however_many_buckets_there_are():
+    exchange = postings._Exchange(("place",), buckets=20_000_000, short_keys=True, fan_out=512)
+    batches = arrow_table(COLUMNS, [(word, word // 500, 0) for word in range(100_000)]).to_batches()
+    [parcels] = exchange.send(post, batches)
+    assert exchange.widths == [512**2, 512, 1]
+    assert len(parcels) <= 512
+    assert parcels.nbytes < 10 * 100_000
