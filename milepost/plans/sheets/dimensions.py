@@ -54,10 +54,15 @@ def mapped_test_projects(mapping: DataFrame) -> DataFrame:
 
 def required_test_projects(mapping: DataFrame) -> DataFrame:
     """:func:`mapped_test_projects` for jobs that publish: an empty list would wipe their table, so it is an error."""
-    ids, counts = stage_measured(mapped_test_projects(mapping), ids=F.count("*"))
-    if not counts["ids"]:
+    return signed_test_projects(mapping)[0]
+
+
+def signed_test_projects(mapping: DataFrame) -> tuple[DataFrame, str]:
+    """:func:`required_test_projects`, and a signature that changes with them."""
+    ids, measured = stage_measured(mapped_test_projects(mapping), ids=F.count("*"), signature=signature("project_id"))
+    if not measured["ids"]:
         raise SourceError("The mapping names no test project")
-    return ids
+    return ids, measured["signature"]
 
 
 def append_sheets(

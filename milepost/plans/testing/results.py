@@ -15,7 +15,7 @@ from milepost.operators.joins import union_all
 from milepost.operators.profile import loaded_on
 from milepost.operators.stored_history import StoredHistory
 from milepost.periods import RUN_DATE
-from milepost.plans.sheets.dimensions import read_mapping, required_test_projects
+from milepost.plans.sheets.dimensions import read_mapping, required_test_projects, signed_test_projects
 from milepost.plans.testing.api import CONTENTS, RUNS, fetch_signatures, pages_of
 from milepost.plans.testing.availability import FETCHED_PROJECT, staged_availability
 from milepost.plans.testing.records import Records, item_shape
@@ -88,9 +88,10 @@ def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, r
 
     A run of the same date on the same responses and projects finds nothing to do.
     """
-    spark, project_ids = responses.sparkSession, required_test_projects(mapping)
+    spark, (project_ids, mapped) = responses.sparkSession, signed_test_projects(mapping)
     latest = dict(sorted(fetch_signatures(responses, project_ids).items())[-1:])
-    table, inputs = output_table(spark, output_dir, RESULT_TABLE), {str(day): latest[day] for day in latest}
+    table = output_table(spark, output_dir, RESULT_TABLE)
+    inputs = {"projects": mapped, **{str(day): signature for day, signature in latest.items()}}
     if (table.version().run_id, table.version().inputs) == (run_date.isoformat(), inputs):
         return table.read()
 
@@ -122,7 +123,7 @@ def track_results(
     history = DatedHistory(table, RESULT_HISTORY)
     pending = history.pending(fetch_signatures(responses, project_ids))
 
-    at_hand = [day for day in pending if published and published.version().inputs == {str(day): pending[day]}]
+    at_hand = [day for day in pending if published and published.version().inputs.get(str(day)) == pending[day]]
     sources = [published.read().withColumn("fetch_date", F.lit(day)) for day in at_hand]
     if unparsed := [day for day in pending if day not in at_hand]:
         sources.append(stage(fetched_results(responses.where(F.col("fetch_date").isin(unparsed)), project_ids)))

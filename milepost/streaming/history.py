@@ -74,6 +74,7 @@ class LiveLoad:
         if self.history.writer() not in (self.opening.table.version().run_id, closed_today):
             raise TableError(f"Another load has changed {table.path} since the stream of {day} began")
 
+        self.history.quarantine.replace_part(self.quarantine.read().withColumn("load_date", F.lit(self.load_date)), day)
         open_rows, merged = self.opening.table.read(), self.merged.read()
         untouched = salted_join(open_rows, merged.select(key).distinct(), key, "left_anti", hot_keys(open_rows, key))
         rows = union_all(

@@ -120,6 +120,7 @@ def test_a_late_conflict_undoes_what_was_applied(spark, tmp_path):
     assert history_after("P1") == Counter([("old", "P4", False), ("old", "P1", True), ("new", "P1", True)])
     assert history_after("P2") == Counter([("old", "P4", True)])
     assert live_incident_load(spark, str(tmp_path), output_dir, today).quarantine.read().count() == 4
+    assert output_table(spark, output_dir, "incident_history_quarantine").read().count() == 4
 
 
 def test_a_failed_page_withdraws_results_until_its_retry_lands(spark, tmp_path):
