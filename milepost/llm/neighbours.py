@@ -60,12 +60,9 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, index: Ind
     hashing = CrossPolytopeHash.for_corpus(corpus_size, width, index.tables, index.bucket_rows, index.seed)
     tiles = Tiles(partial(_rerank, k), hashing.width, np.float64, _TILE_ROWS, _TILE_ROWS)
 
-    def exhaustively(some_queries: DataFrame) -> DataFrame:
-        return ranked(tiles.matches(*(rows.withColumn("bucket", F.lit(0)) for rows in (some_queries, corpus))), k)
-
-    sample = stage(queries.orderBy(F.xxhash64("vec_id")).limit(index.sample_queries))
     tables = stage(_with_buckets(corpus, hashing, 1))
-    probes, recall = _enough_probes(hashing, sample, exhaustively(sample).join(tables, "vec_id"), index.recall)
+    sample = queries.orderBy(F.xxhash64("vec_id")).limit(index.sample_queries)
+    probes, recall = _enough_probes(hashing, tables, sample, k, index.recall)
     log.info("%d probes per table reach %.3f of the sample's true neighbours", probes, recall)
 
     probing = stage(_with_buckets(queries, hashing, probes))
@@ -74,7 +71,8 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, index: Ind
     if measured["served"] < query_count:
         served = found.where(F.col("rank") == k).select("query_id")
         starved = queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
-        found = found.join(served, "query_id", "left_semi").unionByName(exhaustively(starved))
+        from_all_rows = tiles.matches(*(rows.withColumn("bucket", F.lit(0)) for rows in (starved, corpus)))
+        found = found.join(served, "query_id", "left_semi").unionByName(ranked(from_all_rows, k))
     return found.withColumn("sample_recall", F.lit(recall))
 
 
@@ -90,12 +88,26 @@ def _with_buckets(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> D
     return spread(rows).mapInArrow(add_buckets, rows.selectExpr("*", "CAST(NULL AS array<long>) AS buckets").schema)
 
 
-def _enough_probes(hashing: CrossPolytopeHash, sample: DataFrame, truth: DataFrame, recall: float) -> tuple[int, float]:
+def _true_neighbours(corpus: DataFrame, queries: Vectors, k: int) -> DataFrame:
+    """By brute force, in one scan of the corpus."""
+
+    def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in Vectors.of(batch, queries.matrix.shape[1]).blocks(_TILE_ROWS):
+                yield from _rerank(k, queries, block)
+
+    return ranked(corpus.select("vec_id", "embedding").mapInArrow(scan, "query_id long, vec_id long, score double"), k)
+
+
+def _enough_probes(
+    hashing: CrossPolytopeHash, tables: DataFrame, sample: DataFrame, k: int, recall: float
+) -> tuple[int, float]:
     """The fewest probes per table that reach that share of the sample's true neighbours, and the share reached."""
-    neighbours = truth.select("query_id", "buckets").collect()
+    drawn = sample.toArrow()
+    queries = Vectors.of(pa.record_batch([own.combine_chunks() for own in drawn.columns], drawn.schema), hashing.width)
+    neighbours = _true_neighbours(tables, queries, k).join(tables, "vec_id").select("query_id", "buckets").collect()
     if not neighbours:
         return 1, 1.0
-    queries = Vectors.of(sample.toArrow().combine_chunks().to_batches()[0], hashing.width)
     most = 1
     while True:
         probed = dict(zip(queries.ids.tolist(), hashing.probes(queries.matrix, most)))

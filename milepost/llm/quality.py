@@ -19,10 +19,10 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import binary_lists, mix, owners_of, sigmoid, small_batches, text_slices
-from milepost.llm.tasks import for_python_tasks
+from milepost.llm.tasks import for_python_tasks, lean_steps
 from milepost.llm.words import sliding_hashes, split_words, string_hashes
 from milepost.sources.warehouse import spread
-from milepost.sources.workspace import stage, temporary_stages
+from milepost.sources.workspace import stage
 
 # The slots of the two features that are not hashed.
 _INTERCEPT, _DOUBLED_WORD = 0, 1
@@ -85,7 +85,7 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
     drawn = labelled.selectExpr("xxhash64(doc_id, text, label) AS draw", "label", "text")
 
     state = np.zeros((2, 1 << training.bits), np.float32)
-    with temporary_stages(documents.sparkSession):
+    with lean_steps(documents.sparkSession):
         schema = "draw long, label int, slots binary, values binary"
         examples = stage(drawn.mapInArrow(partial(_sparse_examples, state.shape[1]), schema))
         lanes = examples.withColumn("lane", F.pmod("draw", F.lit(training.lanes))).groupBy("lane")

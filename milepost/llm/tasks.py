@@ -1,6 +1,7 @@
 """What the operators ask of the session that runs their tasks."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from io import BytesIO
 from pathlib import Path
 from weakref import WeakSet
@@ -39,10 +40,17 @@ def for_python_tasks(rows: DataFrame) -> DataFrame:
     return rows
 
 
+@contextmanager
+def lean_steps(spark: SparkSession) -> Iterator[None]:
+    """A block of heavy steps that pass small batches to Python, and leave neither shuffle files nor stages behind."""
+    with default_settings(spark, _LEAN_SETTINGS), temporary_stages(spark):
+        yield
+
+
 def result_of(spark: SparkSession, steps: Callable[[], DataFrame]) -> DataFrame:
-    """Run a series of heavy steps and store what it returns. Its shuffle files and stages are freed on the way."""
+    """Run :func:`lean_steps`, and keep only what they return."""
     path = scratch_path(spark, "result")
-    with default_settings(spark, _LEAN_SETTINGS), temporary_stages(spark):
+    with lean_steps(spark):
         rows = steps()
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -132,13 +132,13 @@ def _page_record(date: str, page_id: int | None, url: str | None, payload: bytes
     http = _HTTP_HEAD % len(payload)
     if not original:
         return headers, http + payload
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], digest),
         "WARC-Refers-To-Target-URI": _target_uri(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return headers | reference, http
+    return headers | pointer, http
 
 
 def _write_files(
