@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,5 +13,5 @@ MAX_AT_ONCE = 8
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run the actions at once and return their results. If one fails, the others finish before it is raised."""
     with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

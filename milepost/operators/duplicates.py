@@ -32,14 +32,17 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def collapse_copies(rows: DataFrame, *keys: str) -> DataFrame:
     """One row per key, with its number of ``copies`` and whether they are ``conflicting``.
 
-    The rows of a key are all equal exactly if the least equals the greatest.
+    Rows are told apart by a hash, so a column that no later step needs is not shuffled. The values of a conflicting
+    key mean nothing.
     """
-    record = f"struct({', '.join(column for column in rows.columns if column not in keys)})"
-    bounds = rows.groupBy(*keys).agg(
-        F.expr(f"min({record}) AS _least"), F.expr(f"max({record}) AS _greatest"), F.expr("count(*) AS copies")
+    others = [column for column in rows.columns if column not in keys]
+    row_hash = f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in others)})"
+    collapsed = rows.withColumn("_hash", F.expr(row_hash)).groupBy(*keys).agg(
+        *(F.min(column).alias(column) for column in others),
+        F.expr("count(*) AS copies"),
+        F.expr("min(_hash) != max(_hash) AS conflicting"),
     )
-    values = (column if column in keys else f"_least.{column}" for column in rows.columns)
-    return bounds.selectExpr(*values, "copies", "_least != _greatest AS conflicting")
+    return collapsed.select(*rows.columns, "copies", "conflicting")
 
 
 def unambiguous(rows: DataFrame, key: str) -> DataFrame:

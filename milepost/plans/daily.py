@@ -17,7 +17,7 @@ from milepost.plans.sheets import account_export, dimensions
 from milepost.plans.testing import results
 from milepost.sources.tables import Table, output_table
 from milepost.sources.warehouse import read_source, read_sources
-from milepost.sources.workspace import output_folder
+from milepost.sources.workspace import output_folder, temporary_stages
 
 log = logging.getLogger(__name__)
 
@@ -77,7 +77,8 @@ def run_unfinished(chain: list[Job], run_date: date) -> None:
         if not job.follows_inputs and all(table.version().run_id == run_date.isoformat() for table in job.tables):
             log.info("%s is already done for %s", job.name, run_date)
         else:
-            job.run()
+            with temporary_stages(job.tables[0].spark):
+                job.run()
 
 
 def daily_refresh_run(

@@ -62,7 +62,7 @@ def stage_measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, d
 
 @contextmanager
 def temporary_stages(spark: SparkSession) -> Iterator[None]:
-    """Free what this thread stages in a block when the block ends, not only when the application does."""
+    """Free what is staged in a block when the block ends, not only when the application does."""
     folder = files.OwnFolder(spark, _session_folder(spark))
     token = _BLOCK_FOLDER.set(folder.path)
     try:

@@ -3,9 +3,11 @@
 from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
+from milepost.definitions import sql_definition
 from milepost.functions.labels import SOW_APPROVED
 from milepost.jobs import JOBS
 from milepost.sources.schemas import SOURCES
@@ -21,6 +23,7 @@ from tests.builders import (
     portfolio,
     threshold_sheet,
 )
+from tests.compare import duckdb_over
 
 NORTH, SOUTH = "North Europe", "South Europe"
 MAY, JUNE, JULY = (date(2025, month, 1) for month in (5, 6, 7))
@@ -171,6 +174,28 @@ def test_changes_between_runs_are_listed_as_text(run_job, three_runs):
     )
 
 
+def test_changes_equal_comparing_reports_that_were_built_apart(spark, data_dir):
+    def text(value):
+        return str(value).lower() if isinstance(value, bool) else None if value is None else str(value)
+
+    def report_of(day):
+        statement = sql_definition("delivery_report_refresh").replace(str(JULY), str(day))
+        past = f"""WITH projects AS (FROM project_snapshots WHERE snapshot_date = '{day}'),
+                        project_orders AS (FROM main.project_orders WHERE booked_on_timestamp < '{day}')"""
+        rows = duckdb_over(data_dir("sf0.01")).sql(f"{past if day < JULY else ''} FROM ({statement})")
+        return {row["project_id"]: row | {"load_timestamp": None} for row in rows.to_arrow_table().to_pylist()}
+
+    expected = Counter()
+    for earlier, later in pairwise([MAY, JUNE, JULY]):
+        old, new = report_of(earlier), report_of(later)
+        for project in old.keys() ^ new.keys():
+            expected[later, earlier, project, "left" if project in old else "entered", None, None, None] += 1
+        for project in old.keys() & new.keys():
+            pairs = ((column, text(value), text(new[project][column])) for column, value in old[project].items())
+            expected.update((later, earlier, project, "changed", *pair) for pair in pairs if pair[1] != pair[2])
+    assert bag(JOBS["delivery_report_changes"](spark, data_dir("sf0.01"))) == expected
+
+
 def test_the_value_bridge_adds_up_in_every_region(run_job, three_runs):
     assert bag(run_job("portfolio_value_bridge", **three_runs)) == Counter(
         [

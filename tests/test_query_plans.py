@@ -72,6 +72,11 @@ def test_a_history_load_shuffles_each_input_once(spark, data_dir, plan_of, like_
     assert plan_of(merged).count("FileScan") == 3
 
 
+def test_clean_records_aggregate_only_the_columns_that_a_report_needs(spark, data_dir, plan_of):
+    plan = plan_of(read_clean_records(spark, data_dir("sf0.001")).select("priority"))
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "close_notes" in line]
+
+
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark, plan_of, like_a_cluster, configure):
     configure(
         {

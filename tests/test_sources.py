@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from milepost.concurrency import side_by_side
 from milepost.errors import SourceError, WorkspaceError
 from milepost.session import held_settings
 from milepost.sources.warehouse import read_source
@@ -44,7 +45,7 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
 def test_a_block_frees_only_what_it_staged(spark):
     kept = stage(spark.range(3))
     with temporary_stages(spark):
-        freed = stage(kept).inputFiles()
+        [freed] = side_by_side(spark, lambda: stage(kept).inputFiles())
     assert freed and not any(Path(urlparse(file).path).exists() for file in freed)
     assert kept.count() == 3
 
