@@ -27,9 +27,9 @@ _QUERIES_AT_ONCE = 250
 _TRIAL_QUERIES = 8
 # Scoring this many times k rows per query exactly is taken to be cheaper than reading on.
 _RESCORED_PER_PLACE = 8
-# Below this squared length, no score or bound leaves 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**61
-_LOWEST = np.iinfo(np.int64).min
+# Below this product of two lengths, no score or bound leaves 64 bits.
+_SAFE_REACH = 2.0**61
+_HIGHEST = 2**63 - 1
 
 
 def top_scores(
@@ -42,14 +42,13 @@ def top_scores(
     ``shard_rows`` of the corpus and ``block_rows`` queries; every block meets every shard.
 
     Zero and empty vectors take part, and score 0. Rows with a null id, and vectors that are null or hold a null
-    or non-finite component, do not; nor do those longer than 2 ** 30.5 after scaling, whose scores may not fit a
-    long. Shorter vectors count as filled up with zeros. Of several vectors with one id the least counts. Empty
-    tables give no rows, and other columns are ignored.
+    or non-finite component, do not. A component or score beyond the range of a long counts as the end of that range.
+    Shorter vectors count as filled up with zeros. Of several vectors with one id the least counts. Empty tables give
+    no rows, and other columns are ignored.
     """
-    scaled = f"{float(scale)}D * double(x)"
-    fits = f"aggregate(embedding, 0D, (sum, x) -> sum + pow({scaled}, 2)) < {_MAX_SQUARED_LENGTH}D"
-    steps = {"embedding": F.expr(f"transform(embedding, x -> floor({scaled}))"), "bucket": F.lit(0)}
-    queries, corpus = (usable_vectors(rows, fits).withColumns(steps) for rows in (queries, corpus))
+    scaled = f"greatest(floor({float(scale)}D * double(x)), {-_HIGHEST}L)"
+    steps = {"embedding": F.expr(f"transform(embedding, x -> {scaled})"), "bucket": F.lit(0)}
+    queries, corpus = (usable_vectors(rows).withColumns(steps) for rows in (queries, corpus))
     queries, corpus = staged_vectors(queries), staged_vectors(contenders(corpus, k))
     tiles = Tiles(partial(_search_tile, k), max(queries.width, corpus.width), np.int64, shard_rows, block_rows)
     return ranked(tiles.matches(queries.rows, corpus.rows), k)
@@ -83,6 +82,8 @@ class ImpactIndex:
     def search(self, queries: Vectors, k: int) -> pa.RecordBatch:
         # No partial score exceeds the product of the lengths, so narrow accumulators mostly do.
         reach = max(np.linalg.norm(queries.matrix, axis=1).max(), 1) * max(self._longest, 1)
+        if reach >= _SAFE_REACH:
+            return self._search_without_bounds(queries, k)
         weights = np.ascontiguousarray(queries.matrix.T, np.min_scalar_type(-2 * int(reach)))
         totals = np.zeros((len(self.shard.ids), len(queries.ids)), weights.dtype)
         possible, few = queries.ids[:, None] != self.shard.ids, slice(0, _TRIAL_QUERIES)
@@ -98,11 +99,19 @@ class ImpactIndex:
         asking, rows = np.nonzero(possible)
         return best_matches(queries.ids[asking], self.shard.ids[rows], self._exact(queries, asking, rows), k)
 
+    def _search_without_bounds(self, queries: Vectors, k: int) -> pa.RecordBatch:
+        """Sums that wrap around are still exact wherever the result fits."""
+        asking, rows = np.nonzero(queries.ids[:, None] != self.shard.ids)
+        rough = pair_products(queries.matrix.astype(float), asking, self.shard.matrix.astype(float), rows)
+        ends = np.where(rough > 0, _HIGHEST, -_HIGHEST)
+        scores = np.where(np.abs(rough) < 2.0**63, self._exact(queries, asking, rows), ends)
+        return best_matches(queries.ids[asking], self.shard.ids[rows], scores, k)
+
     def _possible(self, queries: Vectors, totals: np.ndarray, unread: np.ndarray, k: int) -> np.ndarray:
         """Per query, the rows that can still reach the least exact score of its ``k`` leaders."""
         is_other = queries.ids[:, None] != self.shard.ids
         so_far = np.ascontiguousarray(totals.T).astype(np.int64)
-        so_far[~is_other] = _LOWEST
+        so_far[~is_other] = -_HIGHEST
         leaders = np.argpartition(so_far, -k)[:, -k:].ravel()
         floors = self._exact(queries, np.arange(len(queries.ids)).repeat(k), leaders).reshape(-1, k).min(axis=1)
         # Slightly too long, so that rounding cannot make a bound too tight.

@@ -112,13 +112,21 @@ def test_reading_stops_early_once_the_rest_cannot_matter():
 
 
 def test_odd_vectors_have_defined_top_scores(spark):
-    corpus = embeddings(spark, [*USABLE, *USABLE, *ZERO, *UNUSABLE, (94, [1e300, 0.0])])
+    corpus = embeddings(spark, [*USABLE, *USABLE, *ZERO, *UNUSABLE])
     assert bag(top_scores(corpus, corpus, 20, 64)) == Counter(by_brute_force(USABLE + ZERO, USABLE + ZERO, 20, steps))
     zeros = embeddings(spark, ZERO)
     assert bag(top_scores(zeros, zeros, 1, 64)) == Counter([(80, 1, 81, 0), (81, 1, 80, 0)])
     assert top_scores(corpus.limit(0), corpus.limit(0), 20, 64).collect() == []
 
 
+def test_huge_vectors_score_exactly_up_to_the_end_of_the_range(spark):
+    rows = [(0, [2.0**40, 3.0]), (1, [2047.0, 0.02]), (2, [2047.0, 0.04]), (3, [1e300, 0.0]), (4, [-1e300, 0.0])]
+    corpus, highest = embeddings(spark, rows), 2**63 - 1
+    found = sorted(top_scores(corpus, corpus.where("vec_id = 0"), 20, 64).collect())
+    exact = [match[2:] for match in by_brute_force(rows[:3], rows[:1], 2, steps)]
+    assert [row[2:] for row in found] == [(3, highest), *exact, (4, -highest)]
+
+
 def test_the_top_score_job_matches_its_definition(spark, data_dir):
     found = exact_top_scores(spark, data_dir("sf0.1"))
     assert_matches_sql(found, sql_definition("exact_top_scores"), data_dir("sf0.1"))
