@@ -2,6 +2,9 @@
 
 Each stage works on everything that the one before it kept. All but the last return rows with the columns that
 they were given; the last returns the pieces of the sequences, with their token ids.
+
+In every stage, texts of any length are taken whole, an empty table gives an empty one, and further columns, null
+or not and whatever their names, play no part.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +20,18 @@ from milepost.sources.workspace import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. Null and blank texts are scored too; without labels, all rows stay."""
+    """Drop what the classifier rejects. A score of exactly 0.5 stays, as do all rows if there are no labels.
+
+    Null and blank texts are scored like any other, and repeated rows fare alike.
+    """
     return keep_good_documents(docs, jobs.quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Rows without words or without an id are in no group."""
+    """Keep the least id of each group of near duplicates. Of repeated rows, one stays.
+
+    Rows without words or without an id are in no group.
+    """
     return drop_near_duplicates(docs)
 
 
@@ -33,7 +42,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents so that each source meets its target. Copies keep their id; blank texts go."""
+    """Repeat or drop documents so that each source meets its target. Copies keep their id.
+
+    Null is a source of its own, null and blank texts go, and repeated rows fare alike.
+    """
     return mix_sources(docs, jobs.MIXTURE)
 
 

@@ -49,7 +49,7 @@ def plan_mix(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     Null is a source and an id like any other. A null or blank text has size 0 and gets no copies. Rows equal
     in source, id and text are decided together, as one document of their total size. An empty table gives
-    an empty plan, and other columns are ignored.
+    an empty plan, and other columns are ignored. However long a text is, it is counted and copied whole.
     """
     identities = stage(_identities(documents).drop("row"))
     decided = keyed_join(identities, _decide(identities, mixture), _IDENTITY)

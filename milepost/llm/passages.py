@@ -74,7 +74,8 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     A row has ``doc_id`` and ``source_doc_id``; the stretch's ``start_word`` and exclusive ``end_word``, counted from
     0; the ``source_start_word`` of its first passage; and the least ``similarity`` of its passages. Stretches may
     overlap at their ends. Words are compared by hashes, with A to Z in lower case. Exact repeats collide under
-    every hash function, so they do not depend on chance.
+    every hash function, so they do not depend on chance. Texts of any length are searched whole, and of several
+    sources that a passage is verified against, that with the least id is named.
 
     The first occurrence is never a repeat, nor is a passage that only its own document repeats. Null, blank and
     short texts and rows with a null id have none. Repeated rows count once, and of different texts with one id

@@ -113,7 +113,10 @@ def train_detector(
 
 
 def redact_documents(documents: DataFrame, detector: Detector) -> DataFrame:
-    """Every row, with all its columns, with the personal data in its ``text`` replaced. Null stays null."""
+    """Every row, with all its columns, with the personal data in its ``text`` replaced.
+
+    Null and empty texts stay as they are, repeated rows all stay, and an empty table gives an empty one.
+    """
     return for_python_tasks(documents).withColumn("text", detector.redacted("text"))
 
 

@@ -95,7 +95,10 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training: Train
 
 
 def keep_good_documents(documents: DataFrame, model: QualityModel, least_score: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose ``text`` scores ``least_score`` or more."""
+    """The rows, with all their columns, whose ``text`` scores ``least_score`` or more.
+
+    Only the text counts, so repeated rows fare alike. An empty table gives an empty one.
+    """
     return for_python_tasks(documents).where(model.score("text") >= least_score)
 
 

@@ -47,7 +47,8 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html``, and return where each one is.
 
     Of the pages with the same payload of ``min_revisit_bytes`` or more, that with the largest id (then URL) is a
-    response, and the others are revisit records that refer to it. A file is closed after ``file_bytes``.
+    response, and the others are revisit records that refer to it. A file is closed after ``file_bytes``, but never
+    within a record, however long.
 
     The result has ``page_id``, ``url``, and the ``file``, ``offset`` and ``length`` of the ``record`` and, for a
     revisit, of its ``original``. Only the files that it names belong to the archive: a lost task may leave others.
