@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches, small_batches
 from milepost.llm.tasks import for_python_tasks
-from milepost.llm.tokens import Encoder, Vocabulary
+from milepost.llm.tokens import Vocabulary, worker_encoder
 from milepost.llm.words import estimated_words
 
 _PIECES = pa.schema(
@@ -144,7 +144,7 @@ def _pack_partition(
     vocabulary: Vocabulary, capacity: int, max_slack: int, pool_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def sequences() -> Iterator[list[Piece]]:
-        encoder, pool = Encoder(vocabulary), Pool(capacity, max_slack)
+        encoder, pool = worker_encoder(vocabulary), Pool(capacity, max_slack)
         for batch in small_batches(batches):
             ids, offsets = encoder.encode(batch["text"])
             for doc_id, (first, end) in zip(batch["doc_id"].to_pylist(), pairwise(offsets.tolist())):

@@ -1,6 +1,7 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library."""
 
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 
 # How many of the words that it has tokenized an encoder keeps; they take about 20 MB.
 _REMEMBERED_WORDS = 500_000
-_WORDS_PER_TEXT = 128
+_WORDS_PER_TEXT = 32
 _SEPARATOR = " \x01 "
 
 
@@ -39,7 +40,7 @@ class Vocabulary:
 
 
 class Encoder:
-    """A vocabulary's tokenizer, and the words that it has met, for the length of a task."""
+    """A vocabulary's tokenizer, and the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
@@ -76,7 +77,7 @@ class Encoder:
         new = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(new))
 
-        ids, offsets = self._each_of(new.to_pylist())
+        ids, offsets = self._each_of(new.to_numpy(zero_copy_only=False).tolist())
         self._words = pa.concat_arrays([self._words, new])
         self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
         self._ids = np.concatenate([self._ids, ids])
@@ -96,3 +97,9 @@ class Encoder:
         """Frequent words are met early, so it is the latest that are forgotten."""
         self._words, self._offsets = self._words[:count], self._offsets[: count + 1]
         self._ids = self._ids[: self._offsets[-1]]
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(vocabulary: Vocabulary) -> Encoder:
+    """The encoder that a worker keeps from task to task."""
+    return Encoder(vocabulary)
