@@ -68,12 +68,12 @@ def test_close_sets_meet_in_exactly_one_voronoi_region(seed):
 @pytest.mark.parametrize("count_links, most_edits", [(True, 1), (False, 3)])
 def test_a_large_group_of_near_copies_needs_no_tiles(spark, monkeypatch, count_links, most_edits):
     draw, tiled, tiles = Random(15), [], regions._tiles
-    monkeypatch.setattr(regions, "_tiles", lambda dense: tiled.append(tiles(dense)) or tiled[-1])
+    monkeypatch.setattr(regions, "_tiles", lambda dense: tiled.append(tiles(dense).count()) or tiles(dense))
     base = prose(draw, 150)
     rows = [(number, " ".join(edited(draw, base, draw.randint(1, most_edits)))) for number in range(3000)]
     classes = jaccard_classes(documents(spark, rows), count_links=count_links, task_load=512)
     assert bag(classes.drop("doc_id", "n_shingles")) == {(0, 2999) if count_links else (0,): 3000}
-    assert tiled and not any(own.count() for own in tiled)
+    assert tiled and not any(tiled)
 
 
 def test_odd_rows_have_defined_classes(spark):
