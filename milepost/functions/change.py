@@ -50,8 +50,8 @@ def fingerprint(columns: Sequence[str], mark_nulls: bool = False) -> Column:
 
 def signature(*keys: str, where: str = "true") -> Column:
     """An aggregate that tells whether a set of rows, identified by ``keys``, is still what a job saw last time."""
-    total = f"sum(CAST(xxhash64({', '.join(keys)}) AS DECIMAL(28, 0))) FILTER (WHERE {where})"
-    return F.expr(f"concat_ws(':', count(*) FILTER (WHERE {where}), {total})")
+    hashed = f"if({where}, CAST(xxhash64({', '.join(keys)}) AS DECIMAL(28, 0)), NULL)"
+    return F.expr(f"concat_ws(':', count({hashed}), sum({hashed}))")
 
 
 def _or_empty(column: str, kind: str) -> str:
