@@ -29,9 +29,10 @@ COURTESY_WORDS = """
     afternoon cheers dear evening greetings hello hi morning regards sincerely sorry thank thanks
 """.split()
 
-# Words for who told whom. A phrase of nothing else names no fault.
+# Words for who told whom, and for how a ticket ended. A phrase of nothing else names no fault.
 ROUTINE_WORDS = """
     called caller contacted customer desk issue problem reported reports said says team ticket user users
+    cleared closed done duplicate fault fixed found itself no resolved solved
 """.split()
 
 # The beginnings of English words that say that something went wrong.
