@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key is hot from about this many rows. The hottest few are salted; adaptive execution sees to any others.
@@ -51,15 +51,27 @@ def salted_join(left: DataFrame, right: DataFrame, key: str, how: str, hot: Sequ
     """
     if not hot:
         return keyed_join(left, right, key, how)
-    salts = 4 * left.sparkSession.sparkContext.defaultParallelism
     is_hot = F.coalesce(F.col(key).isin([value for value in hot if value is not None]), F.lit(False))
     if None in hot:
         is_hot |= F.col(key).isNull()
-    salted = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
-    return keyed_join(salted, repeated, [key, "_salt"], how).drop("_salt")
+    return _join_with_salt(left, right, key, how, is_hot)
+
+
+def lookup_join(scan: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`salted_join` that finds the hot keys of a table scan itself, by their hashes, whatever their type."""
+    hot = hot_keys(scan.select(F.xxhash64(key).alias(key)), key)
+    if not hot:
+        return keyed_join(scan, right, key, how)
+    return _join_with_salt(scan, right, key, how, F.xxhash64(key).isin(hot))
 
 
 def union_all(*frames: DataFrame) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def _join_with_salt(left: DataFrame, right: DataFrame, key: str, how: str, is_hot: Column) -> DataFrame:
+    salts = 4 * left.sparkSession.sparkContext.defaultParallelism
+    salted = left.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))))
+    return keyed_join(salted, repeated, [key, "_salt"], how).drop("_salt")

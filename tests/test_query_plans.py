@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.jobs import JOBS
 from milepost.operators.history import upsert
-from milepost.operators.joins import hot_keys, keyed_join, salted_join
+from milepost.operators.joins import hot_keys, keyed_join, lookup_join, salted_join
 from milepost.plans.delivery.report import current_report
 from milepost.plans.incidents.history import INCIDENT_HISTORY
 from milepost.plans.incidents.records import read_clean_records
@@ -104,3 +104,16 @@ def test_salting_spreads_copies_and_changes_no_row(spark, like_a_cluster, how):
     salted = salted_join(rows, partners, "key", how, hot)
     assert_same_table(salted.toArrow(), keyed_join(rows, partners, "key", how).toArrow())
     assert max(task["count"] for task in salted.groupBy(F.spark_partition_id()).count().collect()) < 40_000
+
+
+@pytest.mark.parametrize("key", ["unhex(md5(string(number)))", "if(number IS NULL, NULL, struct(number))"])
+def test_a_lookup_finds_and_spreads_hot_keys_of_any_type(spark, like_a_cluster, key):
+    numbers = spark.range(150_000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS number")
+    rows = numbers.selectExpr("number", f"{key} AS key")
+    partners = spark.range(0, 150_000, 2).toDF("number").selectExpr(f"{key} AS key", "-number AS value")
+
+    joined = lookup_join(rows, partners, "key", "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(value <=> if(number % 2 = 0, -number, NULL))"))
+    right_rows = [count for _, count in tasks.collect()]
+    assert sum(right_rows) == 150_000
+    assert max(right_rows) < 40_000
