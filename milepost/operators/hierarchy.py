@@ -22,8 +22,9 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     That is "rooted" if the root has no parent, "broken" if its parent is unknown, and "loop" if
     the walk never ends; root and depth are then null.
     """
-    linked = _follow(nodes, "parent", nodes.selectExpr("node", "true AS known"))
-    pointers = linked.selectExpr(
+    known = nodes.selectExpr("node", "true AS known")
+    children = keyed_join(nodes.where("parent IS NOT NULL"), known, {"parent": "node"}, "left")
+    pointers = union_all(children, nodes.where("parent IS NULL")).selectExpr(
         "node",
         "if(known, parent, node) AS root",
         "if(known, 1L, 0L) AS depth",
@@ -82,10 +83,11 @@ def family_totals(nodes: DataFrame, sums: Sequence[str], maxima: Sequence[str] =
 
 def _hand_up(active: DataFrame, sums: Sequence[str], maxima: Sequence[str]) -> DataFrame:
     """One pass. ``label``, the greatest node seen below, ends up the same all around a loop."""
-    walked = active.selectExpr("*", "node AS hop_0", "jump AS hop_1")
-    jumps = active.where("jump IS NOT NULL")
+    starts = active.selectExpr("*", "node AS hop_0", "jump AS hop_1")
+    walked = jumps = starts.where("jump IS NOT NULL")
     for hop in range(1, HOPS):
         walked = _follow(walked, f"hop_{hop}", jumps.selectExpr("node", f"jump AS hop_{hop + 1}"))
+    walked = union_all(walked, starts.where("jump IS NULL"))
     stops = ", ".join(f"hop_{hop}" for hop in range(HOPS + 1))
     arrivals = walked.selectExpr("*", f"posexplode(array({stops})) AS (hop, stop)").where("stop IS NOT NULL")
     return arrivals.groupBy(F.col("stop").alias("node")).agg(
@@ -100,7 +102,7 @@ def _hand_up(active: DataFrame, sums: Sequence[str], maxima: Sequence[str]) -> D
 def _follow(rows: DataFrame, link: str, targets: DataFrame) -> DataFrame:
     """Add the columns of the target whose ``node`` a row's ``link`` names.
 
-    Most links may be null. They can match nothing, so each such row is keyed by its own node instead.
+    A walk that has ended on an earlier hop has a null link. It is keyed by its own node, so that nulls do not gather.
     """
     keyed = rows.selectExpr("*", f"coalesce({link}, node) AS target", f"{link} IS NOT NULL AS is_linked")
     keys = {"target": "node", "is_linked": "is_linked"}
