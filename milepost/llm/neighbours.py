@@ -17,10 +17,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.cross_polytope import CrossPolytopeHash
+from milepost.llm.tasks import result_of
 from milepost.llm.tiles import Tiles, best_matches, ranked
 from milepost.llm.vectors import CELLS_AT_ONCE, Vectors, contenders, pair_products, staged_vectors, usable_vectors
+from milepost.operators.joins import union_all
 from milepost.sources.warehouse import spread
-from milepost.sources.workspace import stage, stage_measured
+from milepost.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +35,8 @@ class Index:
     """``tables`` hash tables with about ``bucket_rows`` rows in a bucket.
 
     Queries probe as many buckets as give ``recall`` on a sample of at most ``sample_queries`` of them.
+    Searching a table shuffles every vector once. As many tables as fit ``pass_bytes``, and at least one, are searched
+    at a time; that bounds the disk in use, and changes no result.
     """
 
     tables: int = 8
@@ -40,6 +44,7 @@ class Index:
     recall: float = 0.95
     sample_queries: int = 256
     seed: int = 0
+    pass_bytes: int = 1 << 32
 
 
 def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, index: Index = Index()) -> DataFrame:
@@ -66,10 +71,19 @@ def nearest_neighbours(corpus: DataFrame, queries: DataFrame, k: int, index: Ind
     log.info("%d probes per table reach %.3f of the sample's true neighbours", probes, recall)
 
     probing = stage(_with_buckets(queries, hashing, probes))
-    visits = (rows.select("vec_id", "embedding", F.explode("buckets").alias("bucket")) for rows in (probing, tables))
-    found, measured = stage_measured(ranked(tiles.matches(*visits), k), served=F.count_if(F.col("rank") == k))
-    if measured["served"] < query_count:
-        served = found.where(F.col("rank") == k).select("query_id")
+    table_bytes = (corpus_size + probes * query_count) * width * np.dtype(tiles.kind).itemsize
+    at_once = min(max(index.pass_bytes // max(table_bytes, 1), 1), index.tables)
+
+    def search_from(first: int, so_far: DataFrame | None) -> DataFrame:
+        matches = tiles.matches(_visits(probing, first * probes, at_once * probes), _visits(tables, first, at_once))
+        return ranked(matches if so_far is None else union_all(matches, so_far.drop("rank")), k)
+
+    found = None
+    for first in range(0, index.tables, at_once):
+        found = result_of(corpus.sparkSession, partial(search_from, first, found))
+
+    served = found.where(F.col("rank") == k).select("query_id")
+    if served.count() < query_count:
         starved = queries.join(served, F.col("vec_id") == F.col("query_id"), "left_anti")
         from_all_rows = tiles.matches(*(rows.withColumn("bucket", F.lit(0)) for rows in (starved, corpus)))
         found = found.join(served, "query_id", "left_semi").unionByName(ranked(from_all_rows, k))
@@ -88,6 +102,11 @@ def _with_buckets(rows: DataFrame, hashing: CrossPolytopeHash, probes: int) -> D
     return spread(rows).mapInArrow(add_buckets, rows.selectExpr("*", "CAST(NULL AS array<long>) AS buckets").schema)
 
 
+def _visits(rows: DataFrame, first: int, count: int) -> DataFrame:
+    """Each row once for each of ``count`` of its ``buckets``, which are listed table by table."""
+    return rows.select("vec_id", "embedding", F.explode(F.slice("buckets", first + 1, count)).alias("bucket"))
+
+
 def _true_neighbours(corpus: DataFrame, queries: Vectors, k: int) -> DataFrame:
     """By brute force, in one scan of the corpus."""
 

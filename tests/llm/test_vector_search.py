@@ -83,6 +83,13 @@ def test_recall_holds_beyond_the_sample_with_a_crowded_bucket_and_unequal_length
     assert recall(found.collect(), rows, 10) >= 0.9
 
 
+def test_searching_one_table_at_a_time_finds_the_same_neighbours(spark):
+    corpus = embeddings(spark, list(enumerate(np.random.default_rng(26).normal(size=(1500, 16)).tolist())))
+    queries = corpus.where("vec_id % 20 = 0")
+    in_turn = nearest_neighbours(corpus, queries, 10, Index(tables=3, recall=0.8, pass_bytes=1))
+    assert bag(in_turn) == bag(nearest_neighbours(corpus, queries, 10, Index(tables=3, recall=0.8)))
+
+
 def test_few_and_odd_vectors_give_all_their_neighbours(spark):
     corpus = embeddings(spark, [*USABLE, *USABLE, (3, [5.0]), *ZERO, *UNUSABLE])
     found = nearest_neighbours(corpus, corpus, 20).drop("sample_recall")
