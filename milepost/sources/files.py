@@ -41,10 +41,14 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    return read_file(spark, path).decode()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
