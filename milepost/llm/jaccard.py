@@ -27,7 +27,7 @@ from milepost.llm.regions import RegionJoin
 from milepost.llm.tasks import for_python_tasks, result_of
 from milepost.llm.words import folded_words, ngram_hashes
 from milepost.operators.components import linked_groups
-from milepost.operators.joins import keyed_join
+from milepost.operators.joins import lookup_join
 from milepost.sources.warehouse import spread
 from milepost.sources.workspace import stage, stage_measured
 
@@ -109,7 +109,7 @@ def _find_classes(texts: DataFrame, width: int, join: RegionJoin) -> DataFrame:
 
     partners = links.groupBy("node").agg(F.sum("partners").alias("partners"))
     linked = nodes.join(linked_groups(links.select("node", "link")).join(partners, "node"), "node", "left")
-    return keyed_join(sets, linked.drop("n_shingles"), "digest", "left").selectExpr(
+    return lookup_join(sets, linked.drop("n_shingles"), "digest", "left").selectExpr(
         *_ROW,
         "n_shingles",
         "coalesce(group_id, node, struct(doc_id, tag)) AS leader",
@@ -132,7 +132,7 @@ def _first_regions(shared: DataFrame, nodes: DataFrame, threshold: Fraction) ->
     elected = stage(early.groupBy(*_ROW, "n_shingles", "copies", "region").agg(F.max("left").alias("left")))
 
     meetings = elected.groupBy("region").agg(F.count("*").alias("members"), F.min("n_shingles").alias("smallest"))
-    hopeful = keyed_join(elected, meetings.where("members > 1"), "region")
+    hopeful = lookup_join(elected, meetings.where("members > 1"), "region")
     by_node = hopeful.where(f"{whole + part} * left >= {part} * (n_shingles + smallest)").groupBy(*_ROW, "copies")
     return by_node.agg(F.sort_array(F.collect_list("region")).alias("regions"))
 

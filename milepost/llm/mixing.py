@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.words import WORD_PATTERN
-from milepost.operators.joins import keyed_join, union_all
+from milepost.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, keyed_join, salted_join, union_all
 from milepost.operators.running import RunningTotals
 from milepost.sources.workspace import stage, stage_measured
 
@@ -99,7 +99,8 @@ def _decide(identities: DataFrame, mixture: Mixture) -> DataFrame:
         units.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("nodes")),
         most=F.max("nodes"),
     )
-    rated = keyed_join(units, stage(source_targets(sizes, mixture)), "source").withColumn(
+    hot = [row.source for row in sizes.where(F.col("nodes") >= HOT_KEY_ROWS).sort(F.desc("nodes")).take(MAX_HOT_KEYS)]
+    rated = salted_join(units, stage(source_targets(sizes, mixture)), "source", "inner", hot).withColumn(
         "rate", F.expr("if(size = 0, 0, target / source_size)")
     )
     undecided = rated.where("rate > floor(rate)").selectExpr(

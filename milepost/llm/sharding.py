@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.tasks import for_python_tasks
-from milepost.operators.joins import keyed_join, union_all
+from milepost.operators.joins import lookup_join, union_all
 from milepost.operators.running import RunningTotals
 from milepost.sources.workspace import stage
 
@@ -45,7 +45,7 @@ def assign_shards(items: DataFrame, shards: int, bundle_groups: int = 32_768) ->
         raise ValueError("There must be at least one shard")
     rows = stage(items.drop("shard", "slot").selectExpr("`group`", "coalesce(size, 0L) AS size", "struct(*) AS item"))
     groups = stage(rows.groupBy("group").agg(F.sum("size").alias("size")))
-    placed = keyed_join(rows, _place(groups, shards, bundle_groups).drop("size"), "group")
+    placed = lookup_join(rows, _place(groups, shards, bundle_groups).drop("size"), "group")
     # The tie-break lets even a mass of identical rows be numbered in several tasks.
     order = ["xxhash64(string(item)) AS draw", "monotonically_increasing_id() AS tie"]
     drawn = stage(placed.selectExpr("item", "shard", *order))
@@ -53,6 +53,17 @@ def assign_shards(items: DataFrame, shards: int, bundle_groups: int = 32_768) ->
     return numbered.selectExpr("item.*", "shard", "place - 1 AS slot")
 
 
+def write_shards(assigned: DataFrame, folder: str, file_rows: int = 100_000) -> None:
+    """Write the result of :func:`assign_shards` to a new folder, as Parquet below ``shard=<n>/chunk=<m>``.
+
+    Chunk ``m`` is one file with the ``file_rows`` slots from ``m * file_rows`` on, in order. A shard is thus written
+    by many tasks, and a loader can resume at any slot. A column named ``chunk`` is replaced; no rows give no files.
+    """
+    chunked = assigned.withColumn("chunk", F.expr(f"slot DIV {file_rows}"))
+    ordered = chunked.repartition("shard", "chunk").sortWithinPartitions("shard", "chunk", "slot")
+    ordered.write.parquet(folder, partitionBy=["shard", "chunk"])
+
+
 def difference(sizes: Sequence[int], loads: Sequence[int]) -> list[int]:
     """The shard of each size, given the ``loads`` that the shards hold already."""
     shards = len(loads)

@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from milepost.llm.arrays import row_batches, small_batches
 from milepost.llm.members import MemberFile, MemberReader
 from milepost.llm.tasks import for_python_tasks
-from milepost.operators.joins import keyed_join
+from milepost.operators.joins import keyed_join, lookup_join
 from milepost.session import shuffle_tasks
 from milepost.sources import files
 from milepost.sources.workspace import stage
@@ -64,7 +64,7 @@ def write_archives(
     page = F.struct("page_id", "url")
     contents = stage(rows.where(is_large).select("content", "page_id", "url"))
     originals = contents.groupBy("content").agg(F.max(page).alias("original"), F.count("*").alias("copies"))
-    repeated = keyed_join(contents, originals.where("copies > 1").drop("copies"), "content")
+    repeated = lookup_join(contents, originals.where("copies > 1").drop("copies"), "content")
     # Payloads are joined by page rather than by content, so a much-copied one does not gather in one task.
     revisits = stage(repeated.where(~page.eqNullSafe(F.col("original"))).distinct())
     marked = keyed_join(rows, revisits, ["page_id", "url", "content"], "left").drop("content")
@@ -75,7 +75,7 @@ def write_archives(
 
     responses, referring = written.where("original_id IS NULL"), written.where("original_id IS NOT NULL")
     places = responses.groupBy(F.col("record_id").alias("original_id")).agg(F.min("record").alias("original"))
-    captures = keyed_join(referring, places, "original_id").unionByName(responses, allowMissingColumns=True)
+    captures = lookup_join(referring, places, "original_id").unionByName(responses, allowMissingColumns=True)
     return captures.select(*CAPTURES.names)
 
 

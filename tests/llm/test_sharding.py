@@ -3,10 +3,11 @@ from collections import Counter, defaultdict
 from random import Random
 from statistics import median
 
+import pyarrow.parquet as pq
 import pytest
 
 from milepost.llm.jobs import balanced_shards
-from milepost.llm.sharding import assign_shards, difference
+from milepost.llm.sharding import assign_shards, difference, write_shards
 from tests.builders import arrow_table, bag, frame, land
 from tests.llm.corpora import DOCUMENTS, with_clashing_columns
 
@@ -78,3 +79,17 @@ def test_the_job_measures_bytes_and_keeps_equal_texts_together(spark, tmp_path):
     assert [(row.size, row.text_crc32) for row in rows] == [(len(raw) + 1, zlib.crc32(raw)) for raw in payloads]
     assert rows[0].shard == rows[1].shard != rows[2].shard == rows[3].shard
     assert {(row.law, row.grown_shard) for row in rows} == {("bytes", None)}
+
+
+def test_each_file_of_a_shard_holds_a_run_of_slots_in_order(spark, tmp_path, like_a_cluster):
+    assigned = assign_shards(frame(spark, ITEMS, [(number, str(number), 1) for number in range(50)]), 2)
+    write_shards(assigned, str(tmp_path / "shards"), file_rows=10)
+    ids = {(row.shard, row.slot): row.id for row in assigned.collect()}
+    for shard in range(2):
+        for chunk in range(3):
+            [file] = (tmp_path / f"shards/shard={shard}/chunk={chunk}").glob("*.parquet")
+            slots = range(25)[10 * chunk : 10 * chunk + 10]
+            assert pq.read_table(file)["id"].to_pylist() == [ids[shard, slot] for slot in slots]
+
+    write_shards(assigned.limit(0), str(tmp_path / "none"))
+    assert not list((tmp_path / "none").rglob("*.parquet"))
