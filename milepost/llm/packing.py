@@ -18,11 +18,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from milepost.llm.arrays import row_batches, small_batches
 from milepost.llm.tasks import for_python_tasks
-from milepost.llm.tokens import Vocabulary, worker_encoder
+from milepost.llm.tokens import ID_TYPE, Vocabulary, worker_encoder
 from milepost.llm.words import estimated_words
 
 _PIECES = pa.schema(
@@ -69,6 +70,24 @@ def pack_documents(
     return texts.coalesce(tasks).sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(_PIECES))
 
 
+def padded_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
+    """The pieces of :func:`pack_documents` as a trainer reads them: one row per ``sequence_id``.
+
+    ``ids`` are filled up to ``capacity`` with ``pad_id``, and never cut. ``doc_ids`` and ``lengths`` list the pieces
+    in order, so that attention can be kept within each document. No pieces give no rows.
+    """
+    own = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    sequences = pieces.groupBy("sequence_id").agg(own.alias("pieces"), F.sum("length").alias("tokens"))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
+    size = F.greatest("tokens", F.lit(capacity)).cast("int") * ID_TYPE.itemsize
+    return sequences.select(
+        "sequence_id",
+        F.rpad(ids, size, F.lit(np.array(pad_id, ID_TYPE).tobytes())).alias("ids"),
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.length").alias("lengths"),
+    )
+
+
 def best_fill(stock: Iterable[tuple[int, int]], room: int) -> Counter:
     """How many of each length to take, of (length, number at hand) pairs, to come closest to ``room``.
 

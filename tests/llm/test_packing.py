@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from milepost.llm import tokens
 from milepost.llm.jobs import packed_sequences, word_vocabulary
-from milepost.llm.packing import Piece, Pool, best_fill, pack_documents
+from milepost.llm.packing import Piece, Pool, best_fill, pack_documents, padded_sequences
 from milepost.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import documents, plan_of, prose
 
@@ -109,3 +109,21 @@ def test_the_job_wastes_little_and_its_checksums_are_right(spark, data_dir, ids_
     assert all(own.ids_crc32 == zlib.crc32(ids[own.doc_id][own.start :][: own.length]) for own in pieces)
     lengths = sequence_lengths(pieces)
     assert sum(lengths) == sum(map(len, ids.values())) > 0.99 * 2048 * len(lengths)
+
+
+def test_padded_sequences_hold_their_pieces_in_order(spark, like_a_cluster):
+    draw = Random(27)
+    rows = [(None, None), *((number, " ".join(prose(draw, draw.randrange(60)))) for number in range(40))]
+    pieces = pack_documents(documents(spark, rows), word_vocabulary(), capacity=64)
+    expected = defaultdict(list)
+    for piece in pieces.orderBy("offset").collect():
+        expected[piece.sequence_id].append(piece)
+
+    sequences = padded_sequences(pieces, 64, pad_id=300).collect()
+    assert sorted(sequence.sequence_id for sequence in sequences) == sorted(expected)
+    for sequence in sequences:
+        own = expected[sequence.sequence_id]
+        ids = np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist()
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == ids + [300] * (64 - len(ids))
+        assert list(zip(sequence.doc_ids, sequence.lengths)) == [(piece.doc_id, piece.length) for piece in own]
+    assert padded_sequences(pieces.limit(0), 64, pad_id=300).collect() == []
