@@ -5,6 +5,7 @@ score each from its format and context; and those whose calibrated probability r
 kind are added, the likeliest first. Everything happens where the text is read, without a shuffle.
 """
 
+import json
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
@@ -12,7 +13,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -20,6 +21,7 @@ from milepost.llm.arrays import row_batches, sigmoid
 from milepost.llm.boosting import BoostedTrees, fit_calibration, fit_trees, precision_threshold
 from milepost.llm.pii_spans import KINDS, TRIGGER, Span, candidate_spans, rule_spans, span_features
 from milepost.llm.tasks import for_python_tasks
+from milepost.sources import files
 
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "probability": pa.float64()})
@@ -39,6 +41,17 @@ class Detector:
     calibration: tuple[float, float]
     thresholds: Mapping[str, float]
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Detector":
+        saved = json.loads(files.read_text(spark, path))
+        trees = BoostedTrees(**{name: np.array(values) for name, values in saved["trees"].items()})
+        return cls(trees, tuple(saved["calibration"]), saved["thresholds"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new JSON file, so that later crawls can be redacted alike. It holds no text of the examples."""
+        trees = {name: values.tolist() for name, values in vars(self.trees).items()}
+        files.create_text(spark, path, json.dumps({**vars(self), "trees": trees}))
+
     def spans(self, text: Column | str) -> Column:
         """The ``kind``, ``start`` and exclusive ``end``, in code points, of all personal data in a whole text.
 

@@ -11,16 +11,18 @@ run the updates on their own examples in parallel, and their states are averaged
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import binary_lists, mix, owners_of, sigmoid, small_batches, text_slices
 from milepost.llm.tasks import for_python_tasks, lean_steps
 from milepost.llm.words import sliding_hashes, split_words, string_hashes
+from milepost.sources import files
 from milepost.sources.warehouse import spread
 from milepost.sources.workspace import stage
 
@@ -56,6 +58,16 @@ class Training:
 class QualityModel:
     weights: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        return cls(np.load(BytesIO(files.read_file(spark, path)))["weights"])
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write a new file, so that later crawls can be judged by the same model."""
+        packed = BytesIO()
+        np.savez_compressed(packed, weights=self.weights)
+        files.create_file(spark, path, packed.getvalue())
+
     def score(self, text: Column | str) -> Column:
         """From 0 to 1, how likely the whole text is good. A null or blank text is scored by the intercept."""
         return F.arrow_udf(self._score_batch, "double")(text)

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from milepost.llm.arrays import sigmoid
 from milepost.llm.boosting import fit_calibration, fit_trees, precision_threshold
 from milepost.llm.jobs import personal_data_detector, personal_data_spans
-from milepost.llm.pii import redact_documents, train_detector
+from milepost.llm.pii import Detector, redact_documents, train_detector
 from milepost.llm.pii_examples import plant, planted_examples
 from milepost.llm.pii_spans import TRIGGER, candidate_spans, rule_spans
 from tests.builders import arrow_table, bag, land
@@ -134,3 +134,11 @@ def test_an_empty_corpus_still_gives_examples_but_no_examples_give_no_detector(s
     assert redact_documents(empty, detector).collect() == []
     with pytest.raises(ValueError, match="too few"):
         train_detector(planted_examples(empty, examples=0))
+
+
+def test_a_saved_detector_finds_the_same_spans(spark, detector, tmp_path):
+    detector.save(spark, str(tmp_path / "detector.json"))
+    text = "mail ann [at] example [dot] com or call (555) 010-4477 about order 20240117 from 192.0.2.7"
+    found = Detector.load(spark, str(tmp_path / "detector.json")).find(text)
+    assert found == detector.find(text)
+    assert any(probability for *_, probability in found)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from milepost.llm.jobs import quality_scores, read_table
-from milepost.llm.quality import Training, keep_good_documents, train_quality_model
+from milepost.llm.quality import QualityModel, Training, keep_good_documents, train_quality_model
 from tests.builders import arrow_table, bag, frame, land
 from tests.llm.corpora import DOCUMENTS, documents, plan_of, prose
 
@@ -84,3 +84,11 @@ def test_without_examples_every_text_scores_one_half(spark):
     model = train_quality_model(documents(spark, []), frame(spark, LABELS, []), SMALL)
     assert documents(spark, [(1, "any text")]).select(model.score("text")).first()[0] == 0.5
     assert keep_good_documents(documents(spark, []), model).collect() == []
+
+
+def test_a_saved_model_comes_back_the_same_and_is_never_overwritten(spark, model, tmp_path):
+    path = str(tmp_path / "quality.npz")
+    model.save(spark, path)
+    with pytest.raises(FileExistsError):
+        QualityModel(np.zeros(4)).save(spark, path)
+    assert np.array_equal(QualityModel.load(spark, path).weights, model.weights)
