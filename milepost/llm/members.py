@@ -41,6 +41,8 @@ class MemberFile(AbstractContextManager):
             name = self._digest.hexdigest()[:32] + self._suffix
             self._file_system.move(self._draft, f"{self._path}/{name}")
             self.uri = f"{self._folder}/{name}"
+        else:
+            self._file_system.delete_file(self._draft)
 
 
 class MemberReader(AbstractContextManager):

@@ -113,3 +113,10 @@ def test_a_file_appears_whole_and_a_retry_gives_the_same_one(tmp_path):
 def test_the_job_matches_its_definition(spark, tmp_path, rows):
     source_dir = land(tmp_path, pages=arrow_table(PAGES, rows))
     assert_matches_sql(archived_pages(spark, source_dir), sql_definition("archived_pages"), source_dir)
+
+
+def test_a_failed_write_takes_its_draft_away(tmp_path):
+    with pytest.raises(TypeError), MemberFile(tmp_path.as_uri(), ".gz") as file:
+        file.append(b"written")
+        file.append(None)
+    assert not list(tmp_path.iterdir())
