@@ -108,8 +108,8 @@ def test_salting_spreads_copies_and_changes_no_row(spark, like_a_cluster, how):
 
 @pytest.mark.parametrize("key", ["unhex(md5(string(number)))", "if(number IS NULL, NULL, struct(number))"])
 def test_a_lookup_finds_and_spreads_hot_keys_of_any_type(spark, like_a_cluster, key):
-    numbers = spark.range(150_000, numPartitions=16).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS number")
-    rows = numbers.selectExpr("number", f"{key} AS key")
+    ids = spark.range(150_000, numPartitions=16)
+    rows = ids.selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS number", f"{key} AS key")
     partners = spark.range(0, 150_000, 2).toDF("number").selectExpr(f"{key} AS key", "-number AS value")
 
     joined = lookup_join(rows, partners, "key", "left")
