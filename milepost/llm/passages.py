@@ -1,20 +1,24 @@
 """Finding and cutting passages that repeat, exactly or nearly, across documents.
 
 1. For each hash function, compact windows group the passages of a text by their min-hash.
-2. A window collides with the first window in the corpus that has its min-hash. Each thus has one partner,
-   however many documents share a passage.
+2. A window is first paired with the first window in the corpus that has its min-hash. That settles most repeats
+   with one comparison, however many documents share a passage.
 3. An interval join per document and partner finds the passages that collide under enough hash functions.
 4. Those are verified against the partner's words, by their exact Jaccard similarity.
-5. A first holder may have just a part of a passage, and so hide the document that has all of it. Passages that
-   collide but stay unverified are therefore matched among themselves by their whole content.
+5. A first holder may have a variant or just a part of a passage, and so hide a better partner. Of the passages that
+   collide with anything, identical ones are therefore collapsed into the first.
+6. Those still open meet all other earlier holders, in passes of growing size, until one is similar or none is left.
+   A similar passage must have one of their rarest shingles, so only the holders of those need to be compared.
 """
 
+import math
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +29,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from milepost.llm.arrays import binary_lists, mix, offsets_of, ranges, row_batches, run_offsets, small_batches
 from milepost.llm.postings import shared_postings
 from milepost.llm.tasks import for_python_tasks, result_of
-from milepost.llm.windows import compact_windows, covered, overlap, sliding_jaccard
+from milepost.llm.windows import (
+    compact_windows,
+    covered,
+    lined_up_matches,
+    overlap,
+    prefix_tokens,
+    sliding_jaccard,
+    smallest_sets,
+)
 from milepost.llm.words import WORD_PATTERN, estimated_words, folded_words, ngram_hashes, sliding_hashes
 from milepost.operators.joins import keyed_join, union_all
 from milepost.sources.warehouse import spread
@@ -34,14 +46,26 @@ from milepost.sources.workspace import stage, stage_measured
 # Words travel to the verification as hashes of this type.
 _WORD = np.dtype("<u4")
 _STARTS_PER_CANDIDATE = 4096
+# Each pass takes about this many times the holders of the one before.
+_PASS_GROWTH = 16
 
 # ``starts`` passages from ``start`` on. With the document as its own source, they have no partner to check.
 _CANDIDATES = pa.schema(
     {"doc_id": pa.int64(), "source_doc_id": pa.int64(), "start": pa.int32(), "starts": pa.int32()}
     | {"source_start": pa.int32()}
 )
-# Verified passages with their least ``similarity``, or unverified ones with their ``words``.
-_VERDICTS = pa.schema([*_CANDIDATES, ("similarity", pa.float64()), ("words", pa.binary())])
+# Verified passages with their least ``similarity``, or possible partners with their ``words``. Of those, the open ones
+# still lack a source themselves.
+_VERDICTS = pa.schema([*_CANDIDATES, ("similarity", pa.float64()), ("words", pa.binary()), ("is_open", pa.bool_())])
+_HELD = pa.schema([_VERDICTS.field(name) for name in ("doc_id", "start", "words", "is_open")])
+
+# A shingle goes by the place where it first occurs. A ``size`` is the number of distinct shingles of a passage.
+_SHINGLE = {"first_doc_id": pa.int64(), "first_place": pa.int32()}
+# A shingle that an earlier document has, with the least size of the passages that hold it.
+_KNOWN = pa.struct(_SHINGLE | {"size": pa.int32(), "place": pa.int32(), "holders": pa.int64()})
+# The passages of a stretch from ``first`` to ``end`` ask for the holders of a shingle that have this size.
+_PROBE = pa.struct(_SHINGLE | {"size": pa.int32(), "first": pa.int32(), "end": pa.int32()})
+_SEARCHES = pa.schema([*_VERDICTS, ("known", pa.list_(_KNOWN)), ("probes", pa.list_(_PROBE))])
 
 
 @dataclass(frozen=True)
@@ -74,8 +98,9 @@ def repeated_passages(documents: DataFrame, search: PassageSearch = PassageSearc
     A row has ``doc_id`` and ``source_doc_id``; the stretch's ``start_word`` and exclusive ``end_word``, counted from
     0; the ``source_start_word`` of its first passage; and the least ``similarity`` of its passages. Stretches may
     overlap at their ends. Words are compared by hashes, with A to Z in lower case. Exact repeats collide under
-    every hash function, so they do not depend on chance. Texts of any length are searched whole, and of several
-    sources that a passage is verified against, that with the least id is named.
+    every hash function, so they do not depend on chance. Texts of any length are searched whole. A passage that
+    collides is compared with the earlier ones that have a shingle at the same place as it, however many there are,
+    and the first source that proves similar is named.
 
     The first occurrence is never a repeat, nor is a passage that only its own document repeats. Null, blank and
     short texts and rows with a null id have none. Repeated rows count once, and of different texts with one id
@@ -105,11 +130,14 @@ def _find_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
     candidates = stage(_collisions(windows, search).mapInArrow(steps.join_intervals, from_arrow_schema(_CANDIDATES)))
     verdicts, measured = stage_measured(
         _with_words(candidates, texts, search).mapInArrow(steps.verify, from_arrow_schema(_VERDICTS)),
-        open=F.sum(F.when(F.col("words").isNotNull(), F.col("starts"))),
+        held=F.sum(F.when(F.col("words").isNotNull(), F.col("starts"))),
     )
-    unverified = verdicts.where("words IS NOT NULL").select("doc_id", "start", "words")
-    equal = shared_postings(unverified, steps.post_passages, ["start"], measured["open"] or 0, short_keys=False)
-    return union_all(verdicts.where("words IS NULL"), _stretches(equal)).selectExpr(
+    held = verdicts.where("words IS NOT NULL").select(_HELD.names)
+    fields = ["start", "stretch", "is_open"]
+    equal = shared_postings(held, steps.post_passages, fields, measured["held"] or 0, short_keys=False)
+    further = _further_repeats(_without_copies(held, equal, steps), steps)
+    hidden = _joined_up(union_all(_stretches(equal.where("is_open = 1")), *further))
+    return union_all(verdicts.where("words IS NULL"), hidden).selectExpr(
         "doc_id",
         "source_doc_id",
         "start AS start_word",
@@ -120,12 +148,11 @@ def _find_passages(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _collisions(windows: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per document, its windows that are not the first with their min-hash. Its length bounds their number."""
-    later = windows.where("first_doc_id != doc_id OR first_centre != centre")
+    """Per document, its windows whose min-hash occurs again. Its length bounds their number."""
     collision = F.expr("struct(first_doc_id, first_centre - centre AS shift, centre - behind AS start, starts)")
     distinct = F.collect_set(F.struct("hash", collision.alias("collision")))
-    gathered = later.groupBy("doc_id").agg(distinct.getField("collision").alias("collisions"))
-    return gathered.where(F.size("collisions") >= min(search.collisions, search.hashes - search.collisions + 1))
+    gathered = windows.groupBy("doc_id").agg(distinct.getField("collision").alias("collisions"))
+    return gathered.where(F.size("collisions") >= search.collisions)
 
 
 def _with_words(candidates: DataFrame, texts: DataFrame, search: PassageSearch) -> DataFrame:
@@ -158,6 +185,84 @@ def _stretches(equal: DataFrame) -> DataFrame:
     )
 
 
+def _joined_up(stretches: DataFrame) -> DataFrame:
+    """One row for stretches that follow each other both in their document and in their source."""
+    line = ["doc_id", "source_doc_id", F.col("source_start") - F.col("start")]
+    run = F.col("start") + F.col("starts") - F.sum("starts").over(Window.partitionBy(*line).orderBy("start"))
+    runs = stretches.withColumn("run", run).groupBy(*line, "run")
+    least = (F.min(name).alias(name) for name in ("start", "source_start", "similarity"))
+    return runs.agg(F.sum("starts").cast("int").alias("starts"), *least).select(*_CANDIDATES.names, "similarity")
+
+
+def _without_copies(held: DataFrame, equal: DataFrame, steps: "_Steps") -> DataFrame:
+    """The stretches less the passages that an earlier document has word for word."""
+    by_stretch = equal.where("first_doc_id < doc_id").groupBy("doc_id", "stretch")
+    copies = by_stretch.agg(F.collect_list("start").alias("copies")).withColumnRenamed("stretch", "start")
+    return held.join(copies, ["doc_id", "start"], "left").mapInArrow(steps.drop_copies, from_arrow_schema(_HELD))
+
+
+def _further_repeats(held: DataFrame, steps: "_Steps") -> Iterator[DataFrame]:
+    """Pass by pass, the open passages that are similar to any earlier one of ``held``."""
+    held, measured = stage_measured(held, size=F.sum(F.length("words")))
+    expected = (measured["size"] or 0) // _WORD.itemsize
+    fields = ["place", "stretch", "size", "is_open"]
+    shingles = stage(shared_postings(held, steps.post_shingles, fields, expected, short_keys=False))
+
+    schema, is_open = from_arrow_schema(_SEARCHES), F.count("words")
+    asking = _with_known_shingles(held, shingles, steps.search).mapInArrow(steps.choose_probes, schema)
+    searches, left = stage_measured(asking, open=is_open)
+    if not left["open"]:
+        return
+    holders, turns = stage_measured(_probed_holders(searches, held, shingles, steps.search), last=F.max("turn"))
+    source = ["source_doc_id", "source_place", "source_start"]
+    for turn in range((turns["last"] or 0) + 1):
+        waiting = searches.where("is_open").select("doc_id", "start", "words", "known", "probes")
+        probes = waiting.select("doc_id", "start", F.inline("probes"))
+        pairs = keyed_join(probes, holders.where(F.col("turn") == turn), [*_SHINGLE, "size"])
+        partners = pairs.where("source_doc_id < doc_id").drop(*_SHINGLE, "size", "turn")
+        # A stretch has no source, so it sorts before its partners, which a task then need not hold all at once.
+        rows = union_all(waiting.drop("probes"), partners).repartition("doc_id", "start")
+        rows = rows.sortWithinPartitions("doc_id", "start", *source, "first", "end")
+        searches, left = stage_measured(rows.mapInArrow(partial(steps.meet_holders, turn), schema), open=is_open)
+        yield searches.where("words IS NULL")
+        if not left["open"]:
+            return
+
+
+def _with_known_shingles(held: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
+    """The open stretches, each with those of its shingles that are ``known`` from earlier documents."""
+    smallest = shingles.where(F.col("size") < search.span).groupBy(*_SHINGLE).agg(F.min("size").alias("size"))
+    later = shingles.where("is_open = 1 AND first_doc_id < doc_id").drop("size")
+    sized = keyed_join(later, smallest, list(_SHINGLE), "left").fillna({"size": search.span})
+    by_stretch = sized.groupBy("doc_id", F.col("stretch").alias("start"))
+    known = by_stretch.agg(F.collect_list(F.struct(*_KNOWN.names)).alias("known"))
+    return held.where("is_open").drop("is_open").join(known, ["doc_id", "start"])
+
+
+def _probed_holders(searches: DataFrame, held: DataFrame, shingles: DataFrame, search: PassageSearch) -> DataFrame:
+    """Every holder of a shingle that is asked for, with the words of its passages and the ``turn`` of its pass."""
+    key = [*_SHINGLE, "size"]
+    asked = keyed_join(shingles, searches.select(F.inline("probes")).select(*key).distinct(), key)
+    # Holders take their turns in order of id. Ranking them would bring all those of a shingle into one task, so a
+    # pass ends at the least id of a sample instead, and each sample is thinner than the one before.
+    strides = [_PASS_GROWTH**power for power in range(1, int(math.log(2**62, _PASS_GROWTH)) + 1)]
+    samples = {stride: F.when(F.xxhash64("doc_id") % stride == 0, F.col("doc_id")) for stride in strides}
+    ends = F.array(*(F.when(F.count("*") > stride, F.min(sample)) for stride, sample in samples.items()))
+    rows = keyed_join(shingles, asked.groupBy(*key).agg(F.array_compact(ends).alias("ends")), key)
+    rows = rows.join(held.selectExpr("doc_id", "start AS stretch", "words"), ["doc_id", "stretch"])
+    start = F.greatest("stretch", F.col("place") - search.span + 1)
+    first_byte = (start - F.col("stretch")) * _WORD.itemsize + 1
+    size = (F.col("place") - start + search.length) * _WORD.itemsize
+    return rows.select(
+        *key,
+        F.col("doc_id").alias("source_doc_id"),
+        F.col("place").alias("source_place"),
+        start.alias("source_start"),
+        F.substring("words", first_byte, size).alias("source_words"),
+        F.expr("size(filter(ends, last_id -> last_id < doc_id)) AS turn"),
+    )
+
+
 @dataclass(frozen=True)
 class _Steps:
     """What the tasks do."""
@@ -196,12 +301,22 @@ class _Steps:
 
     def post_passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
         for batch in small_batches(batches, "words"):
-            stretches = [np.frombuffer(words, _WORD) for words in batch["words"].to_pylist()]
-            offsets = offsets_of([len(words) for words in stretches])
-            keys, offsets = ngram_hashes(mix(np.concatenate(stretches).astype(np.uint64)), offsets, self.search.length)
-            counts = np.diff(offsets)
-            starts = ranges(batch["start"].to_numpy(), counts)
-            yield {"key": keys, "doc_id": batch["doc_id"].to_numpy().repeat(counts), "start": starts}
+            yield _ngram_postings(batch, self.search.length, "start")[0]
+
+    def post_shingles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray]]:
+        for batch in small_batches(batches, "words"):
+            postings, offsets = _ngram_postings(batch, self.search.width, "place")
+            yield postings | {"size": smallest_sets(postings["key"], offsets, self.search.span)}
+
+    def drop_copies(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches((row for stretch in _rows(batches) for row in self._originals(**stretch)), _HELD)
+
+    def choose_probes(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return row_batches((row for stretch in _rows(batches) for row in self._searches(0, **stretch)), _SEARCHES)
+
+    def meet_holders(self, turn: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stretches = groupby(_rows(batches), itemgetter("doc_id", "start"))
+        return row_batches((row for _, rows in stretches for row in self._meetings(turn, next(rows), rows)), _SEARCHES)
 
     def _batch_candidates(self, batch: pa.RecordBatch) -> Iterator[tuple]:
         lists = batch["collisions"]
@@ -228,35 +343,109 @@ class _Steps:
                     for start, end in overlap(covered(intervals), agreed):
                         yield source, shift, max(start, -shift), end
 
-        # With fewer collisions than this, a passage is itself the first holder of enough of its min-hashes.
-        hidden = self.search.hashes - self.search.collisions + 1
-        for start, end in covered([(start, start + starts) for _, _, start, starts in collisions], hidden):
+        shared = [(start, start + starts) for _, _, start, starts in collisions]
+        for start, end in covered(shared, self.search.collisions):
             yield doc_id, 0, start, end
 
     def _verdicts(self, doc_id: int, candidates: list[dict], words: bytes) -> Iterator[tuple]:
         """Each passage goes to the first candidate that it is similar to. Those of the document itself come last."""
-        length, span = self.search.length, self.search.span
+        span = self.search.span
         shingles = self._shingles(words)
-        is_open = np.ones(len(shingles), bool)
+        verified = np.zeros(self._starts(words))
         for source, start, starts, source_start, source_words in (candidate.values() for candidate in candidates):
+            reached = verified[start : start + starts]
+            if source == doc_id:
+                # A passage with the very shingles of its source is no better a partner than that.
+                for first, end in _runs(reached < 1, reached == 0):
+                    place = doc_id, source, start + first, end - first, start + first
+                    yield *place, None, self._stretch(words, start + first, start + end), not reached[first]
+                continue
             own = shingles[start : start + starts + span - 1]
-            other = own if source == doc_id else self._shingles(source_words or b"")[: len(own)]
+            other = self._shingles(source_words or b"")[: len(own)]
             if len(other) < span:
                 continue
             similarities = sliding_jaccard(own[: len(other)], other, span)
-            still_open = is_open[start : start + len(similarities)]
-            claimed = still_open & (similarities >= self.search.threshold)
-            still_open &= ~claimed
-            for first, end in pairwise(run_offsets(claimed).tolist()):
-                if claimed[first]:
-                    stretch = words[(start + first) * _WORD.itemsize : (start + end + length - 1) * _WORD.itemsize]
-                    place = doc_id, source, start + first, end - first, source_start + first
-                    yield *place, similarities[first:end].min(), stretch if source == doc_id else None
+            for first, end in _runs((reached[: len(similarities)] == 0) & (similarities >= self.search.threshold)):
+                reached[first:end] = similarities[first:end]
+                place = doc_id, source, start + first, end - first, source_start + first
+                yield *place, similarities[first:end].min(), None, False
+
+    def _originals(self, doc_id: int, start: int, words: bytes, is_open: bool, copies: list | None) -> Iterator[tuple]:
+        stays = np.ones(self._starts(words), bool)
+        stays[np.array(copies or [], np.int64) - start] = False
+        for first, end in _runs(stays):
+            yield doc_id, start + first, self._stretch(words, first, end), is_open
+
+    def _searches(self, turn: int, doc_id: int, start: int, words: bytes, known: list[dict]) -> Iterator[tuple]:
+        """An open stretch with its probes, unless no holder that could be similar is left from this turn on."""
+        shingles = self._shingles(words)
+        known = {each["place"] - start: each for each in known if 0 <= each["place"] - start < len(shingles)}
+        holders, smallest = np.zeros((2, len(shingles)), np.int64)
+        holders[list(known)] = [shingle["holders"] for shingle in known.values()]
+        smallest[list(known)] = [shingle["size"] for shingle in known.values()]
+        rarest = prefix_tokens(shingles, holders, smallest, self.search.span, self.search.threshold)
+        # A shingle with no more holders than this has had all its passes.
+        rarest = [asked for asked in rarest if holders[asked[0]] > _PASS_GROWTH**turn]
+        probes = [(known[place]["first_doc_id"], known[place]["first_place"], *asked) for place, *asked in rarest]
+        if probes:
+            yield doc_id, doc_id, start, self._starts(words), start, None, words, True, list(known.values()), probes
+
+    def _meetings(self, turn: int, stretch: dict, partners: Iterable[dict]) -> Iterator[tuple]:
+        """Each passage of an open stretch goes to the first partner that it is similar to, or searches on."""
+        doc_id, start, words, known = itemgetter("doc_id", "start", "words", "known")(stretch)
+        span, shingles = self.search.span, self._shingles(words)
+        verified = np.zeros(self._starts(words))
+        sources, shifts = np.zeros((2, len(verified)), np.int64)
+        for partner in partners:
+            waiting = partner["first"] + np.flatnonzero(verified[partner["first"] : partner["end"]] == 0)
+            if not len(waiting):
+                continue
+            first, end = waiting[0], waiting[-1] + 1
+            own, other = shingles[first : end + span - 1], self._shingles(partner["source_words"])
+            places, others, similarities = lined_up_matches(own, other, span, self.search.threshold)
+            is_new = verified[first + places] == 0
+            places = first + places[is_new]
+            verified[places], sources[places] = similarities[is_new], partner["source_doc_id"]
+            shifts[places] = partner["source_start"] + others[is_new] - places
+
+        for first, end in _runs(verified > 0, sources, shifts):
+            place = doc_id, sources[first], start + first, end - first, first + shifts[first]
+            yield *place, verified[first:end].min(), None, False, None, None
+        for first, end in _runs(verified == 0):
+            yield from self._searches(turn + 1, doc_id, start + first, self._stretch(words, first, end), known)
+
+    def _starts(self, words: bytes) -> int:
+        return max(len(words) // _WORD.itemsize - self.search.length + 1, 0)
+
+    def _stretch(self, words: bytes, first: int, end: int) -> bytes:
+        """The words of the passages that start from ``first`` to ``end``."""
+        return words[first * _WORD.itemsize : (end + self.search.length - 1) * _WORD.itemsize]
 
     def _shingles(self, words: bytes) -> np.ndarray:
         return sliding_hashes(mix(np.frombuffer(words, _WORD).astype(np.uint64)), self.search.width)
 
 
+def _rows(batches: Iterable[pa.RecordBatch], size: int = 64) -> Iterator[dict]:
+    for batch in batches:
+        for first in range(0, len(batch), size):
+            yield from batch[first : first + size].to_pylist()
+
+
+def _runs(chosen: np.ndarray, *columns: np.ndarray) -> list[tuple[int, int]]:
+    """The half-open intervals of chosen places over which the columns do not change."""
+    return [(first, end) for first, end in pairwise(run_offsets(chosen, *columns).tolist()) if chosen[first]]
+
+
+def _ngram_postings(held: pa.RecordBatch, width: int, place: str) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """A posting for every ``width`` words of the stretches, and the offsets of each stretch's postings."""
+    stretches = [np.frombuffer(words, _WORD) for words in held["words"].to_pylist()]
+    offsets = offsets_of([len(words) for words in stretches])
+    keys, offsets = ngram_hashes(mix(np.concatenate(stretches).astype(np.uint64)), offsets, width)
+    counts, starts = np.diff(offsets), held["start"].to_numpy()
+    postings = {name: held[name].to_numpy(zero_copy_only=False).repeat(counts) for name in ("doc_id", "is_open")}
+    return postings | {"key": keys, place: ranges(starts, counts), "stretch": starts.repeat(counts)}, offsets
+
+
 def _hash_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = folded_words(batch["text"])

@@ -13,9 +13,11 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from milepost.llm.arrays import offsets_of, ranges, run_offsets
+from milepost.llm.arrays import offsets_of, owners_of, ranges, run_offsets
 
 _LOW_BITS = np.uint64(0xFFFFFFFF)
+# Keeps a quotient that should be whole from being rounded down to the number below.
+_ROUNDING = 1e-9
 
 
 class Windows(NamedTuple):
@@ -95,6 +97,79 @@ def sliding_jaccard(tokens: np.ndarray, others: np.ndarray, span: int) -> np.nda
     return similarities
 
 
+def lined_up_matches(tokens: np.ndarray, others: np.ndarray, span: int, threshold: float) -> tuple[np.ndarray, ...]:
+    """The starts in both arrays, and the similarity, of the best match of each passage of ``tokens`` that has one.
+
+    A match is a passage of ``others`` that reaches the threshold and has some token at the same place.
+    """
+    equal = tokens[:, None] == others
+    shared = np.unique(others[equal.any(axis=0)])
+    common = _contains(tokens, shared, span) @ _contains(others, shared, span).T
+    similarities = common / (_set_sizes(tokens, span)[:, None] + _set_sizes(others, span) - common)
+    rows, columns = np.nonzero(similarities >= threshold)
+    if not len(rows):
+        return rows, columns, np.zeros(0)
+    agreeing = sliding_window_view(equal, (span, span)).diagonal(0, 2, 3)[rows, columns].sum(axis=1)
+    order = np.lexsort((-agreeing, -similarities[rows, columns], rows))
+    order = order[agreeing[order] > 0]
+    best = order[run_offsets(rows[order])[:-1]]
+    return rows[best], columns[best], similarities[rows[best], columns[best]]
+
+
+def prefix_tokens(
+    tokens: np.ndarray, holders: np.ndarray, smallest: np.ndarray, span: int, threshold: float
+) -> list[list[int]]:
+    """The rarest tokens of each passage: so many that a similar passage must have one of them.
+
+    Each is listed by one of its places, once for every size of set that can be similar without having a rarer token,
+    with the interval of the starts for which that is so. No set that holds a token is below its ``smallest``. Tokens
+    without ``holders`` are the rarest of all, and are not listed.
+    """
+    order = np.lexsort((tokens, holders))
+    offsets = run_offsets(tokens[order])
+    places, ranks = order[offsets[:-1]], np.empty(len(tokens), np.int32)
+    ranks[order] = owners_of(offsets)
+    passages = np.sort(sliding_window_view(ranks, span))
+    counted = np.cumsum(np.diff(passages, prepend=-1) > 0, axis=1)
+    sizes = counted[:, -1:]
+    left = sizes - counted + 1
+    starts, columns = np.nonzero((left / sizes >= threshold) & (holders[places] > 0)[passages])
+    chosen, common = passages[starts, columns], left[starts, columns]
+
+    largest = np.minimum((common / threshold + _ROUNDING).astype(int) + common - sizes[starts, 0], span)
+    least = smallest[places[chosen]]
+    counts = np.maximum(largest - least + 1, 0)
+    asked = np.stack([places[chosen].repeat(counts), ranges(least, counts), starts.repeat(counts)])
+    asked = asked[:, np.lexsort(asked[::-1])]
+    runs = run_offsets(*asked[:2])
+    return np.column_stack([*asked[:, runs[:-1]], asked[2, runs[1:] - 1] + 1]).tolist()
+
+
+def smallest_sets(tokens: np.ndarray, offsets: np.ndarray, span: int) -> np.ndarray:
+    """For each token of texts of ``span`` tokens or more, the fewest distinct tokens of a passage that holds it."""
+    starts = ranges(offsets[:-1], np.diff(offsets) - span + 1)
+    sizes = np.full(len(tokens) + span - 1, span)
+    sizes[starts + span - 1] = _set_sizes(tokens, span)[starts]
+    return _sliding_minimum(sizes, span)
+
+
+def _set_sizes(tokens: np.ndarray, span: int) -> np.ndarray:
+    """The number of distinct tokens of each passage: ``span``, less one for each token that it has had before."""
+    order = np.argsort(tokens, kind="stable")
+    earlier, later = order[:-1], order[1:]
+    recurs = (tokens[earlier] == tokens[later]) & (later - earlier < span)
+    entering = np.bincount(np.maximum(later[recurs] - span + 1, 0), minlength=len(tokens))
+    leaving = np.bincount(earlier[recurs] + 1, minlength=len(tokens))
+    return span - np.cumsum(entering - leaving)[: len(tokens) - span + 1]
+
+
+def _contains(tokens: np.ndarray, wanted: np.ndarray, span: int) -> np.ndarray:
+    """A row per passage, with 1 for each wanted token that it has."""
+    seen = np.zeros((len(tokens) + 1, len(wanted)), np.int32)
+    np.cumsum(tokens[:, None] == wanted, axis=0, out=seen[1:])
+    return (seen[span:] > seen[:-span]).astype(float)
+
+
 def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
     ordered = np.sort(rows)
     return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)

@@ -3,6 +3,7 @@ from pathlib import Path
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +11,7 @@ from milepost.llm.arrays import mix, offsets_of
 from milepost.llm.jobs import duplicate_passages
 from milepost.llm.passages import PassageSearch, cut_passages, repeated_passages
 from milepost.llm.windows import compact_windows, covered, overlap
+from milepost.llm.words import folded_words, sliding_hashes
 from tests.builders import bag
 from tests.llm.corpora import documents, edited, prose, shingles_of, words_of
 
@@ -48,6 +50,22 @@ def nearly_repeated_starts(texts):
     return repeated
 
 
+def colliding_repeated_starts(texts):
+    """Every passage is compared with every earlier one that has a shingle at the same place and 4 of its min-hashes."""
+    multipliers = mix(np.arange(1, 9, dtype=np.uint64)) | np.uint64(1)
+    earlier, repeated = {}, set()
+    for doc_id, words in enumerate(texts):
+        hashes = sliding_hashes(folded_words(pa.array([" ".join(words)])).hashes(), 5)
+        passages = [hashes[start : start + 46] for start in range(len(words) - 49)]
+        described = [(set(own.tolist()), own, (own[:, None] * multipliers).min(axis=0)) for own in passages]
+        for start, (own, ordered, least) in enumerate(described):
+            similar = (rest for other, *rest in earlier.values() if 5 * len(own & other) >= 4 * len(own | other))
+            if any((ordered == others).any() and (least == lowest).sum() >= 4 for others, lowest in similar):
+                repeated.add((doc_id, start))
+        earlier.update({passage[1].tobytes(): passage for passage in described})
+    return repeated
+
+
 def search(spark, texts):
     return repeated_passages(documents(spark, enumerate(map(" ".join, texts)))).collect()
 
@@ -102,6 +120,40 @@ def test_holders_of_parts_of_a_passage_do_not_hide_its_repeats(spark):
     assert len(found) < 2 * len(copies)
 
 
+def test_an_earlier_variant_does_not_hide_a_near_repeat(spark):
+    draw, texts = Random(20), []
+    for _ in range(40):
+        passage = prose(draw, 50)
+        texts += [[*passage[:12], "one", *passage[13:]], passage, [*passage[:35], "other", *passage[36:]]]
+    found, expected = search(spark, texts), colliding_repeated_starts(texts)
+    assert len(expected) > 75
+    assert expected <= starts_of(found) <= nearly_repeated_starts(texts)
+    assert {(row.doc_id - row.source_doc_id, row.similarity) for row in found} == {(1, 41 / 51)}
+
+
+@pytest.mark.parametrize("refrains", [0, 3])
+def test_every_edited_holder_finds_its_partner_behind_fragments_and_variants(spark, like_a_cluster, refrains):
+    draw = Random(21)
+    passage = prose(draw, 30) + prose(draw, 6) * refrains + prose(draw, 30)
+    texts = [prose(draw, 15) + passage[start : start + 38] + prose(draw, 15) for start in (0, 11, 22)]
+    variants = [edited(draw, passage, 2)]
+    for number in range(120):
+        variants.append(edited(draw, draw.choice([passage, draw.choice(variants)]), draw.randrange(3)))
+        if number % 9 == 0:
+            variants[-1].insert(draw.randrange(60), "inserted")
+    texts += variants
+
+    found = search(spark, texts)
+    assert colliding_repeated_starts(texts) <= starts_of(found) <= nearly_repeated_starts(texts)
+    assert sum(row.end_word - 49 - row.start_word for row in found) == len(starts_of(found))
+    for row in found:
+        own = texts[row.doc_id][row.start_word : row.end_word]
+        source = texts[row.source_doc_id][row.source_start_word :]
+        least = min(similarity(own[at : at + 50], source[at : at + 50]) for at in range(len(own) - 49))
+        assert row.source_doc_id < row.doc_id
+        assert least == row.similarity >= 0.8
+
+
 def test_the_job_finds_every_exact_repeat(spark, data_dir):
     table = pq.read_table(Path(data_dir("sf0.01"), "documents.parquet"))
     expected = exactly_repeated_starts(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
