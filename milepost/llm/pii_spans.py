@@ -28,7 +28,7 @@ CUES = {
 HARMLESS_CUES = ("order", "invoice", "isbn", "serial", "version", "part", "total", "commit", "checksum", "tracking")
 
 # No rule or generator finds anything in a text without one of these. The pattern is in RE2 syntax.
-TRIGGER = r"[0-9@]|[\[(](?i:at)[\])]| (?i:dot) "
+TRIGGER = r"[0-9@]|[\[(](?i:at|dot)[\])]| (?i:dot) "
 
 _CONTEXT = 40
 _MAX_GROUPS = 8

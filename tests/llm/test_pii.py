@@ -7,6 +7,7 @@ from collections import Counter
 from random import Random
 
 import numpy as np
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +54,21 @@ def test_the_rules_equal_their_plain_patterns(text):
     assert re.search(TRIGGER, text) or not [*rule_spans(text), *candidate_spans(text)]
 
 
+def test_every_spelling_of_an_address_passes_the_trigger():
+    ats = ["@", " @ ", " at ", "[at]", " [at] ", "(at)", " (at) "]
+    dots = [".", " dot ", "[dot]", " [dot] ", "(dot)", " (dot) ", "[dot)", " (dot]"]
+    texts = [case(f"jane{at}example{dot}com") for at in ats for dot in dots for case in (str, str.upper, str.title)]
+    proposed = [text for text in texts if any(candidate_spans(text))]
+    assert {"jane at example [dot] com", "jane at example(dot)com"} <= set(proposed)
+    assert [text for text in proposed if not pc.match_substring_regex(text, TRIGGER).as_py()] == []
+
+
+def test_an_address_with_only_a_bracketed_dot_is_redacted(spark, detector):
+    docs = documents(spark, [(1, "write to jane at example [dot] com today"), (2, "write to jane at example(dot)com")])
+    redacted = [row.text for row in redact_documents(docs, detector).collect()]
+    assert redacted == ["write to [EMAIL] today", "write to [EMAIL]"]
+
+
 @pytest.mark.parametrize("unit", ["a", "1", "a.", "a@", "1.", "+1", "(1", "a:", "a-"])
 def test_long_runs_take_linear_time(unit):
     text, start = unit * 100_000 + " @ 0", time.process_time()
