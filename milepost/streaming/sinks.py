@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from milepost.functions.naming import sums
 from milepost.operators.joins import union_all
+from milepost.session import shuffle_tasks
 from milepost.sources.tables import Table
 
 MAX_PENDING_BATCHES = 16
@@ -96,7 +97,9 @@ class KeyedTable:
             self.table.replace(self.clustering.arrange(settled), version.run_id)
         changes = rows.withColumn("_present", F.lit(True))
         if replacing is not None:
-            changes = union_all(changes, replacing.select(*self.keys, F.lit(False).alias("_present")))
+            # Bare keys take few bytes in a shuffle, so adaptive execution would have one task sort them all.
+            keys = replacing.select(*self.keys).repartition(shuffle_tasks(rows.sparkSession))
+            changes = union_all(changes, keys.withColumn("_present", F.lit(False)))
         changes = changes.withColumn("_batch", F.expr(f"{int(batch_id)}L"))
         self.table.replace_part(self.clustering.arrange(changes), batch_id, batch_id)
 

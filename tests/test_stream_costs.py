@@ -1,10 +1,12 @@
-"""A small late batch reads a small part of what a stream has stored."""
+"""A small late batch reads a small part of what a stream has stored, and a large one is shared among tasks."""
 
 from datetime import datetime, timedelta
 
+from milepost.sources.tables import Table
 from milepost.streaming.api import stream_result_fact
 from milepost.streaming.history import live_incident_load
 from milepost.streaming.incidents import stream_incident_bursts
+from milepost.streaming.sinks import KeyedTable
 from tests.builders import FETCH_DATE, frame, land, mapping_sheet, response
 
 STORED = 60_000
@@ -67,3 +69,24 @@ def test_a_late_response_reads_little_of_the_open_fetch(spark, tmp_path):
     land(tmp_path, api_responses=[response("contents", [{"id": 1}], parent_id=60)])
     assert 0 < rows_read_by(spark, results) < STORED / 5
     assert results().count() == STORED + 1
+
+
+def test_the_keys_that_a_batch_replaces_are_shared_among_tasks(spark, tmp_path):
+    table = KeyedTable(Table(spark, str(tmp_path)), ["key"])
+    keys = spark.range(STORED).selectExpr("string(id) AS key").distinct()
+    table.upsert(keys.where("key = '7'").selectExpr("key", "1 AS value"), "0", replacing=keys)
+
+    per_file = table.table.stored().groupBy("_metadata.file_path").count()
+    assert max(row["count"] for row in per_file.collect()) < STORED / 4
+    assert table.read().collect() == [("7", 1)]
+
+
+def test_only_quarantined_incidents_are_marked_as_removed(spark, tmp_path):
+    incidents = [{"incident_number": str(number), "priority": "P3"} for number in range(20)]
+    incidents.append({"incident_number": "7", "priority": "P1"})
+    load = live_incident_load(spark, land(tmp_path, incident_history=[]), str(tmp_path / "out"), FETCH_DATE)
+    load.open()
+    load.apply(frame(spark, "incidents", incidents).drop("category"), "0")
+
+    assert load.merged.table.stored().where("NOT _present").select("incident_number").collect() == [("7",)]
+    assert load.merged.read().count() == 19
