@@ -53,7 +53,7 @@ class LiveLoad:
     def apply(self, batch: DataFrame, batch_id: str) -> None:
         key = self.spec.key
         received = self.received.put(batch.where(f"{key} IS NOT NULL"), batch_id)
-        touched, near = received.select(key).distinct(), self.by_key.near(received)
+        touched, near = self._keys(received), self.by_key.near(received)
         if self.merged.table.exists():
             received = self.received.table.read(among=near)
             received = salted_join(received, touched, key, "left_semi", hot_keys(received, key))
@@ -78,7 +78,7 @@ class LiveLoad:
 
         self.history.quarantine.replace_part(self.quarantine.read().withColumn("load_date", F.lit(self.load_date)), day)
         open_rows, merged = self.opening.table.read(), self.merged.read()
-        untouched = salted_join(open_rows, merged.select(key).distinct(), key, "left_anti", hot_keys(open_rows, key))
+        untouched = salted_join(open_rows, self._keys(merged), key, "left_anti", hot_keys(open_rows, key))
         rows = union_all(
             table.read(MAIN_PART).where(~self.spec.is_open).withColumn(PART_COLUMN, F.lit(SETTLED_PART)),
             untouched.withColumn(PART_COLUMN, F.lit(MAIN_PART)),
@@ -87,6 +87,10 @@ class LiveLoad:
         inputs = {closed_today: last_batch, WRITER: closed_today}
         table.distribute(rows, [MAIN_PART, closed_today], [SETTLED_PART], day, inputs)
 
+    def _keys(self, rows: DataFrame) -> DataFrame:
+        """The distinct keys, never to be broadcast: Spark judges them by their files, a fraction of their true size."""
+        return rows.select(self.spec.key).distinct().hint("merge")
+
 
 def live_incident_load(spark: SparkSession, source_dir: str, output_dir: str | None, run_date: date) -> LiveLoad:
     output_dir = output_folder(spark, output_dir)

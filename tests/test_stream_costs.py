@@ -90,3 +90,17 @@ def test_only_quarantined_incidents_are_marked_as_removed(spark, tmp_path):
 
     assert load.merged.table.stored().where("NOT _present").select("incident_number").collect() == [("7",)]
     assert load.merged.read().count() == 19
+
+
+def test_no_task_holds_all_keys_of_a_batch(spark, tmp_path, monkeypatch):
+    incidents = [{"incident_number": str(number), "priority": "P3"} for number in range(20)]
+    known = [{**incident, "is_current": True, "load_date": FETCH_DATE - timedelta(1)} for incident in incidents]
+    load = live_incident_load(spark, land(tmp_path, incident_history=known), str(tmp_path / "out"), FETCH_DATE)
+    load.open()
+    merged = []
+    monkeypatch.setattr(load.merged, "upsert", lambda rows, *_: merged.append(rows))
+    load.apply(frame(spark, "incidents", incidents).drop("category"), "0")
+
+    plan = merged[0]._jdf.queryExecution().executedPlan().toString()
+    lookups = [step for step in plan.splitlines() if "LeftSemi" in step]
+    assert lookups and all("SortMergeJoin" in step for step in lookups)
