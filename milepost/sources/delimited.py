@@ -1,11 +1,18 @@
 """Sheets as comma-separated UTF-8 text (RFC 4180)."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterable
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.errors import SourceError
 from milepost.functions.dates import from_micros, micros
 from milepost.session import default_settings, shuffle_tasks
+from milepost.sources import files
 from milepost.sources.tables import Table
 from milepost.sources.workspace import stage, stage_measured
 
@@ -25,6 +32,9 @@ _READ_BACK = {**_QUOTING, "multiLine": "true", "mode": "FAILFAST", "nullValue":
 _CELL = r'''r'\G("(?:[^"]++|"")*+"|[^",]*+),' '''
 _BROKEN = "raise_error(concat('Broken quoting in record ', record_no, ' of ', file))"
 
+# By default a file counts as 4 MB, so a task would read no more than 32 sheets, however small.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def delimited_table(spark: SparkSession, path: str) -> Table:
     """A published table of text files, each under a header, that keeps every value exactly."""
@@ -48,7 +58,29 @@ def write_sheet_files(rows: DataFrame, folder: str) -> None:
         F.expr(f"array_join(transform(cells, cell -> {cell}), ',') AS record"),
     )
     ordered = records.sortWithinPartitions("sheet", "row_no").drop("row_no")
-    ordered.write.option("maxRecordsPerFile", 0).partitionBy("sheet").text(folder)
+    if files.mounted_path(rows.sparkSession, folder) and not files.exists(rows.sparkSession, folder):
+        _write_mounted(ordered, folder)
+    else:
+        ordered.write.option("maxRecordsPerFile", 0).partitionBy("sheet").text(folder)
+
+
+def _write_mounted(records: DataFrame, folder: str) -> None:
+    """Let each task write its sheets itself. On a mounted disk, Hadoop may start three processes for every one."""
+    spark = records.sparkSession
+
+    # Nested, so that it is sent whole and the executors need not import this package.
+    def write(rows: Iterable[Row]) -> None:
+        for sheet, own in groupby(rows, itemgetter(0)):
+            attempt = Path(root, f"sheet={sheet}", f".{uuid4().hex}")
+            attempt.parent.mkdir(exist_ok=True)
+            with attempt.open("wb") as file:
+                file.writelines((record or b"") + b"\n" for _, record in own)
+            attempt.replace(attempt.with_name("part-00000.txt"))
+
+    with files.new_folder(spark, folder) as draft:
+        root = files.mounted_path(spark, draft)
+        records.selectExpr("sheet", "binary(record)").foreachPartition(write)
+        files.create_text(spark, f"{draft}/_SUCCESS", "")
 
 
 def read_sheet_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +124,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "monotonically_increasing_id() AS line",
         "if(is_valid_utf8(value), value, raise_error(concat('Not UTF-8: ', _metadata.file_path))) AS text",
     )
-    numbered = _number_lines(lines)
+    with default_settings(spark, _SMALL_FILES):
+        numbered = _number_lines(lines)
     whole = numbered.where("NOT starts_quoted AND NOT ends_quoted").withColumnRenamed("text", "record")
     # Each line of a longer record is checked by itself, so a stray quote fails before anything is gathered.
     closed = _with_comma("""concat(if(starts_quoted, '"', ''), text, if(ends_quoted, '"', ''))""")

@@ -1,5 +1,7 @@
 """Small metadata files on whatever file system Spark itself is configured to reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -22,6 +24,18 @@ def as_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The operating system's name for ``path``, unless it is in a store that only Spark reaches."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()
@@ -70,6 +84,21 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> None:
         raise FileExistsError(path)
 
 
+@contextmanager
+def new_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A hidden draft that becomes the folder ``path`` if the block succeeds. An existing folder is never replaced."""
+    file_system, location = _locate(spark, qualified(spark, path))
+    own = OwnFolder(spark, location.getParent().toString())
+    _, draft = _locate(spark, f"{own.path}/_draft")
+    try:
+        file_system.mkdirs(draft)
+        yield draft.toString()
+        if file_system.exists(location) or not file_system.rename(draft, location):
+            raise FileExistsError(path)
+    finally:
+        own.remove()
+
+
 class OwnFolder:
     """A folder with a random name that this run has just made. Nothing else is ever removed."""
 

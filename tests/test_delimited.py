@@ -53,6 +53,24 @@ def test_sheets_survive_files_that_are_split_inside_quotes(spark, tmp_path, conf
     assert bag(times) == Counter((row[0], row[3]) for row in rows)
 
 
+def test_a_sheet_on_a_mounted_disk_costs_one_file(spark, tmp_path):
+    rows = frame(spark, "sheet_rows", [row for no in range(1, 31) for row in sheet(no, "Sheet1", ["id"], ["é"])])
+    landing = tmp_path / "new landing"
+    write_sheet_files(rows, str(landing))
+    with pytest.raises(Exception, match="already exists"):
+        write_sheet_files(rows, str(landing))
+    assert [file.read_bytes() for file in landing.glob("*/*")] == ["id\né\n".encode()] * 30
+    assert list(tmp_path.iterdir()) == [landing]
+
+
+def test_a_failed_landing_leaves_nothing(spark, tmp_path):
+    rows = frame(spark, "sheet_rows", sheet(1, "Sheet1", ["id"])).repartition(2)
+    failing = rows.selectExpr("* EXCEPT (cells)", "if(row_no = 0, raise_error('lost'), cells) AS cells")
+    with pytest.raises(Exception, match="lost"):
+        write_sheet_files(failing, str(tmp_path / "landing"))
+    assert list(tmp_path.iterdir()) == []
+
+
 def test_files_from_a_spreadsheet_program_are_read_alike(spark, tmp_path):
     records = [["id", "name"], AWKWARD, [], ["last"]]
     with open(tmp_path / "export.csv", "w", encoding="utf-8-sig", newline="") as file:
