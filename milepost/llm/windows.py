@@ -116,20 +116,40 @@ def lined_up_matches(tokens: np.ndarray, others: np.ndarray, span: int, threshol
     return rows[best], columns[best], similarities[rows[best], columns[best]]
 
 
-def prefix_tokens(
-    tokens: np.ndarray, holders: np.ndarray, smallest: np.ndarray, span: int, threshold: float
-) -> list[list[int]]:
+def hopeful_texts(
+    tokens: np.ndarray, offsets: np.ndarray, smallest: np.ndarray, span: int, threshold: float
+) -> np.ndarray:
+    """The texts with a passage of which others hold enough for it to be similar. The rest have no prefix tokens."""
+    starts = ranges(offsets[:-1], np.diff(offsets) - span + 1)
+    sizes, held = _set_sizes(tokens, span)[starts], offsets_of(smallest > 0)
+    common = np.minimum(held[starts + span] - held[starts], sizes)
+    least = _sliding_minimum(np.where(smallest > 0, smallest, span), span)[starts]
+    is_hopeful = common / threshold + _ROUNDING >= sizes + np.maximum(least - common, 0)
+    return np.unique(offsets.searchsorted(starts[is_hopeful], "right") - 1)
+
+
+def prefix_tokens(tokens: np.ndarray, known: np.ndarray, span: int, threshold: float, rare: int) -> list[list[int]]:
     """The rarest tokens of each passage: so many that a similar passage must have one of them.
 
-    Each is listed by one of its places, once for every size of set that can be similar without having a rarer token,
-    with the interval of the starts for which that is so. No set that holds a token is below its ``smallest``. Tokens
-    without ``holders`` are the rarest of all, and are not listed.
+    Each is listed by one of its places, with the largest size of a set that can be similar without having a rarer
+    token, and the interval of the starts for which that is so. ``known`` has three rows: each token's holders, the
+    smallest of their sets, and by how much those fall short of ``span`` in all. Tokens without holders are the rarest,
+    and are not listed.
+
+    Any order of the tokens finds every similar passage. Beyond ``rare`` holders only doublings count, and ties go to
+    places a span apart, so that neighbouring passages agree on few tokens. A passage that only small sets can match,
+    as at the edge of a much-copied text, goes by the shortfall of such tokens instead.
     """
-    order = np.lexsort((tokens, holders))
-    offsets = run_offsets(tokens[order])
-    places, ranks = order[offsets[:-1]], np.empty(len(tokens), np.int32)
-    ranks[order] = owners_of(offsets)
-    passages = np.sort(sliding_window_view(ranks, span))
+    holders, smallest, shortfall = known
+    _, places, distinct = np.unique(tokens, return_index=True, return_inverse=True)
+    held = holders[places]
+    is_crowded, doublings = held > rare, np.ceil(np.log2(np.maximum(held / rare, 1)))
+    costs = (np.where(is_crowded, rare + 1 + cost, held) for cost in (doublings, shortfall[places]))
+    orders = np.stack([np.lexsort((places % span * is_crowded, cost)) for cost in costs])
+    inner, edge = sliding_window_view(np.argsort(orders).astype(np.int32)[:, distinct], span, axis=1)
+    shared = _chosen_sizes(distinct, holders > 0, span)
+    is_edge = shared / (_set_sizes(tokens, span) + span - shared) < threshold
+    passages, places = np.sort(np.where(is_edge[:, None], edge + len(places), inner)), places[orders].ravel()
     counted = np.cumsum(np.diff(passages, prepend=-1) > 0, axis=1)
     sizes = counted[:, -1:]
     left = sizes - counted + 1
@@ -137,22 +157,35 @@ def prefix_tokens(
     chosen, common = passages[starts, columns], left[starts, columns]
 
     largest = np.minimum((common / threshold + _ROUNDING).astype(int) + common - sizes[starts, 0], span)
-    least = smallest[places[chosen]]
-    counts = np.maximum(largest - least + 1, 0)
-    asked = np.stack([places[chosen].repeat(counts), ranges(least, counts), starts.repeat(counts)])
+    is_held = smallest[places[chosen]] <= largest
+    asked = np.stack([places[chosen], largest, starts])[:, is_held]
     asked = asked[:, np.lexsort(asked[::-1])]
     runs = run_offsets(*asked[:2])
     return np.column_stack([*asked[:, runs[:-1]], asked[2, runs[1:] - 1] + 1]).tolist()
 
 
-def smallest_sets(tokens: np.ndarray, offsets: np.ndarray, span: int) -> np.ndarray:
-    """For each token of texts of ``span`` tokens or more, the fewest distinct tokens of a passage that holds it."""
+def smallest_sets(tokens: np.ndarray, offsets: np.ndarray, span: int, among: np.ndarray | bool = True) -> np.ndarray:
+    """For each token of texts of ``span`` tokens or more, the fewest distinct tokens of a passage that holds it.
+
+    A passage whose start is not ``among`` the chosen ones counts as ``span`` tokens.
+    """
     starts = ranges(offsets[:-1], np.diff(offsets) - span + 1)
     sizes = np.full(len(tokens) + span - 1, span)
-    sizes[starts + span - 1] = _set_sizes(tokens, span)[starts]
+    sizes[starts + span - 1] = np.where(among, _set_sizes(tokens, span), span)[starts]
     return _sliding_minimum(sizes, span)
 
 
+def foreign_shares(tokens: np.ndarray, is_foreign: np.ndarray, span: int) -> np.ndarray:
+    """The share of each passage's distinct tokens that other texts have too. It bounds any similarity."""
+    return _chosen_sizes(tokens, is_foreign, span) / _set_sizes(tokens, span)
+
+
+def _chosen_sizes(tokens: np.ndarray, chosen: np.ndarray, span: int) -> np.ndarray:
+    """The number of distinct chosen tokens of each passage."""
+    others, distinct = offsets_of(~chosen), np.unique(tokens, return_inverse=True)[1]
+    return _set_sizes(np.where(chosen, distinct, -1), span) - (others[span:] > others[:-span])
+
+
 def _set_sizes(tokens: np.ndarray, span: int) -> np.ndarray:
     """The number of distinct tokens of each passage: ``span``, less one for each token that it has had before."""
     order = np.argsort(tokens, kind="stable")

@@ -12,6 +12,7 @@ from milepost.llm.jobs import duplicate_passages
 from milepost.llm.passages import PassageSearch, cut_passages, repeated_passages
 from milepost.llm.windows import compact_windows, covered, overlap
 from milepost.llm.words import folded_words, sliding_hashes
+from milepost.sources.workspace import stage_measured
 from tests.builders import bag
 from tests.llm.corpora import documents, edited, prose, shingles_of, words_of
 
@@ -154,6 +155,27 @@ def test_every_edited_holder_finds_its_partner_behind_fragments_and_variants(spa
         assert least == row.similarity >= 0.8
 
 
+@pytest.mark.parametrize("before, after", [(30, 30), (22, 0)])
+def test_refrains_near_a_common_passage_do_not_send_its_copies_searching(spark, monkeypatch, before, after):
+    draw, probes = Random(22), []
+    passage = prose(draw, 50)
+    texts = [prose(draw, before) + passage + prose(draw, after) for _ in range(60)]
+    for number, words in enumerate(texts[:20]):
+        words[:22] = [f"before{number}"] * 22
+        if after:
+            words[-22:] = [f"after{number}"] * 22
+
+    def counting_probes(rows, **measures):
+        staged, measured = stage_measured(rows, **measures)
+        if "probes" in staged.columns:
+            probes.extend(staged.selectExpr("inline(probes)").collect())
+        return staged, measured
+
+    monkeypatch.setattr("milepost.llm.passages.stage_measured", counting_probes)
+    assert colliding_repeated_starts(texts[:24]) <= starts_of(search(spark, texts))
+    assert len(probes) < len(texts)
+
+
 def test_the_job_finds_every_exact_repeat(spark, data_dir):
     table = pq.read_table(Path(data_dir("sf0.01"), "documents.parquet"))
     expected = exactly_repeated_starts(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))
