@@ -48,6 +48,20 @@ def run_offsets(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def grouping_order(values: np.ndarray) -> np.ndarray:
+    """An order that brings equal integers together, each group as it was given. The groups are in no useful order."""
+    if len(values) < 1000:
+        return values.argsort(kind="stable")
+    # On long arrays, sorting hashes with the place in their low bits is faster than a stable argsort.
+    low = np.uint64((1 << len(values).bit_length()) - 1)
+    tagged = values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) & ~low | np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    ordered = values[order]
+    is_clash = ((tagged[1:] ^ tagged[:-1]) <= low) & (ordered[1:] != ordered[:-1])
+    return values.argsort(kind="stable") if is_clash.any() else order
+
+
 def binary_lists(flat: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each list as its raw bytes, which Spark moves far faster than an array of numbers."""
     return pa.array([flat[start:end].tobytes() for start, end in pairwise(offsets)], pa.binary())

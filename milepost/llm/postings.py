@@ -51,8 +51,36 @@ def shared_postings(
 
     With ``short_keys``, one key in some thousands is taken for another. That only adds holders.
     """
+    found = _exchanged(rows, post, fields, expected, short_keys)
+    answer = ["holders", "first_doc_id", f"first_{fields[0]}"]
+    answered = found.where("holders > 0")
+    crowds = answered.where("crowd IS NOT NULL").select("crowd", *answer)
+    keys = union_all(answered, keyed_join(found.where("holders = 0").drop(*answer), crowds, "crowd"))
+    return keys.select(F.inline("postings"), *answer)
+
+
+def sought_keys(rows: DataFrame, post: Poster, fields: Sequence[str], expected: int, seeks: str) -> DataFrame:
+    """The keys that have a posting whose field ``seeks`` is 1 in a document after their first one.
+
+    The columns are those of :func:`shared_postings`, but ``doc_id`` and the fields stay together in a list of
+    ``postings``. A crowd has several rows, each with fewer postings than ``holders``; any other key has one.
+    """
+    found = _exchanged(rows, post, fields, expected, short_keys=False, seeks=seeks)
+    answer = ["holders", "first_doc_id", f"first_{fields[0]}"]
+    parts = found.where("crowd IS NOT NULL")
+    seekers = parts.select("crowd", F.inline("postings")).where(F.col(seeks) == 1)
+    last_seekers = seekers.groupBy("crowd").agg(F.max("doc_id").alias("last_doc_id"))
+    crowds = parts.where("holders > 0").join(last_seekers, "crowd").where("first_doc_id < last_doc_id")
+    sought = stage(keyed_join(parts.drop(*answer), crowds.select("crowd", *answer), "crowd"))
+    return union_all(found.where("crowd IS NULL"), sought).drop("crowd")
+
+
+def _exchanged(
+    rows: DataFrame, post: Poster, fields: Sequence[str], expected: int, short_keys: bool, seeks: str | None = None
+) -> DataFrame:
+    """A row for each shared key, and rows without ``holders`` for the parked postings of each ``crowd``."""
     buckets = max(expected // _POSTINGS_PER_BUCKET, rows.sparkSession.sparkContext.defaultParallelism)
-    exchange = _Exchange(tuple(fields), buckets, short_keys, _FAN_OUT)
+    exchange = _Exchange(tuple(fields), buckets, short_keys, _FAN_OUT, seeks)
     tasks = min(buckets, shuffle_tasks(rows.sparkSession))
 
     def delivered(parcels: DataFrame) -> DataFrame:
@@ -62,15 +90,9 @@ def shared_postings(
     parcels = rows.sortWithinPartitions(rows.columns).mapInArrow(partial(exchange.send, post), _PARCELS)
     for width in exchange.widths[1:]:
         parcels = delivered(parcels).mapInArrow(partial(exchange.relay, width), _PARCELS)
-    answer = ["holders", "first_doc_id", f"first_{fields[0]}"]
     posting = ", ".join(["doc_id long", *(f"{name} int" for name in fields)])
-    schema = f"crowd long, postings array<struct<{posting}>>, holders long, first_doc_id long, {answer[-1]} int"
-    found = stage(delivered(parcels).mapInArrow(exchange.receive, schema))
-
-    answered = found.where("holders > 0")
-    crowds = answered.where("crowd IS NOT NULL").select("crowd", *answer)
-    keys = union_all(answered, keyed_join(found.where("holders = 0").drop(*answer), crowds, "crowd"))
-    return keys.select(F.inline("postings"), *answer)
+    schema = f"crowd long, postings array<struct<{posting}>>, holders long, first_doc_id long, first_{fields[0]} int"
+    return stage(delivered(parcels).mapInArrow(exchange.receive, schema))
 
 
 @dataclass(frozen=True)
@@ -79,6 +101,7 @@ class _Exchange:
     buckets: int
     short_keys: bool
     fan_out: int
+    seeks: str | None = None
 
     @property
     def layout(self) -> np.dtype:
@@ -130,7 +153,7 @@ class _Exchange:
 
         # Byte by byte rather than posting by posting, so that the high bytes, which hardly vary, vanish.
         compressor = zstandard.ZstdCompressor(level=1)
-        parcels = [compressor.compress(raw[start:end].T.tobytes()) for start, end in pairwise(offsets)]
+        parcels = [compressor.compress(raw[start:end].T.ravel()) for start, end in pairwise(offsets)]
         return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "parcel": pa.array(parcels, pa.binary())})
 
     def _unpack(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[np.ndarray]]]:
@@ -179,14 +202,19 @@ class _Exchange:
         offsets, names = run_offsets(postings["key"]), ["doc_id", *self.fields]
         first, holders = postings.take(offsets[:-1]), np.add.reduceat(postings["weight"], offsets[:-1])
         structs = pa.StructArray.from_arrays([postings[name] for name in names], names)
-        return pa.record_batch(
+        is_whole = holders == np.diff(offsets)
+        keys = pa.record_batch(
             {
-                "crowd": pa.array(first["key"].astype(np.int64), mask=holders == np.diff(offsets)),
+                "crowd": pa.array(first["key"].astype(np.int64), mask=is_whole),
                 "postings": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), structs),
                 "holders": holders,
                 **{f"first_{name}": first[name] for name in names[:2]},
             }
         )
+        if not self.seeks:
+            return keys
+        is_seeker = (postings[self.seeks] == 1) & (postings["doc_id"] > first["doc_id"].repeat(np.diff(offsets)))
+        return keys.filter(~is_whole | np.logical_or.reduceat(is_seeker, offsets[:-1]))
 
 
 def _occurs(keys: np.ndarray, times: int) -> np.ndarray:

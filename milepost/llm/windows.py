@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from milepost.llm.arrays import offsets_of, owners_of, ranges, run_offsets
+from milepost.llm.arrays import grouping_order, offsets_of, owners_of, ranges, run_offsets
 
 _LOW_BITS = np.uint64(0xFFFFFFFF)
 # Keeps a quotient that should be whole from being rounded down to the number below.
@@ -45,32 +45,29 @@ def compact_windows(hashes: np.ndarray, offsets: np.ndarray, span: int) -> Windo
     """
     ranks = (hashes & ~_LOW_BITS) | np.arange(len(hashes), dtype=np.uint64)
     # Narrower subtrees are pruned before the tree is built: their roots are not the least of any span.
-    starts = ranges(offsets[:-1], np.maximum(np.diff(offsets) - span + 1, 0))
-    least = _sliding_minimum(ranks, span)[starts]
+    least, tails = _sliding_minimum(ranks, span), np.minimum(np.diff(offsets), span - 1)
+    is_start = np.tile([True, False], len(tails)).repeat(np.column_stack([np.diff(offsets) - tails, tails]).ravel())
+    least = least[is_start[: len(least)]]
     wide = (least[run_offsets(least)[:-1]] & _LOW_BITS).astype(np.int64)
     texts = offsets.searchsorted(wide, "right") - 1
     nodes = run_offsets(hashes[wide], texts)
     text, centre, last_centre = texts[nodes[:-1]], wide[nodes[:-1]], wide[nodes[1:] - 1]
 
     # A subtree ends at the nearest ancestor on either side, or with its text.
-    before = _nearest_lower(ranks[centre])
-    after = len(centre) - 1 - _nearest_lower(ranks[centre][::-1])[::-1]
+    before = _nearest_lower(ranks[centre], text)
+    after = len(centre) - 1 - _nearest_lower(ranks[centre][::-1], text[::-1])[::-1]
     left = np.maximum(np.append(last_centre, -1)[before] + 1, offsets[text])
     right = np.minimum(np.append(centre, len(hashes))[after], offsets[text + 1]) - 1
     return Windows(text, left, centre, last_centre, right)
 
 
-def covered(intervals: list[tuple[int, int]], depth: int = 1) -> list[tuple[int, int]]:
+def covered(intervals: list[tuple[int, int]] | np.ndarray, depth: int = 1) -> list[tuple[int, int]]:
     """The stretches that lie in at least ``depth`` of the half-open intervals, in order."""
-    steps: dict[int, int] = {}
-    for start, end in intervals:
-        steps[start] = steps.get(start, 0) + 1
-        steps[end] = steps.get(end, 0) - 1
-    edges, level = [], 0
-    for place, step in sorted(steps.items()):
-        if (level >= depth) != (level + step >= depth):
-            edges.append(place)
-        level += step
+    # The lowest bit of a step tells an end from a start.
+    steps = np.sort(np.asarray(intervals, np.int64).reshape(-1, 2) * 2 + [0, 1], axis=None)
+    places, levels = steps >> 1, np.cumsum(1 - 2 * (steps & 1))
+    last = run_offsets(places)[1:] - 1
+    edges = places[last[np.diff(levels[last] >= depth, prepend=False)]].tolist()
     return list(zip(edges[::2], edges[1::2]))
 
 
@@ -87,14 +84,9 @@ def overlap(intervals: list[tuple[int, int]], others: list[tuple[int, int]]) ->
 
 def sliding_jaccard(tokens: np.ndarray, others: np.ndarray, span: int) -> np.ndarray:
     """The exact similarity of the sets of ``span`` tokens that start at the same place in two equally long arrays."""
-    differing = offsets_of(tokens != others)
-    similarities = np.ones(len(tokens) - span + 1)
-    unequal = np.flatnonzero(differing[span:] > differing[:-span])
-    if len(unequal):
-        own, other = (sliding_window_view(values, span)[unequal] for values in (tokens, others))
-        unions = _distinct_per_row(np.hstack([own, other]))
-        similarities[unequal] = (_distinct_per_row(own) + _distinct_per_row(other) - unions) / unions
-    return similarities
+    # With the arrays interleaved, the union of two passages is one passage of twice the span.
+    unions = _set_sizes(np.column_stack([tokens, others]).ravel(), 2 * span)[::2]
+    return (_set_sizes(tokens, span) + _set_sizes(others, span) - unions) / unions
 
 
 def lined_up_matches(tokens: np.ndarray, others: np.ndarray, span: int, threshold: float) -> tuple[np.ndarray, ...]:
@@ -116,20 +108,48 @@ def lined_up_matches(tokens: np.ndarray, others: np.ndarray, span: int, threshol
     return rows[best], columns[best], similarities[rows[best], columns[best]]
 
 
-def hopeful_texts(
-    tokens: np.ndarray, offsets: np.ndarray, smallest: np.ndarray, span: int, threshold: float
+def hopeful_partners(
+    tokens: np.ndarray, starts: np.ndarray, others: np.ndarray, offsets: np.ndarray, span: int, threshold: float
 ) -> np.ndarray:
-    """The texts with a passage of which others hold enough for it to be similar. The rest have no prefix tokens."""
+    """The texts of ``others`` that may have a match. The rest share too little with ``tokens`` to have one.
+
+    Each text is held against the passages of ``tokens`` in its own half-open interval of ``starts``.
+    """
+    owners = owners_of(offsets)
+    vocabulary, codes = np.unique(tokens, return_inverse=True)
+    occurrences = np.sort(codes * len(tokens) + np.arange(len(tokens)))
+    nearest = vocabulary[:-1].searchsorted(others)
+    first, end = (occurrences.searchsorted(nearest * len(tokens) + edge[owners]) for edge in (starts + [0, span - 1]).T)
+    shared = _chosen_sizes(others, (vocabulary[nearest] == others) & (first < end), span)
+
+    passages = ranges(offsets[:-1], np.diff(offsets) - span + 1)
+    least = np.minimum.reduceat(np.append(_set_sizes(tokens, span), span), starts.ravel())[::2]
+    common, owners = shared[passages], owners[passages]
+    unions = _set_sizes(others, span)[passages] + np.maximum(least[owners] - common, 0)
+    return np.unique(owners[common / unions >= threshold])
+
+
+def hopeful_passages(
+    tokens: np.ndarray, offsets: np.ndarray, smallest: np.ndarray, span: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts of the passages of which others hold enough for them to be similar. The rest have no prefix tokens.
+
+    The second array tells which of them are edges, which only sets of less than ``span`` tokens can match.
+    """
     starts = ranges(offsets[:-1], np.diff(offsets) - span + 1)
     sizes, held = _set_sizes(tokens, span)[starts], offsets_of(smallest > 0)
     common = np.minimum(held[starts + span] - held[starts], sizes)
     least = _sliding_minimum(np.where(smallest > 0, smallest, span), span)[starts]
     is_hopeful = common / threshold + _ROUNDING >= sizes + np.maximum(least - common, 0)
-    return np.unique(offsets.searchsorted(starts[is_hopeful], "right") - 1)
+    starts, sizes = starts[is_hopeful], sizes[is_hopeful]
+    shared = _chosen_sizes(tokens, smallest > 0, span)[starts]
+    return starts, shared / (sizes + span - shared) < threshold
 
 
-def prefix_tokens(tokens: np.ndarray, known: np.ndarray, span: int, threshold: float, rare: int) -> list[list[int]]:
-    """The rarest tokens of each passage: so many that a similar passage must have one of them.
+def prefix_tokens(
+    tokens: np.ndarray, known: np.ndarray, starts: np.ndarray, edges: np.ndarray, span: int, threshold: float, rare: int
+) -> list[list[int]]:
+    """The rarest tokens of each of the :func:`hopeful_passages`: so many that a similar passage must have one of them.
 
     Each is listed by one of its places, with the largest size of a set that can be similar without having a rarer
     token, and the interval of the starts for which that is so. ``known`` has three rows: each token's holders, the
@@ -146,19 +166,19 @@ def prefix_tokens(tokens: np.ndarray, known: np.ndarray, span: int, threshold: f
     is_crowded, doublings = held > rare, np.ceil(np.log2(np.maximum(held / rare, 1)))
     costs = (np.where(is_crowded, rare + 1 + cost, held) for cost in (doublings, shortfall[places]))
     orders = np.stack([np.lexsort((places % span * is_crowded, cost)) for cost in costs])
-    inner, edge = sliding_window_view(np.argsort(orders).astype(np.int32)[:, distinct], span, axis=1)
-    shared = _chosen_sizes(distinct, holders > 0, span)
-    is_edge = shared / (_set_sizes(tokens, span) + span - shared) < threshold
-    passages, places = np.sort(np.where(is_edge[:, None], edge + len(places), inner)), places[orders].ravel()
+    ranks = np.argsort(orders).astype(np.int32)[:, distinct]
+    ranks[1] += len(places)
+    passages = np.sort(ranks.take((starts + edges * len(tokens))[:, None] + np.arange(span)))
+    places = places[orders].ravel()
     counted = np.cumsum(np.diff(passages, prepend=-1) > 0, axis=1)
     sizes = counted[:, -1:]
     left = sizes - counted + 1
-    starts, columns = np.nonzero((left / sizes >= threshold) & (holders[places] > 0)[passages])
-    chosen, common = passages[starts, columns], left[starts, columns]
+    rows, columns = np.nonzero((left / sizes >= threshold) & (holders[places] > 0)[passages])
+    chosen, common = passages[rows, columns], left[rows, columns]
 
-    largest = np.minimum((common / threshold + _ROUNDING).astype(int) + common - sizes[starts, 0], span)
+    largest = np.minimum((common / threshold + _ROUNDING).astype(int) + common - sizes[rows, 0], span)
     is_held = smallest[places[chosen]] <= largest
-    asked = np.stack([places[chosen], largest, starts])[:, is_held]
+    asked = np.stack([places[chosen], largest, starts[rows]])[:, is_held]
     asked = asked[:, np.lexsort(asked[::-1])]
     runs = run_offsets(*asked[:2])
     return np.column_stack([*asked[:, runs[:-1]], asked[2, runs[1:] - 1] + 1]).tolist()
@@ -182,18 +202,25 @@ def foreign_shares(tokens: np.ndarray, is_foreign: np.ndarray, span: int) -> np.
 
 def _chosen_sizes(tokens: np.ndarray, chosen: np.ndarray, span: int) -> np.ndarray:
     """The number of distinct chosen tokens of each passage."""
-    others, distinct = offsets_of(~chosen), np.unique(tokens, return_inverse=True)[1]
-    return _set_sizes(np.where(chosen, distinct, -1), span) - (others[span:] > others[:-span])
+    counts = offsets_of(chosen)
+    return counts[span:] - counts[:-span] - _recurrences(tokens, np.flatnonzero(chosen), span)
 
 
 def _set_sizes(tokens: np.ndarray, span: int) -> np.ndarray:
-    """The number of distinct tokens of each passage: ``span``, less one for each token that it has had before."""
-    order = np.argsort(tokens, kind="stable")
-    earlier, later = order[:-1], order[1:]
-    recurs = (tokens[earlier] == tokens[later]) & (later - earlier < span)
+    """The number of distinct tokens of each passage."""
+    return span - _recurrences(tokens, np.arange(len(tokens)), span)
+
+
+def _recurrences(tokens: np.ndarray, places: np.ndarray, span: int) -> np.ndarray:
+    """For each passage, how many of its tokens at the ascending ``places`` it has had before at one of them."""
+    order = places[grouping_order(tokens[places])]
+    ordered, earlier, later = tokens[order], order[:-1], order[1:]
+    recurs = (ordered[:-1] == ordered[1:]) & (later - earlier < span)
+    if not recurs.any():
+        return np.zeros(max(len(tokens) - span + 1, 0), np.int64)
     entering = np.bincount(np.maximum(later[recurs] - span + 1, 0), minlength=len(tokens))
     leaving = np.bincount(earlier[recurs] + 1, minlength=len(tokens))
-    return span - np.cumsum(entering - leaving)[: len(tokens) - span + 1]
+    return (entering - leaving).cumsum()[: len(tokens) - span + 1]
 
 
 def _contains(tokens: np.ndarray, wanted: np.ndarray, span: int) -> np.ndarray:
@@ -203,11 +230,6 @@ def _contains(tokens: np.ndarray, wanted: np.ndarray, span: int) -> np.ndarray:
     return (seen[span:] > seen[:-span]).astype(float)
 
 
-def _distinct_per_row(rows: np.ndarray) -> np.ndarray:
-    ordered = np.sort(rows)
-    return 1 + np.count_nonzero(ordered[:, 1:] != ordered[:, :-1], axis=1)
-
-
 def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     reach = 1
     while reach < span:
@@ -216,13 +238,14 @@ def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     return values
 
 
-def _nearest_lower(values: np.ndarray) -> np.ndarray:
-    """The place of the nearest lower value before each of the distinct values, or -1, by pointer jumping."""
+def _nearest_lower(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """The place of the nearest lower value before each of the distinct values of a text, or -1, by pointer jumping."""
     pointers = np.arange(len(values)) - 1
-    searching = np.arange(len(values))
+    pointers[run_offsets(texts)[:-1]] = -1
+    searching = np.flatnonzero(pointers >= 0)
     while len(searching):
         targets = pointers[searching]
-        is_higher = (targets >= 0) & (values[targets] > values[searching])
-        searching = searching[is_higher]
-        pointers[searching] = pointers[targets[is_higher]]
+        higher = np.flatnonzero((targets >= 0) & (values[targets] > values[searching]))
+        searching = searching[higher]
+        pointers[searching] = pointers[targets[higher]]
     return pointers

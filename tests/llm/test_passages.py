@@ -1,18 +1,19 @@
 from collections import Counter, defaultdict
 from pathlib import Path
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from milepost.llm.arrays import mix, offsets_of
+from milepost.llm.arrays import grouping_order, mix, offsets_of
 from milepost.llm.jobs import duplicate_passages
-from milepost.llm.passages import PassageSearch, cut_passages, repeated_passages
-from milepost.llm.windows import compact_windows, covered, overlap
+from milepost.llm.passages import PassageSearch, _Steps, cut_passages, repeated_passages
+from milepost.llm.windows import compact_windows, covered, lined_up_matches, overlap, sliding_jaccard
 from milepost.llm.words import folded_words, sliding_hashes
-from milepost.sources.workspace import stage_measured
+from milepost.sources.workspace import stage, stage_measured
 from tests.builders import bag
 from tests.llm.corpora import documents, edited, prose, shingles_of, words_of
 
@@ -176,6 +177,70 @@ def test_refrains_near_a_common_passage_do_not_send_its_copies_searching(spark,
     assert len(probes) < len(texts)
 
 
+@pytest.mark.parametrize("span, vocabulary", [(1, 3), (7, 4), (46, 30), (46, 10**9)])
+def test_sliding_similarities_equal_those_of_the_sets(span, vocabulary):
+    draw = np.random.default_rng(23)
+    tokens = draw.integers(vocabulary, size=200)
+    others = np.where(draw.random(200) < 0.2, draw.integers(vocabulary, size=200), np.roll(tokens, 1))
+    sets = [(set(tokens[at : at + span]), set(others[at : at + span])) for at in range(201 - span)]
+    expected = [len(own & other) / len(own | other) for own, other in sets]
+    assert sliding_jaccard(tokens, others, span).tolist() == expected
+
+
+@pytest.mark.parametrize("other", [5, pow(0x9E3779B97F4A7C15, -1, 2**64)], ids=["apart", "clashing"])
+def test_equal_values_are_grouped_in_their_given_order(other):
+    order = grouping_order(np.array([0, other] * 1000, np.uint64)).tolist()
+    even, odd = [*range(0, 2000, 2)], [*range(1, 2000, 2)]
+    assert order in (even + odd, odd + even)
+
+
+def test_the_candidates_of_many_documents_are_compared_at_once(monkeypatch):
+    monkeypatch.setattr("milepost.llm.passages.sliding_jaccard", compare := Mock(wraps=sliding_jaccard))
+
+    def candidate(source, last_word):
+        words = np.array([*range(49), last_word], "<u4").tobytes()
+        return {"source_doc_id": source, "start": 0, "starts": 1, "source_start": 0, "source_words": words}
+
+    rows = [{"doc_id": own, "candidates": [candidate(0, 49), candidate(own, 49 + own)]} for own in range(1, 201)]
+    fields = pa.RecordBatch.from_pylist(rows[0]["candidates"]).schema
+    batch = pa.RecordBatch.from_pylist(rows, pa.schema({"doc_id": "int64", "candidates": pa.list_(pa.struct(fields))}))
+    verdicts = pa.Table.from_batches(_Steps(PassageSearch()).verify([batch])).to_pylist()
+    found = [(row["doc_id"], row["source_doc_id"], row["similarity"]) for row in verdicts if not row["words"]]
+    assert found == [(doc_id, 0, 45 / 47) for doc_id in range(1, 201)]
+    assert compare.call_count < 10
+
+
+def test_holders_of_a_mere_part_are_passed_over_without_lining_them_up(monkeypatch):
+    monkeypatch.setattr("milepost.llm.passages.lined_up_matches", line_up := Mock(wraps=lined_up_matches))
+
+    def sharing(count):
+        return np.array([*range(count), *range(100 + count, 150)], "<u4").tobytes()
+
+    place = {"doc_id": 999, "start": 0, "first": 0, "end": 1, "source_start": 0}
+    stretch = place | {"words": sharing(50), "probes": [{"holders": 2}], "source_doc_id": None, "source_words": None}
+    counts = [44] * 150 + [45, 50]
+    partners = [place | {"source_doc_id": at, "source_words": sharing(count)} for at, count in enumerate(counts)]
+    [found] = _Steps(PassageSearch()).meet_holders(0, [pa.RecordBatch.from_pylist([stretch, *partners])])
+    assert [(row["source_doc_id"], row["similarity"]) for row in found.to_pylist()] == [(150, 41 / 51)]
+    assert line_up.call_count == 1
+
+
+def test_shared_shingles_are_not_stored_a_row_for_each_holder(spark, monkeypatch):
+    draw, counts = Random(24), []
+    passage = prose(draw, 300)
+    texts = [[word if at % 46 else f"edit{number}.{at}" for at, word in enumerate(passage)] for number in range(12)]
+
+    def counting_rows(rows):
+        staged = stage(rows)
+        counts.append(staged.count())
+        return staged
+
+    for module in ("passages", "postings"):
+        monkeypatch.setattr(f"milepost.llm.{module}.stage", counting_rows)
+    assert search(spark, texts)
+    assert max(counts) < sum(map(len, texts)) / 4
+
+
 def test_the_job_finds_every_exact_repeat(spark, data_dir):
     table = pq.read_table(Path(data_dir("sf0.01"), "documents.parquet"))
     expected = exactly_repeated_starts(zip(table["doc_id"].to_pylist(), table["text"].to_pylist()))

@@ -36,6 +36,25 @@ def test_shared_postings_equal_grouping_by_key(spark, like_a_cluster, monkeypatc
     assert bag(postings.shared_postings(frame(spark, COLUMNS, rows), post, ["place"], 6000, short_keys)) == expected
 
 
+def post_seekers(batches):
+    return (columns | {"seeks": columns["place"] % 2} for columns in post(batches))
+
+
+def test_sought_keys_are_those_with_a_seeker_after_their_first_document(spark, like_a_cluster):
+    draw = Random(15)
+    rows = [(draw.randrange(draw.choice([1, 20, 3000])), draw.randrange(-5, 5), place) for place in range(6000)]
+    # Two crowds with seekers in their first document. Only the second has a later one too.
+    rows += [(word, -(place % 2), place) for word in (5000, 5001) for place in range(900)] + [(5001, 7, 1)]
+    holders = defaultdict(list)
+    for word, doc_id, place in rows:
+        holders[word].append((doc_id, place, place % 2))
+    sought = [own for own in holders.values() if any(seeks and doc_id > min(own)[0] for doc_id, _, seeks in own)]
+    expected = Counter((*holder, len(own), *min(own)[:2]) for own in sought for holder in own)
+
+    keys = postings.sought_keys(frame(spark, COLUMNS, rows), post_seekers, ["place", "seeks"], len(rows), "seeks")
+    assert bag(keys.selectExpr("inline(postings)", "holders", "first_doc_id", "first_place")) == expected
+
+
 def test_a_crowd_is_spread_over_the_buckets():
     exchange = postings._Exchange(("place",), buckets=8, short_keys=True, fan_out=8)
     [parcels] = exchange.send(post, arrow_table(COLUMNS, [(5, number, 0) for number in range(8000)]).to_batches())
