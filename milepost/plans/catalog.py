catalog_table_publish: keep tables whose inputs have not changed

Symptom: A day with no new upload or fetch still parsed the last fetch, validated both sheets and pointed eight catalog views twice.
Evidence: At ten times sf0.1 the two days read 33,011,668 rows in 147 scans and 348 stages and shuffled 720 MB. The jobs compared the run date along with their inputs, so every new date looked like new input.
Fix: A table made from the same inputs is carried over to the new date. The signatures now cover cells and response bodies, so a correction under an old id is still loaded. A view that a write has just moved is not pointed again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2352 -> 2054 s, shuffle 6.93 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 6.80 -> 5.96 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 327 -> 294 MB; at 6 GB of input CPU 8422 -> 6440 s, shuffle 47.40 -> 36.31 GB, spill 0.00 -> 0.00 GB, read 40.52 -> 35.35 GB, longest task 32 -> 35 s, peak JVM execution memory of a task 478 -> 478 MB; with hot keys, at 1 GB of input CPU 2185 -> 1751 s, shuffle 5.80 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 5.69 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 327 -> 336 MB.

@@ -58,9 +58,13 @@ def catalog_refresh(
     with one that fails.
     """
     output_dir = output_folder(spark, output_dir)
+    tables = {f"{namespace}.{name}": output_table(spark, output_dir, table) for name, table in CATALOG_NAMES.items()}
+    before = {view: table.version() for view, table in tables.items()}
     daily_refresh_run(spark, source_dir, output_dir, run_date)
-    for name, table in CATALOG_NAMES.items():
-        output_table(spark, output_dir, table).expose(f"{namespace}.{name}")
+    for view, table in tables.items():
+        moved_on = view in before[view].views and table.version().number > before[view].number
+        if not moved_on:
+            table.expose(view)
     return stage(union_all(*(read_back(spark, namespace, name, run_date) for name in CATALOG_NAMES)))
 
 

@@ -72,10 +72,14 @@ def append_sheets(
 
     A sheet may land in pieces, with loads in between. If a late piece makes it faulty, its earlier rows are
     withdrawn. The rejected sheets are published next to the table, each with the header and width that were found.
+    Sheets that are cell for cell those of the last load are not judged again.
     """
     sheets = sheets.where(F.col("sheet_name") == layout.name)
-    run_id, inputs = run_date.isoformat(), {layout.name: sheets.agg(signature(*_ROW_KEY)).first()[0]}
-    if (table.version().run_id, table.version().inputs) == (run_id, inputs):
+    content, keyless = sheets.agg(signature(*_ROW_KEY, "to_json(cells)"), F.count_if(F.isnull("upload_id"))).first()
+    run_id = run_date.isoformat()
+    # A row without an upload id matches none that the table holds, so it is new on every date.
+    inputs = {layout.name: f"{content}:{run_id}" if keyless else content}
+    if table.carry_over(run_id, inputs):
         return table.read()
 
     rejected = _report_rejected(Table(table.spark, f"{table.path}_rejected"), sheets, layout)

@@ -42,6 +42,11 @@ def fetch_signatures(responses: DataFrame, project_ids: DataFrame) -> dict[date,
     return dict(mapped.groupBy("fetch_date").agg(signature("response_id", where="is_mapped")).collect())
 
 
+def content_signature(responses: DataFrame) -> str:
+    """A text that changes with any value of these responses, also if one is landed anew under its old id."""
+    return responses.agg(signature(*(f"{column}, {column} IS NULL" for column in responses.columns))).first()[0]
+
+
 def latest_fetch(responses: DataFrame) -> DataFrame:
     """The responses of the last fetch. The date is a literal, so older files are skipped unread."""
     newest = responses.agg(F.max("fetch_date")).first()[0]

@@ -16,7 +16,7 @@ from milepost.operators.profile import loaded_on
 from milepost.operators.stored_history import StoredHistory
 from milepost.periods import RUN_DATE
 from milepost.plans.sheets.dimensions import read_mapping, required_test_projects, signed_test_projects
-from milepost.plans.testing.api import CONTENTS, RUNS, fetch_signatures, pages_of
+from milepost.plans.testing.api import CONTENTS, RUNS, content_signature, fetch_signatures, pages_of
 from milepost.plans.testing.availability import FETCHED_PROJECT, staged_availability
 from milepost.plans.testing.records import Records, item_shape
 from milepost.session import shuffle_tasks
@@ -86,13 +86,14 @@ def result_versions(results: DataFrame) -> DataFrame:
 def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, run_date: date) -> DataFrame:
     """Replace the result table with the last fetch, and list the projects that had to be skipped.
 
-    A run of the same date on the same responses and projects finds nothing to do.
+    While the last fetch and the projects stay the same, a run of any date keeps the rows and parses nothing.
     """
     spark, (project_ids, mapped) = responses.sparkSession, signed_test_projects(mapping)
     latest = dict(sorted(fetch_signatures(responses, project_ids).items())[-1:])
     table = output_table(spark, output_dir, RESULT_TABLE)
-    inputs = {"projects": mapped, **{str(day): signature for day, signature in latest.items()}}
-    if (table.version().run_id, table.version().inputs) == (run_date.isoformat(), inputs):
+    content = content_signature(responses.where(F.col("fetch_date").isin(list(latest))))
+    inputs = {"projects": mapped, "content": content, **{str(day): signature for day, signature in latest.items()}}
+    if table.carry_over(run_date.isoformat(), inputs):
         return table.read()
 
     projects, records = _read_fetch(responses, project_ids, list(latest))

@@ -133,6 +133,14 @@ class Table:
         self._commit(base, run_id=run_id, schema=schema, parts=parts, inputs={**base.inputs, **(inputs or {})})
         return counts
 
+    def carry_over(self, run_id: str, inputs: Mapping[str, str]) -> bool:
+        """If the rows were made from these very ``inputs``, let them stand for this run too. Returns whether so."""
+        base = self.version()
+        unchanged = base.number > 0 and base.inputs == inputs
+        if unchanged and base.run_id != run_id:
+            self._commit(base, run_id=run_id)
+        return unchanged
+
     def create(self, schema: StructType, adopt: str | None = None) -> None:
         """Start a new table: empty, or from the files at ``adopt``, which are neither copied nor changed."""
         self._commit(Version(), schema=schema, parts={MAIN_PART: [files.qualified(self.spark, adopt)] if adopt else []})

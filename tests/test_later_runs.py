@@ -4,17 +4,25 @@ import random
 from collections import Counter
 from dataclasses import replace
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
 from milepost.errors import SourceError, TableError
 from milepost.operators.dated_history import DatedHistory
+from milepost.plans.catalog import CATALOG_NAMES, catalog_refresh
 from milepost.plans.daily import REFRESHED_SOURCES, daily_refresh_run
 from milepost.plans.delivery.report import PublishedReport, ReportSources
 from milepost.plans.incidents import history
 from milepost.plans.kpis.acceptance import uat_test_rework
 from milepost.plans.sheets.dimensions import MAPPING_TABLE, both_dimensions, landed_sheets_load, mapping_dimension_load
-from milepost.plans.testing.results import RESULT_HISTORY_TABLE, result_history_upsert
+from milepost.plans.testing.results import (
+    RESULT_HISTORY_TABLE,
+    RESULT_TABLE,
+    result_fact_refresh,
+    result_history_upsert,
+)
+from milepost.sources import catalog
 from milepost.sources.delimited import write_sheet_files
 from milepost.sources.tables import Table, output_table, published_tables
 from milepost.streaming.history import stream_incident_history_upsert
@@ -56,6 +64,45 @@ def test_a_daily_refresh_over_two_halves_equals_one_over_everything(spark, tmp_p
     assert sorted((tmp_path / "whole").rglob("*.json")) == versions
 
 
+def test_a_day_without_news_keeps_the_files_and_points_each_name_once(spark, tmp_path, monkeypatch):
+    sheets = [*mapping_sheet(["a", None, "", "1"], []), *threshold_sheet(nps=1)]
+    responses = fetched_tests(JULY_1, [{"id": 1}, {"name": "no id"}])
+    sources = dict.fromkeys(REFRESHED_SOURCES, ()) | {"sheet_rows": sheets * 2, "api_responses": responses * 2}
+    source_dir, output_dir = land(tmp_path, **sources), str(tmp_path / "out")
+    names = ("mapping_dimension", "threshold_dimension", "test_result_fact")
+    tables = [output_table(spark, output_dir, CATALOG_NAMES[name]) for name in names]
+    catalog_refresh(spark, source_dir, output_dir, JULY_1, "quiet")
+    parts = [table.version().parts for table in tables]
+
+    point_view = Mock(wraps=catalog.point_view)
+    monkeypatch.setattr(catalog, "point_view", point_view)
+    spark.sql("DROP VIEW quiet.test_result_fact")
+    counts = catalog_refresh(spark, source_dir, output_dir, JULY_2, "quiet")
+    assert [table.version().parts for table in tables] == parts
+    assert {table.version().run_id for table in tables} == {JULY_2.isoformat()}
+    assert sorted(call.args[1] for call in point_view.mock_calls) == sorted(f"quiet.{name}" for name in CATALOG_NAMES)
+    row_counts = dict(counts.select("table_name", "row_count").collect())
+    assert [row_counts[name] for name in names] == [4, 2, 2]
+
+
+def test_sheets_and_responses_that_are_corrected_under_their_old_ids_are_read_again(spark, tmp_path):
+    output_dir, (*lists, contents) = str(tmp_path / "out"), fetched_tests(JUNE_24, [{"id": 1, "resultText": "Open"}])
+    for day, number, outcome in [(JULY_1, "1.5", "Failed"), (JULY_2, "1", "Passed")]:
+        sheets = mapping_sheet(["a", "", "", "1"]) + mapping_sheet(["b", "", "", number], upload_id=2)
+        responses = [*lists, contents | {"body": contents["body"].replace("Open", outcome)}]
+        source_dir = land(tmp_path / outcome, sheet_rows=sheets, api_responses=responses)
+        mapping_dimension_load(spark, source_dir, output_dir, day)
+        result_fact_refresh(spark, source_dir, output_dir, day)
+    assert output_table(spark, output_dir, MAPPING_TABLE).read().count() == 2
+    assert output_table(spark, output_dir, RESULT_TABLE).read().first().execution_result == "Passed"
+
+
+def test_a_row_without_an_upload_id_is_loaded_once_per_date(spark, tmp_path):
+    source_dir = land(tmp_path, sheet_rows=[(None, *row[1:]) for row in mapping_sheet(["a", "", "", "1"])])
+    loads = (mapping_dimension_load(spark, source_dir, str(tmp_path / "out"), day) for day in (JULY_1, JULY_1, JULY_2))
+    assert [rows.count() for rows in loads] == [1, 1, 2]
+
+
 @pytest.mark.parametrize("spec", [SPEC, replace(SPEC, insert_keyless=True)], ids=["keyed", "keyless too"])
 def test_merging_dates_again_equals_loading_each_once(spark, tmp_path, spec):
     draw, stored = random.Random(26), DatedHistory(Table(spark, str(tmp_path / "history")), spec)
