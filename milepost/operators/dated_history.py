@@ -12,20 +12,24 @@ from milepost.operators.duplicates import CONFLICTING_ROWS, NULL_KEY, collapse_c
 from milepost.operators.history import HistorySpec, versions_over_loads
 from milepost.operators.joins import keyed_join, union_all
 from milepost.sources.tables import MAIN_PART, PART_COLUMN, Table
+from milepost.sources.workspace import stage
 
 log = logging.getLogger(__name__)
 
 
-def merged_history(sources: DataFrame, spec: HistorySpec, *current: DataFrame) -> DataFrame:
+def merged_history(
+    sources: DataFrame, spec: HistorySpec, *current: DataFrame, rejected: DataFrame | None = None
+) -> DataFrame:
     """Merge the full source of each ``load_date``, oldest first, into the ``current`` rows of earlier loads.
 
     Copies count once, and a key whose rows of one date differ changes nothing on that date. ``closed_on`` is the
-    date of the load that closed a row.
+    date of the load that closed a row. The ``rejected`` rows, where they are at hand, include those without a key
+    and so save searching the sources for them.
     """
     accepted = _by_key(sources, spec).where("NOT conflicting").select(sources.columns)
     versions = versions_over_loads(union_all(accepted, *current), spec)
-    keyless = sources.where(f"{spec.key} IS NULL").withColumn("is_current", F.lit(True))
-    return union_all(versions, keyless) if spec.insert_keyless else versions
+    keyless = (sources if rejected is None else rejected).where(f"{spec.key} IS NULL")
+    return union_all(versions, keyless.withColumn("is_current", F.lit(True))) if spec.insert_keyless else versions
 
 
 class DatedHistory:
@@ -54,26 +58,32 @@ class DatedHistory:
     def merge(self, sources: DataFrame, pending: Mapping[date, str]) -> None:
         """Merge the ``pending`` sources, whose rows have a ``load_date``, in one pass, and publish once."""
         days, key = [str(day) for day in pending], self.spec.key
-        self._quarantine(sources, days)
+        rejected = stage(_rejected(sources, self.spec))
+        self._quarantine(rejected, days)
         current = [self.table.read(MAIN_PART, *days)] if self.table.exists() else []
         current = [rows.where(F.col("load_date") < min(pending)).select(sources.columns) for rows in current]
 
         part = f"coalesce(string(if({key} IS NULL, load_date, closed_on)), '{MAIN_PART}') AS {PART_COLUMN}"
         values = (column for column in sources.columns if column != "load_date")
-        rows = merged_history(sources, self.spec, *current).selectExpr(*values, "is_current", "load_date", part)
+        merged = merged_history(sources, self.spec, *current, rejected=rejected)
+        rows = merged.selectExpr(*values, "is_current", "load_date", part)
         counts = self.table.distribute(rows, [MAIN_PART, *days], [], days[-1], dict(zip(days, pending.values())))
         log.info("Merged %s: %d rows are open", ", ".join(days), counts[MAIN_PART])
 
-    def _quarantine(self, sources: DataFrame, days: list[str]) -> None:
-        keys = [self.spec.key, "load_date"]
-        rows = keyed_join(sources, _by_key(sources, self.spec).where("conflicting").select(keys), keys, "left_semi")
-        if not self.spec.insert_keyless:
-            rows = rows.unionByName(sources.where(F.col(self.spec.key).isNull()))
+    def _quarantine(self, rejected: DataFrame, days: list[str]) -> None:
+        rows = rejected.where(F.col(self.spec.key).isNotNull()) if self.spec.insert_keyless else rejected
         reason = F.when(F.col(self.spec.key).isNull(), NULL_KEY).otherwise(CONFLICTING_ROWS)
         marked = rows.withColumns({"reason": reason, PART_COLUMN: F.col("load_date").cast("string")})
         if count := sum(self.quarantine.distribute(marked, days, []).values()):
             log.warning("%d source rows were put in %s", count, self.quarantine.path)
 
 
+def _rejected(sources: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The rows without a key, and those of a key whose rows of one date differ."""
+    keys = [spec.key, "load_date"]
+    conflicts = _by_key(sources, spec).where("conflicting").select(*keys, "conflicting")
+    return keyed_join(sources, conflicts, keys, "left").where(f"conflicting OR {spec.key} IS NULL").drop("conflicting")
+
+
 def _by_key(sources: DataFrame, spec: HistorySpec) -> DataFrame:
     return collapse_copies(sources.where(f"{spec.key} IS NOT NULL"), spec.key, "load_date")

@@ -89,7 +89,10 @@ def object_attempts(responses: DataFrame, fields: Mapping[str, str]) -> DataFram
 def winning_results(attempts: DataFrame) -> DataFrame:
     """One row per call with the ``result`` of its first success; null if there is none to use."""
     first_success = "min_by(result, if(succeeded, struct(attempt, response_id), NULL)) AS result"
-    return attempts.groupBy(CALL_KEY).agg(F.expr(first_success))
+    # The aggregate sorts by its keys. With the endpoint first, what is staged from it lies together by
+    # endpoint, and a later read of one endpoint skips the others.
+    calls = attempts.groupBy("endpoint", *(key for key in CALL_KEY if key != "endpoint"))
+    return calls.agg(F.expr(first_success)).select(*CALL_KEY, "result")
 
 
 def list_pages(attempts: DataFrame) -> DataFrame:

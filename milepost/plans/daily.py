@@ -45,16 +45,19 @@ def refresh_chains(spark: SparkSession, source_dir: str, output_dir: str, run_da
     table = partial(output_table, spark, output_dir)
     mapping, latest_results = table(dimensions.MAPPING_TABLE), table(results.RESULT_TABLE)
     result_history = table(results.RESULT_HISTORY_TABLE)
+    signatures: dict[date, str] = {}
 
     def job(refresh: Callable[..., DataFrame], *tables: Table, follows_inputs: bool = False) -> Job:
         return Job(refresh.__name__, partial(refresh, spark, source_dir, output_dir, run_date), tables, follows_inputs)
 
     def publish_results() -> None:
-        results.publish_results(read_source(spark, source_dir, "api_responses"), mapping.read(), output_dir, run_date)
+        responses = read_source(spark, source_dir, "api_responses")
+        signatures.update(results.publish_results(responses, mapping.read(), output_dir, run_date))
 
     def track_results() -> None:
         project_ids = dimensions.required_test_projects(mapping.read())
-        results.track_results(read_source(spark, source_dir, "api_responses"), project_ids, output_dir, latest_results)
+        responses = read_source(spark, source_dir, "api_responses")
+        results.track_results(responses, project_ids, output_dir, latest_results, signatures)
 
     return [
         [

@@ -1,7 +1,7 @@
 """Test results: the table that the dashboard reads, and its change history."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,18 +83,20 @@ def result_versions(results: DataFrame) -> DataFrame:
     return merged_history(results.withColumnRenamed("fetch_date", "load_date"), RESULT_HISTORY).drop("closed_on")
 
 
-def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, run_date: date) -> DataFrame:
+def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, run_date: date) -> dict[date, str]:
     """Replace the result table with the last fetch, and list the projects that had to be skipped.
 
     While the last fetch and the projects stay the same, a run of any date keeps the rows and parses nothing.
+    Returns the signatures of all fetches, for :func:`track_results` to go on from.
     """
     spark, (project_ids, mapped) = responses.sparkSession, signed_test_projects(mapping)
-    latest = dict(sorted(fetch_signatures(responses, project_ids).items())[-1:])
+    signatures = fetch_signatures(responses, project_ids)
+    latest = dict(sorted(signatures.items())[-1:])
     table = output_table(spark, output_dir, RESULT_TABLE)
     content = content_signature(responses.where(F.col("fetch_date").isin(list(latest))))
     inputs = {"projects": mapped, "content": content, **{str(day): signature for day, signature in latest.items()}}
     if table.carry_over(run_date.isoformat(), inputs):
-        return table.read()
+        return signatures
 
     projects, records = _read_fetch(responses, project_ids, list(latest))
     skipped = output_table(spark, output_dir, SKIPPED_PROJECTS_TABLE)
@@ -107,22 +109,26 @@ def publish_results(responses: DataFrame, mapping: DataFrame, output_dir: str, r
     results = pair_results(both.where(is_run), both.where(is_run.isNull()).drop("custom_id")).drop("fetch_date")
     written = table.replace(results, run_date.isoformat(), inputs=inputs)
     log.info("%d test runs with %d tests gave %d results", counts["runs"], counts["tests"], written)
-    return table.read()
+    return signatures
 
 
 def track_results(
-    responses: DataFrame, project_ids: DataFrame, output_dir: str | None, published: Table | None = None
+    responses: DataFrame,
+    project_ids: DataFrame,
+    output_dir: str | None,
+    published: Table | None = None,
+    signatures: Mapping[date, str] | None = None,
 ) -> DataFrame:
     """Bring the result history up to date with the fetches, and return it.
 
     A fetch whose responses or mapped projects have changed since it was merged is merged again, with those after
     it, so the history always equals one run over everything. What the ``published`` result table holds is not
-    parsed again.
+    parsed again, and ``signatures`` that are at hand are not taken again.
     """
     table = output_table(responses.sparkSession, output_dir, RESULT_HISTORY_TABLE)
     StoredHistory(table, RESULT_HISTORY).create(RESULT_COLUMNS)
     history = DatedHistory(table, RESULT_HISTORY)
-    pending = history.pending(fetch_signatures(responses, project_ids))
+    pending = history.pending(signatures or fetch_signatures(responses, project_ids))
 
     at_hand = [day for day in pending if published and published.version().inputs.get(str(day)) == pending[day]]
     sources = [published.read().withColumn("fetch_date", F.lit(day)) for day in at_hand]
@@ -157,7 +163,9 @@ def result_fact_refresh(
 ) -> DataFrame:
     """Publish the test results of the last fetch. A project that cannot be reached never stops the job."""
     responses = read_source(spark, source_dir, "api_responses")
-    return publish_results(responses, read_mapping(spark, source_dir), output_folder(spark, output_dir), run_date)
+    output_dir = output_folder(spark, output_dir)
+    publish_results(responses, read_mapping(spark, source_dir), output_dir, run_date)
+    return output_table(spark, output_dir, RESULT_TABLE).read()
 
 
 def result_history_upsert(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
