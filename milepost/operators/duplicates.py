@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.functions.naming import named
-from milepost.operators.joins import hot_keys, keyed_join, salted_join
+from milepost.operators.joins import HOT_KEY_ROWS, MAX_HOT_KEYS, hot_keys, keyed_join, salted_join
 from milepost.sources.workspace import stage_measured
 
 NULL_KEY = "null_key"
@@ -55,11 +55,15 @@ class Screening:
     """A source split in two: the copies of ``accepted`` and the ``rejected`` rows make up all of it.
 
     Rejected rows carry their ``reason``. ``keyless`` are the source rows whose key is null, as they came.
+    ``rows`` is the whole source and ``hot`` its hottest keys, for a step that settles copies and conflicts in a
+    shuffle of its own and so can do without that of ``accepted``.
     """
 
     accepted: DataFrame
     rejected: DataFrame
     keyless: DataFrame
+    rows: DataFrame
+    hot: Sequence
 
     @property
     def conflicting(self) -> DataFrame:
@@ -67,13 +71,17 @@ class Screening:
 
 
 def screen(rows: DataFrame, key: str) -> Screening:
-    """Like :func:`unambiguous`, but also gives the rows that it leaves out."""
+    """Like :func:`unambiguous`, but also gives the rows that it leaves out. Only keys are staged, not rows."""
     key_bytes = f"coalesce(octet_length(string({key})), 0) + {_ROW_OVERHEAD_BYTES}"
-    collapsed, measured = stage_measured(
-        collapse_copies(rows, key).withColumn("unusable", F.expr(f"conflicting OR {key} IS NULL")).drop("conflicting"),
+    keys = collapse_copies(rows, key).selectExpr(key, "copies", f"conflicting OR {key} IS NULL AS unusable")
+    is_hot = F.col(key).isNotNull() & (F.col("copies") >= HOT_KEY_ROWS)
+    flagged, measured = stage_measured(
+        keys.where(F.col("unusable") | is_hot),
         unusable_bytes=F.expr(f"coalesce(sum(if(unusable, {key_bytes}, 0)), 0)"),
+        hot=F.count_if(is_hot),
     )
-    unusable = collapsed.where("unusable").select(key)
+    hottest = flagged.where(is_hot).orderBy(F.desc("copies")).take(MAX_HOT_KEYS) if measured["hot"] else []
+    unusable = flagged.where("unusable").select(key)
     if measured["unusable_bytes"] <= MAX_BROADCAST_BYTES:
         rejected = keyed_join(rows, F.broadcast(unusable), key, "left_semi")
     else:
@@ -81,7 +89,9 @@ def screen(rows: DataFrame, key: str) -> Screening:
     reason = F.when(F.col(key).isNull(), NULL_KEY).otherwise(CONFLICTING_ROWS)
     # Few rows are left out of each split. Rebalancing keeps them from being written as one tiny file apiece.
     return Screening(
-        accepted=collapsed.where("NOT unusable").drop("unusable"),
+        accepted=unambiguous(rows, key),
         rejected=rejected.withColumn("reason", reason).hint("rebalance"),
         keyless=rows.where(f"{key} IS NULL").hint("rebalance"),
+        rows=rows,
+        hot=[row[key] for row in hottest],
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from milepost.functions.change import lenient_state
-from milepost.operators.duplicates import greatest_per_key
+from milepost.operators.duplicates import greatest_per_key, unambiguous
 from milepost.operators.joins import hot_keys, keyed_join, salted_join, union_all
 
 
@@ -62,17 +62,18 @@ def close_changed(history: DataFrame, source: DataFrame, spec: HistorySpec, hot:
 def upsert(history: DataFrame, source: DataFrame, spec: HistorySpec, load_date: date, hot: Sequence = ()) -> DataFrame:
     """:func:`close_changed`, then insert each source row whose key is left without a current row.
 
-    Source rows with a null key are ignored. A history in which rows were closed but nothing was
-    inserted is completed by the same call.
+    Copies in the source count once. Its rows with a null key are ignored, and so is a key whose rows differ.
+    A history in which rows were closed but nothing was inserted is completed by the same call.
+    The rows of a key meet in one task, unless ``hot`` names it.
     """
-    judged = _judge_open_rows(history, source, spec, hot)
-    # Counting load_date and renaming the key give these inputs the same columns as those of `judged`,
-    # so Spark shuffles the history and the source only once each.
-    still_current = judged.where("is_current").groupBy(spec.key).agg(F.count("load_date").alias("_current_rows"))
-    incoming = _incoming(source, spec).withColumnRenamed(spec.key, "_key")
-    unmatched = keyed_join(incoming, still_current, {"_key": spec.key}, "left").where("_current_rows IS NULL")
-    inserts = as_current(unmatched.selectExpr(f"_key AS {spec.key}", "_incoming.*"), load_date)
-    return union_all(history.where(~spec.is_open), judged, inserts)
+    variant = F.xxhash64(*source.columns, *map(F.isnull, source.columns)).alias("_variant")
+    incoming = source.where(f"{spec.key} IS NOT NULL").select(spec.key, *spec.tracked, variant)
+    is_hot = F.col(spec.key).isin([value for value in hot if value is not None])
+    return union_all(
+        history.where(~spec.is_open),
+        _merge_by_key(history.where(~is_hot), incoming.where(~is_hot), spec, load_date),
+        _merge_salted(history.where(is_hot), unambiguous(incoming.where(is_hot), spec.key), spec, load_date, hot),
+    )
 
 
 def versions_over_loads(sightings: DataFrame, spec: HistorySpec) -> DataFrame:
@@ -156,6 +157,37 @@ def fingerprint_changes(history: DataFrame, source: DataFrame, spec: HistorySpec
     return changed.withColumn("change_type", F.expr("if(_known_hash IS NULL, 'new', 'changed')")).drop("_known_hash")
 
 
+def _merge_by_key(history: DataFrame, source: DataFrame, spec: HistorySpec, load_date: date) -> DataFrame:
+    """Close and insert in one sorted pass. Only source rows have a ``_variant``, and they come first in their key."""
+    rows = union_all(history.where(spec.is_open), as_current(source, load_date))
+    source_first = Window.partitionBy(spec.key).orderBy(F.asc_nulls_last("_variant"))
+    whole_key = source_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    accepted = F.min("_variant").over(whole_key) == F.max("_variant").over(whole_key)
+    record = F.struct(*(F.first(name).over(whole_key).alias(name) for name in spec.tracked))
+    paired = rows.withColumns({"_accepted": accepted.eqNullSafe(True), "_incoming": record})
+
+    is_stored = F.col("_variant").isNull()
+    judged = paired.withColumn("is_current", ~is_stored | ~F.col("_accepted") | ~spec.differs_from("_incoming"))
+    still_current = F.bool_or(is_stored & F.col("is_current")).over(whole_key)
+    is_insert = F.col("_accepted") & ~still_current & (F.row_number().over(source_first) == 1)
+    kept = judged.withColumn("_kept", is_stored | is_insert).where("_kept")
+    return kept.drop("_variant", "_accepted", "_incoming", "_kept")
+
+
+def _merge_salted(
+    history: DataFrame, source: DataFrame, spec: HistorySpec, load_date: date, hot: Sequence
+) -> DataFrame:
+    """:func:`_merge_by_key` by joins, which spread the open rows of a hot key over many tasks."""
+    judged = _judge_open_rows(history, source, spec, hot)
+    # Counting load_date and renaming the key give these inputs the same columns as those of `judged`,
+    # so Spark shuffles the history and the source only once each.
+    still_current = judged.where("is_current").groupBy(spec.key).agg(F.count("load_date").alias("_current_rows"))
+    incoming = _incoming(source, spec).withColumnRenamed(spec.key, "_key")
+    unmatched = keyed_join(incoming, still_current, {"_key": spec.key}, "left").where("_current_rows IS NULL")
+    inserts = as_current(unmatched.selectExpr(f"_key AS {spec.key}", "_incoming.*"), load_date)
+    return union_all(judged, inserts)
+
+
 def _incoming(source: DataFrame, spec: HistorySpec) -> DataFrame:
     return source.where(f"{spec.key} IS NOT NULL").select(spec.key, spec.record.alias("_incoming"))
 

@@ -59,7 +59,7 @@ class StoredHistory:
             self.merge(screening, load_date, hot)
 
     def merge(self, source: Screening, load_date: date, hot: Sequence = ()) -> None:
-        merged = upsert(self.table.read(MAIN_PART), source.accepted, self.spec, load_date, hot)
+        merged = upsert(self.table.read(MAIN_PART), source.rows, self.spec, load_date, [*hot, *source.hot])
         if self.spec.insert_keyless:
             merged = merged.unionByName(as_current(source.keyless, load_date))
         counts = self._publish(merged, [MAIN_PART], [SETTLED_PART], load_date.isoformat())

@@ -65,7 +65,8 @@ class LiveLoad:
         before = salted_join(open_rows, touched, key, "left_semi", hot)
         # An accepted key always has a merged row. Only a quarantined one can be left without any.
         undone = self.quarantine.table.stored(batch_id).select(key).distinct()
-        self.merged.upsert(upsert(before, screening.accepted, self.spec, self.load_date, hot), batch_id, undone)
+        merged = upsert(before, received, self.spec, self.load_date, [*hot, *screening.hot])
+        self.merged.upsert(merged, batch_id, undone)
 
     def publish(self) -> None:
         """Put the merged rows in the place of their keys' opening rows in the stored history."""

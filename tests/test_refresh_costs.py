@@ -1,19 +1,24 @@
 """The refresh jobs do not read or work out again what they have at hand."""
 
+import random
 from collections import Counter
 from dataclasses import replace
 from unittest.mock import Mock
 
 import pytest
 
+from milepost.functions.change import strict_state
 from milepost.operators.dated_history import DatedHistory
+from milepost.operators.duplicates import screen
+from milepost.operators.history import upsert
+from milepost.operators.joins import HOT_KEY_ROWS
 from milepost.operators.pagination import typed_items
 from milepost.plans.daily import REFRESHED_SOURCES, daily_refresh_run
 from milepost.plans.testing import results
 from milepost.plans.testing.api import CONTENTS, RUNS, pages_of
 from milepost.sources.tables import Table
 from tests.builders import bag, by_key, fetched_tests, frame, land, mapping_sheet
-from tests.test_history import MONDAY, SOURCE, SPEC, TUESDAY
+from tests.test_history import HISTORY, MONDAY, SOURCE, SPEC, TUESDAY, load_row_by_row, random_history, random_records
 
 ODD_ROWS = [("copy", None, 1), ("copy", None, 1), ("clash", None, 1), ("clash", "", 1), (None, "a", 1), (None, "a", 1)]
 
@@ -52,3 +57,28 @@ def test_a_dated_merge_finds_conflicting_and_keyless_rows_in_one_pass(spark, tmp
     assert bag(stored.table.read()) == Counter((*row, True, MONDAY) for row in merged)
     assert bag(stored.quarantine.read().select("id", "reason")) == Counter(quarantined * 2)
     assert read.value == 3 * len(ODD_ROWS)
+
+
+def test_a_history_load_closes_and_inserts_behind_one_shuffle(spark, like_a_cluster, capsys):
+    history = frame(spark, HISTORY, random_history(random.Random(5)))
+    upsert(history, frame(spark, SOURCE, ODD_ROWS), SPEC, TUESDAY).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("Join")) == (1, 1, 0)
+
+
+@pytest.mark.parametrize("hot", [[], ["copy", "clash", "", *map(str, range(0, 150, 2))]], ids=["even", "hot keys"])
+@pytest.mark.parametrize("spec", [SPEC, replace(SPEC, rule=strict_state)], ids=["lenient", "strict"])
+def test_a_history_load_settles_copies_conflicts_and_null_keys_itself(spark, like_a_cluster, spec, hot):
+    draw = random.Random(6)
+    history, source = random_history(draw), random_records(draw, 150)
+    source += source[:50] + ODD_ROWS
+    for stored, incoming in [(history, source), ([], source), (history, [])]:
+        merged = upsert(frame(spark, HISTORY, stored), frame(spark, SOURCE, incoming), spec, TUESDAY, hot)
+        assert bag(merged) == Counter(load_row_by_row(stored, incoming, spec, TUESDAY))
+
+
+def test_a_hot_source_key_is_found_and_inserted_once(spark):
+    source = screen(frame(spark, SOURCE, [("hot", "a", 1), (None, "a", 1)] * HOT_KEY_ROWS + ODD_ROWS), "id")
+    assert source.hot == ["hot"]
+    merged = upsert(frame(spark, HISTORY, []), source.rows, SPEC, TUESDAY, source.hot)
+    assert bag(merged.select(*SOURCE)) == Counter([("hot", "a", 1), ("copy", None, 1)])
